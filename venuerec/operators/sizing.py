@@ -1,0 +1,60 @@
+"""What can be known about the size of a DataFrame without running it."""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuerec.sources.scratch import materialize
+
+# Compressed input below which another task costs more than it saves.
+MIN_TASK_BYTES = 128 * 1024
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative forbids broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate, which is high for joins and filters, is within the limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The total size of the sources that the rows are computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
+def as_scan(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: written out unless they are a plain scan."""
+    step = rows._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return rows if step.children().isEmpty() else materialize(rows)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a shuffle whose work is far greater than its bytes, so must not be coalesced."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+    """Share an input among the cores ahead of heavy per-row work, if it has too few splits for them.
+
+    Large inputs are returned as they are, without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, scanned_bytes(rows)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    tasks = min(cores, math.ceil(size / min_task_bytes))
+    if size >= cores * split_bytes or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks)
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that Spark does not copy it into later filters."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -1,0 +1,20 @@
+"""The Spark session used by the command line."""
+
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Streaming state has no expiry, because a copy may come arbitrarily late: keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def get_session() -> SparkSession:
+    """Return the active session, or start one with the recommended settings."""
+    settings = SparkConf().setAll(list(RECOMMENDED_SETTINGS.items()))
+    return SparkSession.builder.appName("venuerec").config(conf=settings).getOrCreate()

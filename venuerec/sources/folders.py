@@ -1,0 +1,48 @@
+"""The few file-system calls that Spark's reader and writer do not offer."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def names(self, pattern: str) -> list[str]:
+        """Sorted names of the entries that match a glob pattern; none if the folder is missing."""
+        matches = self._files.globStatus(self._hadoop_path(self.child(pattern)))
+        if not matches:
+            return []
+        # Joined on the JVM side, as fetching entries one by one costs a call for each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
+
+    def create(self, name: str) -> None:
+        self._files.mkdirs(self._hadoop_path(self.child(name)))
+
+    def rename(self, name: str, new_name: str) -> None:
+        source, target = self.child(name), self.child(new_name)
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def remove(self, name: str) -> None:
+        """Remove an entry. Callers pass only names that they generated and wrote themselves."""
+        self._files.delete(self._hadoop_path(self.child(name)), True)
+
+    def create_temporary(self, name: str) -> str:
+        """Create a subfolder that is removed when the application ends."""
+        location = self._hadoop_path(self.child(name))
+        if self._files.exists(location):
+            raise FileExistsError(self.child(name))
+        self._files.mkdirs(location)
+        self._files.deleteOnExit(location)
+        return self.child(name)

@@ -1,0 +1,78 @@
+"""Scratch space in the shared folder named by `spark.checkpoint.dir`.
+
+Intermediate results written here outlive any executor. The space belongs to one application and is
+removed when that application ends.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from venuerec.sources.folders import Folder
+
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach; also made Spark's own checkpoint folder if it has none."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="venuerec-"))
+    return configured or context.getCheckpointDir()
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        _application_folders[shared] = Folder(spark, shared).create_temporary(_unique("venuerec"))
+    return _scope_folder.get() or _application_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used yet."""
+    return f"{_current_folder(spark)}/{_unique(label)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block when it ends, so that a stream does not pile it up."""
+    parent, name = Folder(spark, _current_folder(spark)), _unique("scope")
+    outer = _scope_folder.set(parent.child(name))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        parent.remove(name)
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute the rows once and return a scan of them.
+
+    This cuts the lineage like `checkpoint()`, and later steps also get column pruning and a true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block writes them to several places."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
