@@ -2,3 +2,22 @@
 
 They write only to scratch space. To keep a job's output or change its parameters, call the job itself.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from venuerec.plans import locations, models, preparation, searches, streams, upkeep
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of this package's query modules, by name."""
+    return {
+        name: function
+        for module in (preparation, searches, locations, upkeep, models, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

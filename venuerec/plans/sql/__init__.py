@@ -10,11 +10,13 @@ from importlib.resources import files
 def statements() -> dict[str, str]:
     """The complete SQL of each query that has one, by query name."""
     scripts = sorted((script for script in files(__name__).iterdir() if script.name.endswith(".sql")), key=str)
-    return {script.name.removesuffix(".sql"): _expanded(script.read_text("utf-8")) for script in scripts}
+    return {script.name.removesuffix(".sql"): expanded(script.read_text("utf-8")) for script in scripts}
 
 
-def _expanded(sql: str) -> str:
+def expanded(sql: str) -> str:
+    """The SQL with every `${name}` replaced by that shared part, in brackets."""
+
     def shared(match: re.Match) -> str:
-        return "(\n" + _expanded((files(__name__) / "shared" / f"{match[1]}.sql").read_text("utf-8")) + ")"
+        return "(\n" + expanded((files(__name__) / "shared" / f"{match[1]}.sql").read_text("utf-8")) + ")"
 
     return re.sub(r"\$\{(\w+)\}", shared, sql)
