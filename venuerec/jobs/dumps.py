@@ -16,9 +16,9 @@ from venuerec.functions.geo import on_globe
 from venuerec.functions.json_leaves import leaves, values_at
 from venuerec.functions.text import DECIMAL, INTEGER, cast_if, first_failure, has_form, or_empty
 from venuerec.jobs.outcome import Outcome, load_or_quarantine
-from venuerec.operators.sizing import spread, with_computed_once
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import spread, with_computed_once
 from venuerec.sources.csv_files import read_written_csv, write_csv_with_header
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import Table, store
 from venuerec.sources.text_files import read_lines
 

@@ -7,6 +7,7 @@ from venuerec.functions.text import or_empty
 from venuerec.jobs.catalog import listed
 from venuerec.jobs.outcome import Outcome, report
 from venuerec.operators.joins import lookup_join, narrowed_to, tiled_join
+from venuerec.runtime.scratch import cached, materialize
 from venuerec.sources.csv_files import (
     BUSINESS_LAYOUT,
     MERGED_LAYOUT,
@@ -20,7 +21,6 @@ from venuerec.sources.csv_files import (
 )
 from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS
 from venuerec.sources.messages import WIRE_SCHEMA, encode_document
-from venuerec.sources.scratch import cached, materialize
 from venuerec.sources.tables import Table, store, write_text
 
 BUSINESS_DETAILS = DOCUMENT_FIELDS[1:-1]

@@ -21,7 +21,7 @@ from venuerec.operators.radius import PLACE, PROBE, RadiusSearch, Ranking, radiu
 from venuerec.operators.ranking import first_per_group, top_per_group
 from venuerec.operators.substrings import substring_join
 from venuerec.operators.vector_search import VectorSearch
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 from venuerec.sources.tables import store
 
 RESTAURANTS = "Restaurants"

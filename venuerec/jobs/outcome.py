@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from venuerec.sources.scratch import cached
+from venuerec.runtime.scratch import cached
 from venuerec.sources.tables import store
 
 log = logging.getLogger("venuerec")

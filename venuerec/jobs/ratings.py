@@ -4,17 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from venuerec.functions.text import midnight_ms
 from venuerec.jobs.catalog import COMPLETE_REVIEW
 from venuerec.operators.components import connected_components
 from venuerec.operators.joins import lookup_join, narrowed_to
-from venuerec.operators.sizing import spread
-from venuerec.sources.scratch import materialize
+from venuerec.operators.ranking import first_per_group
+from venuerec.runtime.scratch import materialize
 from venuerec.sources.tables import MergingTable
 
 PAIR = ["user_id", "business_id"]
 
+# A review's date and whole stars as one number; the highest wins. Unlike a struct, a number lets Spark
+# find the maximum in a hash table, without sorting the reviews.
+PRECEDENCE = f"shiftleft(bigint(unix_date(review_date)), 32) + (stars + {2**31})"
+
 
 def complete(reviews: DataFrame) -> DataFrame:
     """The reviews that say who rated what, how and when."""
@@ -27,26 +32,36 @@ def rated_pairs(reviews: DataFrame) -> DataFrame:
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:
-    """One (user_id, business_id, review_date, stars) per pair."""
-    return _latest(spread(complete(reviews).select(*COMPLETE_REVIEW)))
+    """One (user_id, business_id, review_date, stars) per pair. Stars may be whole or fractional."""
+    reviews = complete(reviews).select(*PAIR, "review_date", "stars")
+    if reviews.schema["stars"].dataType != IntegerType():
+        return first_per_group(reviews, PAIR, [F.desc("review_date"), F.desc("stars")])
+    return _latest(reviews)
+
 
+def _latest(reviews: DataFrame, **figures: str) -> DataFrame:
+    """Each pair's winning date and stars, and further SQL aggregates of its reviews."""
+    aggregates = {"winner": f"max({PRECEDENCE})", **figures}
+    return (
+        reviews.groupBy(*PAIR)
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
+        .selectExpr(
+            *PAIR,
+            "date_from_unix_date(int(shiftright(winner, 32))) AS review_date",
+            f"{_stars_in('winner')} AS stars",
+            *figures,
+        )
+    )
 
-def _latest(rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    winner = F.max(F.struct("review_date", "stars", *carried)).alias("winner")
-    return rows.groupBy(*PAIR).agg(winner).select(*PAIR, "winner.*")
+
+def _stars_in(precedence: str) -> str:
+    return f"int(({precedence} & {2**32 - 1}) - {2**31})"
 
 
 def rating_history(reviews: DataFrame) -> DataFrame:
     """The latest ratings, with their time in milliseconds and the number of reviews behind each."""
-    return (
-        spread(complete(reviews))
-        .distinct()
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct("review_date", "stars")).alias("winner"), F.count("*").alias("versions"))
-        .select(
-            *PAIR, "winner.stars", "winner.review_date", midnight_ms("winner.review_date").alias("rated_ms"), "versions"
-        )
-    )
+    ratings = _latest(complete(reviews), versions="count(DISTINCT review_id)")
+    return ratings.select(*PAIR, "stars", "review_date", midnight_ms("review_date").alias("rated_ms"), "versions")
 
 
 def mean_ratings(ratings: DataFrame) -> DataFrame:
@@ -74,7 +89,7 @@ def rating_islands(reviews: DataFrame) -> DataFrame:
     Users are first folded into one of their businesses, which leaves a graph of businesses alone.
     """
     links = rated_pairs(reviews)
-    homes = materialize(spread(links).groupBy("user_id").agg(F.min("business_id").alias("home")), "homes")
+    homes = materialize(links.groupBy("user_id").agg(F.min("business_id").alias("home")), "homes")
     edges = lookup_join(links, homes, ["user_id"]).selectExpr("business_id AS a", "home AS b")
     users_per_business = (
         links.selectExpr("business_id", "0 AS users")
@@ -106,8 +121,8 @@ class RatingStore:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        bookkeeping = ["inserted_in", "written_in", "replaced_stars"]
-        self.table = MergingTable(spark, path, self.SCHEMA, lambda rows: _latest(rows, bookkeeping))
+        kept = {name: f"max_by({name}, {PRECEDENCE})" for name in ("inserted_in", "written_in", "replaced_stars")}
+        self.table = MergingTable(spark, path, self.SCHEMA, lambda rows: _latest(rows, **kept))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*PAIR, "stars", "review_date", "inserted_in", "written_in")
@@ -116,21 +131,12 @@ class RatingStore:
         """Store the delivery's ratings that are new or beat the stored ones; only those are written."""
         offered = complete(reviews).select(*COMPLETE_REVIEW)
         stored = narrowed_to(self.table.read_unmerged(), offered, PAIR)
-        changes = (
-            offered.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(
-                F.expr("max(struct(review_date, stars)) AS winner"),
-                F.expr("max(struct(review_date, stars)) FILTER (WHERE written_in IS NOT NULL) AS holder"),
-                F.expr("max(inserted_in) AS inserted_in"),
-            )
-            .where("NOT winner <=> holder")
-            .selectExpr(
-                *PAIR,
-                "winner.*",
-                f"nvl(inserted_in, {delivery:d}) AS inserted_in",
-                f"{delivery:d} AS written_in",
-                "holder.stars AS replaced_stars",
-            )
+        holder = f"max({PRECEDENCE}) FILTER (WHERE written_in IS NOT NULL)"
+        contests = _latest(
+            offered.unionByName(stored, allowMissingColumns=True),
+            unchanged=f"max({PRECEDENCE}) <=> {holder}",
+            inserted_in=f"nvl(max(inserted_in), {delivery:d})",
+            written_in=f"{delivery:d}",
+            replaced_stars=_stars_in(holder),
         )
-        self.table.upsert(changes, token)
+        self.table.upsert(contests.where("NOT unchanged").drop("unchanged"), token)

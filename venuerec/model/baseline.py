@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from venuerec.model.dictionary import BUSINESS, USER, Side, entries, opposite
 from venuerec.model.matrix import RatingMatrix
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 
 # Sweeps that run as one plan before the biases are written out.
 SWEEPS_PER_CHECKPOINT = 2
@@ -35,10 +35,6 @@ def adjusted_means(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
         businesses = materialize(refit(BUSINESS, users), "biases")
         users = materialize(refit(USER, businesses), "biases")
 
-    user_rows, business_rows = (
-        biases.selectExpr(f"'{side.kind}' AS kind", f"{side.number} AS entity_no", "bias")
-        for side, biases in ((USER, users), (BUSINESS, businesses))
-    )
-    return matrix.dictionary.join(user_rows.union(business_rows), ["kind", "entity_no"]).select(
+    return matrix.with_ids(users, businesses, "bias").select(
         "kind", "entity_id", "rating_count", (F.col("bias") + mean).alias("adjusted_mean")
     )

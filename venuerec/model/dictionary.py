@@ -1,13 +1,13 @@
-"""Dictionaries between ids and the dense numbers that the model works with.
+"""Dictionaries between ids and the numbers that the model works with.
 
 A dictionary has a row (kind, entity_id, entity_no) for each user and each business. The two kinds are
-numbered separately from 1, in code point order of their ids.
+numbered separately, and the numbers depend only on the ids: not on row order or on the cluster.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuerec.jobs.ratings import rated_pairs
@@ -30,6 +30,9 @@ SIDES = (USER, BUSINESS)
 
 STORED_SCHEMA = "kind string, entity_id string, entity_no bigint, added_in int"
 
+# Independent sequences of numbers in a scattered dictionary; a billion ids put 60,000 into each.
+SEQUENCES = 16_384
+
 
 def opposite(side: Side) -> Side:
     return BUSINESS if side == USER else USER
@@ -51,9 +54,23 @@ def _entities(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def build_dictionary(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The dictionary of the ratings, with `rating_count`. An id gets a number per value of `by`."""
-    return numbered(_entities(ratings, by), ["kind"], [*by, "entity_id"], "entity_no")
+def build_dictionary(ratings: DataFrame) -> DataFrame:
+    """The dictionary of the ratings, with `rating_count`: from 1 without gaps, in code point order."""
+    return numbered(_entities(ratings), ["kind"], ["entity_id"], "entity_no")
+
+
+def build_scattered_dictionary(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `build_dictionary`, but with gaps and in no order, which saves the global sort.
+
+    An id gets a number per value of `by`. Its hash picks one of many interleaved sequences.
+    """
+    entities = _entities(ratings, by)
+    place = F.row_number().over(Window.partitionBy("kind", "sequence").orderBy(*by, "entity_id"))
+    return (
+        entities.withColumn("sequence", F.pmod(F.xxhash64(*by, "entity_id"), SEQUENCES))
+        .withColumn("place", place)
+        .selectExpr(*entities.columns, f"(place - 1L) * {SEQUENCES} + sequence + 1 AS entity_no")
+    )
 
 
 def build_dictionary_for(ratings: DataFrame, user_id: str) -> DataFrame:

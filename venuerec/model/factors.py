@@ -16,13 +16,13 @@ from venuerec.model.least_squares import alternate, fit_vectors
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
-from venuerec.operators.sizing import as_scan
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import as_scan
 from venuerec.sources.tables import Table
 
 # Spark ML numbers entities with 32 bits and solves each of them in a single task. Beyond these
 # limits training switches to the solver built on sums.
-SPARK_ML_MAX_ENTITIES = 2**31 - 1
+SPARK_ML_MAX_NUMBER = 2**31 - 1
 SPARK_ML_MAX_RATINGS_OF_ONE = 10_000_000
 
 # Ratings per pair of a user block and a business block; Spark ML sends a message for each pair.
@@ -74,9 +74,9 @@ def train(ratings: DataFrame, settings: Settings = Settings(), by: Sequence[str]
 def factorize(matrix: RatingMatrix, settings: Settings) -> FactorModel:
     if matrix.rating_count == 0:
         return FactorModel(matrix.dictionary.selectExpr("*", "CAST(NULL AS array<double>) AS factors"), settings.rank)
-    suits_spark_ml = (
-        max(matrix.sizes.values()) <= SPARK_ML_MAX_ENTITIES
-        and max(matrix.busiest.values()) <= SPARK_ML_MAX_RATINGS_OF_ONE
+    suits_spark_ml = all(
+        extent.highest_number <= SPARK_ML_MAX_NUMBER and extent.most_ratings <= SPARK_ML_MAX_RATINGS_OF_ONE
+        for extent in matrix.extents.values()
     )
     solve = _solve_with_spark_ml if suits_spark_ml else _solve_with_sums
     return assemble(matrix, *solve(matrix, settings), settings.rank)
@@ -84,12 +84,7 @@ def factorize(matrix: RatingMatrix, settings: Settings) -> FactorModel:
 
 def assemble(matrix: RatingMatrix, users: DataFrame, businesses: DataFrame, rank: int) -> FactorModel:
     """The model made of (user_no, factors) and (item_no, factors)."""
-    user_rows, business_rows = (
-        vectors.selectExpr(f"'{side.kind}' AS kind", f"{side.number} AS entity_no", "factors")
-        for side, vectors in ((USER, users), (BUSINESS, businesses))
-    )
-    table = matrix.dictionary.join(user_rows.union(business_rows), ["kind", "entity_no"])
-    return FactorModel(materialize(table, "model"), rank)
+    return FactorModel(materialize(matrix.with_ids(users, businesses, "factors"), "model"), rank)
 
 
 def _solve_with_spark_ml(matrix: RatingMatrix, settings: Settings) -> tuple[DataFrame, DataFrame]:

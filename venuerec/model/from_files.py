@@ -16,10 +16,10 @@ from venuerec.model.factors import train
 from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import top_per_group
-from venuerec.operators.sizing import as_scan
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import as_scan
 from venuerec.sources.csv_files import read_records
 from venuerec.sources.rating_files import FIELD_COUNTS, candidate_line, parse_rating_lines, rating_line
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import Table, store
 
 # The user for whom rating files are written always has this number in them.

@@ -15,7 +15,7 @@ from venuerec.functions.vectors import as_lists, as_matrix
 from venuerec.model.dictionary import BUSINESS, USER
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.settings import Settings
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 
 
 def fit_vectors(rated: DataFrame, key: str, settings: Settings) -> DataFrame:

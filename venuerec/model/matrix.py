@@ -4,14 +4,15 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.model.dictionary import SIDES, Side, build_dictionary, encode, opposite
+from venuerec.model.dictionary import SIDES, USER, Side, build_scattered_dictionary, encode, opposite
 from venuerec.operators import joins
-from venuerec.operators.sizing import as_scan, broadcast_limit, task_count
-from venuerec.sources.scratch import cached, materialize
+from venuerec.runtime.scratch import cached, materialize
+from venuerec.runtime.sizing import as_scan, broadcast_limit, task_count
 
 MIN_PARTITION_RATINGS = 50_000
 MAX_PARTITION_RATINGS = 4_000_000
@@ -20,30 +21,49 @@ MAX_PARTITION_RATINGS = 4_000_000
 ROW_OVERHEAD_BYTES = 48
 
 
+class Extent(NamedTuple):
+    """One side of the matrix in figures."""
+
+    entities: int = 0
+    highest_number: int = 0
+    most_ratings: int = 0
+    ratings: int = 0
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
-    """`cells` holds (user_no, item_no, stars). `sizes` and `busiest` give, per kind, the number of
-    entities and the ratings of the most rated one."""
+    """The `cells` (user_no, item_no, stars), and the `dictionary` of their numbers."""
 
     cells: DataFrame
     dictionary: DataFrame
-    rating_count: int
-    sizes: dict[str, int]
-    busiest: dict[str, int]
+    extents: dict[Side, Extent]
 
     @classmethod
     def of(cls, ratings: DataFrame, by: Sequence[str] = ()) -> "RatingMatrix":
         """Encode (user_id, business_id, stars). Ratings that differ in `by` share no row or column."""
         ratings = as_scan(ratings.select(*by, "user_id", "business_id", "stars"))
-        dictionary = materialize(build_dictionary(ratings, by), "dictionary")
-        kinds = dictionary.groupBy("kind").agg(F.count("*"), F.max("rating_count"), F.sum("rating_count")).collect()
+        dictionary = materialize(build_scattered_dictionary(ratings, by), "dictionary")
+        per_kind = dictionary.groupBy("kind").agg(
+            F.count("*"), F.max("entity_no"), F.max("rating_count"), F.sum("rating_count")
+        )
+        extents = {kind: Extent(*figures) for kind, *figures in per_kind.collect()}
         return cls(
             cells=encode(ratings, dictionary, by).selectExpr("user_no", "item_no", "double(stars) AS stars"),
             dictionary=dictionary,
-            rating_count=max((total for *_, total in kinds), default=0),
-            sizes={kind: size for kind, size, _, _ in kinds},
-            busiest={kind: most for kind, _, most, _ in kinds},
+            extents={side: extents.get(side.kind, Extent()) for side in SIDES},
+        )
+
+    @property
+    def rating_count(self) -> int:
+        return self.extents[USER].ratings
+
+    def with_ids(self, users: DataFrame, businesses: DataFrame, value: str) -> DataFrame:
+        """The dictionary with the column `value` of (user_no, value) and (item_no, value)."""
+        user_rows, business_rows = (
+            rows.selectExpr(f"'{side.kind}' AS kind", f"{side.number} AS entity_no", value)
+            for side, rows in zip(SIDES, (users, businesses))
         )
+        return self.dictionary.join(user_rows.union(business_rows), ["kind", "entity_no"])
 
     @contextmanager
     def laid_out(self) -> Iterator["Layout"]:
@@ -55,24 +75,24 @@ class RatingMatrix:
             copies, lanes = {}, {}
             for side in SIDES:
                 rows, keys = cells, [side.number]
-                if self.busiest.get(side.kind, 0) > joins.LOOKUP_LANE_ROWS:
-                    lanes[side] = joins.Lanes(cells, keys, joins.LOOKUP_LANE_ROWS).stored()
+                if self.extents[side].most_ratings > joins.LOOKUP_LANE_ROWS:
+                    lanes[side] = joins.Lanes.for_lookup(cells, keys)
                     rows, keys = lanes[side].deal(cells), [*keys, lanes[side].column]
                 copies[side] = held.enter_context(cached(rows.repartition(partitions, *keys)))
-            yield Layout(self.sizes, copies, lanes)
+            yield Layout(self.extents, copies, lanes)
 
 
 @dataclass(frozen=True)
 class Layout:
     """Partitioned cells that stay put: each half-iteration moves only per-entity values and sums."""
 
-    sizes: dict[str, int]
+    extents: dict[Side, Extent]
     copies: dict[Side, DataFrame]
     lanes: dict[Side, joins.Lanes]
 
     def joined_with(self, values: DataFrame, side: Side, numbers_per_row: int) -> DataFrame:
         """The cells with the columns of `values`, which has one row per entity of `side`."""
-        size = self.sizes.get(side.kind, 0) * (ROW_OVERHEAD_BYTES + 8 * numbers_per_row)
+        size = self.extents[side].entities * (ROW_OVERHEAD_BYTES + 8 * numbers_per_row)
         if size <= broadcast_limit(values.sparkSession):
             return self.copies[opposite(side)].join(F.broadcast(values), side.number)
         keys = [side.number]

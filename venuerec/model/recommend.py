@@ -17,9 +17,9 @@ from venuerec.operators.joins import lookup_join
 from venuerec.operators.metrics import LEEWAY, Closeness, DotProduct
 from venuerec.operators.radius import PROBE, RadiusSearch, Ranking
 from venuerec.operators.ranking import first_per_group, top_per_group
-from venuerec.operators.sizing import as_scan
 from venuerec.operators.vector_search import VectorSearch
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import as_scan
 
 
 def _everyone(model: FactorModel) -> DataFrame:

@@ -1,17 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuerec.operators.joins import lookup_join
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
+
+# Arrow batches, of 10,000 edges by default, that a task holds and contracts at a time.
+BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (a, b) as (node, component).
 
     The label is an arbitrary member of the component. Nodes linked only to themselves are left out.
-    Each pass merges every node into the neighbour with the lowest hash. That shrinks the graph by a
-    constant factor whatever its shape, so even a long chain takes a logarithmic number of passes.
+    Each pass merges every node into the one with the lowest hash that it can reach within any chunk of
+    the edges, which includes all its neighbours. That shrinks the graph by a constant factor whatever
+    its shape, so even a long chain takes a logarithmic number of passes.
     """
     edges = _simplified(edges)
     passes = []
@@ -35,10 +45,11 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"least((xxhash64(a, {seed}) AS hash, a AS id), (xxhash64(b, {seed}) AS hash, b AS id))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    lowest = offers.groupBy("node").agg({"offer": "min"}).toDF("node", "offer")
-    return materialize(lowest.selectExpr("node", "offer.id AS component"), "leaders")
+    node_type = edges.schema["a"].dataType.simpleString()
+    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
+    offers = hashed.mapInArrow(_offers, f"node {node_type}, hash bigint, leader {node_type}")
+    lowest = offers.groupBy("node").agg(F.expr("min(struct(hash, leader)).leader AS component"))
+    return materialize(lowest, "leaders")
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -46,3 +57,27 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         relabelled = lookup_join(relabelled, leaders.toDF(end, f"new_{end}"), [end], skewed_like=edges)
     return _simplified(relabelled.selectExpr("new_a AS a", "new_b AS b"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of each chunk, the node with the lowest hash that the chunk connects it to."""
+    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        hashes = np.empty(len(nodes), np.int64)
+        hashes[codes] = np.concatenate([batch[end] for end in ("hash_a", "hash_b") for batch in chunk])
+        by_hash = np.argsort(hashes)
+        leaders = by_hash[_lowest_connected(*np.argsort(by_hash)[codes].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[leaders], "leader": nodes.take(leaders)})
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each number below `size`, the lowest one that the edges connect it to."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortcut := roots[roots], roots):
+            roots = shortcut
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots

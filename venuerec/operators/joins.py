@@ -5,22 +5,17 @@ are dealt into lanes and the other side's rows for those keys are copied into ea
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from venuerec.operators.sizing import (
-    as_scan,
-    broadcast_limit,
-    fits_broadcast,
-    scanned_bytes,
-    spread,
-    task_count,
-)
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import as_scan, fits_broadcast, is_small, task_count
 
 # Rows of one key that a lookup leaves in one task.
-LOOKUP_LANE_ROWS = 1_000_000
+LOOKUP_LANE_ROWS = 20_000
 
 # Rows of one key, on each side, that a many-to-many join pairs in one task.
 PAIR_LANE_ROWS = 2_048
@@ -29,26 +24,33 @@ PAIR_LANE_ROWS = 2_048
 # joined unsplit, and holds less than this fraction (one in so many) of the rows.
 MAX_CROWDED_KEYS = 100_000
 
+# Rows that are counted for each lane when lanes are only estimated.
+ROWS_COUNTED_PER_LANE = 50
 
+
+@dataclass(frozen=True)
 class Lanes:
-    """A plan to split each crowded key of `rows` into lanes of about `lane_rows` rows."""
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], lane_rows: int, column: str = "lane"):
-        self.column = column
-        self._keys = list(keys)
-        self._key_types = self._types_in(rows)
-        self._crowded = (
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .agg(F.expr(f"ceil(count(*) / {lane_rows}) AS _lanes"))
-            .where("_lanes > 1")
-            .orderBy(F.desc("_lanes"), "_key_hash")
-            .limit(MAX_CROWDED_KEYS)
-        )
-
-    def stored(self) -> "Lanes":
-        """Work the plan out now, for use in many jobs."""
-        self._crowded = materialize(self._crowded, "lanes")
-        return self
+    """How many lanes each crowded key is split into. The lanes affect the balance, never the result."""
+
+    key_types: dict[str, DataType]
+    crowded: DataFrame
+    column: str
+
+    @classmethod
+    def counted(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int, column: str = "_lane") -> "Lanes":
+        """Lanes of about `lane_rows` rows, however many that takes."""
+        return cls(_types(rows, keys), _crowded_keys(rows, keys, f"ceil(count(*) / {lane_rows})"), column)
+
+    @classmethod
+    def for_lookup(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
+        """Enough lanes to share any key among all tasks, estimated without shuffling every key.
+
+        The estimate is stored, because both sides of a join must see the same one.
+        """
+        fraction = min(1.0, ROWS_COUNTED_PER_LANE / LOOKUP_LANE_ROWS)
+        lanes = f"least(ceil(count(*) / {fraction * LOOKUP_LANE_ROWS}D), {8 * task_count(rows.sparkSession)})"
+        crowded = _crowded_keys(rows.select(*keys).sample(fraction, seed=0), keys, lanes)
+        return cls(_types(rows, keys), materialize(crowded, "lanes"), "_lane")
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row into one lane of its key.
@@ -64,14 +66,25 @@ class Lanes:
         lanes = F.expr(f"explode(sequence(0L, nvl(_lanes, 1) - 1)) AS {self.column}")
         return self._with_lane_count(rows).select(*rows.columns, lanes)
 
-    def _types_in(self, rows: DataFrame) -> list[str]:
-        return [rows.schema[key].dataType.simpleString() for key in self._keys]
-
     def _with_lane_count(self, rows: DataFrame) -> DataFrame:
-        if self._types_in(rows) != self._key_types:
-            raise TypeError(f"join keys {self._keys} must have the same types on both sides")
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self._keys))
-        return hashed.join(F.broadcast(self._crowded), "_key_hash", "left")
+        if _types(rows, list(self.key_types)) != self.key_types:
+            raise TypeError(f"join keys {list(self.key_types)} must have the same types on both sides")
+        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.key_types))
+        return hashed.join(F.broadcast(self.crowded), "_key_hash", "left")
+
+
+def _types(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataType]:
+    return {key: rows.schema[key].dataType for key in keys}
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], lane_count: str) -> DataFrame:
+    return (
+        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.expr(f"{lane_count} AS _lanes"))
+        .where("_lanes > 1")
+        .orderBy(F.desc("_lanes"), "_key_hash")
+        .limit(MAX_CROWDED_KEYS)
+    )
 
 
 def lookup_join(
@@ -84,20 +97,20 @@ def lookup_join(
     """Join rows, however skewed, to a `lookup` that has only a few rows per key.
 
     `how` is 'inner', 'left', 'semi' or 'anti'. `skewed_like` names a cheaper source of the same keys
-    in which to look for the crowded ones; it affects the balance, never the result.
+    in which to look for the crowded ones.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(keys)
-    if scanned_bytes(rows) <= broadcast_limit(rows.sparkSession):
+    if is_small(rows):
         return rows.join(lookup, keys, how)
     lookup = _measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if skewed_like is None:
         rows = skewed_like = as_scan(rows)
-    lanes = Lanes(skewed_like, keys, LOOKUP_LANE_ROWS, "_lane")
-    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, "_lane"], how).drop("_lane")
+    lanes = Lanes.for_lookup(skewed_like, keys)
+    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, lanes.column], how).drop(lanes.column)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -108,10 +121,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     keys = list(keys)
     right = _measured(right)
     if fits_broadcast(right):
-        return spread(left, min_task_bytes=32 * 1024).join(F.broadcast(right), keys)
+        return left.join(F.broadcast(right), keys)
     left = as_scan(left)
-    across = Lanes(left, keys, PAIR_LANE_ROWS, "_left_lane")
-    down = Lanes(right, keys, PAIR_LANE_ROWS, "_right_lane")
+    across = Lanes.counted(left, keys, PAIR_LANE_ROWS, "_left_lane")
+    down = Lanes.counted(right, keys, PAIR_LANE_ROWS, "_right_lane")
     tile, tasks = [*keys, across.column, down.column], task_count(left.sparkSession)
     left_tiles = down.copy(across.deal(left)).repartition(tasks, *tile)
     right_tiles = across.copy(down.deal(right)).repartition(tasks, *tile)
@@ -121,10 +134,12 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the stored rows whose keys occur in the batch.
 
-    A small batch filters the scan, which spares a large table the shuffle of the step that follows.
+    A small batch filters the scan of a large table, which spares it the shuffle of the step that follows.
     """
     wanted = batch.select(*keys)
-    return stored.join(F.broadcast(wanted), list(keys), "semi") if fits_broadcast(wanted) else stored
+    if is_small(stored) or not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), list(keys), "semi")
 
 
 def _measured(rows: DataFrame) -> DataFrame:

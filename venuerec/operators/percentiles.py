@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuerec.operators.joins import lookup_join
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 
 BINS = 4_096
 

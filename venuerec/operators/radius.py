@@ -15,7 +15,8 @@ from venuerec.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
 from venuerec.operators.grid import Grid
 from venuerec.operators.joins import tiled_join
 from venuerec.operators.ranking import top_per_group
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import spread
 
 PROBE = ("ulat", "ulon")
 PLACE = ("latitude", "longitude")
@@ -25,6 +26,9 @@ PLACE_AXES = ("_place_x", "_place_y", "_place_z")
 # Cosines closer than this to the radius's are left to the haversine formula.
 COSINE_MARGIN = 1e-14
 
+# Every probe meets many places, so this little input is already worth a task of its own.
+PROBE_TASK_BYTES = 64 * 1024
+
 # (grid fineness, places offered per cell) for each pass of a ranked search; None offers them all.
 SEARCH_PASSES = ((1, 128), (8, 32), (8, None))
 
@@ -140,7 +144,7 @@ def _located(places: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _covering(probes: DataFrame, grid: Grid) -> DataFrame:
-    return grid.cover(probes.withColumns(dict(zip(PROBE_AXES, unit_vector(PROBE)))), PROBE)
+    return grid.cover(spread(probes, PROBE_TASK_BYTES).withColumns(dict(zip(PROBE_AXES, unit_vector(PROBE)))), PROBE)
 
 
 def _in_reach(radius_km: float) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuerec.jobs import index, nearby
 from venuerec.plans.presets import RESTAURANTS_NEARBY, SEARCH
+from venuerec.runtime.scratch import scratch_path
 from venuerec.sources.inputs import load, load_all
-from venuerec.sources.scratch import scratch_path
 from venuerec.sources.tables import store
 
 

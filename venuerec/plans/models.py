@@ -10,8 +10,8 @@ from venuerec.model.factors import FactorModel, fold_in_users, score_known_pairs
 from venuerec.model.requests import SearchDesk, answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans.presets import HELD_OUT_FROM, NEW_USERS_FROM, SEARCH, USER_ID
+from venuerec.runtime.scratch import materialize, scratch_path
 from venuerec.sources.inputs import load, load_all, load_dataset
-from venuerec.sources.scratch import materialize, scratch_path
 from venuerec.sources.tables import Table, store
 
 SETTINGS_TO_COMPARE = [

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from venuerec.jobs import csv_loads, dumps, merge
 from venuerec.model.from_files import load_rating_lines
 from venuerec.plans.presets import SECOND_TIP_LOAD_FROM
+from venuerec.runtime.scratch import scratch_path
 from venuerec.sources.inputs import load, load_dataset
-from venuerec.sources.scratch import scratch_path
 from venuerec.sources.tables import store
 
 BUSINESS_ATTRIBUTES = {

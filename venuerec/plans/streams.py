@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from venuerec.jobs.outcome import report
 from venuerec.model.requests import SearchDesk
 from venuerec.plans.presets import RESTAURANTS_NEARBY
+from venuerec.runtime.scratch import scratch_path
 from venuerec.sources.inputs import DOCUMENT_FIELDS, load, load_all
-from venuerec.sources.scratch import scratch_path
 from venuerec.sources.topics import FolderBroker
 from venuerec.streaming import ingest, live_tables
 from venuerec.streaming.chain import TOPIC, LiveChain

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from venuerec.jobs import catalog, index, ratings
 from venuerec.model import dictionary
 from venuerec.plans.presets import SECOND_DICTIONARY_RUN_FROM
+from venuerec.runtime.scratch import materialize, scratch_path
 from venuerec.sources.inputs import load
-from venuerec.sources.scratch import materialize, scratch_path
 from venuerec.sources.tables import store
 
 

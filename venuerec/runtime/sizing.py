@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuerec.sources.scratch import materialize
+from venuerec.runtime.scratch import materialize
 
 # Compressed input below which another task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
@@ -28,6 +28,11 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all sources of the rows together are within the broadcast limit, so that skew cannot hurt."""
+    return scanned_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def as_scan(rows: DataFrame) -> DataFrame:
     """The rows in a form that is cheap to read twice: written out unless they are a plain scan."""
     step = rows._jdf.queryExecution().optimizedPlan()

@@ -9,9 +9,9 @@ from venuerec.functions.csv_fields import FIELD, QUOTED_CONTENT, csv_field, fiel
 from venuerec.functions.text import has_form
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import ROW_INDEX_BITS, running
-from venuerec.operators.sizing import spread, with_computed_once
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import spread, with_computed_once
 from venuerec.sources.inputs import DOCUMENT_FIELDS
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import current_paths
 from venuerec.sources.text_files import read_lines
 

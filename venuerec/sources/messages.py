@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.functions.text import has_form, or_empty
-from venuerec.operators.sizing import with_computed_once
+from venuerec.runtime.sizing import with_computed_once
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 
 # The JSON key of each document field. Only the id is spelled differently on the wire.

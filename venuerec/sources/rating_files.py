@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.functions.text import DECIMAL, INTEGER, has_form
-from venuerec.operators.sizing import with_computed_once
+from venuerec.runtime.sizing import with_computed_once
 
 SEPARATOR = "::"
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from venuerec.sources.folders import Folder
+from venuerec.runtime.folders import Folder
 
 Writer = Callable[[DataFrame, str], None]
 

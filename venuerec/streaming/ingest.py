@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuerec import defaults
 from venuerec.jobs.index import Vicinity, best_businesses, without_copies
+from venuerec.runtime.scratch import cached
 from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS
 from venuerec.sources.messages import decode_messages
-from venuerec.sources.scratch import cached
 from venuerec.sources.tables import Table
 from venuerec.streaming.runner import Batch, Schedule
 

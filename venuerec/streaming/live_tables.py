@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from venuerec.functions.text import place_name
 from venuerec.jobs.index import with_usability
 from venuerec.jobs.ratings import RatingStore
+from venuerec.runtime.scratch import materialize
 from venuerec.sources.messages import decode_messages
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import MergingTable, Table
 from venuerec.streaming.runner import Batch, Schedule
 

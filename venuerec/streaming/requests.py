@@ -10,8 +10,8 @@ from venuerec.jobs.ratings import rated_pairs
 from venuerec.jobs.search_batch import ASKER, history_in_scope, match_scopes, scoped, star_lists
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import first_per_group
+from venuerec.runtime.scratch import materialize
 from venuerec.sources.inputs import SCHEMAS
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import MergingTable, Table
 from venuerec.streaming.runner import Batch, Schedule
 

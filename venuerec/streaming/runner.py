@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from venuerec import defaults
-from venuerec.sources.scratch import scratch_scope
+from venuerec.runtime.scratch import scratch_scope
 
 
 class Batch(NamedTuple):

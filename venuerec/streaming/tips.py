@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from venuerec.jobs.catalog import listed
 from venuerec.jobs.merge import BUSINESS_DETAILS
 from venuerec.operators.joins import lookup_join, narrowed_to
+from venuerec.runtime.scratch import materialize
 from venuerec.sources.inputs import SCHEMAS
 from venuerec.sources.messages import encode_document
-from venuerec.sources.scratch import materialize
 from venuerec.sources.tables import Table
 from venuerec.sources.topics import Broker, as_records
 from venuerec.streaming.runner import Batch, Schedule
