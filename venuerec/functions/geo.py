@@ -24,13 +24,22 @@ def arc_degrees(km: float) -> float:
     return math.degrees(km / EARTH_RADIUS_KM)
 
 
+def chord(km: float) -> float:
+    """The straight line through the unit sphere between two points that lie `km` apart on the Earth."""
+    return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def chord_to_km(length: Column) -> Column:
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(length / 2, F.lit(1.0)))
+
+
 def on_globe(point: Point) -> Column:
     """Whether latitude and longitude lie within ±90 and ±180."""
     return F.expr(f"{point[0]} BETWEEN -90 AND 90 AND {point[1]} BETWEEN -180 AND 180")
 
 
 def distance_km(start: Point, end: Point) -> Column:
-    """Great-circle distance by the haversine formula."""
+    """Great-circle distance by the haversine formula, between points that are `on_globe`."""
     haversine = (
         f"pow(sin(radians({end[0]} - {start[0]}) / 2), 2)"
         f" + cos(radians({start[0]})) * cos(radians({end[0]}))"

@@ -5,103 +5,101 @@ which flattening must preserve. These Arrow functions therefore decode each line
 """
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A value's name, its kind, and its text as a table cell.
+Entry = tuple[str, str, str | None]
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+# An escaped backslash, a whole surrogate pair, or (captured) half a pair, which UTF-8 cannot hold.
+SURROGATE_ESCAPE = re.compile(r"\\\\|\\u[dD][89abAB]..\\u[dD][c-fC-F]..|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})")
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def leaves(line: Column | str) -> Column:
+    """Every value outside arrays that is not an object, as (dotted name, kind, text).
+
+    Null if the line is not one strict JSON object. Where two paths give one name, the last wins.
+    """
+    return _entries(line, lambda node: list(_flatten(node, "", {}).values()))
 
 
-def _objects(lines: pa.Array) -> list[dict | None]:
-    """Each line's object, or None if the line is anything but one strict JSON object."""
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+def values_at(line: Column | str, paths: Sequence[str]) -> Column:
+    """One (path, kind, text) for each dotted path, in order; what is absent has kind 'null'.
 
-    def decode(line: str | None) -> dict | None:
+    Null if the line is not one strict JSON object.
+    """
+    routes = [(path, path.split(".")) for path in paths]
+    return _entries(line, lambda node: [_entry(path, _follow(node, keys)) for path, keys in routes])
+
+
+class _Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def _entries(line: Column | str, pick: Callable[[dict], list[Entry]]) -> Column:
+    """What `pick` finds in each line that is an object."""
+
+    def of_line(text: str, decoder: json.JSONDecoder) -> list[Entry] | None:
+        if "\\u" in text:
+            text = SURROGATE_ESCAPE.sub(lambda escape: "?" if escape[1] else escape[0], text)
         try:
-            value = decoder.decode(line or "")
+            node = decoder.decode(text)
+            return pick(node) if type(node) is dict else None
         except (ValueError, RecursionError):
             return None
-        return value if isinstance(value, dict) else None
 
-    return [decode(line) for line in lines.to_pylist()]
+    @F.arrow_udf("array<struct<name: string, kind: string, text: string>>")
+    def json_entries(lines: pa.Array) -> pa.Array:
+        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+        entry = pa.struct([(field, pa.string()) for field in ("name", "kind", "text")])
+        return pa.array([of_line(text or "", decoder) for text in lines.to_pylist()], pa.list_(entry))
+
+    return json_entries(F.try_validate_utf8(line))
+
+
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
-def _encodable(text: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
+def _entry(name: str, value: object) -> Entry:
+    kind = type(value)
+    if kind is str:
+        return name, "string", value
+    if kind is bool:
+        return name, "boolean", str(value)
+    if kind is _Number:
+        return name, "number", value
+    if kind is list:
+        return name, "array", _compact(value)
+    return name, "null" if value is None else "object", None
 
 
 def _compact(value: object) -> str:
-    if isinstance(value, list):
+    kind = type(value)
+    if kind is str:
+        return json.encoder.encode_basestring(value)
+    if kind is list:
         return "[" + ",".join(map(_compact, value)) + "]"
-    if isinstance(value, dict):
+    if kind is dict:
         return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
+    return value if kind is _Number else json.dumps(value)
 
-def _describe(value: object) -> tuple[str, str | None]:
-    """A value's kind and its text as a table cell."""
-    if isinstance(value, str):
-        return ("number", value) if isinstance(value, _Number) else ("string", _encodable(value))
-    if isinstance(value, bool):
-        return "boolean", str(value)
-    if isinstance(value, list):
-        return "array", _encodable(_compact(value))
-    return "null" if value is None else "object", None
 
-
-def _flatten(node: dict, prefix: str, found: dict) -> dict:
+def _flatten(node: dict, prefix: str, found: dict[str, Entry]) -> dict[str, Entry]:
     for key, value in node.items():
-        if isinstance(value, dict):
-            _flatten(value, f"{prefix}{key}.", found)
+        name = prefix + key
+        if type(value) is dict:
+            _flatten(value, name + ".", found)
         else:
-            found[_encodable(prefix + key)] = value
+            found[name] = _entry(name, value)
     return found
 
 
 def _follow(node: object, keys: Sequence[str]) -> object:
     for key in keys:
-        node = node.get(key) if isinstance(node, dict) else None
+        node = node.get(key) if type(node) is dict else None
     return node
-
-
-def _describe_each(line: Column | str, pick) -> Column:
-    """Apply `pick` to each line's object and describe the (name, value) pairs that it returns."""
-
-    def entries(node: dict | None) -> list | None:
-        try:
-            return None if node is None else [(name, *_describe(value)) for name, value in pick(node)]
-        except RecursionError:
-            return None
-
-    @F.arrow_udf("array<struct<name: string, kind: string, text: string>>")
-    def describe_json(lines: pa.Array) -> pa.Array:
-        entry = pa.struct([(field, pa.string()) for field in ("name", "kind", "text")])
-        return pa.array([entries(node) for node in _objects(lines)], pa.list_(entry))
-
-    return describe_json(F.try_validate_utf8(line))
-
-
-def leaves(line: Column | str) -> Column:
-    """Every value outside arrays that is not an object, as (dotted name, kind, text).
-
-    Null if the line is not one strict JSON object. Where two paths give one name, the last wins.
-    """
-    return _describe_each(line, lambda node: _flatten(node, "", {}).items())
-
-
-def values_at(line: Column | str, paths: Sequence[str]) -> Column:
-    """One (path, kind, text) for each dotted path, in order; what is absent has kind 'null'.
-
-    Null if the line is not one strict JSON object.
-    """
-    routes = [(path, path.split(".")) for path in paths]
-    return _describe_each(line, lambda node: [(path, _follow(node, keys)) for path, keys in routes])

@@ -1,5 +1,7 @@
 """Normalising text and reading numbers and dates out of it. Bad input gives null, never an error."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,6 @@ def category_list(categories: Column | str) -> Column:
     return F.array_distinct(F.array_remove(pieces, ""))
 
 
-def first_failure(checks: dict[str, Column]) -> Column:
+def first_failure(checks: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or 'ok' if none does."""
     return F.coalesce(*(F.when(failed, name) for name, failed in checks.items()), F.lit("ok"))

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuerec import defaults
-from venuerec.functions.text import category_list, folded, is_finite, place_name
+from venuerec.functions.geo import Point, distance_km, on_globe
+from venuerec.functions.text import category_list, first_failure, folded, is_finite, place_name
 from venuerec.operators.joins import lookup_join
-from venuerec.operators.ranking import top_per_group
+from venuerec.operators.ranking import first_per_group, top_per_group
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -65,6 +66,33 @@ def best_per_city_and_category(businesses: DataFrame, k: int = defaults.LIST_LEN
     return lists.select(*keys, "rank", "business_id", "name", "stars")
 
 
+def find_misplaced(businesses: DataFrame, town_radius_km: float = 100.0) -> DataFrame:
+    """The businesses of a named city whose position is not in that town, with the `problem`.
+
+    It is 'missing', 'swapped' if exchanging latitude and longitude would mend it, 'out_of_range' or
+    'elsewhere'. A town lies at the centre of the quarter-degree cell with most of its businesses,
+    which wrong positions cannot drag away as they would a mean.
+    """
+    town, given, centre = ["state", "city"], ("latitude", "longitude"), ("town_latitude", "town_longitude")
+    located = listed(businesses, *place(), *given).where("city != ''")
+    cell = [F.expr(f"(floor({angle} * 4) + 0.5D) / 4 AS {name}") for angle, name in zip(given, centre)]
+    cells = located.where(on_globe(given)).groupBy(*town, *cell).count()
+    centres = first_per_group(cells, town, [F.desc("count"), *centre]).drop("count")
+
+    def in_town(point: Point) -> Column:
+        return on_globe(point) & (distance_km(centre, point) <= town_radius_km)
+
+    verdicts = {
+        "ok": in_town(given),
+        "missing": F.expr("latitude IS NULL OR longitude IS NULL"),
+        "swapped": in_town(given[::-1]),
+        "out_of_range": ~on_globe(given),
+        "elsewhere": F.lit(True),
+    }
+    checked = lookup_join(located, centres, town, "left").withColumn("problem", first_failure(verdicts))
+    return checked.where("problem != 'ok'").select("business_id", *town, "problem", *given, *centre)
+
+
 def count_orphans(businesses: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each named table, how many of its rows a join to the business list would keep and lose.
 

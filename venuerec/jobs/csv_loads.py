@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.functions.geo import on_globe
-from venuerec.functions.text import calendar_date, cast_if, decimal_number, first_failure, midnight_ms
-from venuerec.jobs.outcome import Outcome, load_or_quarantine
+from venuerec.functions.text import calendar_date, cast_if, decimal_number, midnight_ms
+from venuerec.jobs.outcome import Judged, Outcome, judge, load_or_quarantine
 from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, Layout, is_malformed, with_fields
 
 BUSINESS_TEXT = ("business_id", "name", "city", "state", "categories", "full_address")
@@ -14,7 +14,7 @@ REVIEW_COLUMNS = ("user_id", "business_id", "stars", "review_date", "rated_ms")
 SEARCHED_FIELDS = ("business_id", "name", "city", "state", "categories", "stars")
 
 
-def judge_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> DataFrame:
+def judge_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> Judged:
     """Add the typed business columns and a `status` that is 'ok' or names what is wrong."""
     typed = with_fields(records, layout).withColumns(
         {
@@ -24,54 +24,45 @@ def judge_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> Da
             "review_count": cast_if("review_count", "[0-9]{1,9}", "int"),
         }
     )
-    status = first_failure(
-        {
-            "malformed": is_malformed(layout),
-            "header": F.col("is_header"),
-            "no_id": F.isnull("business_id"),
-            "bad_stars": F.isnull("stars"),
-            "bad_position": ~on_globe(("latitude", "longitude")).eqNullSafe(True),
-        }
-    )
-    return typed.withColumn("status", status)
+    checks = {
+        "malformed": is_malformed(layout),
+        "header": F.col("is_header"),
+        "no_id": F.isnull("business_id"),
+        "bad_stars": F.isnull("stars"),
+        "bad_position": ~on_globe(("latitude", "longitude")).eqNullSafe(True),
+    }
+    return judge(typed, checks)
 
 
-def judge_searchable_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> DataFrame:
+def judge_searchable_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> Judged:
     """Like `judge_businesses` for a search, which needs no position and trims ids to match reviews."""
     needed = {name: layout[name] for name in SEARCHED_FIELDS}
-    status = first_failure(
-        {
-            "malformed": is_malformed(needed),
-            "header": F.col("stars") == "stars",
-            "no_id": F.trim("business_id") == "",
-            "bad_stars": F.isnull(decimal_number("stars")),
-        }
-    )
-    return with_fields(records, needed).withColumns(
-        {"status": status, "business_id": F.trim("business_id"), "stars": decimal_number("stars")}
+    typed = with_fields(records, needed).withColumns(
+        {"is_header": F.col("stars") == "stars", "business_id": F.trim("business_id"), "stars": decimal_number("stars")}
     )
+    checks = {
+        "malformed": is_malformed(needed),
+        "header": F.col("is_header"),
+        "no_id": F.col("business_id") == "",
+        "bad_stars": F.isnull("stars"),
+    }
+    return judge(typed, checks)
 
 
-def judge_reviews(records: DataFrame, layout: Layout = REVIEW_LAYOUT) -> DataFrame:
+def judge_reviews(records: DataFrame, layout: Layout = REVIEW_LAYOUT) -> Judged:
     """Add the typed review columns and a `status` that is 'ok' or names what is wrong."""
     trimmed = with_fields(records, layout).withColumns({name: F.trim(name) for name in layout})
     typed = trimmed.withColumns(
-        {
-            "is_header": F.col("stars") == "stars",
-            "stars": decimal_number("stars"),
-            "review_date": calendar_date("date"),
-        }
-    )
-    status = first_failure(
-        {
-            "malformed": is_malformed(layout),
-            "header": F.col("is_header"),
-            "no_id": F.expr("user_id = '' OR business_id = ''"),
-            "bad_stars": F.isnull("stars"),
-            "bad_date": F.isnull("review_date"),
-        }
+        {"is_header": F.col("stars") == "stars", "stars": decimal_number("stars"), "review_date": calendar_date("date")}
     )
-    return typed.withColumns({"rated_ms": midnight_ms("review_date"), "status": status})
+    checks = {
+        "malformed": is_malformed(layout),
+        "header": F.col("is_header"),
+        "no_id": F.expr("user_id = '' OR business_id = ''"),
+        "bad_stars": F.isnull("stars"),
+        "bad_date": F.isnull("review_date"),
+    }
+    return judge(typed.withColumn("rated_ms", midnight_ms("review_date")), checks)
 
 
 def load_business_csv(

@@ -6,7 +6,7 @@ The input is always a DataFrame of (line_id, dataset, line); `convert_json_files
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from venuerec.functions.geo import on_globe
 from venuerec.functions.json_leaves import leaves, values_at
-from venuerec.functions.text import DECIMAL, INTEGER, cast_if, first_failure, has_form, or_empty
-from venuerec.jobs.outcome import Outcome, load_or_quarantine
+from venuerec.functions.text import DECIMAL, INTEGER, cast_if, has_form, or_empty
+from venuerec.jobs.outcome import Outcome, judge, load_or_quarantine
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.sizing import spread, with_computed_once
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.csv_files import read_written_csv, write_csv_with_header
 from venuerec.sources.tables import Table, store
 from venuerec.sources.text_files import read_lines
@@ -25,6 +26,8 @@ from venuerec.sources.text_files import read_lines
 # Column names that one conversion accepts. More means that keys hold data and do not suit a CSV file.
 MAX_COLUMNS = 20_000
 
+CONCURRENT_WRITES = 4
+
 LEAF_KINDS = ("array", "boolean", "null", "number", "string")
 ARRAY_OF_STRINGS = r'\[(?:"(?:[^"\\]++|\\.)*+",?)*+\]'
 CELL_SCHEMA = "dataset string, line_id bigint, column_name string, cell string"
@@ -89,15 +92,13 @@ def load_business_dump(lines: DataFrame, table_path: str, quarantine_path: str)
         "latitude": number("latitude"),
         "longitude": number("longitude"),
     }
-    status = first_failure(
-        {
-            "bad_json": ~F.col("is_object"),
-            "no_id": or_empty("business_id") == "",
-            "bad_stars": F.isnull("stars"),
-            "bad_position": ~on_globe(("latitude", "longitude")).eqNullSafe(True),
-        }
-    )
-    judged = _with_values(lines, {key: key for key in columns}).withColumns(columns).withColumn("status", status)
+    checks = {
+        "bad_json": ~F.col("is_object"),
+        "no_id": or_empty("business_id") == "",
+        "bad_stars": F.isnull("stars"),
+        "bad_position": ~on_globe(("latitude", "longitude")).eqNullSafe(True),
+    }
+    judged = judge(_with_values(lines, {key: key for key in columns}).withColumns(columns), checks)
     return load_or_quarantine("business dump load", judged, "line_id", list(columns), table_path, quarantine_path)
 
 
@@ -155,35 +156,36 @@ def flatten_to_csv(parsed: DataFrame, output_path: str, quarantine_path: str) ->
     Lines without leaves go to the quarantine table. Both outputs replace those of an earlier run.
     """
     spark = parsed.sparkSession
-    parsed = materialize(
-        parsed.selectExpr(
-            "dataset",
-            "line_id",
-            "leaves.name AS names",
-            "leaves.text AS texts",
-            "if(leaves IS NULL, line, NULL) AS line",
-        ),
-        "leaves",
+    kept = ["dataset", "line_id", "leaves.name AS names", "leaves.text AS texts"]
+    parsed = materialize(parsed.selectExpr(*kept, "if(leaves IS NULL, line, NULL) AS line"), "leaves")
+    accepted, rejected = parsed.where("names IS NOT NULL"), parsed.where("names IS NULL")
+    columns, _ = concurrently(
+        spark,
+        lambda: _column_names(accepted),
+        lambda: store(rejected.select("dataset", "line_id", "line"), quarantine_path),
     )
-    store(parsed.where("names IS NULL").select("dataset", "line_id", "line"), quarantine_path)
-    accepted = parsed.where("names IS NOT NULL")
-    columns = _column_names(accepted)
 
     def write_datasets(rows: DataFrame, root: str) -> None:
-        for dataset, names in columns.items():
-            blank = F.map_from_arrays(_text_array(names), F.array_repeat(F.lit(""), len(names)))
-            filled = F.map_zip_with(blank, F.map_from_arrays("names", "texts"), lambda _, __, text: text)
-            write_csv_with_header(
-                rows.where(F.col("dataset") == dataset),
-                header=_text_array(["line_id", *names]),
-                cells=F.concat(F.array(F.col("line_id").cast("string")), F.map_values(filled)),
-                path=FlatFiles(spark, root, columns).path(dataset),
-            )
+        files = FlatFiles(spark, root, columns)
+        writes = (partial(_write_dataset, rows, dataset, files) for dataset in columns)
+        concurrently(spark, *writes, at_once=CONCURRENT_WRITES)
 
     (root,) = Table(spark, output_path).replace(accepted, write=write_datasets).folders()
     return FlatFiles(spark, root, columns)
 
 
+def _write_dataset(accepted: DataFrame, dataset: str, files: FlatFiles) -> None:
+    names = files.columns[dataset]
+    blank = F.map_from_arrays(_text_array(names), F.array_repeat(F.lit(""), len(names)))
+    filled = F.map_zip_with(blank, F.map_from_arrays("names", "texts"), lambda name, empty, text: text)
+    write_csv_with_header(
+        accepted.where(F.col("dataset") == dataset),
+        header=_text_array(["line_id", *names]),
+        cells=F.concat(F.array(F.col("line_id").cast("string")), F.map_values(filled)),
+        path=files.path(dataset),
+    )
+
+
 def _column_names(accepted: DataFrame) -> dict[str, list[str]]:
     """The sorted header of each dataset."""
     pairs = accepted.select("dataset", F.explode_outer("names")).distinct().head(MAX_COLUMNS + 1)

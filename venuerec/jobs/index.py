@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec import defaults
 from venuerec.functions.geo import arc_degrees, distance_km, fixed_point, on_globe
-from venuerec.functions.text import decimal_number, first_failure, place_name
+from venuerec.functions.text import decimal_number, place_name
 from venuerec.jobs.catalog import listed
-from venuerec.jobs.outcome import Outcome, report, tally
+from venuerec.jobs.outcome import Outcome, fault_counts, judge, report
 from venuerec.operators.ranking import first_per_group, top_overall
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.tables import Table
 
@@ -35,25 +36,22 @@ def with_usability(documents: DataFrame) -> DataFrame:
 
 def usable(documents: DataFrame) -> DataFrame:
     """The usable documents, with their numbers and their `location` as "latitude,longitude" text."""
-    return with_usability(documents).where("is_usable").withColumn("location", F.concat_ws(",", "latitude", "longitude"))
+    location = F.concat_ws(",", "latitude", "longitude")
+    return with_usability(documents).where("is_usable").withColumn("location", location)
 
 
 def validate(documents: DataFrame) -> Outcome:
     """Every document's numbers and a status; the figures count the rejected ones per status."""
-    status = first_failure(
-        {
-            "header": F.col("stars") == "stars",
-            "no_id": F.isnull("business_id"),
-            "bad_stars": F.isnull("star_value"),
-            "bad_position": F.isnull("lat") | F.isnull("lon"),
-            "out_of_range": ~on_globe(POINT),
-        }
-    )
-    verdicts = with_usability(documents).select(
-        "doc_id", status.alias("status"), *(F.col(number).alias(field) for field, number in NUMBERS.items())
-    )
-    counts = tally(verdicts, "status")
-    return report("index validation", verdicts, **{name: n for name, n in counts.items() if name != "ok"})
+    checks = {
+        "header": F.col("stars") == "stars",
+        "no_id": F.isnull("business_id"),
+        "bad_stars": F.isnull("star_value"),
+        "bad_position": F.isnull("lat") | F.isnull("lon"),
+        "out_of_range": ~on_globe(POINT),
+    }
+    judged, faults = judge(with_usability(documents), checks)
+    verdicts = judged.selectExpr("doc_id", "status", *(f"{number} AS {field}" for field, number in NUMBERS.items()))
+    return report("index validation", verdicts, **verdicts.agg(*fault_counts(faults)).first().asDict())
 
 
 @dataclass(frozen=True)
@@ -93,16 +91,16 @@ def recommend_nearby(
     The outcome is the stored result, with a `line` of text for display.
     """
     results = Table(documents.sparkSession, result_path, RESULT_SCHEMA)
-    replaced = results.read().count() if results.folders() else 0
-    best = best_businesses(vicinity.documents(documents), k)
-    stored = results.replace(best.selectExpr("rank", "business_id AS businessId", *RESULT_FIELDS)).read()
-    line = "trim(concat_ws(' ', name, full_address, stars)) AS line"
-    return report(
-        "nearby recommendation",
-        stored.selectExpr("rank", "businessId AS business_id", *RESULT_FIELDS, line),
-        unusable_documents=with_usability(documents).selectExpr("count_if(NOT is_usable)").first()[0],
-        replaced_results=replaced,
+    earlier, best = results.read(), best_businesses(vicinity.documents(documents), k)
+    stored, replaced, unusable = concurrently(
+        documents.sparkSession,
+        lambda: results.replace(best.selectExpr("rank", "business_id AS businessId", *RESULT_FIELDS)).read(),
+        earlier.count,
+        lambda: with_usability(documents).selectExpr("count_if(NOT is_usable)").first()[0],
     )
+    line = "trim(concat_ws(' ', name, full_address, stars)) AS line"
+    shown = stored.selectExpr("rank", "businessId AS business_id", *RESULT_FIELDS, line)
+    return report("nearby recommendation", shown, unusable_documents=unusable, replaced_results=replaced)
 
 
 def best_among_top_documents(

@@ -1,13 +1,16 @@
 """Merging businesses with their tips into documents, and turning those into JSON lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec.functions.text import or_empty
 from venuerec.jobs.catalog import listed
-from venuerec.jobs.outcome import Outcome, report
+from venuerec.jobs.outcome import Outcome, judge, keep_ok, report
 from venuerec.operators.joins import lookup_join, narrowed_to, tiled_join
-from venuerec.runtime.scratch import cached, materialize
+from venuerec.runtime.scratch import cached
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.csv_files import (
     BUSINESS_LAYOUT,
     MERGED_LAYOUT,
@@ -55,7 +58,8 @@ def merge_csv_files(
     spark: SparkSession, business_path: str, tip_path: str, output_path: str, single_file: bool = False
 ) -> Outcome:
     """Merge the positional business and tip CSV files into the quoted eleven-field CSV."""
-    return merge_csv_records(read_records(spark, business_path), read_records(spark, tip_path), output_path, single_file)
+    businesses, tips = concurrently(spark, *(partial(read_records, spark, path) for path in (business_path, tip_path)))
+    return merge_csv_records(businesses, tips, output_path, single_file)
 
 
 def merge_csv_records(
@@ -67,20 +71,18 @@ def merge_csv_records(
     tip_layout: Layout = TIP_LAYOUT,
 ) -> Outcome:
     """Merge CSV records as text. The outcome is the written CSV and the numbers of skipped records."""
-    businesses = _identified(business_records, business_layout)
-    tips = _identified(tip_records, tip_layout)
-    merged = write_merged_csv(businesses.where("usable"), tips.where("usable"), output_path, single_file)
-    return report(
-        "CSV merge",
-        merged,
-        skipped_businesses=businesses.where("NOT usable").count(),
-        skipped_tips=tips.where("NOT usable").count(),
+    (businesses, skipped_businesses), (tips, skipped_tips) = concurrently(
+        business_records.sparkSession,
+        lambda: _identified(business_records, business_layout),
+        lambda: _identified(tip_records, tip_layout),
     )
+    merged = write_merged_csv(businesses, tips, output_path, single_file)
+    return report("CSV merge", merged, skipped_businesses=skipped_businesses, skipped_tips=skipped_tips)
 
 
-def _identified(records: DataFrame, layout: Layout) -> DataFrame:
-    usable = ~is_malformed(layout) & ~F.col("business_id").isin("", "business_id")
-    return materialize(with_fields(records.select("line"), layout).select(*layout, usable.alias("usable")), "fields")
+def _identified(records: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
+    checks = {"malformed": is_malformed(layout), "no_id": F.col("business_id").isin("", "business_id")}
+    return keep_ok(judge(with_fields(records.select("line"), layout), checks), list(layout))
 
 
 def write_merged_csv(businesses: DataFrame, tips: DataFrame, output_path: str, single_file: bool = False) -> DataFrame:
@@ -103,10 +105,12 @@ def convert_merged_file(spark: SparkSession, csv_path: str, output_path: str, qu
 
 def convert_merged_records(records: DataFrame, output_path: str, quarantine_path: str) -> Outcome:
     """Write one JSON line per merged record. Empty records are skipped, badly quoted ones quarantined."""
-    with cached(with_fields(records.where("line != ''"), MERGED_LAYOUT)) as parsed:
-        rejected = store(parsed.where("field_count IS NULL").select("record_id", "line"), quarantine_path)
+    fields, counts = with_fields(records.where("line != ''"), MERGED_LAYOUT), Observation()
+    with cached(fields.withColumn("line", F.expr("if(field_count IS NULL, line, NULL)"))) as parsed:
         written = write_json_lines(parsed.where("field_count IS NOT NULL"), output_path)
-    return report("CSV to JSON", written, badly_quoted=rejected.count())
+        rejected = parsed.where("field_count IS NULL").select("record_id", "line")
+        store(rejected.observe(counts, F.count("*").alias("badly_quoted")), quarantine_path)
+    return report("CSV to JSON", written, **counts.get)
 
 
 def write_json_lines(documents: DataFrame, output_path: str) -> DataFrame:

@@ -4,24 +4,23 @@ A business is near a request if it lies within the radius and its categories con
 category as typed, case included. Rows without coordinates on the globe take no part.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec import defaults
-from venuerec.functions.geo import distance_km, on_globe, unit_vector
+from venuerec.functions.geo import on_globe
 from venuerec.functions.text import is_finite, or_empty
 from venuerec.jobs.catalog import listed
 from venuerec.jobs.outcome import Outcome, report
 from venuerec.operators.joins import lookup_join
-from venuerec.operators.metrics import Closeness
-from venuerec.operators.percentiles import weighted_percentiles
-from venuerec.operators.radius import PLACE, PROBE, RadiusSearch, Ranking, radius_join, weight_in_reach
-from venuerec.operators.ranking import first_per_group, top_per_group
+from venuerec.operators.metrics import GreatCircle
+from venuerec.operators.radius import PLACE, PROBE, radius_join
+from venuerec.operators.radius_search import RadiusSearch, Ranking
+from venuerec.operators.ranking import first_per_group
 from venuerec.operators.substrings import substring_join
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.runtime.scratch import materialize
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.tables import store
 
 RESTAURANTS = "Restaurants"
@@ -38,37 +37,34 @@ def latest_per_user(requests: DataFrame) -> DataFrame:
     return first_per_group(by_users, ["user_id"], [F.desc("requested_at"), F.desc("request_id")])
 
 
-def places_by_category(requests: DataFrame, businesses: DataFrame, *columns: str) -> DataFrame:
-    """Each located business once for every requested `category` that its categories contain."""
-    located = businesses.where(on_globe(PLACE)).withColumn("text", or_empty("categories"))
-    hits = substring_join(positioned(requests).selectExpr("category AS needle"), located)
-    return lookup_join(listed(located, "text", *PLACE, *columns), hits, ["text"], skewed_like=located).selectExpr(
-        "needle AS category", "business_id", *PLACE, *columns
-    )
-
+def places_of(businesses: DataFrame) -> DataFrame:
+    """The businesses that are on the map, each once, with position, `categories` and `stars`."""
+    return listed(businesses.where(on_globe(PLACE)), *PLACE, or_empty("categories").alias("categories"), "stars")
 
-def pair_with_businesses(requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM) -> DataFrame:
-    """Every request with every business near it."""
-    probes = positioned(requests).select("request_id", "category", *PROBE)
-    pairs = radius_join(probes, places_by_category(requests, businesses), radius_km, ["category"])
-    return pairs.select("request_id", "business_id", "distance_km")
 
+def by_requested_category(requests: DataFrame, places: DataFrame) -> DataFrame:
+    """Each place once for every requested `category` that its categories contain.
 
-def best_starred(
-    requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM, k: int = defaults.LIST_LENGTH
-) -> DataFrame:
-    """The best-starred businesses near each request."""
-    return _star_lists(requests, _starred_places(requests, businesses), radius_km, k)
+    This makes the category a join key, so that no request ever meets a place of another kind.
+    """
+    hits = substring_join(positioned(requests), places, {"category": "categories"})
+    return lookup_join(places, hits, ["categories"]).drop("categories")
 
 
-def _starred_places(requests: DataFrame, businesses: DataFrame) -> DataFrame:
-    return materialize(places_by_category(requests, businesses.where(is_finite("stars")), "stars"), "places")
+def pair_with_businesses(
+    requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM
+) -> DataFrame:
+    """Every request with every business near it."""
+    probes = positioned(requests).select("request_id", "category", *PROBE)
+    places = by_requested_category(requests, places_of(businesses)).drop("stars")
+    return radius_join(probes, places, radius_km, ["category"]).select("request_id", "business_id", "distance_km")
 
 
-def _star_lists(requests: DataFrame, places: DataFrame, radius_km: float, k: int) -> DataFrame:
+def best_starred(requests: DataFrame, offered: DataFrame, radius_km: float, k: int) -> DataFrame:
+    """The best-starred places near each request, out of those `by_requested_category`."""
     search = RadiusSearch("request_id", "business_id", Ranking(F.col("stars")), radius_km, k, ["category"])
-    lists = search.run(positioned(requests).select("request_id", "category", *PROBE), places)
-    return lists.select("request_id", "rank", "business_id", "stars", "distance_km")
+    probes = positioned(requests).select("request_id", "category", *PROBE)
+    return search.run(probes, offered.where(is_finite("stars"))).withColumnRenamed("score", "stars")
 
 
 def publish_best_starred(
@@ -79,9 +75,14 @@ def publish_best_starred(
     k: int = defaults.LIST_LENGTH,
 ) -> Outcome:
     """Replace the result table with every request's list, and count the requests without a position."""
-    lists = lookup_join(best_starred(requests, businesses, radius_km, k), listed(businesses, "name"), ["business_id"])
-    stored = store(lists.select("request_id", "rank", "business_id", "name", "stars", "distance_km"), result_path)
-    return report("nearby lists", stored, unusable_positions=requests.where(~on_globe(PROBE).eqNullSafe(True)).count())
+    lists, unusable = concurrently(
+        requests.sparkSession,
+        lambda: best_starred(requests, by_requested_category(requests, places_of(businesses)), radius_km, k),
+        lambda: requests.where(~on_globe(PROBE).eqNullSafe(True)).count(),
+    )
+    named = lookup_join(lists, listed(businesses, "name"), ["business_id"])
+    stored = store(named.select("request_id", "rank", "business_id", "name", "stars", "distance_km"), result_path)
+    return report("nearby lists", stored, unusable_positions=unusable)
 
 
 def best_unreviewed(
@@ -94,11 +95,10 @@ def best_unreviewed(
 ) -> DataFrame:
     """For each user, the best-starred businesses near their last position that they never reviewed."""
     users = materialize(latest_per_user(requests).select("user_id", "request_id", *PROBE), "users")
-    eligible = businesses.where(on_globe(PLACE) & is_finite("stars") & or_empty("categories").contains(category))
-    reviewed = lookup_join(reviews.select("user_id", "business_id"), users.select("user_id"), ["user_id"], "semi")
-    search = RadiusSearch("request_id", "business_id", Ranking(F.col("stars")), radius_km, k)
-    lists = search.run(users, listed(eligible, *PLACE, "stars"), excluded=materialize(reviewed.distinct(), "reviewed"))
-    return lists.select("user_id", "rank", "request_id", "business_id", "stars", "distance_km")
+    eligible = _of_category(businesses, category).where(is_finite("stars"))
+    search = RadiusSearch("user_id", "business_id", Ranking(F.col("stars")), radius_km, k)
+    lists = search.run(users.drop("request_id"), eligible, excluded=reviews).join(users, "user_id")
+    return lists.selectExpr("user_id", "rank", "request_id", "business_id", "score AS stars", "distance_km")
 
 
 def nearest(
@@ -108,67 +108,16 @@ def nearest(
     radius_km: float = defaults.RADIUS_KM,
     k: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
-    """The closest businesses of a category to every request, however far, and if they are `in_radius`.
-
-    The search runs on straight lines through the Earth, which order points as great circles do. It
-    fetches a few spare ones, so that ties in the last digits are settled by the reported distance.
-    """
-    probes = requests.where(on_globe(PROBE)).selectExpr("0 AS pool", "request_id AS probe", *PROBE)
-    eligible = businesses.where(on_globe(PLACE) & or_empty("categories").contains(category))
-    places = materialize(listed(eligible, *PLACE).selectExpr("0 AS pool", "business_id AS item", *PLACE), "places")
-    found = VectorSearch(Closeness(size=3), k + 3).run(
-        probes.withColumn("vector", F.array(*unit_vector(PROBE))),
-        places.withColumn("vector", F.array(*unit_vector(PLACE))),
-    )
-    pairs = lookup_join(found.select("probe", "item"), places.drop("pool"), ["item"]).join(probes, "probe")
-    lists = top_per_group(pairs.withColumn("km", distance_km(PROBE, PLACE)), ["probe"], ["km", "item"], k)
-    return lists.selectExpr("probe AS request_id", "rank", "item AS business_id", "km AS distance_km").withColumn(
-        "in_radius", F.col("distance_km") < radius_km
-    )
-
-
-def exposure(
-    requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM, k: int = defaults.LIST_LENGTH
-) -> DataFrame:
-    """How often each starred business is in reach of a request, on its list and first, and for how many users."""
-    places = _starred_places(requests, businesses)
-    spot = ["category", *PLACE]
-    demand = weight_in_reach(_request_spots(requests), places.select(*spot).distinct(), radius_km, ["category"])
-    in_reach = lookup_join(places, demand, spot).groupBy("business_id").agg(F.sum("weight").alias("in_reach"))
-    on_lists = (
-        _star_lists(requests, places, radius_km, k)
-        .join(requests.select("request_id", "user_id"), "request_id")
-        .groupBy("business_id")
-        .agg(
-            F.expr("count(*) AS listed"),
-            F.expr("count_if(rank = 1) AS first_place"),
-            F.expr("count(DISTINCT user_id) AS users_reached"),
-        )
-    )
-    return in_reach.join(on_lists, "business_id", "left").fillna(0)
-
-
-def distance_percentiles(
-    requests: DataFrame,
-    businesses: DataFrame,
-    percents: Sequence[int] = (10, 50, 90),
-    radius_km: float = defaults.RADIUS_KM,
-) -> DataFrame:
-    """Per requested category, the number of near `pairs` and percentiles of their distance.
-
-    The pairs are counted where they are formed and never stored or shuffled.
-    """
-    spots = places_by_category(requests, businesses).groupBy("category", *PLACE).agg(F.count("*").alias("businesses"))
-    distances = radius_join(_request_spots(requests), spots, radius_km, ["category"]).selectExpr(
-        "category", "distance_km AS value", "weight * businesses AS weight"
-    )
-    return (
-        weighted_percentiles(distances, "category", percents, (0.0, radius_km))
-        .groupBy("category", F.col("total").alias("pairs"))
-        .agg(*(F.expr(f"max(estimate) FILTER (WHERE percent = {p:d}) AS p{p:d}_km") for p in percents))
+    """The closest businesses of a category to every request, however far, and if they are `in_radius`."""
+    probes = requests.where(on_globe(PROBE)).withColumn("vector", GreatCircle.vector(PROBE))
+    places = _of_category(businesses, category).withColumn("vector", GreatCircle.vector(PLACE))
+    found = VectorSearch(GreatCircle(), k).run(
+        probes.selectExpr("0 AS pool", "request_id AS probe", "vector"),
+        places.selectExpr("0 AS pool", "business_id AS item", "vector"),
     )
+    lists = found.selectExpr("probe AS request_id", "rank", "item AS business_id", "abs(score) AS distance_km")
+    return lists.withColumn("in_radius", F.col("distance_km") < radius_km)
 
 
-def _request_spots(requests: DataFrame) -> DataFrame:
-    """The distinct positions and categories asked from, with the number of requests as `weight`."""
-    return positioned(requests).groupBy("category", *PROBE).agg(F.count("*").alias("weight"))
+def _of_category(businesses: DataFrame, category: str) -> DataFrame:
+    return places_of(businesses).where(F.col("categories").contains(category)).drop("categories")

@@ -1,12 +1,14 @@
 """What a job hands back."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from venuerec.runtime.scratch import cached
+from venuerec.functions.text import first_failure
+from venuerec.runtime.scratch import cached, materialize_with_totals
 from venuerec.sources.tables import store
 
 log = logging.getLogger("venuerec")
@@ -19,28 +21,48 @@ class Outcome(NamedTuple):
     figures: dict[str, float | None]
 
 
+class Judged(NamedTuple):
+    """Rows with a `status`, which is 'ok' or one of the `faults`."""
+
+    rows: DataFrame
+    faults: tuple[str, ...]
+
+
 def report(job: str, rows: DataFrame, **figures: float | None) -> Outcome:
     log.info("%s: %s", job, figures)
     return Outcome(rows, figures)
 
 
-def tally(rows: DataFrame, label: str) -> dict[str, int]:
-    """Rows per value of a column that takes one of a few fixed values."""
-    return dict(rows.groupBy(label).count().collect())
+def judge(rows: DataFrame, checks: Mapping[str, Column]) -> Judged:
+    """Give each row the name of the first fault whose condition holds as its `status`."""
+    return Judged(rows.withColumn("status", first_failure(checks)), tuple(checks))
+
+
+def fault_counts(faults: Sequence[str]) -> list[Column]:
+    return [F.expr(f"count_if(status = '{fault}') AS {fault}") for fault in faults]
+
+
+def keep_ok(judged: Judged, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """The given columns of the rows that are 'ok', computed once, and the number of other rows."""
+    skipped = F.expr("count_if(status != 'ok')")
+    rows, totals = materialize_with_totals(judged.rows.select("status", *columns), "fields", skipped=skipped)
+    return rows.where("status = 'ok'").drop("status"), totals["skipped"]
 
 
 def load_or_quarantine(
-    job: str, judged: DataFrame, row_id: str, columns: Sequence[str], table_path: str, quarantine_path: str
+    job: str, judged: Judged, row_id: str, columns: Sequence[str], table_path: str, quarantine_path: str
 ) -> Outcome:
-    """Store the rows with `status` 'ok' as a typed table, and the others with their raw `line`.
+    """Store the rows that are 'ok' as a typed table, and the others with their raw `line`.
 
     The outcome has a row for each input row, null in `columns` unless it is ok, and counts the
     rejected rows per status.
     """
-    with cached(judged):
-        table = store(judged.where("status = 'ok'").select(row_id, *columns), table_path)
-        rejected = store(judged.where("status != 'ok'").select(row_id, "status", "line"), quarantine_path)
+    counts = Observation()
+    with cached(judged.rows.selectExpr(row_id, "status", "if(status = 'ok', NULL, line) AS line", *columns)) as rows:
+        table = store(rows.where("status = 'ok'").select(row_id, *columns), table_path)
+        faulty = rows.where("status != 'ok'").select(row_id, "status", "line")
+        rejected = store(faulty.observe(counts, *fault_counts(judged.faults)), quarantine_path)
     verdicts = table.selectExpr(row_id, "'ok' AS status", *columns).unionByName(
         rejected.drop("line"), allowMissingColumns=True
     )
-    return report(job, verdicts, **tally(rejected, "status"))
+    return report(job, verdicts, **counts.get)

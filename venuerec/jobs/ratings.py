@@ -1,7 +1,5 @@
 """Ratings: of a user's reviews of a business, the latest complete one counts, then the highest."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -11,6 +9,7 @@ from venuerec.jobs.catalog import COMPLETE_REVIEW
 from venuerec.operators.components import connected_components
 from venuerec.operators.joins import lookup_join, narrowed_to
 from venuerec.operators.ranking import first_per_group
+from venuerec.operators.salting import partitioned_unless_hot
 from venuerec.runtime.scratch import materialize
 from venuerec.sources.tables import MergingTable
 
@@ -60,7 +59,7 @@ def _stars_in(precedence: str) -> str:
 
 def rating_history(reviews: DataFrame) -> DataFrame:
     """The latest ratings, with their time in milliseconds and the number of reviews behind each."""
-    ratings = _latest(complete(reviews), versions="count(DISTINCT review_id)")
+    ratings = _latest(partitioned_unless_hot(complete(reviews), PAIR), versions="count(DISTINCT review_id)")
     return ratings.select(*PAIR, "stars", "review_date", midnight_ms("review_date").alias("rated_ms"), "versions")
 
 

@@ -48,10 +48,11 @@ def ratings_in_scope(businesses: DataFrame, reviews: DataFrame, search: Search)
 
 def candidates(businesses: DataFrame, reviews: DataFrame, search: Search, user_id: str) -> DataFrame:
     """The rated restaurants of the scope, with their number of raters and the user's own stars."""
+    own_stars = F.when(F.col("user_id") == user_id, F.col("stars"))
     rated = (
         ratings_in_scope(businesses, reviews, search)
         .groupBy("business_id")
-        .agg(F.count("*").alias("raters"), F.max(F.when(F.col("user_id") == user_id, F.col("stars"))).alias("own_stars"))
+        .agg(F.count("*").alias("raters"), F.max(own_stars).alias("own_stars"))
     )
     return listed(businesses.where(search.matches()), "name").join(rated, "business_id")
 

@@ -7,7 +7,7 @@ numbered separately, and the numbers depend only on the ids: not on row order or
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.jobs.ratings import rated_pairs
@@ -30,9 +30,6 @@ SIDES = (USER, BUSINESS)
 
 STORED_SCHEMA = "kind string, entity_id string, entity_no bigint, added_in int"
 
-# Independent sequences of numbers in a scattered dictionary; a billion ids put 60,000 into each.
-SEQUENCES = 16_384
-
 
 def opposite(side: Side) -> Side:
     return BUSINESS if side == USER else USER
@@ -45,7 +42,8 @@ def entries(dictionary: DataFrame, side: Side, *columns: str) -> DataFrame:
     )
 
 
-def _entities(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def entities(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The users and businesses of the ratings as (kind, entity_id, rating_count), per value of `by`."""
     both = ", ".join(f"'{side.kind}', {side.id}" for side in SIDES)
     return (
         ratings.selectExpr(*by, f"stack(2, {both}) AS (kind, entity_id)")
@@ -56,51 +54,35 @@ def _entities(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def build_dictionary(ratings: DataFrame) -> DataFrame:
     """The dictionary of the ratings, with `rating_count`: from 1 without gaps, in code point order."""
-    return numbered(_entities(ratings), ["kind"], ["entity_id"], "entity_no")
-
-
-def build_scattered_dictionary(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Like `build_dictionary`, but with gaps and in no order, which saves the global sort.
-
-    An id gets a number per value of `by`. Its hash picks one of many interleaved sequences.
-    """
-    entities = _entities(ratings, by)
-    place = F.row_number().over(Window.partitionBy("kind", "sequence").orderBy(*by, "entity_id"))
-    return (
-        entities.withColumn("sequence", F.pmod(F.xxhash64(*by, "entity_id"), SEQUENCES))
-        .withColumn("place", place)
-        .selectExpr(*entities.columns, f"(place - 1L) * {SEQUENCES} + sequence + 1 AS entity_no")
-    )
+    return numbered(entities(ratings), ["kind"], ["entity_id"], "entity_no")
 
 
 def build_dictionary_for(ratings: DataFrame, user_id: str) -> DataFrame:
     """A dictionary of the ratings in which one user is number 1, whether they rated anything or not."""
     is_other = (F.col("kind") != USER.kind) | (F.col("entity_id") != user_id)
     reserved = ratings.sparkSession.range(1, numPartitions=1).select(F.lit(USER.kind), F.lit(user_id))
-    everyone = _entities(ratings).select("kind", "entity_id").where(is_other).union(reserved)
+    everyone = entities(ratings).select("kind", "entity_id").where(is_other).union(reserved)
     return numbered(everyone, ["kind"], [is_other, "entity_id"], "entity_no")
 
 
-def encode(ratings: DataFrame, dictionary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def encode(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add `user_no` and `item_no` to the ratings."""
     encoded = ratings
     for side in SIDES:
-        encoded = lookup_join(encoded, entries(dictionary, side, *by), [*by, side.id], skewed_like=ratings)
+        encoded = lookup_join(encoded, entries(dictionary, side), [side.id], skewed_like=ratings)
     return encoded
 
 
-def number_newcomers(newcomers: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add an `entity_no` to distinct (kind, entity_id), continuing after the dictionary's highest."""
-    highest = dictionary.groupBy("kind").agg(F.max("entity_no").alias("highest"))
-    in_order = numbered(newcomers, ["kind"], ["entity_id"], "place")
-    return lookup_join(in_order, highest, ["kind"], "left").selectExpr(
-        *newcomers.columns, "nvl(highest, 0) + place AS entity_no"
-    )
-
-
 def extend_dictionary(reviews: DataFrame, dictionary_path: str, run_no: int) -> DataFrame:
-    """Append the reviews' unknown users and businesses to the stored dictionary, and return it."""
+    """Append the reviews' unknown users and businesses to the stored dictionary, and return it.
+
+    They are numbered in code point order after the highest stored number of their kind.
+    """
     table = Table(reviews.sparkSession, dictionary_path, STORED_SCHEMA)
     stored = table.read()
-    newcomers = _entities(rated_pairs(reviews)).drop("rating_count").join(stored, ["kind", "entity_id"], "anti")
-    return table.append(number_newcomers(newcomers, stored).withColumn("added_in", F.lit(run_no))).read()
+    newcomers = entities(rated_pairs(reviews)).drop("rating_count").join(stored, ["kind", "entity_id"], "anti")
+    highest = stored.groupBy("kind").agg(F.max("entity_no").alias("highest"))
+    added = lookup_join(numbered(newcomers, ["kind"], ["entity_id"], "place"), highest, ["kind"], "left").selectExpr(
+        "kind", "entity_id", "nvl(highest, 0) + place AS entity_no", f"{run_no:d} AS added_in"
+    )
+    return table.append(added).read()

@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 from venuerec.functions.vectors import dot
 from venuerec.jobs.outcome import Outcome, report
 from venuerec.jobs.ratings import PAIR
-from venuerec.model.dictionary import BUSINESS, SIDES, USER, Side, entries, number_newcomers
+from venuerec.model.dictionary import BUSINESS, SIDES, USER, Side, entries
 from venuerec.model.least_squares import alternate, fit_vectors
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
-from venuerec.runtime.scratch import materialize
-from venuerec.runtime.sizing import as_scan
+from venuerec.runtime.scratch import materialize, materialize_with_totals
+from venuerec.runtime.sizing import is_small, reusable
 from venuerec.sources.tables import Table
 
 # Spark ML numbers entities with 32 bits and solves each of them in a single task. Beyond these
 # limits training switches to the solver built on sums.
-SPARK_ML_MAX_NUMBER = 2**31 - 1
+SPARK_ML_LOWEST_NUMBER = -(2**31)
 SPARK_ML_MAX_RATINGS_OF_ONE = 10_000_000
 
-# Ratings per pair of a user block and a business block; Spark ML sends a message for each pair.
-BLOCK_PAIR_RATINGS = 15_000
+# Spark ML sends a message for each pair of a user block and a business block. The first few blocks
+# are added for parallelism alone; more only as long as a pair keeps this many ratings.
+MIN_BLOCK_RATINGS = 40_000
+FIRST_BLOCKS = 8
+BLOCK_PAIR_RATINGS = 50_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,10 @@ class FactorModel:
         described = self.table.withMetadata("factors", {"rank": self.rank})
         return FactorModel(destination.replace(described, token).read(), self.rank)
 
+    def materialized(self) -> "FactorModel":
+        """The model computed once into scratch space, for use without saving it."""
+        return FactorModel(materialize(self.table, "model"), self.rank)
+
     def vectors(self, side: Side, name: str = "factors", by: Sequence[str] = ()) -> DataFrame:
         """The ids of one side, with their factors as `name`."""
         return entries(self.table, side, *by, f"factors AS {name}").drop(side.number)
@@ -56,7 +63,7 @@ class FactorModel:
 
         Pairs with an unknown id drop out, or with `how="left"` stay and have nulls.
         """
-        scored = pairs = as_scan(pairs)
+        scored = pairs = pairs if is_small(pairs) else reusable(pairs)
         for side in SIDES:
             scored = lookup_join(scored, self.vectors(side, f"{side.kind}_factors"), [side.id], how, pairs)
         return scored.withColumn("score", dot("user_factors", "business_factors", self.rank))
@@ -68,28 +75,65 @@ def train(ratings: DataFrame, settings: Settings = Settings(), by: Sequence[str]
     With `by`, each value of those columns gets a model of its own. They are all fitted in one run, as
     disconnected blocks of one matrix, so that neither many small models nor one huge one is a problem.
     """
-    return factorize(RatingMatrix.of(ratings, by), settings)
+    return factorize(RatingMatrix.of(ratings, by), settings).materialized()
+
+
+def train_and_save(
+    ratings: DataFrame, destination: Table, settings: Settings = Settings(), token: str | None = None
+) -> FactorModel:
+    """Like `train`, writing the model straight to the table in which it replaces any earlier one."""
+    return factorize(RatingMatrix.of(ratings), settings).save(destination, token)
 
 
 def factorize(matrix: RatingMatrix, settings: Settings) -> FactorModel:
+    """The fitted model as a plan that is yet to be saved or materialized."""
     if matrix.rating_count == 0:
         return FactorModel(matrix.dictionary.selectExpr("*", "CAST(NULL AS array<double>) AS factors"), settings.rank)
     suits_spark_ml = all(
-        extent.highest_number <= SPARK_ML_MAX_NUMBER and extent.most_ratings <= SPARK_ML_MAX_RATINGS_OF_ONE
+        extent.lowest_number >= SPARK_ML_LOWEST_NUMBER and extent.most_ratings <= SPARK_ML_MAX_RATINGS_OF_ONE
         for extent in matrix.extents.values()
     )
     solve = _solve_with_spark_ml if suits_spark_ml else _solve_with_sums
-    return assemble(matrix, *solve(matrix, settings), settings.rank)
+    return FactorModel(matrix.with_ids(*solve(matrix, settings), "factors"), settings.rank)
 
 
-def assemble(matrix: RatingMatrix, users: DataFrame, businesses: DataFrame, rank: int) -> FactorModel:
-    """The model made of (user_no, factors) and (item_no, factors)."""
-    return FactorModel(materialize(matrix.with_ids(users, businesses, "factors"), "model"), rank)
+def score_known_pairs(model: FactorModel, pairs: DataFrame, ratings: DataFrame) -> Outcome:
+    """Score the distinct pairs whose ids the model knows, next to their own `stars`; count the others."""
+    scored, totals = materialize_with_totals(
+        model.predict(pairs.select(*PAIR).distinct(), "left"), "scored", dropped_pairs=F.count_if(F.isnull("score"))
+    )
+    known = scored.where("score IS NOT NULL").join(ratings.select(*PAIR, "stars"), PAIR, "left")
+    return report("pair scoring", known, **totals)
+
+
+def fold_in_users(model_path: str, ratings: DataFrame, regularization: float = Settings.regularization) -> DataFrame:
+    """Give the ratings' unknown users factors in the stored model, leaving all others as they are.
+
+    A new user's vector is the best fit to their ratings of the businesses that the model knows; they
+    get an `entity_no` with the next training. Returns those ratings with `rating_count`, both vectors
+    and the `score` that they give.
+    """
+    spark = ratings.sparkSession
+    model = FactorModel.load(spark, model_path)
+    by_new_users = lookup_join(ratings, model.vectors(USER).select("user_id"), ["user_id"], "anti")
+    rated = materialize(lookup_join(by_new_users, model.vectors(BUSINESS), ["business_id"], "inner", ratings), "rated")
+    fitted = fit_vectors(rated, "user_id", Settings(rank=model.rank, regularization=regularization))
+    users = materialize(fitted.select("user_id", "rating_count", "factors"), "users")
+
+    added = users.selectExpr(
+        f"'{USER.kind}' AS kind", "bigint(NULL) AS entity_no", "user_id AS entity_id", "rating_count", "factors"
+    )
+    Table(spark, model_path).append(added.withMetadata("factors", {"rank": model.rank}))
+
+    return lookup_join(
+        rated.withColumnRenamed("factors", "business_factors"),
+        users.withColumnRenamed("factors", "user_factors"),
+        ["user_id"],
+    ).withColumn("score", dot("user_factors", "business_factors", model.rank))
 
 
 def _solve_with_spark_ml(matrix: RatingMatrix, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    # The random start depends on the number of blocks, so that follows the data and not the cluster.
-    blocks = 2 ** max(0, round(math.log2(matrix.rating_count / BLOCK_PAIR_RATINGS) / 2))
+    blocks = _block_count(matrix.rating_count)
     fitted = ALS(
         rank=settings.rank,
         maxIter=settings.iterations,
@@ -108,6 +152,12 @@ def _solve_with_spark_ml(matrix: RatingMatrix, settings: Settings) -> tuple[Data
     return users, businesses
 
 
+def _block_count(ratings: int) -> int:
+    """The random start depends on the number of blocks, so that follows the data and not the cluster."""
+    wanted = max(1, min(FIRST_BLOCKS, ratings / MIN_BLOCK_RATINGS), math.sqrt(ratings / BLOCK_PAIR_RATINGS))
+    return 2 ** round(math.log2(wanted))
+
+
 def _solve_with_sums(matrix: RatingMatrix, settings: Settings) -> tuple[DataFrame, DataFrame]:
     draw = f"pmod(xxhash64(item_no, k, {settings.seed}), 1000003) / 1000003D"
     start = entries(matrix.dictionary, BUSINESS).selectExpr(
@@ -115,34 +165,3 @@ def _solve_with_sums(matrix: RatingMatrix, settings: Settings) -> tuple[DataFram
     )
     *_, final = alternate(matrix, start, settings)
     return final
-
-
-def score_known_pairs(model: FactorModel, pairs: DataFrame, ratings: DataFrame) -> Outcome:
-    """Score the distinct pairs whose ids the model knows, next to their own `stars`; count the others."""
-    scored = materialize(model.predict(pairs.select(*PAIR).distinct(), "left"), "scored")
-    known = scored.where("score IS NOT NULL").join(ratings.select(*PAIR, "stars"), PAIR, "left")
-    return report("pair scoring", known, dropped_pairs=scored.where("score IS NULL").count())
-
-
-def fold_in_users(model_path: str, ratings: DataFrame, regularization: float = Settings.regularization) -> DataFrame:
-    """Give the ratings' unknown users factors in the stored model, leaving all others as they are.
-
-    A new user's vector is the best fit to their ratings of the businesses that the model knows.
-    Returns those ratings with `rating_count`, both vectors and the `score` that they give.
-    """
-    spark = ratings.sparkSession
-    model = FactorModel.load(spark, model_path)
-    by_new_users = lookup_join(ratings, entries(model.table, USER).select("user_id"), ["user_id"], "anti")
-    rated = materialize(lookup_join(by_new_users, model.vectors(BUSINESS), ["business_id"]), "rated")
-    fitted = fit_vectors(rated, "user_id", Settings(rank=model.rank, regularization=regularization))
-    users = materialize(fitted.select("user_id", "rating_count", "factors"), "users")
-
-    newcomers = users.selectExpr(f"'{USER.kind}' AS kind", "user_id AS entity_id", "rating_count", "factors")
-    added = number_newcomers(newcomers, model.table).withMetadata("factors", {"rank": model.rank})
-    Table(spark, model_path).append(added.select(*model.table.columns))
-
-    return lookup_join(
-        rated.withColumnRenamed("factors", "business_factors"),
-        users.withColumnRenamed("factors", "user_factors"),
-        ["user_id"],
-    ).withColumn("score", dot("user_factors", "business_factors", model.rank))

@@ -1,6 +1,7 @@
 """The file-based recommender: from CSV exports to '::' rating files, and from those to a list."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,20 @@ from pyspark.sql import functions as F
 from venuerec import defaults
 from venuerec.functions.scores import shown_score
 from venuerec.functions.text import midnight_ms
+from venuerec.functions.vectors import dot
+from venuerec.jobs.catalog import COMPLETE_REVIEW
 from venuerec.jobs.csv_loads import SEARCHED_FIELDS, judge_reviews, judge_searchable_businesses
-from venuerec.jobs.outcome import Outcome, report
+from venuerec.jobs.outcome import Outcome, keep_ok, report
+from venuerec.jobs.ratings import PAIR
 from venuerec.jobs.search import Search, best_starred_names, ratings_in_scope
 from venuerec.model.dictionary import BUSINESS, SIDES, USER, build_dictionary_for, encode, entries
-from venuerec.model.factors import train
+from venuerec.model.factors import FactorModel, train
 from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
-from venuerec.operators.ranking import top_per_group
-from venuerec.runtime.scratch import materialize
-from venuerec.runtime.sizing import as_scan
+from venuerec.operators.ranking import first_per_group, top_overall, top_per_group
+from venuerec.runtime.scratch import materialize_with_totals
+from venuerec.runtime.sizing import reusable, spread
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.csv_files import read_records
 from venuerec.sources.rating_files import FIELD_COUNTS, candidate_line, parse_rating_lines, rating_line
 from venuerec.sources.tables import Table, store
@@ -46,7 +51,7 @@ class RatingFiles:
         decoded = parse_rating_lines(self.lines())
         for side in SIDES:
             decoded = lookup_join(decoded, entries(self.dictionary(), side), [side.number])
-        return decoded.selectExpr("dataset AS kind", "user_id", "business_id", "user_no", "item_no", "rating", "rated_ms")
+        return decoded.selectExpr("dataset AS kind", *PAIR, "user_no", "item_no", "rating", "rated_ms")
 
 
 def read_rating_files(spark: SparkSession, rating_path: str, candidate_path: str) -> DataFrame:
@@ -71,7 +76,7 @@ def export_rating_files(ratings: DataFrame, user_id: str, output_path: str) -> R
     The two files and their dictionary replace an earlier export together.
     """
     spark = ratings.sparkSession
-    ratings = as_scan(ratings)
+    ratings = reusable(ratings)
 
     def write_export(rows: DataFrame, root: str) -> None:
         numbers = build_dictionary_for(rows, user_id).selectExpr("kind", "entity_id", "int(entity_no) AS entity_no")
@@ -88,30 +93,35 @@ def export_rating_files(ratings: DataFrame, user_id: str, output_path: str) -> R
 
 def recommend_from_lines(lines: DataFrame, settings: Settings = Settings(), k: int = defaults.LIST_LENGTH) -> Outcome:
     """Train on the rating lines of (dataset, line) and list each user's best candidate lines."""
-    parsed = materialize(parse_rating_lines(lines.select("dataset", "line")).drop("line"), "lines")
-    pairs = parsed.where("valid").withColumnsRenamed({"user_no": "user_id", "item_no": "business_id"})
-    ratings = (
-        pairs.where("dataset = 'rating'")
-        .groupBy("user_id", "business_id")
-        .agg(F.expr("max(struct(rated_ms, rating)).rating AS stars"))
+    parsed, totals = materialize_with_totals(
+        parse_rating_lines(spread(lines.select("dataset", "line"))).drop("line"),
+        "lines",
+        skipped_lines=F.expr("count_if(NOT valid)"),
     )
-    candidates = pairs.where("dataset = 'candidate'").select("user_id", "business_id").distinct()
-    scored = train(ratings, settings).predict(candidates).selectExpr("user_id AS user_no", "business_id AS item_no", "score")
+    pairs = parsed.where("valid").withColumnsRenamed({side.number: side.id for side in SIDES})
+    ratings = first_per_group(pairs.where("dataset = 'rating'"), PAIR, [F.desc("rated_ms"), F.desc("rating")])
+    model = train(ratings.withColumnRenamed("rating", "stars"), settings)
+    scored = model.predict(pairs.where("dataset = 'candidate'").select(*PAIR).distinct())
+    scored = scored.withColumnsRenamed({side.id: side.number for side in SIDES})
     counts = scored.groupBy("user_no").agg(F.count("*").alias("candidates"))
     lists = top_per_group(scored, ["user_no"], [F.desc("score"), "item_no"], k).join(counts, "user_no")
-    return report(
-        "recommendation from rating files",
-        lists.select("user_no", "rank", "candidates", "item_no", "score", shown_score(["user_no"])),
-        skipped_lines=parsed.where("NOT valid").count(),
-    )
+    lists = lists.select("user_no", "rank", "candidates", "item_no", "score", shown_score(["user_no"]))
+    return report("recommendation from rating files", lists, **totals)
 
 
 def answer_from_csv_files(
-    spark: SparkSession, business_path: str, review_path: str, search: Search, user_id: str, export_path: str
+    spark: SparkSession,
+    business_path: str,
+    review_path: str,
+    search: Search,
+    user_id: str,
+    export_path: str,
+    settings: Settings = Settings(),
+    k: int = defaults.LIST_LENGTH,
 ) -> Outcome:
     """Answer one search from the positional business and review CSV files."""
-    businesses, reviews = read_records(spark, business_path), read_records(spark, review_path)
-    return answer_from_csv_records(businesses, reviews, search, user_id, export_path)
+    records = concurrently(spark, *(partial(read_records, spark, path) for path in (business_path, review_path)))
+    return answer_from_csv_records(*records, search, user_id, export_path, settings, k)
 
 
 def answer_from_csv_records(
@@ -125,29 +135,34 @@ def answer_from_csv_records(
 ) -> Outcome:
     """Answer one search as (rank, route, business_id, name, score, shown), and count skipped records.
 
-    The scope's rating files are always exported. A model is trained on them only if the user is among
-    the raters; otherwise the answer is the best-starred names.
+    The scope's rating files are always exported. A model is trained on its ratings only if the user is
+    among the raters; otherwise the answer is the best-starred names.
     """
-    businesses = materialize(judge_searchable_businesses(business_records).select("status", *SEARCHED_FIELDS))
-    reviews = materialize(judge_reviews(review_records).select("status", "user_id", "business_id", "stars", "review_date"))
-    scope = businesses.where("status = 'ok'").where(search.matches())
-    ratings = materialize(ratings_in_scope(scope, reviews.where("status = 'ok'"), search), "ratings")
-    files = export_rating_files(ratings, user_id, export_path)
-
-    if ratings.where(F.col(USER.id) == user_id).isEmpty():
-        answer = best_starred_names(scope, search, k).selectExpr(
+    spark = business_records.sparkSession
+    (businesses, skipped_businesses), (reviews, skipped_reviews) = concurrently(
+        spark,
+        lambda: keep_ok(judge_searchable_businesses(business_records), SEARCHED_FIELDS),
+        lambda: keep_ok(judge_reviews(review_records), COMPLETE_REVIEW),
+    )
+    ratings, totals = materialize_with_totals(
+        ratings_in_scope(businesses, reviews, search), "ratings", own=F.count_if(F.col("user_id") == user_id)
+    )
+
+    def answer() -> DataFrame:
+        if totals["own"]:
+            return _personal_list(train(ratings, settings), businesses.where(search.matches()), user_id, k)
+        return best_starred_names(businesses, search, k).selectExpr(
             "rank", "'stars' AS route", "string(NULL) AS business_id", "name", "stars AS score", "stars AS shown"
         )
-    else:
-        answer = (
-            recommend_from_lines(files.lines(), settings, k)
-            .rows.join(entries(files.dictionary(), BUSINESS), "item_no")
-            .join(scope.groupBy("business_id").agg(F.min("name").alias("name")), "business_id")
-            .selectExpr("rank", "'model' AS route", "business_id", "name", "score", "shown")
-        )
-    return report(
-        "search",
-        answer,
-        skipped_businesses=businesses.where("status != 'ok'").count(),
-        skipped_reviews=reviews.where("status != 'ok'").count(),
-    )
+
+    rows, _ = concurrently(spark, answer, lambda: export_rating_files(ratings, user_id, export_path))
+    return report("search", rows, skipped_businesses=skipped_businesses, skipped_reviews=skipped_reviews)
+
+
+def _personal_list(model: FactorModel, scope: DataFrame, user_id: str, k: int) -> DataFrame:
+    named = scope.groupBy("business_id").agg(F.min("name").alias("name"))
+    (taste,) = model.vectors(USER).where(F.col("user_id") == user_id).select("factors").first()
+    scored = named.join(model.vectors(BUSINESS), "business_id").withColumn("taste", F.lit(taste))
+    scored = scored.withColumn("score", dot("taste", "factors", model.rank))
+    best = top_overall(scored, [F.desc("score"), "business_id"], k)
+    return best.select("rank", F.lit("model").alias("route"), "business_id", "name", "score", shown_score([]))

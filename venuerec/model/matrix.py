@@ -1,4 +1,9 @@
-"""The ratings as a sparse matrix, and its layout for methods that alternate between its two sides."""
+"""The ratings as a sparse matrix, and its layout for methods that alternate between its two sides.
+
+Rows and columns are numbered by a hash of their id, so encoding the ratings takes no sort and no join
+with the whole dictionary. Where ids share a hash, all but the first get a negative number instead, and
+only those few are looked up.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -6,13 +11,19 @@ from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuerec.model.dictionary import SIDES, USER, Side, build_scattered_dictionary, encode, opposite
-from venuerec.operators import joins
-from venuerec.runtime.scratch import cached, materialize
-from venuerec.runtime.sizing import as_scan, broadcast_limit, task_count
+from venuerec.model.dictionary import SIDES, USER, Side, entities, entries, opposite
+from venuerec.operators.joins import lookup_join
+from venuerec.operators.salting import Salts
+from venuerec.runtime.scratch import cached, materialize, materialize_with_totals
+from venuerec.runtime.sizing import broadcast_limit, reusable, task_count
+
+HASH_RANGE = 2**31
+
+# Independent sequences of negative numbers; a billion ids put 60,000 into each.
+SEQUENCES = 16_384
 
 MIN_PARTITION_RATINGS = 50_000
 MAX_PARTITION_RATINGS = 4_000_000
@@ -24,10 +35,10 @@ ROW_OVERHEAD_BYTES = 48
 class Extent(NamedTuple):
     """One side of the matrix in figures."""
 
-    entities: int = 0
-    highest_number: int = 0
-    most_ratings: int = 0
-    ratings: int = 0
+    entities: int
+    lowest_number: int
+    most_ratings: int
+    ratings: int
 
 
 @dataclass(frozen=True)
@@ -41,17 +52,16 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame, by: Sequence[str] = ()) -> "RatingMatrix":
         """Encode (user_id, business_id, stars). Ratings that differ in `by` share no row or column."""
-        ratings = as_scan(ratings.select(*by, "user_id", "business_id", "stars"))
-        dictionary = materialize(build_scattered_dictionary(ratings, by), "dictionary")
-        per_kind = dictionary.groupBy("kind").agg(
-            F.count("*"), F.max("entity_no"), F.max("rating_count"), F.sum("rating_count")
-        )
-        extents = {kind: Extent(*figures) for kind, *figures in per_kind.collect()}
-        return cls(
-            cells=encode(ratings, dictionary, by).selectExpr("user_no", "item_no", "double(stars) AS stars"),
-            dictionary=dictionary,
-            extents={side: extents.get(side.kind, Extent()) for side in SIDES},
-        )
+        cells = ratings = reusable(ratings.select(*by, "user_id", "business_id", "stars"))
+        dictionary, extents = _with_extents(_hashed_dictionary(ratings, by))
+        for side in SIDES:
+            number = _hashed(*by, side.id)
+            if extents[side].lowest_number < 0:
+                displaced = materialize(entries(dictionary.where("entity_no < 0"), side, *by), "displaced")
+                cells = lookup_join(cells, displaced, [*by, side.id], "left", skewed_like=ratings)
+                number = F.coalesce(side.number, number)
+            cells = cells.withColumn(side.number, number)
+        return cls(cells.selectExpr("user_no", "item_no", "double(stars) AS stars"), dictionary, extents)
 
     @property
     def rating_count(self) -> int:
@@ -70,16 +80,17 @@ class RatingMatrix:
         """Hold the cells on the executors, partitioned once by user and once by business."""
         tasks = min(task_count(self.cells.sparkSession), math.ceil(self.rating_count / MIN_PARTITION_RATINGS))
         partitions = max(1, tasks, math.ceil(self.rating_count / MAX_PARTITION_RATINGS))
-        cells = materialize(self.cells, "cells")
+        rows_per_salt = max(MIN_PARTITION_RATINGS, self.rating_count // partitions // 2)
+        cells = reusable(self.cells)
         with ExitStack() as held:
-            copies, lanes = {}, {}
+            copies, salts = {}, {}
             for side in SIDES:
                 rows, keys = cells, [side.number]
-                if self.extents[side].most_ratings > joins.LOOKUP_LANE_ROWS:
-                    lanes[side] = joins.Lanes.for_lookup(cells, keys)
-                    rows, keys = lanes[side].deal(cells), [*keys, lanes[side].column]
+                if self.extents[side].most_ratings > rows_per_salt:
+                    salts[side] = Salts.estimate(cells, keys, rows_per_salt)
+                    rows, keys = salts[side].salted(cells), keys + salts[side].columns
                 copies[side] = held.enter_context(cached(rows.repartition(partitions, *keys)))
-            yield Layout(self.extents, copies, lanes)
+            yield Layout(self.extents, copies, salts)
 
 
 @dataclass(frozen=True)
@@ -88,7 +99,7 @@ class Layout:
 
     extents: dict[Side, Extent]
     copies: dict[Side, DataFrame]
-    lanes: dict[Side, joins.Lanes]
+    salts: dict[Side, Salts]
 
     def joined_with(self, values: DataFrame, side: Side, numbers_per_row: int) -> DataFrame:
         """The cells with the columns of `values`, which has one row per entity of `side`."""
@@ -96,6 +107,33 @@ class Layout:
         if size <= broadcast_limit(values.sparkSession):
             return self.copies[opposite(side)].join(F.broadcast(values), side.number)
         keys = [side.number]
-        if side in self.lanes:
-            values, keys = self.lanes[side].copy(values), [*keys, self.lanes[side].column]
+        if side in self.salts:
+            values, keys = self.salts[side].replicated(values), keys + self.salts[side].columns
         return self.copies[side].join(values.hint("shuffle_hash"), keys)
+
+
+def _hashed(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(HASH_RANGE))
+
+
+def _hashed_dictionary(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
+    ids = entities(ratings, by)
+    in_sequence = Window.partitionBy("kind", "sequence").orderBy("hashed", *by, "entity_id")
+    so_far = in_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ids.withColumn("hashed", _hashed(*by, "entity_id"))
+        .withColumn("sequence", F.col("hashed") % SEQUENCES)
+        .withColumn("taken", F.lag("hashed").over(in_sequence).eqNullSafe(F.col("hashed")))
+        .withColumn("place", F.count_if("taken").over(so_far))
+        .selectExpr(*ids.columns, f"if(taken, sequence - place * {SEQUENCES}, hashed) AS entity_no")
+    )
+
+
+def _with_extents(dictionary: DataFrame) -> tuple[DataFrame, dict[Side, Extent]]:
+    figures = {}
+    for side in SIDES:
+        number, count = (F.expr(f"if(kind = '{side.kind}', {name}, NULL)") for name in ("entity_no", "rating_count"))
+        aggregates = (F.count(number), F.min(number), F.max(count), F.sum(count))
+        figures |= {f"{side.kind}_{field}": aggregate for field, aggregate in zip(Extent._fields, aggregates)}
+    stored, totals = materialize_with_totals(dictionary, "dictionary", **figures)
+    return stored, {side: Extent(*(totals[f"{side.kind}_{field}"] or 0 for field in Extent._fields)) for side in SIDES}

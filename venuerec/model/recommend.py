@@ -1,33 +1,47 @@
 """Recommendation lists from the factor model. Ties always go to the smallest business id."""
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec import defaults
 from venuerec.functions.scores import shown_score
-from venuerec.functions.text import is_finite
 from venuerec.functions.vectors import dot, length
 from venuerec.jobs.catalog import is_restaurant, listed, place
-from venuerec.jobs.nearby import places_by_category, positioned
+from venuerec.jobs.nearby import best_starred, by_requested_category, places_of, positioned
+from venuerec.jobs.ratings import PAIR
 from venuerec.jobs.search import Search, ratings_in_scope
 from venuerec.model.dictionary import BUSINESS, USER, entries
 from venuerec.model.factors import FactorModel, train
 from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.metrics import LEEWAY, Closeness, DotProduct
-from venuerec.operators.radius import PROBE, RadiusSearch, Ranking
+from venuerec.operators.radius import PROBE
+from venuerec.operators.radius_search import RadiusSearch, Ranking
 from venuerec.operators.ranking import first_per_group, top_per_group
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.runtime.scratch import materialize
-from venuerec.runtime.sizing import as_scan
+from venuerec.runtime.threads import concurrently
 
 
-def _everyone(model: FactorModel) -> DataFrame:
-    return model.vectors(USER).selectExpr("0 AS pool", "user_id AS probe", "factors AS vector")
+class HomeTowns(NamedTuple):
+    """Each user's `town`, the restaurants of every town, and who rated which of them."""
 
+    users: DataFrame
+    restaurants: DataFrame
+    rated: DataFrame
 
-def _as_items(businesses: DataFrame) -> DataFrame:
-    return businesses.selectExpr("0 AS pool", "business_id AS item", "factors AS vector")
+    @classmethod
+    def of(cls, ratings: DataFrame, businesses: DataFrame) -> "HomeTowns":
+        """A user is at home where they rated the most listed businesses; ties go to the smallest state and city."""
+        located = listed(businesses, *place(), is_restaurant().alias("is_restaurant"))
+        located = materialize(located.withColumn("town", F.to_json(F.array("state", "city"))), "towns")
+        rated = materialize(lookup_join(ratings.select(*PAIR), located, ["business_id"]), "rated")
+        visits = rated.groupBy("user_id", "state", "city", "town").count()
+        homes = first_per_group(visits, ["user_id"], [F.desc("count"), "state", "city"]).select("user_id", "town")
+        return cls(materialize(homes, "homes"), located.where("is_restaurant"), rated.where("is_restaurant"))
 
 
 def for_raters_in_scope(
@@ -40,9 +54,7 @@ def for_raters_in_scope(
     """Train on one search's restaurants and list the best of them for everyone who rated any."""
     model = train(ratings_in_scope(businesses, reviews, search), settings)
     lists = (
-        VectorSearch(DotProduct(model.rank), k)
-        .run(_everyone(model), _as_items(model.vectors(BUSINESS)))
-        .selectExpr("probe AS user_id", "rank", "item AS business_id", "score")
+        _best_for_users(VectorSearch(DotProduct(model.rank), k), model.vectors(USER), model.vectors(BUSINESS))
         .join(entries(model.table, USER, "rating_count AS own_rated"), "user_id")
         .select("user_id", "rank", "own_rated", "business_id", "score", shown_score(["user_id"]))
     )
@@ -50,22 +62,13 @@ def for_raters_in_scope(
     return named.select("user_id", "rank", "own_rated", "business_id", "name", "score", "shown")
 
 
-def unrated_in_home_town(
-    model: FactorModel, ratings: DataFrame, businesses: DataFrame, k: int = defaults.LIST_LENGTH
-) -> DataFrame:
-    """For every user, the best restaurants they have not rated in the town where they rated most."""
-    located = businesses.select("business_id", *place(), is_restaurant().alias("is_restaurant"))
-    located = materialize(located.distinct().withColumn("pool", F.to_json(F.array("state", "city"))), "towns")
-    rated = materialize(lookup_join(ratings.select("user_id", "business_id"), located, ["business_id"]), "rated")
-    homes = first_per_group(
-        rated.groupBy("user_id", "state", "city", "pool").count(), ["user_id"], [F.desc("count"), "state", "city"]
-    )
+def unrated_in_home_town(model: FactorModel, towns: HomeTowns, k: int = defaults.LIST_LENGTH) -> DataFrame:
+    """For every user, the best restaurants that they have not rated in the town where they are at home."""
+    roles = {"town": "pool", "user_id": "probe", "business_id": "item"}
     lists = VectorSearch(DotProduct(model.rank), k).run(
-        probes=homes.join(model.vectors(USER, "vector"), "user_id").withColumnRenamed("user_id", "probe"),
-        items=located.where("is_restaurant")
-        .join(model.vectors(BUSINESS, "vector"), "business_id")
-        .withColumnRenamed("business_id", "item"),
-        excluded=rated.where("is_restaurant").selectExpr("pool", "user_id AS probe", "business_id AS item"),
+        probes=towns.users.join(model.vectors(USER, "vector"), "user_id").withColumnsRenamed(roles),
+        items=towns.restaurants.join(model.vectors(BUSINESS, "vector"), "business_id").withColumnsRenamed(roles),
+        excluded=towns.rated.select(*roles).withColumnsRenamed(roles),
     )
     return lists.withColumn("town", F.from_json("pool", "array<string>")).selectExpr(
         "probe AS user_id", "rank", "town[0] AS state", "town[1] AS city", "item AS business_id", "score"
@@ -87,38 +90,20 @@ def from_whole_catalog(
     """
     restaurants = model.vectors(BUSINESS).join(listed(businesses.where(is_restaurant())), "business_id", "semi")
     search = VectorSearch(DotProduct(model.rank, tolerance), k, tile_items=shortlist)
-    return search.run(_everyone(model), _as_items(restaurants)).selectExpr(
-        "probe AS user_id", "rank", "item AS business_id", "score"
-    )
+    return _best_for_users(search, model.vectors(USER), restaurants)
 
 
 def most_similar(model: FactorModel, businesses: DataFrame, search: Search, k: int = defaults.LIST_LENGTH) -> DataFrame:
-    """For each rated restaurant of a search, the others whose factors have the highest cosine with its own.
-
-    Between unit vectors, the highest cosines are the shortest distances. A zero vector has no
-    direction and a cosine of 0 with everything, so only the smallest ids can matter for it or as it.
-    """
-    size = model.rank
+    """For each rated restaurant of a search, the others whose factors have the highest cosine with its own."""
     scope = model.vectors(BUSINESS).join(listed(businesses.where(search.matches())), "business_id", "semi")
-    scope = as_scan(scope).withColumn("norm", length("factors", size))
-    vectors = scope.selectExpr("business_id", "factors", "norm", "transform(factors, x -> nvl(try_divide(x, norm), 0D)) AS unit")
-    directed, zero = vectors.where("norm > 0"), vectors.where("norm = 0")
-
-    def in_pools(role: str, *pools: tuple[DataFrame, str]) -> DataFrame:
-        parts = [rows.selectExpr(f"{n} AS pool", f"business_id AS {role}", f"{at} AS vector") for n, (rows, at) in enumerate(pools)]
-        return parts[0].union(parts[1]).union(parts[2])
-
-    origin = f"array_repeat(0D, {size})"
-    neighbours = VectorSearch(Closeness(size), k + 1).run(
-        in_pools("probe", (directed, "unit"), (directed, origin), (zero, origin)),
-        in_pools("item", (directed, "unit"), (zero, origin), (vectors, origin)),
-    )
+    unit = F.expr("transform(factors, x -> nvl(try_divide(x, norm), 0D))")
+    vectors = materialize(scope.withColumn("norm", length("factors", model.rank)).withColumn("unit", unit), "vectors")
     pairs = lookup_join(
-        neighbours.where("probe != item").selectExpr("probe AS business_id", "item AS similar_id"),
+        _closest_directions(vectors, model.rank, k).selectExpr("probe AS business_id", "item AS similar_id"),
         vectors.selectExpr("business_id AS similar_id", "unit AS other"),
         ["similar_id"],
     )
-    scored = pairs.join(vectors, "business_id").withColumn("similarity", dot("unit", "other", size))
+    scored = pairs.join(vectors, "business_id").withColumn("similarity", dot("unit", "other", model.rank))
     return top_per_group(scored, ["business_id"], [F.desc("similarity"), "similar_id"], k).select(
         "business_id", "rank", "similar_id", "similarity", "factors"
     )
@@ -133,27 +118,46 @@ def near_each_request(
 ) -> DataFrame:
     """Rank what is near each request by predicted rating, or by stars if the model lacks its user."""
     asking = positioned(requests).select("request_id", "user_id", "category", *PROBE)
-    probes = lookup_join(asking, model.vectors(USER, "taste"), ["user_id"], "left").selectExpr(
-        "request_id", "category", *PROBE, "taste", "if(taste IS NULL, 'stars', 'model') AS route"
+    places = places_of(businesses).join(model.vectors(BUSINESS), "business_id", "left")
+    probes, offered = concurrently(
+        requests.sparkSession,
+        lambda: materialize(lookup_join(asking, model.vectors(USER, "taste"), ["user_id"], "left"), "probes"),
+        lambda: by_requested_category(requests, materialize(places, "places")),
+    )
+    by_prediction = Ranking(
+        merit=length("factors", model.rank),
+        score=dot("taste", "factors", model.rank),
+        ceiling=length("taste", model.rank) * length("factors", model.rank) * LEEWAY,
     )
-    offered = places_by_category(requests, businesses, "stars").join(model.vectors(BUSINESS), "business_id", "left")
-    routes = F.array(F.when(F.isnotnull("factors"), "model"), F.when(is_finite("stars"), "stars"))
-    places = materialize(offered.withColumn("route", F.explode(F.array_compact(routes))), "places")
-    probes = materialize(probes, "probes")
-
-    size = model.rank
-    rankings = {
-        "stars": Ranking(F.col("stars")),
-        "model": Ranking(
-            merit=length("factors", size),
-            score=dot("taste", "factors", size),
-            ceiling=length("taste", size) * length("factors", size) * LEEWAY,
-        ),
-    }
-    by_stars, by_model = (
-        RadiusSearch("request_id", "business_id", ranking, radius_km, k, ["category"])
-        .run(probes.where(F.col("route") == route), places.where(F.col("route") == route).drop("route"))
-        .select("request_id", "rank", "route", "business_id", "score", "distance_km")
-        for route, ranking in rankings.items()
+    search = RadiusSearch("request_id", "business_id", by_prediction, radius_km, k, ["category"])
+    by_model, by_stars = concurrently(
+        requests.sparkSession,
+        lambda: search.run(probes.where("taste IS NOT NULL").drop("user_id"), offered.where("factors IS NOT NULL")),
+        lambda: best_starred(probes.where("taste IS NULL"), offered.drop("factors"), radius_km, k),
     )
-    return by_model.union(by_stars)
+    lists = by_model.withColumn("route", F.lit("model")).union(by_stars.withColumn("route", F.lit("stars")))
+    return lists.select("request_id", "rank", "route", "business_id", "score", "distance_km")
+
+
+def _best_for_users(search: VectorSearch, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    found = search.run(
+        users.selectExpr("0 AS pool", "user_id AS probe", "factors AS vector"),
+        businesses.selectExpr("0 AS pool", "business_id AS item", "factors AS vector"),
+    )
+    return found.selectExpr("probe AS user_id", "rank", "item AS business_id", "score")
+
+
+def _closest_directions(vectors: DataFrame, size: int, k: int) -> DataFrame:
+    """Pairs (probe, item) among which each business's `k` highest cosines are sure to be.
+
+    Between unit vectors, the highest cosines are the shortest distances. A zero vector has a cosine of
+    0 with everything, so for it and as it only the smallest ids matter: those pools are all ties.
+    """
+    directed, zero, tied = vectors.where("norm > 0"), vectors.where("norm = 0"), f"array_repeat(0D, {size})"
+    pools = [(directed, directed, "unit"), (directed, zero, tied), (zero, vectors, tied)]
+    probes, items = [], []
+    for number, (asking, offered, vector) in enumerate(pools):
+        probes.append(asking.selectExpr(f"{number} AS pool", "business_id AS probe", f"{vector} AS vector"))
+        items.append(offered.selectExpr(f"{number} AS pool", "business_id AS item", f"{vector} AS vector"))
+    found = VectorSearch(Closeness(size), k + 1).run(reduce(DataFrame.union, probes), reduce(DataFrame.union, items))
+    return found.where("probe != item")

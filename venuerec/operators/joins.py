@@ -1,147 +1,93 @@
 """Equi-joins that stay balanced when one key holds much of the data.
 
-A side is broadcast only after its size has been checked. Beyond that size, the rows of crowded keys
-are dealt into lanes and the other side's rows for those keys are copied into each lane.
+A side is broadcast only after its size has been checked against `spark.sql.autoBroadcastJoinThreshold`.
+Beyond that size both sides are shuffled, with their hot keys salted.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
+from venuerec.operators.salting import Salts
 from venuerec.runtime.scratch import materialize
-from venuerec.runtime.sizing import as_scan, fits_broadcast, is_small, task_count
+from venuerec.runtime.sizing import fits_broadcast, is_small, reusable, scanned_bytes, spread, task_count
+from venuerec.runtime.threads import concurrently
+
+LOOKUP_KINDS = ("inner", "left", "semi", "anti")
 
 # Rows of one key that a lookup leaves in one task.
-LOOKUP_LANE_ROWS = 20_000
+LOOKUP_ROWS_PER_SALT = 20_000
 
 # Rows of one key, on each side, that a many-to-many join pairs in one task.
-PAIR_LANE_ROWS = 2_048
-
-# Bounds the broadcast list of crowded keys, at two numbers each. A key that misses the list is
-# joined unsplit, and holds less than this fraction (one in so many) of the rows.
-MAX_CROWDED_KEYS = 100_000
-
-# Rows that are counted for each lane when lanes are only estimated.
-ROWS_COUNTED_PER_LANE = 50
-
-
-@dataclass(frozen=True)
-class Lanes:
-    """How many lanes each crowded key is split into. The lanes affect the balance, never the result."""
-
-    key_types: dict[str, DataType]
-    crowded: DataFrame
-    column: str
-
-    @classmethod
-    def counted(cls, rows: DataFrame, keys: Sequence[str], lane_rows: int, column: str = "_lane") -> "Lanes":
-        """Lanes of about `lane_rows` rows, however many that takes."""
-        return cls(_types(rows, keys), _crowded_keys(rows, keys, f"ceil(count(*) / {lane_rows})"), column)
-
-    @classmethod
-    def for_lookup(cls, rows: DataFrame, keys: Sequence[str]) -> "Lanes":
-        """Enough lanes to share any key among all tasks, estimated without shuffling every key.
-
-        The estimate is stored, because both sides of a join must see the same one.
-        """
-        fraction = min(1.0, ROWS_COUNTED_PER_LANE / LOOKUP_LANE_ROWS)
-        lanes = f"least(ceil(count(*) / {fraction * LOOKUP_LANE_ROWS}D), {8 * task_count(rows.sparkSession)})"
-        crowded = _crowded_keys(rows.select(*keys).sample(fraction, seed=0), keys, lanes)
-        return cls(_types(rows, keys), materialize(crowded, "lanes"), "_lane")
-
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one lane of its key.
-
-        The lane follows from the row and its input partition: exact copies are dealt out too, and a
-        task that is run again deals as it did before.
-        """
-        lane = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_lanes")
-        return self._with_lane_count(rows).select(*rows.columns, F.nvl(lane, F.lit(0)).alias(self.column))
-
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Put each row into every lane of its key."""
-        lanes = F.expr(f"explode(sequence(0L, nvl(_lanes, 1) - 1)) AS {self.column}")
-        return self._with_lane_count(rows).select(*rows.columns, lanes)
+TILE_ROWS = 2_048
 
-    def _with_lane_count(self, rows: DataFrame) -> DataFrame:
-        if _types(rows, list(self.key_types)) != self.key_types:
-            raise TypeError(f"join keys {list(self.key_types)} must have the same types on both sides")
-        hashed = rows.withColumn("_key_hash", F.xxhash64(*self.key_types))
-        return hashed.join(F.broadcast(self.crowded), "_key_hash", "left")
+# Where every row meets many others, this little input is worth a task of its own.
+FAN_OUT_TASK_BYTES = 64 * 1024
 
-
-def _types(rows: DataFrame, keys: Sequence[str]) -> dict[str, DataType]:
-    return {key: rows.schema[key].dataType for key in keys}
-
-
-def _crowded_keys(rows: DataFrame, keys: Sequence[str], lane_count: str) -> DataFrame:
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.expr(f"{lane_count} AS _lanes"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_lanes"), "_key_hash")
-        .limit(MAX_CROWDED_KEYS)
-    )
+# How many times larger than a batch a table must be for narrowing it to pay.
+NARROWING_RATIO = 32
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    keys: Sequence[str],
+    keys: Iterable[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, however skewed, to a `lookup` that has only a few rows per key.
 
-    `how` is 'inner', 'left', 'semi' or 'anti'. `skewed_like` names a cheaper source of the same keys
-    in which to look for the crowded ones.
+    `skewed_like` names a cheaper source of the same keys in which to look for the hot ones.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
+    if how not in LOOKUP_KINDS:
+        raise ValueError(f"a lookup must be one of {LOOKUP_KINDS}, not {how!r}")
     keys = list(keys)
-    if is_small(rows):
-        return rows.join(lookup, keys, how)
-    lookup = _measured(lookup)
+    if not fits_broadcast(lookup):
+        if is_small(rows) and is_small(lookup):
+            # Unhinted, Spark would broadcast the rows and produce the whole result in the lookup's one task.
+            return rows.join(lookup.hint("merge"), keys, how)
+        # Writing the lookup out replaces an estimate that may be far too high by its true size.
+        lookup = reusable(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if is_small(rows):
+        return rows.join(lookup, keys, how)
     if skewed_like is None:
-        rows = skewed_like = as_scan(rows)
-    lanes = Lanes.for_lookup(skewed_like, keys)
-    return lanes.deal(rows).join(lanes.copy(lookup), [*keys, lanes.column], how).drop(lanes.column)
+        rows = skewed_like = reusable(rows)
+    salts = Salts.estimate(skewed_like, keys, LOOKUP_ROWS_PER_SALT)
+    return salts.salted(rows).join(salts.replicated(lookup), keys + salts.columns, how).drop(salts.column)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join for keys that may be crowded on both sides, cut into tiles of bounded work.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], fans_out: bool = False) -> DataFrame:
+    """Inner join for keys that may be hot on both sides, cut into tiles of bounded work.
 
     A filter on the result becomes part of the join, so rejected pairs are never written anywhere.
+    `fans_out` says that a left row typically meets many others, so that even a small input needs all cores.
     """
-    keys = list(keys)
-    right = _measured(right)
+    spark, keys = left.sparkSession, list(keys)
+    if not fits_broadcast(right):
+        right = reusable(right)
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), keys)
-    left = as_scan(left)
-    across = Lanes.counted(left, keys, PAIR_LANE_ROWS, "_left_lane")
-    down = Lanes.counted(right, keys, PAIR_LANE_ROWS, "_right_lane")
-    tile, tasks = [*keys, across.column, down.column], task_count(left.sparkSession)
-    left_tiles = down.copy(across.deal(left)).repartition(tasks, *tile)
-    right_tiles = across.copy(down.deal(right)).repartition(tasks, *tile)
+        return (spread(left, FAN_OUT_TASK_BYTES) if fans_out else left).join(F.broadcast(right), keys)
+    left = reusable(left)
+    across, down = concurrently(
+        spark,
+        lambda: Salts.estimate(left, keys, TILE_ROWS, "_left_salt"),
+        lambda: Salts.estimate(right, keys, TILE_ROWS, "_right_salt"),
+    )
+    tile, tasks = keys + across.columns + down.columns, task_count(spark)
+    left_tiles = down.replicated(across.salted(left)).repartition(tasks, *tile)
+    right_tiles = across.replicated(down.salted(right)).repartition(tasks, *tile)
     return left_tiles.join(right_tiles.hint("merge"), tile).drop(across.column, down.column)
 
 
-def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the stored rows whose keys occur in the batch.
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of the table whose keys occur in the batch.
 
     A small batch filters the scan of a large table, which spares it the shuffle of the step that follows.
     """
-    wanted = batch.select(*keys)
-    if is_small(stored) or not fits_broadcast(wanted):
-        return stored
-    return stored.join(F.broadcast(wanted), list(keys), "semi")
-
-
-def _measured(rows: DataFrame) -> DataFrame:
-    """Replace a size estimate that rules out a broadcast by the true size."""
-    return rows if fits_broadcast(rows) else as_scan(rows)
+    if scanned_bytes(table) <= NARROWING_RATIO * scanned_bytes(batch):
+        return table
+    wanted = materialize(batch.select(*keys).distinct(), "keys")
+    return table.join(F.broadcast(wanted), list(keys), "semi") if fits_broadcast(wanted) else table

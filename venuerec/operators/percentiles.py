@@ -4,40 +4,47 @@ Spark's sketch takes no weights and sorts its input once a task sees many groups
 plain sum, so billions of values shrink to a few rows inside the task that produces them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuerec.operators.joins import lookup_join
-from venuerec.runtime.scratch import materialize
+from venuerec.runtime.scratch import materialize, materialize_with_totals
 
 BINS = 4_096
 
 
 def weighted_percentiles(
-    values: DataFrame, key: str, percents: Sequence[int], value_range: tuple[float, float]
+    sources: DataFrame,
+    values_of: Callable[[DataFrame], DataFrame],
+    key: str,
+    percents: Sequence[int],
+    value_range: tuple[float, float],
 ) -> DataFrame:
-    """Turn (key, value, weight) into (key, total, percent, estimate). Weights are positive integers.
+    """(key, total, percent, estimate) of the (key, value, weight) that `values_of` makes from the sources.
 
-    An estimate is a value whose rank is within one percentile of the one asked for: the lowest or
-    highest of a bin. Where a bin is too full for either to qualify, another pass divides that bin.
+    Weights are positive integers. An estimate is a value whose rank is within one percentile of the
+    one asked for: the lowest or highest of a bin. Where a bin is too full for either to qualify,
+    another pass makes the values of that key alone again and divides the bin.
     """
     low, high = (F.lit(bound) for bound in value_range)
-    bins = _histogram(values.withColumns({"low": low, "high": high}), [key])
+    bins = _histogram(values_of(sources).withColumns({"low": low, "high": high}), [key])
     bins = bins.withColumn("total", F.sum("size").over(Window.partitionBy(key)))
     bins = bins.withColumn("percent", F.explode(F.lit(list(percents))))
     found = []
     while True:
-        targets = materialize(_target_bins(bins, key), "percentiles")
+        targets, totals = materialize_with_totals(
+            _target_bins(bins, key), "percentiles", too_full=F.count_if(F.isnull("estimate"))
+        )
         found.append(targets.where("estimate IS NOT NULL").select(key, "total", "percent", "estimate"))
-        too_full = targets.where("estimate IS NULL")
-        if too_full.isEmpty():
+        if not totals["too_full"]:
             return reduce(DataFrame.union, found)
+        too_full = targets.where("estimate IS NULL")
+        values = values_of(materialize(lookup_join(sources, too_full, [key], "semi"), "sources"))
         inside = lookup_join(values, too_full, [key]).where("value BETWEEN low AND high")
-        bins = _histogram(inside, [key, "total", "percent", "before"])
-        bins = bins.withColumn("last", F.expr("last + before"))
+        bins = _histogram(inside, [key, "total", "percent", "before"]).withColumn("last", F.expr("last + before"))
 
 
 def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:

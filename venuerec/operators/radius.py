@@ -3,154 +3,107 @@
 Both sides must have coordinates on the globe. `keys` are further columns that have to be equal.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
+from venuerec.functions.geo import Point, chord, distance_km, sql_double, unit_vector
+from venuerec.functions.vectors import sum_of_terms, z_order
 from venuerec.operators.grid import Grid
 from venuerec.operators.joins import tiled_join
-from venuerec.operators.ranking import top_per_group
-from venuerec.runtime.scratch import materialize
-from venuerec.runtime.sizing import spread
+from venuerec.operators.ranking import with_rising_number
 
-PROBE = ("ulat", "ulon")
-PLACE = ("latitude", "longitude")
-PROBE_AXES = ("_probe_x", "_probe_y", "_probe_z")
-PLACE_AXES = ("_place_x", "_place_y", "_place_z")
+PROBE: Point = ("ulat", "ulon")
+PLACE: Point = ("latitude", "longitude")
 
-# Cosines closer than this to the radius's are left to the haversine formula.
-COSINE_MARGIN = 1e-14
+# The same positions as x, y and z on the unit sphere.
+PROBE_AXES = ("_probe_0", "_probe_1", "_probe_2")
+PLACE_AXES = ("_place_0", "_place_1", "_place_2")
 
-# Every probe meets many places, so this little input is already worth a task of its own.
-PROBE_TASK_BYTES = 64 * 1024
+# Chords closer than this to the radius's, about six micrometres, are left to the haversine formula.
+CHORD_MARGIN = 1e-12
 
-# (grid fineness, places offered per cell) for each pass of a ranked search; None offers them all.
-SEARCH_PASSES = ((1, 128), (8, 32), (8, None))
+# Neighbouring probes that are counted as one wherever the edge of a circle does not pass between them.
+BUNDLE_PROBES = 64
 
 
-@dataclass(frozen=True)
-class Ranking:
-    """Which places are best: those with the highest `score`, then the smallest id.
+def radius_join(probes: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Every probe with every place under `radius_km` away, and their `distance_km`.
 
-    `merit` uses only the place's columns. Where the score also depends on the probe, `ceiling` must
-    be at least the score that this or any place of lower merit can have for that probe.
+    `chord` is the same distance as a straight line through the unit sphere, which is cheaper to get.
     """
+    grid = Grid(radius_km)
+    pairs = tiled_join(covering(probes, grid), located(places, grid), [*keys, "cell"], fans_out=True)
+    return (
+        pairs.where(in_reach(radius_km))
+        .withColumns({"distance_km": distance_km(PROBE, PLACE), "chord": F.sqrt(_squared_chord())})
+        .drop("cell", *PROBE_AXES, *PLACE_AXES)
+    )
 
-    merit: Column
-    score: Column | None = None
-    ceiling: Column | None = None
 
+def weight_in_reach(probes: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
+    """The distinct places that any of the distinct probes reaches, with the sum of those probes' `weight`.
 
-def radius_join(probes: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Every probe with every place under `radius_km` away, and their `distance_km`."""
+    This does not form all pairs in a dense city. Probes are bundled along a space-filling curve; a
+    bundle wholly within reach adds its total, and only those on the edge of the circle are opened.
+    """
     grid = Grid(radius_km)
-    pairs = tiled_join(_covering(probes, grid), _located(places, grid), [*keys, "cell"])
+    inner, outer = _squared_chord_limits(radius_km)
+    nearest = sum_of_terms("pow(greatest(_low_{i} - _place_{i}, _place_{i} - _high_{i}, 0D), 2)", 3)
+    farthest = sum_of_terms("pow(greatest(_place_{i} - _low_{i}, _high_{i} - _place_{i}), 2)", 3)
     return (
-        pairs.where(_in_reach(radius_km))
-        .withColumn("distance_km", distance_km(PROBE, PLACE))
-        .drop("cell", *PROBE_AXES, *PLACE_AXES)
+        tiled_join(located(places, grid), _bundles(probes, grid, keys), [*keys, "cell"], fans_out=True)
+        .where(nearest < outer)
+        .select(*places.columns, *PLACE_AXES, "_total", F.inline_outer(F.when(farthest >= inner, F.col("_members"))))
+        .where(F.isnull("weight") | in_reach(radius_km))
+        .groupBy(*places.columns)
+        .agg(F.expr("sum(nvl(weight, _total)) AS weight"))
     )
 
 
-def weight_in_reach(probes: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
-    """The distinct places that any probe reaches, each with the sum of those probes' `weight`."""
-    pairs = radius_join(probes, places, radius_km, keys)
-    return pairs.groupBy(*places.columns).agg(F.sum("weight").alias("weight"))
+def located(places: DataFrame, grid: Grid) -> DataFrame:
+    """The places with their axes and their `cell`."""
+    return grid.locate(_with_axes(places, PLACE, PLACE_AXES), PLACE)
 
 
-@dataclass(frozen=True)
-class RadiusSearch:
-    """The `k` best places within the radius of each probe, without forming all pairs in a dense city.
+def covering(probes: DataFrame, grid: Grid) -> DataFrame:
+    """The probes with their axes, once for each `cell` that they reach into."""
+    return grid.cover(_with_axes(probes, PROBE, PROBE_AXES), PROBE)
 
-    A cell offers only its places of highest merit, and one marker that stands for the rest with the
-    best score they could have. A probe's list is final if no marker gets into it. The few other
-    probes search again, on smaller cells and finally without a limit, so the result is exact.
-    """
 
-    probe_id: str
-    place_id: str
-    ranking: Ranking
-    radius_km: float
-    k: int
-    keys: Sequence[str] = ()
-
-    def run(self, probes: DataFrame, places: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
-        """The columns of both sides with `rank`, `score` and `distance_km`.
-
-        `excluded` holds distinct pairs to leave out, in columns named as in the probes and places.
-        """
-        columns = list(dict.fromkeys([*probes.columns, *places.columns]))
-        pending = probes.withColumn("_floor", F.lit(-math.inf))
-        finished = []
-        for fineness, depth in SEARCH_PASSES:
-            offers = self._offers(pending, places, excluded, Grid(self.radius_km, fineness), depth)
-            lists = materialize(self._shortlists(offers.select(*columns, "score", "_marker")), "lists")
-            finished.append(lists.where(f"NOT _open AND rank <= {self.k}"))
-            pending = lists.where("_open AND rank = 1").select(*probes.columns, "_floor")
-            if depth is None or pending.isEmpty():
-                break
-        return reduce(DataFrame.union, finished).select(
-            *columns, "rank", "score", distance_km(PROBE, PLACE).alias("distance_km")
-        )
-
-    def _offers(
-        self, probes: DataFrame, places: DataFrame, excluded: DataFrame | None, grid: Grid, depth: int | None
-    ) -> DataFrame:
-        """Scored places in reach of each probe, and the markers of the cells that it touches."""
-        cell = [*self.keys, "cell"]
-        offered = _located(places, grid).withColumn("_merit", self.ranking.merit)
-        if depth is None:
-            offered = offered.withColumn("_marker", F.lit(False))
-        else:
-            offered = top_per_group(offered, cell, [F.desc("_merit"), self.place_id], depth + 1)
-            offered = offered.withColumn("_marker", F.col("rank") > depth).drop("rank")
-
-        marker = F.col("_marker")
-        offers = tiled_join(_covering(probes, grid), offered, cell).where(marker | _in_reach(self.radius_km))
-        if self.ranking.score is None:
-            offers = offers.withColumn("score", F.col("_merit"))
-        else:
-            # A marker has no id here, as any of the places it stands for could win a tie.
-            offers = offers.withColumns(
-                {
-                    "score": F.when(marker, self.ranking.ceiling).otherwise(self.ranking.score),
-                    self.place_id: F.when(~marker, F.col(self.place_id)),
-                }
-            )
-        offers = offers.where("score >= _floor")
-        if excluded is None:
-            return offers
-        return offers.join(excluded.withColumn("_marker", F.lit(False)), [*excluded.columns, "_marker"], "anti")
-
-    def _shortlists(self, offers: DataFrame) -> DataFrame:
-        """Each probe's best offers, whether its list is still `_open`, and the `_floor` score to beat."""
-        order = [F.desc("score"), self.place_id]
-        best = top_per_group(offers, [self.probe_id, "_marker"], order, self.k)
-        ranked = Window.partitionBy(self.probe_id).orderBy(*order)
-        whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        last_real_score = F.expr(f"max(if(rank = {self.k} AND NOT _marker, score, double('-inf')))")
-        return best.withColumns(
-            {"_floor": last_real_score.over(whole), "rank": F.row_number().over(ranked)}
-        ).withColumn("_open", F.expr(f"max(_marker AND rank <= {self.k})").over(whole))
-
-
-def _located(places: DataFrame, grid: Grid) -> DataFrame:
-    return grid.locate(places.withColumns(dict(zip(PLACE_AXES, unit_vector(PLACE)))), PLACE)
-
-
-def _covering(probes: DataFrame, grid: Grid) -> DataFrame:
-    return grid.cover(spread(probes, PROBE_TASK_BYTES).withColumns(dict(zip(PROBE_AXES, unit_vector(PROBE)))), PROBE)
-
-
-def _in_reach(radius_km: float) -> Column:
+def in_reach(radius_km: float) -> Column:
     """`distance_km < radius_km`, settled by three multiplications for all but borderline pairs."""
-    cosine = F.expr(" + ".join(f"{probe} * {place}" for probe, place in zip(PROBE_AXES, PLACE_AXES)))
-    limit = math.cos(min(radius_km / EARTH_RADIUS_KM, math.pi))
-    return (cosine > limit - COSINE_MARGIN) & (
-        (cosine > limit + COSINE_MARGIN) | (distance_km(PROBE, PLACE) < radius_km)
+    squared, (inner, outer) = _squared_chord(), _squared_chord_limits(radius_km)
+    return (squared < outer) & ((squared < inner) | (distance_km(PROBE, PLACE) < radius_km))
+
+
+def _with_axes(rows: DataFrame, point: Point, axes: Sequence[str]) -> DataFrame:
+    return rows.withColumns(dict(zip(axes, unit_vector(point))))
+
+
+def _squared_chord() -> Column:
+    return sum_of_terms("(_probe_{i} - _place_{i}) * (_probe_{i} - _place_{i})", 3)
+
+
+def _squared_chord_limits(radius_km: float) -> tuple[Column, Column]:
+    """Below the first a pair is surely within the radius, and from the second on it surely is not."""
+    inner, outer = max(chord(radius_km) - CHORD_MARGIN, 0), chord(radius_km) + CHORD_MARGIN
+    return F.expr(sql_double(inner**2)), F.expr(sql_double(outer**2))
+
+
+def _bundles(probes: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
+    """For each cell, the probes that reach into it in bundles: `_members`, `_total` and a bounding box."""
+    on_curve = probes.withColumn("_unit", F.array(*unit_vector(PROBE))).withColumn("_curve", z_order("_unit", 3))
+    in_order = with_rising_number(on_curve.drop("_unit"), [*keys, "_curve", *PROBE], "_number")
+    box = [
+        F.expr(f"{bound}({name}) AS _{side}_{axis}")
+        for side, bound in (("low", "min"), ("high", "max"))
+        for axis, name in enumerate(PROBE_AXES)
+    ]
+    members = F.collect_list(F.struct(*PROBE, *PROBE_AXES, "weight"))
+    return (
+        covering(in_order, grid)
+        .groupBy(*keys, "cell", F.expr(f"_number div {BUNDLE_PROBES} AS _bundle"))
+        .agg(members.alias("_members"), F.sum("weight").alias("_total"), *box)
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,27 +35,27 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def with_rising_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add a number that rises with a total `order`: by one within a partition, by a leap between two."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id())
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, without gaps. `order` must tell a group's rows apart.
 
     A distributed sort spreads every group over as many partitions as it needs. Each partition then
     continues from the number of the group's rows in the partitions before it.
     """
-    in_order = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn("_row", F.monotonically_increasing_id()),
-        "sorted",
-    ).withColumn("_partition", F.shiftright("_row", ROW_INDEX_BITS))
+    in_order = materialize(with_rising_number(rows, [*keys, *order], "_row"), "sorted")
+    in_order = in_order.withColumn("_partition", F.shiftright("_row", ROW_INDEX_BITS))
     so_far = Window.partitionBy(*keys).orderBy("_partition")
     shifts = (
         in_order.groupBy(*keys, "_partition")
         .agg(F.expr("count(*) AS _size"), F.expr("max(_row) AS _last_row"))
         .select(*keys, "_partition", (F.sum("_size").over(so_far) - F.col("_last_row")).alias("_shift"))
     )
-    return in_order.join(shifts, [*keys, "_partition"]).select(
-        *rows.columns, F.expr(f"_row + _shift AS {name}")
-    )
+    return lookup_join(in_order, shifts, [*keys, "_partition"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
 def running(rows: DataFrame, number: str, aggregate: Callable[..., Column], value: Column, name: str) -> DataFrame:

@@ -1,36 +1,38 @@
 """Which texts contain which needles, as an equi-join instead of a loop over all pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from venuerec.operators.joins import tiled_join
+from venuerec.runtime.scratch import materialize
 
-# A needle is looked up by its longest prefix of one of these lengths.
+# A needle is looked up by its anchor: its longest prefix of one of these lengths.
 ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
 
-def substring_join(needles: DataFrame, texts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Distinct (keys, needle, text) where the `text` contains the `needle`, taken literally.
+def substring_join(needles: DataFrame, texts: DataFrame, searched_in: Mapping[str, str]) -> DataFrame:
+    """The distinct needles with the distinct texts that contain them, taken literally.
 
-    Each distinct text lists its pieces of the anchor lengths and meets only the needles that start
-    with one of them. The empty needle is in every text. Neither column may hold nulls.
+    `searched_in` maps each needle column to its text column; the result has just these columns, and
+    none of them may hold nulls. The empty needle is in every text. Texts list their pieces of the
+    anchor lengths and meet only the rows whose longest needle starts with one of those pieces.
     """
-    by_length = " ".join(f"WHEN length(needle) >= {n} THEN left(needle, {n})" for n in ANCHOR_LENGTHS)
+    by_length = ", ".join(f"named_struct('length', length({name}), 'needle', {name})" for name in searched_in)
+    prefixes = " ".join(f"WHEN _longest.length >= {n} THEN left(_longest.needle, {n})" for n in ANCHOR_LENGTHS)
     anchored_needles = (
-        needles.select(*keys, "needle")
+        needles.select(*searched_in)
         .distinct()
-        .withColumn("anchor", F.expr(f"CASE {by_length} ELSE '' END"))
+        .selectExpr("*", f"array_max(array({by_length})) AS _longest")
+        .selectExpr(*searched_in, f"CASE {prefixes} ELSE '' END AS _anchor")
     )
-    pieces = ", ".join(f"regexp_extract_all(text, '(?s)(?=(.{{{n}}}))')" for n in ANCHOR_LENGTHS)
+    all_text = f"concat({', '.join(searched_in.values())})"
+    pieces = ", ".join(f"regexp_extract_all({all_text}, '(?s)(?=(.{{{n}}}))')" for n in ANCHOR_LENGTHS)
     anchored_texts = (
-        texts.select(*keys, "text")
+        texts.select(*searched_in.values())
         .distinct()
-        .withColumn("anchor", F.expr(f"explode(array_distinct(concat(array(''), {pieces})))"))
-    )
-    return (
-        tiled_join(anchored_texts, anchored_needles, [*keys, "anchor"])
-        .where("contains(text, needle)")
-        .select(*keys, "needle", "text")
+        .selectExpr("*", f"explode(array_distinct(concat(array(''), {pieces}))) AS _anchor")
     )
+    contained = " AND ".join(f"contains({text}, {needle})" for needle, text in searched_in.items())
+    hits = tiled_join(anchored_texts, anchored_needles, ["_anchor"]).where(contained)
+    return materialize(hits.drop("_anchor"), "hits")

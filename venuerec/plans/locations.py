@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuerec.jobs import index, nearby
+from venuerec.jobs import index, nearby, reach
 from venuerec.plans.presets import RESTAURANTS_NEARBY, SEARCH
 from venuerec.runtime.scratch import scratch_path
 from venuerec.sources.inputs import load, load_all
@@ -60,9 +60,14 @@ def nearest_five_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each business is in reach of a request, in its top five, and first."""
-    return nearby.exposure(*load_all(spark, data_dir, "nearby_requests", "businesses"))
+    return reach.exposure(*load_all(spark, data_dir, "nearby_requests", "businesses"))
 
 
 def approx_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per category how far the businesses in reach lie from users, to judge the radius."""
-    return nearby.distance_percentiles(*load_all(spark, data_dir, "nearby_requests", "businesses"))
+    return reach.distance_percentiles(*load_all(spark, data_dir, "nearby_requests", "businesses"))
+
+
+def nearby_unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map where users ask for a category and find fewer than five businesses within 5 km."""
+    return reach.unmet_demand(*load_all(spark, data_dir, "nearby_requests", "businesses"))

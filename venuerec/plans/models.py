@@ -6,11 +6,12 @@ from venuerec.jobs.ratings import latest_ratings, rating_islands
 from venuerec.jobs.search import ratings_in_scope
 from venuerec.model import evaluation, from_files, recommend
 from venuerec.model.baseline import adjusted_means
-from venuerec.model.factors import FactorModel, fold_in_users, score_known_pairs, train
-from venuerec.model.requests import SearchDesk, answer_requests
+from venuerec.model.factors import FactorModel, fold_in_users, score_known_pairs, train, train_and_save
+from venuerec.model.requests import answer_per_scope, answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans.presets import HELD_OUT_FROM, NEW_USERS_FROM, SEARCH, USER_ID
 from venuerec.runtime.scratch import materialize, scratch_path
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import load, load_all, load_dataset
 from venuerec.sources.tables import Table, store
 
@@ -46,14 +47,14 @@ def rating_files_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_train_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model on all ratings, save it and return its user and business factors."""
-    model = train(_ratings(spark, data_dir)).save(Table(spark, scratch_path(spark, "model")))
+    model = train_and_save(_ratings(spark, data_dir), Table(spark, scratch_path(spark, "model")))
     return model.table.selectExpr("kind", "entity_id", "rating_count", _as_floats("factors"))
 
 
 def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the model, load it again and predict stars for the places where users left tips."""
     ratings, path = _ratings(spark, data_dir), scratch_path(spark, "model")
-    train(ratings).save(Table(spark, path))
+    train_and_save(ratings, Table(spark, path))
     scored = score_known_pairs(FactorModel.load(spark, path), load(spark, data_dir, "tips"), ratings).rows
     return scored.selectExpr(
         "user_id", "business_id", "stars", _as_floats("user_factors"), _as_floats("business_factors"), "score"
@@ -64,7 +65,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users who arrived after training factors of their own, without retraining."""
     earlier, later = evaluation.split_by_date(_ratings(spark, data_dir), NEW_USERS_FROM)
     path = scratch_path(spark, "model")
-    train(earlier).save(Table(spark, path))
+    train_and_save(earlier, Table(spark, path))
     return fold_in_users(path, later).select(
         "user_id", "business_id", "stars", "rating_count", "user_factors", "business_factors", "score"
     )
@@ -78,9 +79,9 @@ def als_scope_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_unrated_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store for every user five restaurants in their usual town that they have not rated."""
-    ratings = _ratings(spark, data_dir)
-    lists = recommend.unrated_in_home_town(train(ratings), ratings, load(spark, data_dir, "businesses"))
-    return store(lists, scratch_path(spark, "lists"))
+    ratings, businesses = _ratings(spark, data_dir), load(spark, data_dir, "businesses")
+    model, towns = concurrently(spark, lambda: train(ratings), lambda: recommend.HomeTowns.of(ratings, businesses))
+    return store(recommend.unrated_in_home_town(model, towns), scratch_path(spark, "lists"))
 
 
 def als_similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +109,7 @@ def recommend_requests_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_requests_per_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personalise all search requests with a separate model for each distinct search."""
-    desk = SearchDesk(*load_all(spark, data_dir, "search_requests", "businesses"))
-    return desk.answer_per_scope(_ratings(spark, data_dir))
+    return answer_per_scope(*load_all(spark, data_dir, "search_requests", "businesses"), _ratings(spark, data_dir))
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,11 @@ def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_batch.count_matches(*load_all(spark, data_dir, "search_requests", "businesses"))
 
 
+def empty_search_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every search that finds nothing whether its place, its food or their combination is why."""
+    return search_batch.explain_empty_searches(*load_all(spark, data_dir, "search_requests", "businesses"))
+
+
 def request_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every search request whether the model or the star ranking answers it."""
     return search_batch.route_requests(*load_all(spark, data_dir, "search_requests", "businesses", "reviews"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec.jobs.outcome import report
-from venuerec.model.requests import SearchDesk
+from venuerec.model.requests import MatchedSearches
 from venuerec.plans.presets import RESTAURANTS_NEARBY
 from venuerec.runtime.scratch import scratch_path
 from venuerec.sources.inputs import DOCUMENT_FIELDS, load, load_all
@@ -108,7 +108,8 @@ def stream_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tip_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach business details to tips as they arrive and publish the merged documents."""
-    enricher, broker = TipEnricher(spark, scratch_path(spark, "tips")), FolderBroker(spark, scratch_path(spark, "topics"))
+    enricher = TipEnricher(spark, scratch_path(spark, "tips"))
+    broker = FolderBroker(spark, scratch_path(spark, "topics"))
     tips, businesses = replay(spark, data_dir, "tips"), load(spark, data_dir, "businesses")
     wait_for(enricher.follow(tips, businesses, broker, TOPIC, _backlog(spark)))
     return enricher.enriched.read().select(
@@ -135,8 +136,8 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as reviews arrive; return the newest model's answers to the search requests."""
     recommender = LiveRecommender(spark, scratch_path(spark, "recommender"))
-    desk = SearchDesk(*load_all(spark, data_dir, "search_requests", "businesses"))
-    wait_for(recommender.follow(replay(spark, data_dir, "reviews", batches=2), desk, _backlog(spark)))
+    searches = MatchedSearches.of(*load_all(spark, data_dir, "search_requests", "businesses"))
+    wait_for(recommender.follow(replay(spark, data_dir, "reviews", batches=2), searches, _backlog(spark)))
     return recommender.answers.read()
 
 

@@ -7,7 +7,9 @@ from venuerec.jobs import catalog, index, ratings
 from venuerec.model import dictionary
 from venuerec.plans.presets import SECOND_DICTIONARY_RUN_FROM
 from venuerec.runtime.scratch import materialize, scratch_path
+from venuerec.runtime.sizing import spread
 from venuerec.sources.inputs import load
+from venuerec.sources.messages import decode_messages, recover_documents
 from venuerec.sources.tables import store
 
 
@@ -38,6 +40,17 @@ def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.count_orphans(load(spark, data_dir, "businesses"), sources)
 
 
+def misplaced_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the businesses that the nearby search misses in their own town because their position is wrong."""
+    return catalog.find_misplaced(load(spark, data_dir, "businesses"))
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the documents from messages that ingest rejects for their quoting or packaging alone."""
+    rejected = decode_messages(spread(load(spark, data_dir, "topic_messages"))).where("reason IS NOT NULL")
+    return recover_documents(rejected)
+
+
 def latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each user's latest rating of each business."""
     return ratings.rating_history(load(spark, data_dir, "reviews"))

@@ -1 +1 @@
-"""What jobs need from the session: its settings, shared scratch space, folders and size estimates."""
+"""What jobs need from the session: settings, shared scratch space, folders, size estimates and threads."""

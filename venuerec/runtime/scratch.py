@@ -5,21 +5,27 @@ removed when that application ends.
 """
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from venuerec.runtime.folders import Folder
 
 _application_folders: dict[str, str] = {}
+_folder_setup = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach; also made Spark's own checkpoint folder if it has none."""
+    """The folder that all executors can reach; also made Spark's own checkpoint folder if it has none.
+
+    Only a local session may go without the setting, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
@@ -29,17 +35,6 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def _unique(label: str) -> str:
-    return f"{label}-{uuid.uuid4().hex}"
-
-
-def _current_folder(spark: SparkSession) -> str:
-    shared = shared_folder(spark)
-    if shared not in _application_folders:
-        _application_folders[shared] = Folder(spark, shared).create_temporary(_unique("venuerec"))
-    return _scope_folder.get() or _application_folders[shared]
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet."""
     return f"{_current_folder(spark)}/{_unique(label)}"
@@ -68,11 +63,30 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and work out the named aggregates of all rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())), label)
+    return stored, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while a block writes them to several places."""
+    """Keep rows on the executors while a block reads them several times. Lost ones are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def _current_folder(spark: SparkSession) -> str:
+    with _folder_setup:
+        shared = shared_folder(spark)
+        if shared not in _application_folders:
+            _application_folders[shared] = Folder(spark, shared).create_temporary(_unique("venuerec"))
+    return _scope_folder.get() or _application_folders[shared]

@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""A Spark session with the settings that suit these jobs. The library works with any other session too."""
+
+from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -10,11 +11,16 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream runs the same plans for every batch, and they need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
-def get_session() -> SparkSession:
-    """Return the active session, or start one with the recommended settings."""
-    settings = SparkConf().setAll(list(RECOMMENDED_SETTINGS.items()))
-    return SparkSession.builder.appName("venuerec").config(conf=settings).getOrCreate()
+def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Return the active session as it is, or start one with the recommended settings and any overrides."""
+    builder = SparkSession.builder.appName("venuerec").config(map=RECOMMENDED_SETTINGS | dict(overrides or {}))
+    return SparkSession.getActiveSession() or builder.getOrCreate()

@@ -1,4 +1,8 @@
-"""What can be known about the size of a DataFrame without running it."""
+"""What can be known about the size of a DataFrame without running it.
+
+These are the estimates that `explain("cost")` prints. PySpark has no call that returns them, so this
+module, and no other, reads them from the JVM side of the DataFrame.
+"""
 
 import math
 
@@ -10,6 +14,9 @@ from venuerec.runtime.scratch import materialize
 # Compressed input below which another task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
 
+# Steps that are cheaper to run again than to write out.
+NARROW_STEPS = ("Project", "Filter", "Generate", "Union")
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative forbids broadcasts."""
@@ -17,15 +24,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which is high for joins and filters, is within the limit."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(rows.sparkSession)
+    """Whether Spark's size estimate, which errs high for joins and filters, is within the limit."""
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)
 
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The total size of the sources that the rows are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return sum(map(_estimated_bytes, _as_list(rows._jdf.queryExecution().analyzed().collectLeaves())))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -33,12 +38,9 @@ def is_small(rows: DataFrame) -> bool:
     return scanned_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
-def as_scan(rows: DataFrame) -> DataFrame:
-    """The rows in a form that is cheap to read twice: written out unless they are a plain scan."""
-    step = rows._jdf.queryExecution().optimizedPlan()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return rows if step.children().isEmpty() else materialize(rows)
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows in a form that is cheap to read twice: written out, unless they come straight from a scan."""
+    return rows if _is_narrow(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -63,3 +65,16 @@ def spread(rows: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that Spark does not copy it into later filters."""
     return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _estimated_bytes(step) -> int:
+    return int(str(step.stats().sizeInBytes()))
+
+
+def _is_narrow(step) -> bool:
+    inputs = _as_list(step.children())
+    return not inputs or (step.nodeName() in NARROW_STEPS and all(map(_is_narrow, inputs)))
+
+
+def _as_list(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuerec.sources.tables import current_paths
-
 # The eleven fields of a merged business-and-tip document, in file order.
 DOCUMENT_FIELDS = (
     "business_id",
@@ -50,11 +48,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def load_from(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Data with the schema of the input table `name`, from plain Parquet or a stored table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*current_paths(spark, path))
-
-
 def load_dataset(spark: SparkSession, data_dir: str, name: str, dataset: str) -> DataFrame:
     """The lines of one file, out of an input table that holds several."""
     lines = load(spark, data_dir, name)

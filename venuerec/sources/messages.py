@@ -1,5 +1,7 @@
 """The wire format of documents: one JSON object with eleven string fields per message."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ STRICT_JSON = {
 
 HAS_BARE_NUMBER = r'"\s*:\s*[-0-9]'
 UP_TO_NEXT_NUMBER = r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+0-9.eE]*)'
+UP_TO_NEXT_OBJECT = r"""\G((?:[^}"']++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|}(?!\s*\{))*+})"""
 
 
 def encode_document() -> Column:
@@ -54,14 +57,34 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _parse(text: Column, data_type: str) -> Column:
+def recover_documents(rejected: DataFrame) -> DataFrame:
+    """The documents that can be got out of undecodable (message_id, payload) without guessing any value.
+
+    That is so for objects in single quotes, in an array, or several in one payload. Returns
+    `message_id`, the document's `part` of the payload from 1, and its fields. Objects without a business
+    id are left behind, as is anything cut off.
+    """
+    separated = F.regexp_replace("payload", UP_TO_NEXT_OBJECT, "$1,")
+    as_array = F.when(F.col("payload").rlike(r"\A\s*\["), separated).otherwise(F.format_string("[%s]", separated))
+    objects = _parse(as_array, f"array<struct<{WIRE_SCHEMA}>>", STRICT_JSON | {"allowSingleQuotes": "true"})
+    return (
+        with_computed_once(rejected, "_json", objects)
+        .where("_json.error IS NULL")
+        .selectExpr("message_id", "posexplode(_json.value) AS (position, fields)")
+        .selectExpr("message_id", "position + 1 AS part", "fields.*")
+        .toDF("message_id", "part", *DOCUMENT_FIELDS)
+        .where("business_id IS NOT NULL")
+    )
+
+
+def _parse(text: Column, data_type: str, options: Mapping[str, str] = STRICT_JSON) -> Column:
     """Parse into (value, error).
 
     Spark's parsers stop at the end of the first value and ignore the rest. Text that parses both
     inside braces, as here, and as the single element inside brackets can have no such rest.
     """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(enclosed, f"value {data_type}, error string", STRICT_JSON)
+    return F.from_json(enclosed, f"value {data_type}, error string", options)
 
 
 def _as_written(key: str) -> Column:

@@ -162,3 +162,8 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 def current_paths(spark: SparkSession, path: str) -> list[str]:
     """What to read for `path`: a table's current folders, or the path itself if it is no table."""
     return Table(spark, path).folders() or [path]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current content of a stored table, or of plain Parquet."""
+    return spark.read.parquet(*current_paths(spark, path))

@@ -55,7 +55,8 @@ def ingest(messages: DataFrame, index: RawIndex, schedule: Schedule) -> Streamin
 
 def collect_undecodable(messages: DataFrame, index: RawIndex, schedule: Schedule) -> StreamingQuery:
     """Fill only the quarantine, to audit a topic without indexing it."""
-    return schedule.start(_rejected(decode_messages(messages)), lambda batch: index.quarantine.append(batch.rows, batch.token))
+    rejected = _rejected(decode_messages(messages))
+    return schedule.start(rejected, lambda batch: index.quarantine.append(batch.rows, batch.token))
 
 
 def ingest_distinct(messages: DataFrame, index: RawIndex, schedule: Schedule) -> StreamingQuery:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuerec import defaults
-from venuerec.jobs.nearby import best_starred, latest_per_user
+from venuerec.jobs.nearby import best_starred, by_requested_category, latest_per_user, places_of
 from venuerec.jobs.ratings import rated_pairs
-from venuerec.jobs.search_batch import ASKER, history_in_scope, match_scopes, scoped, star_lists
+from venuerec.jobs.search_batch import ASKER, history_in_scope, match_scopes, scoped, searchable, star_lists
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import first_per_group
 from venuerec.runtime.scratch import materialize
@@ -36,10 +36,13 @@ class NearbyLists:
         radius_km: float = defaults.RADIUS_KM,
         k: int = defaults.LIST_LENGTH,
     ) -> StreamingQuery:
+        """Answer the stream of nearby requests from the businesses as they are when it starts."""
+        places = materialize(places_of(businesses), "places")
+
         def answer(batch: Batch) -> None:
             latest = materialize(latest_per_user(batch.rows), "requests")
             lists = (
-                best_starred(latest, businesses, radius_km, k)
+                best_starred(latest, by_requested_category(latest, places), radius_km, k)
                 .groupBy("request_id")
                 .agg(F.expr("sort_array(collect_list(struct(rank, business_id, stars, distance_km))) AS entries"))
             )
@@ -72,17 +75,21 @@ class SearchRouter:
         schedule: Schedule,
         k: int = defaults.LIST_LENGTH,
     ) -> StreamingQuery:
+        """Answer the stream of search requests from the businesses and reviews as they are when it starts."""
+        restaurants = materialize(searchable(businesses), "restaurants")
+
         def answer(batch: Batch) -> None:
-            self.answers.append(_routed_answers(batch.rows, businesses, reviews, k), batch.token)
+            self.answers.append(_routed_answers(batch.rows, restaurants, reviews, k), batch.token)
             personal = self.answers.read_commit(batch.token).where("route = 'model'")
             self.model_queue.append(batch.rows.join(personal, "request_id", "semi"), batch.token)
 
         return schedule.start(requests, answer)
 
 
-def _routed_answers(requests: DataFrame, businesses: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
-    matches = materialize(match_scopes(requests, businesses), "matches")
-    names = star_lists(matches, k).groupBy("scope").agg(F.expr("sort_array(collect_list(struct(rank, name))).name AS names"))
+def _routed_answers(requests: DataFrame, restaurants: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
+    matches = materialize(match_scopes(requests, restaurants), "matches")
+    in_rank_order = F.expr("sort_array(collect_list(struct(rank, name))).name AS names")
+    names = star_lists(matches, k).groupBy("scope").agg(in_rank_order)
     asking = scoped(requests)
     history = history_in_scope(requests, matches, rated_pairs(reviews))
     return lookup_join(lookup_join(asking, names, ["scope"], "left"), history, ASKER, "left", asking).selectExpr(
