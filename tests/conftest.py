@@ -1,53 +1,78 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds the data sets sf0.001, sf0.01 and sf0.1."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests.support import settings
-from venuerec.operators import joins, radius, ranking, vector_search
+from tests import odd_tables
+from tests.support import Result, large_scale_routes
+from venuerec.plans import named_queries
+from venuerec.runtime.session import get_session
+
+QUERIES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = get_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs end before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    """The input folders by name: the 'given' sample, the hand-made 'odd' rows, and 'empty' tables."""
+    return {
+        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.rows()),
+        "empty": odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
-@pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+@pytest.fixture(params=["given", "odd"])
+def data_dir(request, data_dirs) -> str:
+    return data_dirs[request.param]
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dirs):
+    """The queries of the module's selected tests, started ahead of them because each leaves most cores idle."""
+
+    def run(name: str, folder: str) -> Result:
+        rows = named_queries()[name](spark, folder)
+        return Result(rows.columns, rows.collect())
+
+    wanted = dict.fromkeys(
+        (marker.args[0], data_dirs[test.callspec.params["data_dir"]])
+        for test in request.session.items
+        if test.module is request.module
+        for marker in test.iter_markers("query")
+    )
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {query: pool.submit(run, *query) for query in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries, data_dir) -> Result:
+    """What the named query in the test's `query` mark returns on `data_dir`."""
+    return running_queries[request.node.get_closest_marker("query").args[0], data_dir].result()
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make a few rows take the routes meant for billions: no broadcasts, and tiny lanes, tiles and cells."""
-    monkeypatch.setattr(joins, "LOOKUP_LANE_ROWS", 7)
-    monkeypatch.setattr(joins, "PAIR_LANE_ROWS", 9)
-    monkeypatch.setattr(ranking, "STRETCH_ROWS", 5)
-    monkeypatch.setattr(radius, "SEARCH_PASSES", ((1, 3), (4, 1), (2, None)))
-    monkeypatch.setattr(vector_search, "TILE_ITEMS", 8)
-    monkeypatch.setattr(vector_search, "TILE_PROBES", 16)
-    monkeypatch.setattr(vector_search, "TREE_FAN_OUT", 6)
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+def as_if_large(spark):
+    with large_scale_routes(spark):
         yield
 
 

@@ -1,18 +1,60 @@
-"""Helpers for comparing results."""
+"""Helpers for running queries under chosen conditions and comparing their results."""
 
 import datetime
+import io
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from tests.odd_tables import as_arrow
+from venuerec.model import matrix
+from venuerec.operators import joins, radius, radius_search, ranking, salting, vector_search
 from venuerec.plans import sql
 from venuerec.sources.inputs import SCHEMAS, input_path
 
 
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame whose size Spark knows, as it does for files."""
+    return spark.createDataFrame(as_arrow(rows, schema))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def large_scale_routes(spark: SparkSession) -> Iterator[None]:
+    """Make a few rows take the routes meant for billions: no broadcasts; tiny salts, tiles and hash ranges."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "LOOKUP_ROWS_PER_SALT", 7)
+        patch.setattr(joins, "TILE_ROWS", 9)
+        patch.setattr(salting, "MAX_COPIES_IN_PLACE", 8)
+        patch.setattr(salting, "AGGREGATION_ROWS_PER_TASK", 5)
+        patch.setattr(ranking, "STRETCH_ROWS", 5)
+        patch.setattr(radius, "BUNDLE_PROBES", 3)
+        patch.setattr(radius_search, "SEARCH_PASSES", ((1, 6), (4, 1), (2, None)))
+        patch.setattr(vector_search, "TILE_ITEMS", 8)
+        patch.setattr(vector_search, "TILE_PROBES", 16)
+        patch.setattr(vector_search, "TREE_FAN_OUT", 6)
+        patch.setattr(matrix, "HASH_RANGE", 64)
+        patch.setattr(matrix, "MIN_PARTITION_RATINGS", 10)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in values}
@@ -73,6 +115,26 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def assert_best_lists(entries: Iterable[tuple], scores: Mapping[object, Mapping], tolerance: float = 1e-3) -> None:
+    """The entries (list, rank, item, score) are the five best of each list's candidates {item: score}."""
+    lists = defaultdict(list)
+    for key, rank, item, score in sorted(entries):
+        lists[key].append((-score, item))
+        assert rank == len(lists[key])
+    assert set(lists) == {key for key, candidates in scores.items() if candidates}
+    for key, ranked in lists.items():
+        assert ranked == sorted(ranked)
+        listed = {item: -negated for negated, item in ranked}
+        assert listed == pytest.approx({item: scores[key][item] for item in listed}, abs=tolerance)
+        assert list(listed.values()) == pytest.approx(sorted(scores[key].values(), reverse=True)[:5], abs=tolerance)
+
+
+def assert_shown_is_rescaled(rows: Iterable[Row], list_key: str) -> None:
+    best = {row[list_key]: max(0, row.score) for row in rows if row["rank"] == 1}
+    for row in rows:
+        assert row.shown == pytest.approx(row.score * 5 / (1 + best[row[list_key]]))
+
+
 def haversine_km(start: tuple[float, float], end: tuple[float, float]) -> float:
     half_north, half_east = (math.radians(b - a) / 2 for a, b in zip(start, end))
     widths = math.cos(math.radians(start[0])) * math.cos(math.radians(end[0]))

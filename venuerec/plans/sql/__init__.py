@@ -7,10 +7,16 @@ import re
 from importlib.resources import files
 
 
+def statement(query: str) -> str:
+    """The complete SQL of one named query."""
+    return expanded((files(__name__) / f"{query}.sql").read_text("utf-8"))
+
+
 def statements() -> dict[str, str]:
     """The complete SQL of each query that has one, by query name."""
-    scripts = sorted((script for script in files(__name__).iterdir() if script.name.endswith(".sql")), key=str)
-    return {script.name.removesuffix(".sql"): expanded(script.read_text("utf-8")) for script in scripts}
+    scripts = (entry.name for entry in files(__name__).iterdir())
+    queries = sorted(script.removesuffix(".sql") for script in scripts if script.endswith(".sql"))
+    return {query: statement(query) for query in queries}
 
 
 def expanded(sql: str) -> str:
