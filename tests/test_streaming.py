@@ -88,7 +88,8 @@ def test_the_chain_finishes_after_a_crash_in_any_stage(spark, odd_dir, tmp_path,
 
 def test_publishing_keeps_to_the_rate_limit(spark, tmp_path, backlog):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
-    query = publish_lines(spark.range(0, 10, 1, 1).selectExpr("'t' AS dataset", "string(id) AS line"), broker, 4, backlog)
+    lines = spark.range(10, numPartitions=1).selectExpr("'t' AS dataset", "string(id) AS line")
+    query = publish_lines(lines, broker, 4, backlog)
     wait_for(query)
     assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 4, 4]
     assert_same_rows(broker.contents(), [("t", None, f"{number}\n") for number in range(10)])

@@ -21,14 +21,14 @@ def length(vector: str, size: int) -> Column:
 
 
 def z_order(vector: str, size: int) -> Column:
-    """Position on a space-filling curve through [-1, 1] on every axis: close values lie close."""
-    bits = 62 // size
-    steps = [
-        f"bigint((least(greatest({vector}[{axis}], -1D), 1D) + 1) / 2 * {2**bits - 1})"
-        for axis in range(size)
-    ]
-    interleaved = " | ".join(f"shiftleft(step & {1 << bit}L, {bit * (size - 1)})" for bit in range(bits))
-    return F.expr(f"aggregate(array({', '.join(steps)}), 0L, (code, step) -> code * 2 + ({interleaved}))")
+    """Position on a space-filling curve through [-1, 1] on the first five axes: close values lie close.
+
+    Reading an axis's binary digits in a wider base leaves gaps between them for those of the others.
+    """
+    axes = min(size, 5)
+    steps = 2 ** (62 // axes) - 1
+    step = f"bigint((least(greatest({vector}[{{i}}], -1D), 1D) + 1) / 2 * {steps})"
+    return sum_of_terms(f"shiftleft(bigint(conv(bin({step}), {2**axes}, 10)), {{i}})", axes)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

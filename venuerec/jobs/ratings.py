@@ -10,7 +10,7 @@ from venuerec.operators.components import connected_components
 from venuerec.operators.joins import lookup_join, narrowed_to
 from venuerec.operators.ranking import first_per_group
 from venuerec.operators.salting import partitioned_unless_hot
-from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import reusable
 from venuerec.sources.tables import MergingTable
 
 PAIR = ["user_id", "business_id"]
@@ -83,32 +83,19 @@ def refresh_stars(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def rating_islands(reviews: DataFrame) -> DataFrame:
-    """For each rated business, the set of users and businesses that chains of ratings tie it to.
-
-    Users are first folded into one of their businesses, which leaves a graph of businesses alone.
-    """
-    links = rated_pairs(reviews)
-    homes = materialize(links.groupBy("user_id").agg(F.min("business_id").alias("home")), "homes")
-    edges = lookup_join(links, homes, ["user_id"]).selectExpr("business_id AS a", "home AS b")
-    users_per_business = (
-        links.selectExpr("business_id", "0 AS users")
-        .union(homes.selectExpr("home", "1"))
-        .groupBy("business_id")
-        .agg(F.sum("users").alias("users"))
-    )
-    labels = connected_components(edges).withColumnRenamed("node", "business_id")
-    members = materialize(
-        users_per_business.join(labels, "business_id", "left").withColumn(
-            "component", F.coalesce("component", "business_id")
-        ),
-        "members",
+    """For each rated business, the set of users and businesses that chains of ratings tie it to."""
+    edges = rated_pairs(reviews).selectExpr("concat('u', user_id) AS a", "concat('b', business_id) AS b")
+    members = reusable(
+        connected_components(edges).selectExpr(
+            "if(startswith(node, 'b'), substring(node, 2), NULL) AS business_id", "component"
+        )
     )
     islands = members.groupBy("component").agg(
-        F.min("business_id").alias("component_id"),
-        F.count("*").alias("component_businesses"),
-        F.sum("users").alias("component_users"),
+        F.expr("min(business_id) AS component_id"),
+        F.expr("count(business_id) AS component_businesses"),
+        F.expr("count_if(business_id IS NULL) AS component_users"),
     )
-    return lookup_join(members.drop("users"), islands, ["component"]).drop("component")
+    return lookup_join(members.where("business_id IS NOT NULL"), islands, ["component"]).drop("component")
 
 
 class RatingStore:

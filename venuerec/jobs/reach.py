@@ -51,15 +51,19 @@ def distance_percentiles(
     Equal positions count as one with a weight. Pairs go into a histogram where they are formed, and are
     never stored or shuffled.
     """
-    offered = by_requested_category(requests, places_of(businesses))
-    spots = materialize(offered.groupBy("category", *PLACE).agg(F.count("*").alias("businesses")), "places")
+
+    def business_spots() -> DataFrame:
+        offered = by_requested_category(requests, places_of(businesses))
+        return materialize(offered.groupBy("category", *PLACE).agg(F.count("*").alias("businesses")), "places")
+
+    asked, spots = concurrently(requests.sparkSession, lambda: materialize(_request_spots(requests)), business_spots)
 
     def distances(request_spots: DataFrame) -> DataFrame:
         pairs = radius_join(request_spots, spots, radius_km, ["category"])
         return pairs.selectExpr("category", "chord AS value", "weight * businesses AS weight")
 
     return (
-        weighted_percentiles(_request_spots(requests), distances, "category", percents, (0.0, chord(radius_km)))
+        weighted_percentiles(asked, distances, "category", percents, (0.0, chord(radius_km)))
         .withColumn("km", chord_to_km(F.col("estimate")))
         .groupBy("category", F.col("total").alias("pairs"))
         .agg(*(F.expr(f"max(km) FILTER (WHERE percent = {p:d}) AS p{p:d}_km") for p in percents))

@@ -44,12 +44,13 @@ def entries(dictionary: DataFrame, side: Side, *columns: str) -> DataFrame:
 
 def entities(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The users and businesses of the ratings as (kind, entity_id, rating_count), per value of `by`."""
-    both = ", ".join(f"'{side.kind}', {side.id}" for side in SIDES)
-    return (
-        ratings.selectExpr(*by, f"stack(2, {both}) AS (kind, entity_id)")
-        .groupBy("kind", *by, "entity_id")
-        .agg(F.count("*").alias("rating_count"))
+    users, businesses = (
+        ratings.groupBy(*by, side.id)
+        .count()
+        .selectExpr(f"'{side.kind}' AS kind", *by, f"{side.id} AS entity_id", "count AS rating_count")
+        for side in SIDES
     )
+    return users.union(businesses)
 
 
 def build_dictionary(ratings: DataFrame) -> DataFrame:

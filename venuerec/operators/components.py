@@ -5,11 +5,11 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuerec.operators.joins import lookup_join
-from venuerec.runtime.scratch import materialize
+from venuerec.runtime.scratch import materialize_with_totals
 
 # Arrow batches, of 10,000 edges by default, that a task holds and contracts at a time.
 BATCHES_PER_CHUNK = 100
@@ -23,43 +23,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges, which includes all its neighbours. That shrinks the graph by a constant factor whatever
     its shape, so even a long chain takes a logarithmic number of passes.
     """
-    edges = _simplified(edges)
-    passes = []
-    while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _contracted(edges, leaders)
+    edges, passes = edges.where("a != b"), []
+    while edges is not None:
+        merged, edges = _contract(edges, seed=len(passes))
+        passes.append(merged)
 
-    labels = passes.pop() if passes else edges.selectExpr("a AS node", "b AS component")
-    for leaders in reversed(passes):
+    labels = passes.pop()
+    for merged in reversed(passes):
         later = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = lookup_join(leaders, later, ["component"], "left").selectExpr(
+        labels = lookup_join(merged, later, ["component"], "left").selectExpr(
             "node", "nvl(merged_into, component) AS component"
         )
     return labels
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(links.distinct(), "edges")
+def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]:
+    """The (node, component) of one pass, and the edges that remain between those components, if any.
 
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    The edges themselves are never shuffled: a chunk is replaced by one link from each of its nodes to
+    that node's leader, so even the busiest node sends only one row per chunk.
+    """
     node_type = edges.schema["a"].dataType.simpleString()
     hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
-    offers = hashed.mapInArrow(_offers, f"node {node_type}, hash bigint, leader {node_type}")
-    lowest = offers.groupBy("node").agg(F.expr("min(struct(hash, leader)).leader AS component"))
-    return materialize(lowest, "leaders")
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    relabelled = edges
-    for end in ("a", "b"):
-        relabelled = lookup_join(relabelled, leaders.toDF(end, f"new_{end}"), [end], skewed_like=edges)
-    return _simplified(relabelled.selectExpr("new_a AS a", "new_b AS b"))
-
-
-def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lowest_first = Window.partitionBy("node").orderBy("hash", "leader")
+    links, totals = materialize_with_totals(
+        hashed.mapInArrow(_leaders, f"node {node_type}, hash bigint, leader {node_type}")
+        .withColumns({"component": F.first("leader").over(lowest_first), "rank": F.row_number().over(lowest_first)})
+        .drop("hash"),
+        "links",
+        crossing=F.expr("count_if(leader != component)"),
+    )
+    merged = links.where("rank = 1").select("node", "component")
+    if not totals["crossing"]:
+        return merged, None
+    to_leaders = links.selectExpr("component AS a", "leader").distinct()
+    between = lookup_join(to_leaders, merged.toDF("leader", "b"), ["leader"]).where("a != b")
+    return merged, between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of each chunk, the node with the lowest hash that the chunk connects it to."""
     while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
         ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk]).dictionary_encode()

@@ -35,10 +35,10 @@ def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def with_rising_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def with_rising_number(rows: DataFrame, order: Order, name: str, partitions: int | None = None) -> DataFrame:
     """Add a number that rises with a total `order`: by one within a partition, by a leap between two."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn(name, F.monotonically_increasing_id())
+    ranges = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
