@@ -20,6 +20,15 @@ def length(vector: str, size: int) -> Column:
     return F.sqrt(dot(vector, vector, size))
 
 
+def as_columns(vector: str, size: int) -> list[Column]:
+    """The elements as `<vector>_0` and so on, and `<vector>_length`.
+
+    A join that reads these instead of array elements stays short enough for the JVM to compile it.
+    """
+    elements = [F.expr(f"{vector}[{i}] AS {vector}_{i}") for i in range(size)]
+    return [*elements, length(vector, size).alias(f"{vector}_length")]
+
+
 def z_order(vector: str, size: int) -> Column:
     """Position on a space-filling curve through [-1, 1] on the first five axes: close values lie close.
 

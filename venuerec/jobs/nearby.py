@@ -64,7 +64,8 @@ def best_starred(requests: DataFrame, offered: DataFrame, radius_km: float, k: i
     """The best-starred places near each request, out of those `by_requested_category`."""
     search = RadiusSearch("request_id", "business_id", Ranking(F.col("stars")), radius_km, k, ["category"])
     probes = positioned(requests).select("request_id", "category", *PROBE)
-    return search.run(probes, offered.where(is_finite("stars"))).withColumnRenamed("score", "stars")
+    starred = offered.where(is_finite("stars")).select("business_id", "category", *PLACE, "stars")
+    return search.run(probes, starred).withColumnRenamed("score", "stars")
 
 
 def publish_best_starred(

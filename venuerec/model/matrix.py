@@ -8,7 +8,7 @@ only those few are looked up.
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,6 +67,12 @@ class RatingMatrix:
     def rating_count(self) -> int:
         return self.extents[USER].ratings
 
+    def reporting_only(self, users: DataFrame) -> "RatingMatrix":
+        """The same cells, with a dictionary of all businesses but just these distinct users."""
+        is_user, wanted = F.col("kind") == USER.kind, users.withColumnRenamed(USER.id, "entity_id")
+        kept = lookup_join(self.dictionary.where(is_user), wanted, wanted.columns, "semi")
+        return replace(self, dictionary=self.dictionary.where(~is_user).unionByName(kept))
+
     def with_ids(self, users: DataFrame, businesses: DataFrame, value: str) -> DataFrame:
         """The dictionary with the column `value` of (user_no, value) and (item_no, value)."""
         user_rows, business_rows = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from venuerec import defaults
 from venuerec.functions.scores import shown_score
-from venuerec.functions.vectors import dot, length
+from venuerec.functions.vectors import as_columns, dot, length, sum_of_terms
 from venuerec.jobs.catalog import is_restaurant, listed, place
 from venuerec.jobs.nearby import best_starred, by_requested_category, places_of, positioned
 from venuerec.jobs.ratings import PAIR
@@ -117,23 +117,25 @@ def near_each_request(
     k: int = defaults.LIST_LENGTH,
 ) -> DataFrame:
     """Rank what is near each request by predicted rating, or by stars if the model lacks its user."""
+    tastes = model.vectors(USER, "taste").select("user_id", *as_columns("taste", model.rank))
+    traits = model.vectors(BUSINESS, "trait").select("business_id", *as_columns("trait", model.rank))
     asking = positioned(requests).select("request_id", "user_id", "category", *PROBE)
-    places = places_of(businesses).join(model.vectors(BUSINESS), "business_id", "left")
+    places = places_of(businesses).join(traits, "business_id", "left")
     probes, offered = concurrently(
         requests.sparkSession,
-        lambda: materialize(lookup_join(asking, model.vectors(USER, "taste"), ["user_id"], "left"), "probes"),
+        lambda: materialize(lookup_join(asking, tastes, ["user_id"], "left").drop("user_id"), "probes"),
         lambda: by_requested_category(requests, materialize(places, "places")),
     )
     by_prediction = Ranking(
-        merit=length("factors", model.rank),
-        score=dot("taste", "factors", model.rank),
-        ceiling=length("taste", model.rank) * length("factors", model.rank) * LEEWAY,
+        merit=F.col("trait_length"),
+        score=sum_of_terms("taste_{i} * trait_{i}", model.rank),
+        ceiling=F.col("taste_length") * F.col("trait_length") * LEEWAY,
     )
     search = RadiusSearch("request_id", "business_id", by_prediction, radius_km, k, ["category"])
     by_model, by_stars = concurrently(
         requests.sparkSession,
-        lambda: search.run(probes.where("taste IS NOT NULL").drop("user_id"), offered.where("factors IS NOT NULL")),
-        lambda: best_starred(probes.where("taste IS NULL"), offered.drop("factors"), radius_km, k),
+        lambda: search.run(probes.where("taste_length IS NOT NULL"), offered.where("trait_length IS NOT NULL")),
+        lambda: best_starred(probes.where("taste_length IS NULL"), offered, radius_km, k),
     )
     lists = by_model.withColumn("route", F.lit("model")).union(by_stars.withColumn("route", F.lit("stars")))
     return lists.select("request_id", "rank", "route", "business_id", "score", "distance_km")

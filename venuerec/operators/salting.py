@@ -61,15 +61,20 @@ class Salts:
         """The salt column, or none if no key is hot."""
         return [self.column] if self.hot else []
 
-    def salted(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt of its key.
+    def may_overlap(self, other: "Salts") -> bool:
+        """Whether a key is hot for both, or could be because a list of hot keys is full."""
+        mine, theirs = (set().union(*salts.hot.values()) for salts in (self, other))
+        return bool(mine & theirs) or (bool(mine) and MAX_HOT_KEYS in (len(mine), len(theirs)))
 
-        The salt follows from the row and its input partition: exact copies are spread out too, and a
-        task that is run again salts as it did before.
+    def salted(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each row one salt of its key; rows that agree in the columns `by` get the same.
+
+        Without `by`, the salt follows from the row and its input partition: exact copies are spread out
+        too, and a task that is run again salts as it did before.
         """
         if not self.hot:
             return rows
-        salts, draw = self._salt_count(rows), F.xxhash64(*rows.columns, F.spark_partition_id())
+        salts, draw = self._salt_count(rows), F.xxhash64(*(by or [*rows.columns, F.spark_partition_id()]))
         return rows.withColumn(self.column, F.when(salts > 1, F.pmod(draw, salts).cast("int")).otherwise(0))
 
     def replicated(self, rows: DataFrame) -> DataFrame:
