@@ -45,6 +45,11 @@ def data_dir(request, data_dirs) -> str:
     return data_dirs[request.param]
 
 
+@pytest.fixture
+def odd_dir(data_dirs) -> str:
+    return data_dirs["odd"]
+
+
 @pytest.fixture(scope="module")
 def running_queries(request, spark, data_dirs):
     """The queries of the module's selected tests, started ahead of them because each leaves most cores idle."""

@@ -4,7 +4,7 @@ import datetime
 import io
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import NamedTuple
@@ -18,6 +18,7 @@ from venuerec.model import matrix
 from venuerec.operators import joins, radius, radius_search, ranking, salting, vector_search
 from venuerec.plans import sql
 from venuerec.sources.inputs import SCHEMAS, input_path
+from venuerec.sources.tables import Table
 
 
 class Result(NamedTuple):
@@ -25,6 +26,29 @@ class Result(NamedTuple):
     rows: list[Row]
 
 
+class Crash(Exception):
+    """A failure made up for the tests."""
+
+
+def each_query(names: Iterable[str]) -> pytest.MarkDecorator:
+    """Run a test for each of the named queries, with its `name` and its `result`."""
+    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in names])
+
+
+def crash_after_writes(patch: pytest.MonkeyPatch, is_due: Callable[[str | None], bool]) -> None:
+    """Fail right after a new table write has become visible, whenever `is_due` says so of its token."""
+    commit = Table._commit
+
+    def commit_and_crash(table, rows, kind, token, write):
+        is_replay = table.has(token)
+        outcome = commit(table, rows, kind, token, write)
+        if not is_replay and is_due(token):
+            raise Crash
+        return outcome
+
+    patch.setattr(Table, "_commit", commit_and_crash)
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame whose size Spark knows, as it does for files."""
     return spark.createDataFrame(as_arrow(rows, schema))

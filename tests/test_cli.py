@@ -58,12 +58,32 @@ def test_csv_files_reach_the_nearby_list_through_a_topic(run, tmp_path):
     assert printed == ["Bo 1 Elm St 4.5", 'Ann\'s, "Best" 1 Elm St 4.0']
 
 
-def test_json_dumps_reach_the_nearby_list_in_one_command(run, tmp_path):
+def test_json_dumps_reach_the_nearby_list_in_one_command(spark, run, tmp_path):
     for name, records in (("business", BUSINESSES), ("tip", TIPS)):
         (tmp_path / f"{name}.json").write_text("".join(json.dumps(record) + "\n" for record in records))
     assert len(run("flatten-json business=@business.json tip=@tip.json --output @flat --quarantine @rejected")) == 2
     printed = run("chain --businesses @business.json --tips @tip.json --output @work --position 11 20 --radius-km 1")
     assert printed == ["Far 5.0"]
+    follow = "follow-nearby documents --topics @work/topics --index @index --output @best --progress @read --backlog"
+    run(f"{follow} --position 10 20 --top 1")
+    assert [row.name for row in read_table(spark, str(tmp_path / "best")).collect()] == ["Bo"]
+
+
+def test_the_business_dump_is_loaded(spark, run, tmp_path):
+    (tmp_path / "business.json").write_text("\n".join([*map(json.dumps, BUSINESSES), "{}"]))
+    run("load-json --dump @business.json --output @businesses --quarantine @rejected")
+    assert [read_table(spark, str(tmp_path / name)).count() for name in ("businesses", "rejected")] == [3, 1]
+
+
+def test_documents_come_from_and_results_go_to_other_data_sources(run, tmp_path):
+    document = {"Business_Id": "a", "name": "Oak", "stars": 4.5, "latitude": "1", "longitude": "2", "a.b": 0}
+    (tmp_path / "old.json").write_text(json.dumps(document))
+    run("import-documents --index @index --format json --option path=@old.json")
+    assert run("nearby --index @index --output @result --position 1 2") == ["Oak 4.5"]
+    run("export --table @result --format json --option path=@dashboard")
+    (part,) = (tmp_path / "dashboard").glob("part-*")
+    exported = json.loads(part.read_text())
+    assert exported == {"rank": 1, "businessId": "a", "name": "Oak", "stars": "4.5", "location": "1,2"}
 
 
 def test_a_search_is_personal_only_for_a_user_with_history(run, tmp_path):

@@ -19,13 +19,8 @@ from venuerec.sources.tables import current_paths, read_table
 from venuerec.streaming.ingest import RawIndex
 
 
-@pytest.fixture
-def odd_dir(data_dirs):
-    return data_dirs["odd"]
-
-
 def statuses(data_dir: str, query: str) -> Counter:
-    rows = sql_rows(data_dir, f"SELECT status FROM ({sql.statements()[query]}) WHERE status <> 'ok'")
+    rows = sql_rows(data_dir, f"SELECT status FROM ({sql.statement(query)}) WHERE status <> 'ok'")
     return Counter(status for (status,) in rows)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, large_scale_routes, sql_rows
+from tests.support import assert_same_rows, each_query, large_scale_routes, sql_rows
 from venuerec.plans import sql
 
 QUERIES_WITH_SEVERAL_ROUTES = [
@@ -32,7 +32,7 @@ def whole_module_as_if_large(spark):
         yield
 
 
-@pytest.mark.parametrize("name", [pytest.param(n, marks=pytest.mark.query(n)) for n in QUERIES_WITH_SEVERAL_ROUTES])
+@each_query(QUERIES_WITH_SEVERAL_ROUTES)
 @pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
 def test_query_equals_its_sql_without_broadcasts(name, data_dir, result):
-    assert_same_rows(result.rows, sql_rows(data_dir, sql.statements()[name]))
+    assert_same_rows(result.rows, sql_rows(data_dir, sql.statement(name)))

@@ -2,16 +2,12 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, each_query, run_sql
 from venuerec.plans import named_queries, sql
 
 STATEMENTS = sql.statements()
 
 
-def each_query(names):
-    return pytest.mark.parametrize("name", [pytest.param(name, marks=pytest.mark.query(name)) for name in names])
-
-
 def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(named_queries())
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.model_support import IN_SCOPE, correlation, factors_of, fit, ratings_of
-from tests.support import assert_best_lists, assert_same_rows, assert_shown_is_rescaled, sql_rows
+from tests.support import assert_best_lists, assert_same_rows, assert_shown_is_rescaled, each_query, sql_rows
 from venuerec.plans import sql
 from venuerec.plans.presets import USER_ID
 
@@ -29,15 +29,23 @@ def assert_names_are_listed(rows, data_dir: str) -> None:
     assert [row.name for row in rows] == [names[row.business_id] for row in rows]
 
 
-@pytest.mark.parametrize(
-    "name", [pytest.param(n, marks=pytest.mark.query(n)) for n in ("stream_model_refresh", "recommend_requests_global")]
-)
+def assert_scores_follow_own_ratings(rows, data_dir: str, requests: str | None = None) -> None:
+    """Where users rated a hundred or more of the businesses on their own lists, the scores follow those ratings."""
+    ratings = ratings_of(data_dir)
+    users = requests and dict(sql_rows(data_dir, f"SELECT request_id, user_id FROM {requests}"))
+    pairs = ((users[row.request_id] if requests else row.user_id, row.business_id) for row in rows)
+    own = [(row.score, ratings[pair]) for row, pair in zip(rows, pairs) if pair in ratings]
+    assert len(own) < 100 or correlation(own) > 0.3
+
+
+@each_query(["stream_model_refresh", "recommend_requests_global"])
 def test_requests_are_answered_by_the_model_or_by_stars(spark, name, data_dir, result):
     model, personal = factors_of(spark, data_dir), personal_requests(data_dir)
     by_model = [row for row in result.rows if row.route == "model"]
     assert_best_lists(entries(by_model, "request_id"), {key: model.scores(*asked) for key, asked in personal.items()})
     assert_shown_is_rescaled(by_model, "request_id")
     assert_names_are_listed(by_model, data_dir)
+    assert_scores_follow_own_ratings(by_model, data_dir, "search_requests")
 
     star_lists = sql_rows(data_dir, "SELECT request_id, rank, 'stars', NULL, name, stars, stars FROM ${star_lists}")
     by_stars = [row[:7] for row in result.rows if row.route != "model"]
@@ -76,6 +84,7 @@ def test_nearby_businesses_are_ranked_by_prediction_for_known_users(spark, data_
         elif stars is not None and np.isfinite(stars):
             scores[request][business] = stars
     assert_best_lists(entries(result.rows, "request_id"), scores)
+    assert_scores_follow_own_ratings(result.rows, data_dir, "nearby_requests")
     for row in result.rows:
         assert (row.route, row.distance_km) == pytest.approx(facts[row.request_id, row.business_id])
 
@@ -131,7 +140,7 @@ def test_similar_restaurants_have_the_highest_cosines(spark, data_dir, result):
 
 @pytest.mark.query("rating_files_recommend")
 def test_candidate_lines_are_scored_from_the_latest_rating_lines(spark, data_dir, result):
-    valid = f"SELECT dataset, user_no, item_no, rating FROM ({sql.statements()['rating_file_load']}) WHERE valid"
+    valid = f"SELECT dataset, user_no, item_no, rating FROM ({sql.statement('rating_file_load')}) WHERE valid"
     lines = sql_rows(data_dir, f"{valid} ORDER BY rated_ms, rating")
     ratings = {(user, item): rating for dataset, user, item, rating in lines if dataset == "rating"}
     model = fit(spark, ratings, "user_id int, business_id int, stars double")
@@ -151,7 +160,7 @@ def test_one_search_is_answered_from_the_csv_records(spark, data_dir, result):
                  AND f[20] ILIKE '%restaurant%' AND f[20] ILIKE '%indian%' AND f[1] ILIKE '%quenmora%'
                  AND f[38] ILIKE '%qz%' GROUP BY id"""
     names = dict(sql_rows(data_dir, scope))
-    reviews = f"SELECT user_id, business_id, stars FROM ({sql.statements()['review_csv_load']})"
+    reviews = f"SELECT user_id, business_id, stars FROM ({sql.statement('review_csv_load')})"
     in_order = sql_rows(data_dir, f"{reviews} ORDER BY review_date, stars")
     model = fit(spark, {(user, business): stars for user, business, stars in in_order if business in names})
     assert_best_lists(entries(result.rows, "route"), {"model": model.scores(USER_ID, names)})

@@ -1,4 +1,4 @@
-"""Streams that are stopped at awkward moments end up with what an undisturbed run gives."""
+"""What the streaming jobs publish, keep and count besides their result."""
 
 import itertools
 
@@ -6,78 +6,33 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import Crash, assert_same_rows, crash_after_writes, frame, sql_rows
 from venuerec.model.requests import MatchedSearches
 from venuerec.model.settings import Settings
-from venuerec.plans import named_queries, sql
 from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS, load, load_all
-from venuerec.sources.tables import Table
 from venuerec.sources.topics import FolderBroker, as_records
 from venuerec.streaming.chain import LiveChain
+from venuerec.streaming.drill import run_until_crash
 from venuerec.streaming.ingest import RawIndex, ingest
 from venuerec.streaming.live_tables import CurrentBusinesses
 from venuerec.streaming.model_refresh import LiveRecommender
 from venuerec.streaming.publish import publish_lines
 from venuerec.streaming.replay import replay, stream_files
-from venuerec.streaming.runner import Schedule, wait_for
+from venuerec.streaming.runner import Schedule
 from venuerec.streaming.tips import TipEnricher
 
-STREAMS = [name for name in sql.statements() if name.startswith("stream_") and name != "stream_ingest_restart"]
-
-
-class Crash(Exception):
-    """A failure made up for the tests."""
-
-
-@pytest.fixture
-def odd_dir(data_dirs):
-    return data_dirs["odd"]
-
 
 @pytest.fixture
 def backlog(tmp_path):
     return Schedule.backlog(str(tmp_path / "progress"))
 
 
-def crash_after_writes(monkeypatch, *numbers: int) -> None:
-    """Fail right after each of these table writes, counted from 1, has become visible."""
-    commit, writes = Table._commit, itertools.count(1)
-
-    def commit_and_crash(table, rows, kind, token, write):
-        is_replay = table.has(token)
-        outcome = commit(table, rows, kind, token, write)
-        if not is_replay and next(writes) in numbers:
-            raise Crash
-        return outcome
-
-    monkeypatch.setattr(Table, "_commit", commit_and_crash)
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_crashes_between_writes_lose_and_double_nothing(spark, odd_dir, name, monkeypatch):
-    start, crashes = Schedule.start, []
-
-    def start_until_done(schedule, stream, handle):
-        while True:
-            query = start(schedule, stream, handle)
-            try:
-                query.awaitTermination()
-                return query
-            except StreamingQueryException as error:
-                assert Crash.__name__ in str(error)
-                crashes.append(error)
-
-    monkeypatch.setattr(Schedule, "start", start_until_done)
-    crash_after_writes(monkeypatch, 2, 3)
-    assert_same_rows(named_queries()[name](spark, odd_dir), sql_rows(odd_dir, sql.statements()[name]))
-    assert len(crashes) == 2
-
-
 def test_the_chain_finishes_after_a_crash_in_any_stage(spark, odd_dir, tmp_path, monkeypatch):
     lines = load(spark, odd_dir, "dump_lines")
     undisturbed = LiveChain(spark, str(tmp_path / "calm")).run(lines)
     chain, crash_points = LiveChain(spark, str(tmp_path / "crashing")), (3, 4, 5, 6, 7, 9)
-    crash_after_writes(monkeypatch, *crash_points)
+    writes = itertools.count(1)
+    crash_after_writes(monkeypatch, lambda token: next(writes) in crash_points)
     for _ in crash_points:
         with pytest.raises((Crash, StreamingQueryException)):
             chain.run(lines)
@@ -86,11 +41,25 @@ def test_the_chain_finishes_after_a_crash_in_any_stage(spark, odd_dir, tmp_path,
     assert_same_rows(crashed.select(*DOCUMENT_FIELDS), calm.select(*DOCUMENT_FIELDS))
 
 
+def test_a_drill_makes_the_restart_repeat_a_batch_but_hides_no_real_failure(spark, odd_dir, backlog):
+    tips, seen = replay(spark, odd_dir, "tips"), []
+
+    def fail(batch):
+        raise Crash
+
+    run_until_crash(lambda schedule: schedule.start(tips, seen.append), backlog.progress_path, batches=2)
+    with pytest.raises(StreamingQueryException, match=Crash.__name__):
+        run_until_crash(lambda schedule: schedule.start(tips, fail), backlog.progress_path, batches=2)
+    backlog.start(tips, seen.append).awaitTermination()
+    assert [batch.number for batch in seen] == [0, 1, 1, 2]
+    assert len({batch.token for batch in seen}) == 3
+
+
 def test_publishing_keeps_to_the_rate_limit(spark, tmp_path, backlog):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
     lines = spark.range(10, numPartitions=1).selectExpr("'t' AS dataset", "string(id) AS line")
     query = publish_lines(lines, broker, 4, backlog)
-    wait_for(query)
+    query.awaitTermination()
     assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 4, 4]
     assert_same_rows(broker.contents(), [("t", None, f"{number}\n") for number in range(10)])
 
@@ -110,9 +79,10 @@ def test_a_running_consumer_picks_up_later_messages(spark, tmp_path):
 
 def test_matched_tips_are_published_as_documents_and_the_rest_kept(spark, odd_dir, tmp_path, backlog):
     enricher, broker = TipEnricher(spark, str(tmp_path / "tips")), FolderBroker(spark, str(tmp_path / "topics"))
-    wait_for(enricher.follow(replay(spark, odd_dir, "tips"), load(spark, odd_dir, "businesses"), broker, "t", backlog))
+    tips, businesses = replay(spark, odd_dir, "tips"), load(spark, odd_dir, "businesses")
+    enricher.follow(tips, businesses, broker, "t", backlog).awaitTermination()
     index = RawIndex(spark, str(tmp_path / "index"))
-    wait_for(ingest(broker.subscribe("t"), index, Schedule.backlog(str(tmp_path / "ingesting"))))
+    ingest(broker.subscribe("t"), index, Schedule.backlog(str(tmp_path / "ingesting"))).awaitTermination()
     matched = sql_rows(odd_dir, "SELECT business_id, name, text FROM tips JOIN ${listed} USING (business_id)")
     assert_same_rows(index.documents.read().select("business_id", "name", "text"), matched)
     unmatched = sql_rows(odd_dir, "SELECT * FROM tips ANTI JOIN businesses USING (business_id)")
@@ -121,7 +91,7 @@ def test_matched_tips_are_published_as_documents_and_the_rest_kept(spark, odd_di
 
 def test_every_message_is_counted_as_usable_or_not(spark, odd_dir, tmp_path, backlog):
     table = CurrentBusinesses(spark, str(tmp_path / "businesses"))
-    wait_for(table.follow(replay(spark, odd_dir, "topic_messages", batches=5), backlog))
+    table.follow(replay(spark, odd_dir, "topic_messages", batches=5), backlog).awaitTermination()
     usable = sum(row.messages for row in table.read().collect())
     assert usable + table.unusable_messages() == load(spark, odd_dir, "topic_messages").count()
 
@@ -134,6 +104,6 @@ def test_the_model_is_retrained_only_when_a_rating_changes(spark, odd_dir, tmp_p
     for delivery in (reviews, reviews, frame(spark, [(0, "arrival", *reviews.first()[2:])], SCHEMAS["reviews"])):
         delivery.write.mode("append").parquet(inbox)
         arriving = stream_files(spark, inbox, SCHEMAS["reviews"], files_per_batch=100)
-        wait_for(recommender.follow(arriving, searches, backlog, Settings(iterations=2)))
+        recommender.follow(arriving, searches, backlog, Settings(iterations=2)).awaitTermination()
         versions.append({row.model_version for row in recommender.answers.read().collect()})
     assert versions == [{1}, {1}, {3}]

@@ -19,13 +19,15 @@ from venuerec.model.requests import answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans import named_queries
 from venuerec.runtime.session import get_session
+from venuerec.sources.connectors import Connector
 from venuerec.sources.csv_files import read_records
 from venuerec.sources.tables import Table, current_paths, read_table, store
+from venuerec.sources.text_files import read_lines
 from venuerec.sources.topics import Broker, FolderBroker, KafkaBroker
 from venuerec.streaming import ingest as consumer
 from venuerec.streaming.chain import LiveChain
 from venuerec.streaming.publish import publish_files
-from venuerec.streaming.runner import Schedule, wait_for
+from venuerec.streaming.runner import Schedule
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -62,15 +64,39 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
     CSV_LOADERS[args.kind](read_records(spark, args.csv), args.output, args.quarantine)
 
 
+def load_json(spark: SparkSession, args: Namespace) -> None:
+    """Load the nested business dump into a typed table."""
+    dumps.load_business_dump(read_lines(spark, {"business": args.dump}), args.output, args.quarantine)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send the lines of files to message topics at a limited rate."""
-    wait_for(publish_files(spark, dict(args.files), _broker(spark, args), args.lines_per_batch, _schedule(args)))
+    files, broker = dict(args.files), _broker(spark, args)
+    publish_files(spark, files, broker, args.lines_per_batch, _schedule(args)).awaitTermination()
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Consume a topic into the raw index."""
+    messages, raw = _broker(spark, args).subscribe(args.topic), consumer.RawIndex(spark, args.index)
     follow = consumer.ingest_distinct if args.distinct else consumer.ingest
-    wait_for(follow(_broker(spark, args).subscribe(args.topic), consumer.RawIndex(spark, args.index), _schedule(args)))
+    follow(messages, raw, _schedule(args)).awaitTermination()
+
+
+def follow_nearby(spark: SparkSession, args: Namespace) -> None:
+    """Consume a topic into the raw index, and refresh the nearby list after every batch."""
+    messages, raw = _broker(spark, args).subscribe(args.topic), consumer.RawIndex(spark, args.index)
+    stream = consumer.ingest_and_refresh_nearby(messages, raw, args.output, _schedule(args), _vicinity(args), args.top)
+    stream.awaitTermination()
+
+
+def import_documents(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw index with the documents in any Spark data source, such as a search index."""
+    consumer.RawIndex(spark, args.index).documents.replace(_connector(args).read_documents(spark))
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored table to any Spark data source, such as the index behind a dashboard."""
+    _connector(args).write(read_table(spark, args.table), args.mode)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -144,6 +170,7 @@ def build_parser() -> ArgumentParser:
     add(merge_csv, "businesses tips output").add_argument("--single-file", action="store_true")
     add(csv_to_json, "csv output quarantine")
     add(load_csv, "csv output quarantine").add_argument("kind", choices=CSV_LOADERS)
+    add(load_json, "dump output quarantine")
 
     options = add(publish, "progress", _stream_options)
     options.add_argument("files", type=_pair, nargs="+", metavar="TOPIC=PATH")
@@ -151,6 +178,9 @@ def build_parser() -> ArgumentParser:
     options = add(ingest, "index progress", _stream_options)
     options.add_argument("topic")
     options.add_argument("--distinct", action="store_true", help="drop documents that were sent before")
+    add(follow_nearby, "index output progress", _stream_options, _vicinity_options, _list_options).add_argument("topic")
+    add(import_documents, "index", _connector_options)
+    add(export, "table", _connector_options).add_argument("--mode", default="append", help="a Spark save mode")
     add(compact, "index")
     add(nearby, "index output", _vicinity_options, _list_options)
     add(chain, "businesses tips output", _vicinity_options, _list_options)
@@ -173,6 +203,11 @@ def _stream_options(options: ArgumentParser) -> None:
     options.add_argument("--backlog", action="store_true", help="work off what is there without pauses, then end")
 
 
+def _connector_options(options: ArgumentParser) -> None:
+    options.add_argument("--format", required=True, help="the name of the data source")
+    options.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+
+
 def _vicinity_options(options: ArgumentParser) -> None:
     options.add_argument("--category", default="", help="a case-sensitive part of the categories")
     options.add_argument("--position", type=float, nargs=2, default=defaults.POSITION, metavar=("LAT", "LON"))
@@ -207,6 +242,10 @@ def _broker(spark: SparkSession, args: Namespace) -> Broker:
     return KafkaBroker(spark, args.kafka) if args.kafka else FolderBroker(spark, args.topics)
 
 
+def _connector(args: Namespace) -> Connector:
+    return Connector(args.format, dict(args.option))
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.progress, None if args.backlog else args.interval)
 

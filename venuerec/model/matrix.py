@@ -18,7 +18,7 @@ from venuerec.model.dictionary import SIDES, USER, Side, entities, entries, oppo
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.salting import Salts
 from venuerec.runtime.scratch import cached, materialize, materialize_with_totals
-from venuerec.runtime.sizing import broadcast_limit, reusable, task_count
+from venuerec.runtime.sizing import broadcast_limit, reusable
 
 HASH_RANGE = 2**31
 
@@ -84,7 +84,8 @@ class RatingMatrix:
     @contextmanager
     def laid_out(self) -> Iterator["Layout"]:
         """Hold the cells on the executors, partitioned once by user and once by business."""
-        tasks = min(task_count(self.cells.sparkSession), math.ceil(self.rating_count / MIN_PARTITION_RATINGS))
+        cores = self.cells.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, math.ceil(self.rating_count / MIN_PARTITION_RATINGS))
         partitions = max(1, tasks, math.ceil(self.rating_count / MAX_PARTITION_RATINGS))
         rows_per_salt = max(MIN_PARTITION_RATINGS, self.rating_count // partitions // 2)
         cells = reusable(self.cells)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize_with_totals
+from venuerec.runtime.sizing import reusable
 
 # Arrow batches, of 10,000 edges by default, that a task holds and contracts at a time.
 BATCHES_PER_CHUNK = 100
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges, which includes all its neighbours. That shrinks the graph by a constant factor whatever
     its shape, so even a long chain takes a logarithmic number of passes.
     """
-    edges, passes = edges.where("a != b"), []
+    edges, passes = reusable(edges.where("a != b")), []
     while edges is not None:
         merged, edges = _contract(edges, seed=len(passes))
         passes.append(merged)
@@ -41,7 +42,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]
     """The (node, component) of one pass, and the edges that remain between those components, if any.
 
     The edges themselves are never shuffled: a chunk is replaced by one link from each of its nodes to
-    that node's leader, so even the busiest node sends only one row per chunk.
+    that node's leader, so even the busiest node sends only one row per chunk. Edges must come in a
+    fixed order, from a scan or sorted, so that a task that is run again forms the same chunks.
     """
     node_type = edges.schema["a"].dataType.simpleString()
     hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
@@ -58,7 +60,8 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame | None]
         return merged, None
     to_leaders = links.selectExpr("component AS a", "leader").distinct()
     between = lookup_join(to_leaders, merged.toDF("leader", "b"), ["leader"]).where("a != b")
-    return merged, between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    remaining = between.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return merged, remaining.sortWithinPartitions("a", "b")
 
 
 def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,18 +65,18 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], fans_out:
     A filter on the result becomes part of the join, so rejected pairs are never written anywhere.
     `fans_out` says that a left row typically meets many others, so that even a small input needs all cores.
     """
-    spark, keys = left.sparkSession, list(keys)
+    keys = list(keys)
     if not fits_broadcast(right):
         right = reusable(right)
     if fits_broadcast(right):
         return (spread(left, FAN_OUT_TASK_BYTES) if fans_out else left).join(F.broadcast(right), keys)
     left = reusable(left)
     across, down = concurrently(
-        spark,
+        left.sparkSession,
         lambda: Salts.estimate(left, keys, TILE_ROWS, "_left_salt"),
         lambda: Salts.estimate(right, keys, TILE_ROWS, "_right_salt"),
     )
-    tile, tasks = keys + across.columns + down.columns, task_count(spark)
+    tile, tasks = keys + across.columns + down.columns, task_count(left, right)
     left_tiles = down.replicated(across.salted(left)).repartition(tasks, *tile)
     right_tiles = across.replicated(down.salted(right)).repartition(tasks, *tile)
     return left_tiles.join(right_tiles.hint("merge"), tile).drop(across.column, down.column)

@@ -96,7 +96,7 @@ def _squared_chord_limits(radius_km: float) -> tuple[Column, Column]:
 def _bundles(probes: DataFrame, grid: Grid, keys: Sequence[str]) -> DataFrame:
     """For each cell, the probes that reach into it in bundles: `_members`, `_total` and a bounding box."""
     on_curve = probes.withColumn("_unit", F.array(*unit_vector(PROBE))).withColumn("_curve", z_order("_unit", 3))
-    in_order = with_rising_number(on_curve, [*keys, "_curve", *PROBE], "_number", task_count(probes.sparkSession))
+    in_order = with_rising_number(on_curve, [*keys, "_curve", *PROBE], "_number", task_count(probes))
     box = [
         F.expr(f"{bound}({name}) AS _{side}_{axis}")
         for side, bound in (("low", "min"), ("high", "max"))

@@ -82,7 +82,7 @@ class Salts:
         if not self.hot:
             return rows
         if max(self.hot) > MAX_COPIES_IN_PLACE:
-            rows = rows.repartition(task_count(rows.sparkSession))
+            rows = rows.repartition(task_count(rows))
         return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._salt_count(rows) - 1)))
 
     def _salt_count(self, rows: DataFrame) -> Column:

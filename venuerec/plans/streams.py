@@ -1,5 +1,7 @@
 """Queries that replay an input table through a streaming job and return what the job has stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from venuerec.sources.inputs import DOCUMENT_FIELDS, load, load_all
 from venuerec.sources.topics import FolderBroker
 from venuerec.streaming import ingest, live_tables
 from venuerec.streaming.chain import TOPIC, LiveChain
+from venuerec.streaming.drill import run_until_crash
 from venuerec.streaming.model_refresh import LiveRecommender
 from venuerec.streaming.publish import publish_lines
 from venuerec.streaming.replay import REPLAY_BATCHES, replay
 from venuerec.streaming.requests import NearbyLists, SearchRouter
-from venuerec.streaming.runner import Schedule, wait_for
+from venuerec.streaming.runner import Schedule
 from venuerec.streaming.tips import TipEnricher
 
 
@@ -31,30 +34,30 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump lines at a limited rate, with a stop and restart midway; count what arrived."""
     lines = load(spark, data_dir, "dump_lines")
     broker, progress = FolderBroker(spark, scratch_path(spark, "topics")), scratch_path(spark, "progress")
-    rate = lines.count() // REPLAY_BATCHES + 1
-    for halt_after in (2, None):
-        wait_for(publish_lines(lines, broker, rate, Schedule.backlog(progress, halt_after)))
+    publish = partial(publish_lines, lines, broker, lines.count() // REPLAY_BATCHES + 1)
+    run_until_crash(publish, progress, batches=2)
+    publish(Schedule.backlog(progress)).awaitTermination()
     return broker.contents().groupBy("topic", F.col("value").alias("payload")).agg(F.count("*").alias("copies"))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic in micro-batches and append each message to the raw index."""
     index = _empty_index(spark)
-    wait_for(ingest.ingest(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)))
+    ingest.ingest(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)).awaitTermination()
     return index.documents.read().selectExpr("doc_id AS message_id", *DOCUMENT_FIELDS)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every message that cannot be decoded, with the reason, for repair and replay."""
     index = _empty_index(spark)
-    wait_for(ingest.collect_undecodable(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)))
+    ingest.collect_undecodable(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)).awaitTermination()
     return index.quarantine.read()
 
 
 def stream_ingest_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic while dropping the documents that were sent before."""
     index = _empty_index(spark)
-    wait_for(ingest.ingest_distinct(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)))
+    ingest.ingest_distinct(replay(spark, data_dir, "topic_messages"), index, _backlog(spark)).awaitTermination()
     return index.documents.read().select(*DOCUMENT_FIELDS)
 
 
@@ -62,9 +65,10 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into an existing index through a crash and two restarts; count documents per business."""
     index, progress = _empty_index(spark), scratch_path(spark, "progress")
     before = index.documents.replace(load(spark, data_dir, "index_docs")).read()
-    messages = replay(spark, data_dir, "topic_messages")
-    for halt_after in (2, None, None):
-        wait_for(ingest.ingest(messages, index, Schedule.backlog(progress, halt_after)))
+    consume = partial(ingest.ingest, replay(spark, data_dir, "topic_messages"), index)
+    run_until_crash(consume, progress, batches=2)
+    for _ in range(2):
+        consume(Schedule.backlog(progress)).awaitTermination()
     after = index.documents.read()
     return (
         before.selectExpr("business_id", "true AS is_before")
@@ -78,14 +82,15 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_nearby_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five best nearby restaurants current while the topic is ingested."""
     messages, path = replay(spark, data_dir, "topic_messages"), scratch_path(spark, "result")
-    wait_for(ingest.ingest_and_refresh_nearby(messages, _empty_index(spark), path, _backlog(spark), RESTAURANTS_NEARBY))
+    query = ingest.ingest_and_refresh_nearby(messages, _empty_index(spark), path, _backlog(spark), RESTAURANTS_NEARBY)
+    query.awaitTermination()
     return ingest.nearby_results(spark, path).read().withColumnRenamed("doc_id", "message_id")
 
 
 def stream_business_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain one current record per business from the topic, unharmed by late messages."""
     table = live_tables.CurrentBusinesses(spark, scratch_path(spark, "businesses"))
-    wait_for(table.follow(replay(spark, data_dir, "topic_messages"), _backlog(spark)))
+    table.follow(replay(spark, data_dir, "topic_messages"), _backlog(spark)).awaitTermination()
     records = table.read().select(
         "business_id", "message_id", "sent_at", "name", "categories", "stars", "latitude", "longitude", "messages"
     )
@@ -95,14 +100,14 @@ def stream_business_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_business_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each business's mean rating current as reviews arrive and replace older ones."""
     table = live_tables.BusinessRatings(spark, scratch_path(spark, "ratings"))
-    wait_for(table.follow(replay(spark, data_dir, "reviews"), _backlog(spark)))
+    table.follow(replay(spark, data_dir, "reviews"), _backlog(spark)).awaitTermination()
     return table.read()
 
 
 def stream_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts of messages and businesses per city for the dashboard."""
     table = live_tables.CityActivity(spark, scratch_path(spark, "activity"))
-    wait_for(table.follow(replay(spark, data_dir, "topic_messages"), _backlog(spark)))
+    table.follow(replay(spark, data_dir, "topic_messages"), _backlog(spark)).awaitTermination()
     return table.read()
 
 
@@ -111,7 +116,7 @@ def stream_tip_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     enricher = TipEnricher(spark, scratch_path(spark, "tips"))
     broker = FolderBroker(spark, scratch_path(spark, "topics"))
     tips, businesses = replay(spark, data_dir, "tips"), load(spark, data_dir, "businesses")
-    wait_for(enricher.follow(tips, businesses, broker, TOPIC, _backlog(spark)))
+    enricher.follow(tips, businesses, broker, TOPIC, _backlog(spark)).awaitTermination()
     return enricher.enriched.read().select(
         "business_id", "user_id", "tip_date", "text", "matched", "name", "city", "stars", "latitude", "longitude"
     )
@@ -121,7 +126,7 @@ def stream_nearby_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow users' positions and replace each user's nearby top five when they ask again."""
     lists = NearbyLists(spark, scratch_path(spark, "lists"))
     requests, businesses = replay(spark, data_dir, "nearby_requests"), load(spark, data_dir, "businesses")
-    wait_for(lists.follow(requests, businesses, _backlog(spark)))
+    lists.follow(requests, businesses, _backlog(spark)).awaitTermination()
     return lists.read()
 
 
@@ -129,7 +134,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer arriving searches by stars, and queue for the model those whose user has history."""
     router = SearchRouter(spark, scratch_path(spark, "searches"))
     businesses, reviews = load_all(spark, data_dir, "businesses", "reviews")
-    wait_for(router.follow(replay(spark, data_dir, "search_requests"), businesses, reviews, _backlog(spark)))
+    router.follow(replay(spark, data_dir, "search_requests"), businesses, reviews, _backlog(spark)).awaitTermination()
     return router.answers.read()
 
 
@@ -137,7 +142,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as reviews arrive; return the newest model's answers to the search requests."""
     recommender = LiveRecommender(spark, scratch_path(spark, "recommender"))
     searches = MatchedSearches.of(*load_all(spark, data_dir, "search_requests", "businesses"))
-    wait_for(recommender.follow(replay(spark, data_dir, "reviews", batches=2), searches, _backlog(spark)))
+    recommender.follow(replay(spark, data_dir, "reviews", batches=2), searches, _backlog(spark)).awaitTermination()
     return recommender.answers.read()
 
 

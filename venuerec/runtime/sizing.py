@@ -14,6 +14,9 @@ from venuerec.runtime.scratch import materialize
 # Compressed input below which another task costs more than it saves.
 MIN_TASK_BYTES = 128 * 1024
 
+# Compressed input that keeps a task of a many-to-many step busy for some seconds.
+HEAVY_TASK_BYTES = 4 * 1024 * 1024
+
 # Steps that are cheaper to run again than to write out.
 NARROW_STEPS = ("Project", "Filter", "Generate", "Union")
 
@@ -43,9 +46,14 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if _is_narrow(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle whose work is far greater than its bytes, so must not be coalesced."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(*inputs: DataFrame) -> int:
+    """Partitions for a shuffle whose work is far greater than its bytes, so must not be coalesced.
+
+    That is one for each core, and up to `spark.sql.shuffle.partitions` if there is input for them.
+    """
+    spark, size = inputs[0].sparkSession, sum(map(scanned_bytes, inputs))
+    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // HEAVY_TASK_BYTES)
+    return max(wanted, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: input schemas, file formats, stored tables and scratch space."""
+"""Reading and writing: input schemas, file formats, message topics and stored tables."""

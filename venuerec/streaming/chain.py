@@ -18,7 +18,7 @@ from venuerec.sources.text_files import read_lines
 from venuerec.sources.topics import FolderBroker
 from venuerec.streaming.ingest import RawIndex, ingest
 from venuerec.streaming.publish import publish_files
-from venuerec.streaming.runner import Schedule, wait_for
+from venuerec.streaming.runner import Schedule
 
 TOPIC = "documents"
 
@@ -52,8 +52,8 @@ class LiveChain:
 
         broker, index = FolderBroker(spark, f"{self.path}/topics"), RawIndex(spark, f"{self.path}/index")
         publishing, ingesting = (Schedule.backlog(f"{self.path}/progress/{stage}") for stage in ("publish", "ingest"))
-        wait_for(publish_files(spark, {TOPIC: json_path}, broker, self.lines_per_batch, publishing))
-        wait_for(ingest(broker.subscribe(TOPIC), index, ingesting))
+        publish_files(spark, {TOPIC: json_path}, broker, self.lines_per_batch, publishing).awaitTermination()
+        ingest(broker.subscribe(TOPIC), index, ingesting).awaitTermination()
         return store(self._best_nearby(index.documents.read()), f"{self.path}/result")
 
     def _best_nearby(self, documents: DataFrame) -> DataFrame:

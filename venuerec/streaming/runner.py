@@ -5,12 +5,10 @@ cut short is therefore run again with the same rows and the same token, and tabl
 whose token they already hold.
 """
 
-import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,54 +17,35 @@ from venuerec.runtime.scratch import scratch_scope
 
 
 class Batch(NamedTuple):
+    """A micro-batch. Its `token` is the same whenever it is run, and unlike that of any other batch."""
+
     rows: DataFrame
     number: int
     token: str
 
 
-class Halted(Exception):
-    """Ends a stream at the point that its `Schedule.halt_after` names."""
-
-
 @dataclass(frozen=True)
 class Schedule:
-    """When a stream runs, and where it saves its progress.
-
-    With `interval_seconds=None` it works off what is there and ends. `halt_after` is for recovery
-    drills: the stream ends once it has written that many batches in all, before the last is recorded.
-    """
+    """Where a stream saves its progress, and the seconds from one batch to the next."""
 
     progress_path: str
     interval_seconds: float | None = defaults.BATCH_SECONDS
-    halt_after: int | None = None
 
     @classmethod
-    def backlog(cls, progress_path: str, halt_after: int | None = None) -> "Schedule":
-        return cls(progress_path, None, halt_after)
+    def backlog(cls, progress_path: str) -> "Schedule":
+        """Work off what is there, without pauses, and then end."""
+        return cls(progress_path, None)
 
-    def start(self, stream: DataFrame, handle: Callable[[Batch], None]) -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Callable[[Batch], object]) -> StreamingQuery:
         """Start calling `handle` for each micro-batch, from where saved progress left off."""
 
         def run_batch(rows: DataFrame, number: int) -> None:
-            spark = rows.sparkSession
             # The query id is part of the saved progress, so it tells a restart from another stream.
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or self.progress_path
-            token = f"{hashlib.sha256(query_id.encode()).hexdigest()[:16]}.{number}"
-            with scratch_scope(spark):
-                handle(Batch(rows, number, token))
-            if number + 1 == self.halt_after:
-                raise Halted(f"halted on schedule after batch {number}")
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(rows.sparkSession):
+                handle(Batch(rows, number, f"{query_id.replace('-', '')}.{number}"))
 
         writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", self.progress_path)
         if self.interval_seconds is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{int(self.interval_seconds * 1000)} milliseconds").start()
-
-
-def wait_for(query: StreamingQuery) -> None:
-    """Block until the stream ends. Failures are raised; a scheduled halt is not one."""
-    try:
-        query.awaitTermination()
-    except StreamingQueryException as error:
-        if f"{Halted.__name__}: halted on schedule" not in str(error):
-            raise
