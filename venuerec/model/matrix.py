@@ -31,6 +31,9 @@ MAX_PARTITION_RATINGS = 4_000_000
 # What a broadcast row takes besides its numbers.
 ROW_OVERHEAD_BYTES = 48
 
+# The session's broadcast limit is measured against compressed files, which grow about this much in memory.
+IN_MEMORY_GROWTH = 8
+
 
 class Extent(NamedTuple):
     """One side of the matrix in figures."""
@@ -96,7 +99,8 @@ class RatingMatrix:
                 if self.extents[side].most_ratings > rows_per_salt:
                     salts[side] = Salts.estimate(cells, keys, rows_per_salt)
                     rows, keys = salts[side].salted(cells), keys + salts[side].columns
-                copies[side] = held.enter_context(cached(rows.repartition(partitions, *keys)))
+                in_order = rows.repartition(partitions, *keys).sortWithinPartitions(side.number)
+                copies[side] = held.enter_context(cached(in_order))
             yield Layout(self.extents, copies, salts)
 
 
@@ -111,7 +115,7 @@ class Layout:
     def joined_with(self, values: DataFrame, side: Side, numbers_per_row: int) -> DataFrame:
         """The cells with the columns of `values`, which has one row per entity of `side`."""
         size = self.extents[side].entities * (ROW_OVERHEAD_BYTES + 8 * numbers_per_row)
-        if size <= broadcast_limit(values.sparkSession):
+        if size <= IN_MEMORY_GROWTH * broadcast_limit(values.sparkSession):
             return self.copies[opposite(side)].join(F.broadcast(values), side.number)
         keys = [side.number]
         if side in self.salts:
