@@ -69,6 +69,7 @@ def large_scale_routes(spark: SparkSession) -> Iterator[None]:
         patch.setattr(salting, "MAX_COPIES_IN_PLACE", 8)
         patch.setattr(salting, "AGGREGATION_ROWS_PER_TASK", 5)
         patch.setattr(ranking, "STRETCH_ROWS", 5)
+        patch.setattr(radius, "PAIRS_PER_ROW", 0)
         patch.setattr(radius, "BUNDLE_PROBES", 3)
         patch.setattr(radius_search, "SEARCH_PASSES", ((1, 6), (4, 1), (2, None)))
         patch.setattr(vector_search, "TILE_ITEMS", 8)

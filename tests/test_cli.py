@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import frame
 from venuerec.cli import main
 from venuerec.model.factors import FactorModel
 from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, TIP_LAYOUT
+from venuerec.sources.inputs import SCHEMAS
 from venuerec.sources.tables import read_table
 
 
@@ -94,13 +96,21 @@ def test_a_search_is_personal_only_for_a_user_with_history(run, tmp_path):
     assert [line.rpartition(" ")[0] for line in run(f"{search} --user kim")] == ['Ann\'s, "Best"', "Far", "Bo"]
 
 
-def test_loaded_reviews_can_be_trained_on(spark, run, tmp_path):
+def test_loaded_reviews_train_a_model_that_personalises_nearby_lists(spark, run, tmp_path):
     write_csv(tmp_path / "review.csv", REVIEW_LAYOUT, REVIEWS)
     run("load-csv review --csv @review.csv --output @reviews --quarantine @rejected")
     run("train --reviews @reviews --output @model --rank 2 --iterations 2")
     model = FactorModel.load(spark, str(tmp_path / "model"))
     assert (model.rank, model.table.count()) == (2, 6)
 
+    listing = [(b["business_id"], b["name"], "Thai", b["stars"], b["latitude"], b["longitude"]) for b in BUSINESSES]
+    columns = "business_id string, name string, categories string, stars double, latitude double, longitude double"
+    frame(spark, listing, columns).write.parquet(str(tmp_path / "businesses"))
+    frame(spark, [(1, "kim", 10, 20, "", None)], SCHEMAS["nearby_requests"]).write.parquet(str(tmp_path / "requests"))
+    for option, best in (("", "b"), ("--model @model", "a")):
+        run(f"nearby-lists --requests @requests --businesses @businesses --output @lists --top 1 {option}")
+        assert [row.business_id for row in read_table(spark, str(tmp_path / "lists")).collect()] == [best]
+
 
 def test_rating_files_are_scored(spark, run, tmp_path):
     (tmp_path / "ratings").write_text("1::7::5.0::0\n1::8::1.0::0\n2::7::4.0::0\n")

@@ -2,6 +2,8 @@
 
 import pytest
 
+from tests import test_estimates, test_recommendations, test_training
+from tests.model_support import factors_of
 from tests.support import assert_same_rows, each_query, large_scale_routes, sql_rows
 from venuerec.plans import sql
 
@@ -28,11 +30,32 @@ QUERIES_WITH_SEVERAL_ROUTES = [
 
 @pytest.fixture(scope="module", autouse=True)
 def whole_module_as_if_large(spark):
+    # Other hash ranges give other random starts, so factors from outside this module do not apply.
+    factors_of.cache_clear()
     with large_scale_routes(spark):
         yield
+    factors_of.cache_clear()
+
+
+@pytest.mark.query("nearby_personalised")
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_personal_lists_of_a_dense_city(spark, data_dir, result):
+    test_recommendations.test_nearby_businesses_are_ranked_by_prediction_for_known_users(spark, data_dir, result)
 
 
 @each_query(QUERIES_WITH_SEVERAL_ROUTES)
 @pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
 def test_query_equals_its_sql_without_broadcasts(name, data_dir, result):
     assert_same_rows(result.rows, sql_rows(data_dir, sql.statement(name)))
+
+
+@pytest.mark.query("approx_distance_percentiles")
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_distance_percentiles_of_a_dense_city(data_dir, result):
+    test_estimates.test_distance_percentiles_are_within_one_percentile(data_dir, result)
+
+
+@pytest.mark.query("rating_graph_components")
+@pytest.mark.parametrize("data_dir", ["odd"], indirect=True)
+def test_islands_without_broadcasts(data_dir, result):
+    test_training.test_islands_equal_a_flood_fill(data_dir, result)

@@ -11,7 +11,7 @@ from tests.odd_tables import near
 from tests.support import assert_same_rows, frame, haversine_km
 from venuerec.functions.geo import distance_km
 from venuerec.operators.grid import Grid
-from venuerec.operators.radius import PLACE, PROBE, radius_join, weight_in_reach
+from venuerec.operators.radius import PLACE, PROBE, is_dense, radius_join, weight_in_reach
 from venuerec.operators.radius_search import RadiusSearch, Ranking
 
 CENTRES = [(0, 0), (36.1, -115.2), (-16.5, 180), (71, -180), (89.99, 0), (-89.97, 0), (88, 90)]
@@ -56,6 +56,15 @@ def test_a_place_at_exactly_the_radius_is_not_within_it(spark):
     assert radius_join(probes, places, math.nextafter(km, math.inf)).count() == 1
 
 
+def test_only_a_crowd_of_both_probes_and_places_counts_as_dense(spark):
+    def points(count: int, degrees_apart: float, names):
+        return spark.range(count).selectExpr("10D", f"id * {degrees_apart}D").toDF(*names)
+
+    assert is_dense(points(3_000, 1e-5, PROBE), points(3_000, 1e-5, PLACE), 5)
+    assert not is_dense(points(3_000, 0.01, PROBE), points(3_000, 0.01, PLACE), 5)
+    assert not is_dense(points(10, 1e-5, PROBE), points(3_000, 1e-5, PLACE), 5)
+
+
 def test_bundled_weights_equal_the_sum_over_pairs(spark, any_scale):
     probes, places = scattered(3, 900, 0.03), scattered(4, 100)
     expected = Counter()

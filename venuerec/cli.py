@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from venuerec import defaults
 from venuerec.jobs import csv_loads, dumps, index, merge
+from venuerec.jobs.nearby import publish_best_starred
 from venuerec.jobs.ratings import latest_ratings
 from venuerec.jobs.search import Search
 from venuerec.model import from_files
-from venuerec.model.factors import train_and_save
+from venuerec.model.factors import FactorModel, train_and_save
+from venuerec.model.recommend import near_each_request
 from venuerec.model.requests import answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans import named_queries
@@ -142,6 +144,16 @@ def answer(spark: SparkSession, args: Namespace) -> None:
     store(answer_requests(requests, businesses, latest_ratings(reviews), _settings(args), args.top), args.output)
 
 
+def nearby_lists(spark: SparkSession, args: Namespace) -> None:
+    """Answer a whole table of nearby requests, by stars or with a saved model, and store the lists."""
+    requests, businesses = read_table(spark, args.requests), read_table(spark, args.businesses)
+    if args.model:
+        model = FactorModel.load(spark, args.model)
+        store(near_each_request(model, requests, businesses, args.radius_km, args.top), args.output)
+    else:
+        publish_best_starred(requests, businesses, args.output, args.radius_km, args.top)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables, and show or store its result."""
     rows = named_queries()[args.name](spark, args.data)
@@ -191,6 +203,9 @@ def build_parser() -> ArgumentParser:
     add(score_files, "ratings candidates output", _model_options, _list_options)
     add(train, "reviews output", _model_options)
     add(answer, "requests businesses reviews output", _model_options, _list_options)
+    options = add(nearby_lists, "requests businesses output", _list_options)
+    options.add_argument("--radius-km", type=float, default=defaults.RADIUS_KM)
+    options.add_argument("--model", metavar="PATH", help="the output of `train`")
     add(query, "data", _query_options)
     return parser
 

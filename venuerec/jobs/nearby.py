@@ -4,6 +4,8 @@ A business is near a request if it lies within the radius and its categories con
 category as typed, case included. Rows without coordinates on the globe take no part.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,13 @@ from venuerec.jobs.catalog import listed
 from venuerec.jobs.outcome import Outcome, report
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.metrics import GreatCircle
-from venuerec.operators.radius import PLACE, PROBE, radius_join
+from venuerec.operators.radius import PLACE, PROBE, is_dense, radius_join, weight_in_reach
 from venuerec.operators.radius_search import RadiusSearch, Ranking
 from venuerec.operators.ranking import first_per_group
 from venuerec.operators.substrings import substring_join
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import reusable
 from venuerec.runtime.threads import concurrently
 from venuerec.sources.tables import store
 
@@ -42,30 +45,68 @@ def places_of(businesses: DataFrame) -> DataFrame:
     return listed(businesses.where(on_globe(PLACE)), *PLACE, or_empty("categories").alias("categories"), "stars")
 
 
-def by_requested_category(requests: DataFrame, places: DataFrame) -> DataFrame:
-    """Each place once for every requested `category` that its categories contain.
+@dataclass(frozen=True)
+class Surroundings:
+    """Places made ready for the requests of one table, as probes with a position and a `category`.
 
-    This makes the category a join key, so that no request ever meets a place of another kind.
+    While places and requests are thinly spread, each request just tests the places in the cells around
+    it. Where that would be quadratic they are `dense`: each place is then repeated for every requested
+    category that it serves, which makes the category a join key, and rankings and counts skip pairs.
     """
-    hits = substring_join(positioned(requests), places, {"category": "categories"})
-    return lookup_join(places, hits, ["categories"]).drop("categories")
+
+    places: DataFrame
+    radius_km: float
+    dense: bool
+
+    @classmethod
+    def of(cls, requests: DataFrame, places: DataFrame, radius_km: float) -> "Surroundings":
+        if not is_dense(positioned(requests), places, radius_km):
+            return cls(places, radius_km, dense=False)
+        hits = substring_join(positioned(requests), places, {"category": "categories"})
+        return cls(lookup_join(reusable(places), hits, ["categories"]).drop("categories"), radius_km, dense=True)
+
+    @property
+    def matched_on(self) -> list[str]:
+        """The columns of the places that decide which probes they are near."""
+        return ["category" if self.dense else "categories", *PLACE]
+
+    def with_places(self, places: DataFrame) -> "Surroundings":
+        """The same surroundings with a selection or summary of their places."""
+        return replace(self, places=places)
+
+    def pairs(self, probes: DataFrame) -> DataFrame:
+        """Every probe with every place near it, as `radius_join` gives them."""
+        if self.dense:
+            return radius_join(probes, self.places, self.radius_km, ["category"])
+        return radius_join(probes, self.places, self.radius_km).where("contains(categories, category)")
+
+    def best(self, probes: DataFrame, ranking: Ranking, k: int) -> DataFrame:
+        """The best places near each probe, as (request_id, rank, business_id, score, distance_km)."""
+        search = RadiusSearch("request_id", "business_id", ranking, self.radius_km, k, ["category"])
+        return search.run(probes, self.places) if self.dense else search.among(self.pairs(probes))
+
+    def best_starred(self, requests: DataFrame, k: int) -> DataFrame:
+        """Like `best`, with `stars` as the score."""
+        probes = positioned(requests).select("request_id", "category", *PROBE)
+        starred = self.places.where(is_finite("stars")).select("business_id", "stars", *self.matched_on)
+        return self.with_places(starred).best(probes, Ranking(F.col("stars")), k).withColumnRenamed("score", "stars")
+
+    def demand(self, probes: DataFrame) -> DataFrame:
+        """Each business near any of the distinct probes, with the sum of those probes' `weight`."""
+        if self.dense:
+            reached = weight_in_reach(probes, self.places, self.radius_km, ["category"])
+        else:
+            reached = self.pairs(probes)
+        return reached.groupBy("business_id").agg(F.sum("weight").alias("weight"))
 
 
 def pair_with_businesses(
     requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM
 ) -> DataFrame:
     """Every request with every business near it."""
-    probes = positioned(requests).select("request_id", "category", *PROBE)
-    places = by_requested_category(requests, places_of(businesses)).drop("stars")
-    return radius_join(probes, places, radius_km, ["category"]).select("request_id", "business_id", "distance_km")
-
-
-def best_starred(requests: DataFrame, offered: DataFrame, radius_km: float, k: int) -> DataFrame:
-    """The best-starred places near each request, out of those `by_requested_category`."""
-    search = RadiusSearch("request_id", "business_id", Ranking(F.col("stars")), radius_km, k, ["category"])
-    probes = positioned(requests).select("request_id", "category", *PROBE)
-    starred = offered.where(is_finite("stars")).select("business_id", "category", *PLACE, "stars")
-    return search.run(probes, starred).withColumnRenamed("score", "stars")
+    surroundings = Surroundings.of(requests, places_of(businesses).drop("stars"), radius_km)
+    pairs = surroundings.pairs(positioned(requests).select("request_id", "category", *PROBE))
+    return pairs.select("request_id", "business_id", "distance_km")
 
 
 def publish_best_starred(
@@ -78,7 +119,7 @@ def publish_best_starred(
     """Replace the result table with every request's list, and count the requests without a position."""
     lists, unusable = concurrently(
         requests.sparkSession,
-        lambda: best_starred(requests, by_requested_category(requests, places_of(businesses)), radius_km, k),
+        lambda: Surroundings.of(requests, places_of(businesses), radius_km).best_starred(requests, k),
         lambda: requests.where(~on_globe(PROBE).eqNullSafe(True)).count(),
     )
     named = lookup_join(lists, listed(businesses, "name"), ["business_id"])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from venuerec import defaults
 from venuerec.functions.geo import chord, chord_to_km
 from venuerec.functions.text import is_finite
-from venuerec.jobs.nearby import best_starred, by_requested_category, places_of, positioned
+from venuerec.jobs.nearby import Surroundings, places_of, positioned
 from venuerec.operators.percentiles import weighted_percentiles
-from venuerec.operators.radius import PLACE, PROBE, radius_join, weight_in_reach
+from venuerec.operators.radius import PROBE
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.threads import concurrently
 
@@ -19,14 +19,11 @@ def exposure(
     requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM, k: int = defaults.LIST_LENGTH
 ) -> DataFrame:
     """How often each starred business is in reach of a request, on its list and first, and for how many users."""
-    offered = materialize(by_requested_category(requests, places_of(businesses).where(is_finite("stars"))), "places")
-
-    def count_in_reach() -> DataFrame:
-        demand = weight_in_reach(_request_spots(requests), offered.drop("stars"), radius_km, ["category"])
-        return materialize(demand.groupBy("business_id").agg(F.sum("weight").alias("in_reach")), "reach")
-
+    surroundings = Surroundings.of(requests, places_of(businesses).where(is_finite("stars")), radius_km)
     in_reach, lists = concurrently(
-        requests.sparkSession, count_in_reach, lambda: best_starred(requests, offered, radius_km, k)
+        requests.sparkSession,
+        lambda: surroundings.demand(_request_spots(requests)).withColumnRenamed("weight", "in_reach"),
+        lambda: surroundings.best_starred(requests, k),
     )
     on_lists = (
         lists.join(requests.select("request_id", "user_id"), "request_id")
@@ -51,15 +48,15 @@ def distance_percentiles(
     Equal positions count as one with a weight. Pairs go into a histogram where they are formed, and are
     never stored or shuffled.
     """
-
-    def business_spots() -> DataFrame:
-        offered = by_requested_category(requests, places_of(businesses))
-        return materialize(offered.groupBy("category", *PLACE).agg(F.count("*").alias("businesses")), "places")
-
-    asked, spots = concurrently(requests.sparkSession, lambda: materialize(_request_spots(requests)), business_spots)
+    asked, surroundings = concurrently(
+        requests.sparkSession,
+        lambda: _request_spots(requests),
+        lambda: Surroundings.of(requests, places_of(businesses), radius_km),
+    )
+    spots = surroundings.places.groupBy(*surroundings.matched_on).agg(F.count("*").alias("businesses"))
 
     def distances(request_spots: DataFrame) -> DataFrame:
-        pairs = radius_join(request_spots, spots, radius_km, ["category"])
+        pairs = surroundings.with_places(spots).pairs(request_spots)
         return pairs.selectExpr("category", "chord AS value", "weight * businesses AS weight")
 
     return (
@@ -82,7 +79,7 @@ def unmet_demand(
     One row per map cell and category in which that happens, with its `requests`, how many of them got
     `short_lists` and how many of those were `empty_lists`.
     """
-    lists = best_starred(requests, by_requested_category(requests, places_of(businesses)), radius_km, k)
+    lists = Surroundings.of(requests, places_of(businesses), radius_km).best_starred(requests, k)
     return (
         positioned(requests)
         .join(lists.groupBy("request_id").agg(F.count("*").alias("entries")), "request_id", "left")
@@ -102,4 +99,4 @@ def unmet_demand(
 
 def _request_spots(requests: DataFrame) -> DataFrame:
     """The distinct positions and categories asked from, with the number of requests as `weight`."""
-    return positioned(requests).groupBy("category", *PROBE).agg(F.count("*").alias("weight"))
+    return materialize(positioned(requests).groupBy("category", *PROBE).agg(F.count("*").alias("weight")), "spots")

@@ -10,7 +10,7 @@ from venuerec import defaults
 from venuerec.functions.scores import shown_score
 from venuerec.functions.vectors import as_columns, dot, length, sum_of_terms
 from venuerec.jobs.catalog import is_restaurant, listed, place
-from venuerec.jobs.nearby import best_starred, by_requested_category, places_of, positioned
+from venuerec.jobs.nearby import Surroundings, places_of, positioned
 from venuerec.jobs.ratings import PAIR
 from venuerec.jobs.search import Search, ratings_in_scope
 from venuerec.model.dictionary import BUSINESS, USER, entries
@@ -19,7 +19,7 @@ from venuerec.model.settings import Settings
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.metrics import LEEWAY, Closeness, DotProduct
 from venuerec.operators.radius import PROBE
-from venuerec.operators.radius_search import RadiusSearch, Ranking
+from venuerec.operators.radius_search import Ranking
 from venuerec.operators.ranking import first_per_group, top_per_group
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.runtime.scratch import materialize
@@ -121,21 +121,21 @@ def near_each_request(
     traits = model.vectors(BUSINESS, "trait").select("business_id", *as_columns("trait", model.rank))
     asking = positioned(requests).select("request_id", "user_id", "category", *PROBE)
     places = places_of(businesses).join(traits, "business_id", "left")
-    probes, offered = concurrently(
+    probes, surroundings = concurrently(
         requests.sparkSession,
         lambda: materialize(lookup_join(asking, tastes, ["user_id"], "left").drop("user_id"), "probes"),
-        lambda: by_requested_category(requests, materialize(places, "places")),
+        lambda: Surroundings.of(requests, materialize(places, "places"), radius_km),
     )
+    rated = surroundings.with_places(surroundings.places.where("trait_length IS NOT NULL"))
     by_prediction = Ranking(
         merit=F.col("trait_length"),
         score=sum_of_terms("taste_{i} * trait_{i}", model.rank),
         ceiling=F.col("taste_length") * F.col("trait_length") * LEEWAY,
     )
-    search = RadiusSearch("request_id", "business_id", by_prediction, radius_km, k, ["category"])
     by_model, by_stars = concurrently(
         requests.sparkSession,
-        lambda: search.run(probes.where("taste_length IS NOT NULL"), offered.where("trait_length IS NOT NULL")),
-        lambda: best_starred(probes.where("taste_length IS NULL"), offered, radius_km, k),
+        lambda: rated.best(probes.where("taste_length IS NOT NULL"), by_prediction, k),
+        lambda: surroundings.best_starred(probes.where("taste_length IS NULL"), k),
     )
     lists = by_model.withColumn("route", F.lit("model")).union(by_stars.withColumn("route", F.lit("stars")))
     return lists.select("request_id", "rank", "route", "business_id", "score", "distance_km")

@@ -4,7 +4,7 @@ A side is broadcast only after its size has been checked against `spark.sql.auto
 Beyond that size both sides are shuffled, with their hot keys salted.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ LOOKUP_ROWS_PER_SALT = 20_000
 TILE_ROWS = 2_048
 
 # Where every row meets many others, this little input is worth a task of its own.
-FAN_OUT_TASK_BYTES = 64 * 1024
+FAN_OUT_TASK_BYTES = 32 * 1024
 
 # How many times larger than a batch a table must be for narrowing it to pay.
 NARROWING_RATIO = 32
@@ -59,18 +59,20 @@ def lookup_join(
     return salts.salted(rows).join(salts.replicated(lookup), keys + salts.columns, how).drop(salts.column)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], fans_out: bool = False) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], fan_out: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Inner join for keys that may be hot on both sides, cut into tiles of bounded work.
 
     A filter on the result becomes part of the join, so rejected pairs are never written anywhere.
-    `fans_out` says that a left row typically meets many others, so that even a small input needs all cores.
+    `fan_out` gives keys to left rows that each meet many others; a small input is spread out before it.
     """
     keys = list(keys)
     if not fits_broadcast(right):
         right = reusable(right)
     if fits_broadcast(right):
-        return (spread(left, FAN_OUT_TASK_BYTES) if fans_out else left).join(F.broadcast(right), keys)
-    left = reusable(left)
+        return (fan_out(spread(left, FAN_OUT_TASK_BYTES)) if fan_out else left).join(F.broadcast(right), keys)
+    left = reusable(fan_out(left) if fan_out else left)
     across, down = concurrently(
         left.sparkSession,
         lambda: Salts.estimate(left, keys, TILE_ROWS, "_left_salt"),

@@ -4,6 +4,7 @@ Both sides must have coordinates on the globe. `keys` are further columns that h
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,24 @@ PLACE_AXES = ("_place_0", "_place_1", "_place_2")
 # Chords closer than this to the radius's, about six micrometres, are left to the haversine formula.
 CHORD_MARGIN = 1e-12
 
+# Up to here, testing every pair of neighbouring cells is cheaper than any means of avoiding that.
+PAIRS_PER_ROW = 500
+
 # Neighbouring probes that are counted as one wherever the edge of a circle does not pass between them.
-BUNDLE_PROBES = 64
+BUNDLE_PROBES = 32
+
+
+def is_dense(probes: DataFrame, places: DataFrame, radius_km: float) -> bool:
+    """Whether a join on cells could have to test more than `PAIRS_PER_ROW` pairs for each input row.
+
+    A circle reaches into about nine cells. By the Cauchy-Schwarz inequality the pairs are therefore
+    bounded by the sums of squares of the two sides' cell counts, however those cells lie to each other.
+    """
+    points = probes.selectExpr(*PROBE, "1D AS probes", "0D AS places").union(places.selectExpr(*PLACE, "0D", "1D"))
+    cells = Grid(radius_km).locate(points, PROBE).groupBy("cell")
+    counts = cells.agg(F.sum("probes").alias("probes"), F.sum("places").alias("places"))
+    most_pairs = "9 * sqrt(sum(probes * probes) * sum(places * places))"
+    return bool(counts.selectExpr(f"{most_pairs} > {PAIRS_PER_ROW} * sum(probes + places)").first()[0])
 
 
 def radius_join(probes: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +52,7 @@ def radius_join(probes: DataFrame, places: DataFrame, radius_km: float, keys: Se
     `chord` is the same distance as a straight line through the unit sphere, which is cheaper to get.
     """
     grid = Grid(radius_km)
-    pairs = tiled_join(covering(probes, grid), located(places, grid), [*keys, "cell"], fans_out=True)
+    pairs = tiled_join(probes, located(places, grid), [*keys, "cell"], fan_out=partial(covering, grid=grid))
     return (
         pairs.where(in_reach(radius_km))
         .withColumns({"distance_km": distance_km(PROBE, PLACE), "chord": F.sqrt(_squared_chord())})
@@ -54,7 +71,7 @@ def weight_in_reach(probes: DataFrame, places: DataFrame, radius_km: float, keys
     nearest = sum_of_terms("pow(greatest(_low_{i} - _place_{i}, _place_{i} - _high_{i}, 0D), 2)", 3)
     farthest = sum_of_terms("pow(greatest(_place_{i} - _low_{i}, _high_{i} - _place_{i}), 2)", 3)
     return (
-        tiled_join(located(places, grid), _bundles(probes, grid, keys), [*keys, "cell"], fans_out=True)
+        tiled_join(places, _bundles(probes, grid, keys), [*keys, "cell"], fan_out=partial(located, grid=grid))
         .where(nearest < outer)
         .select(*places.columns, *PLACE_AXES, "_total", F.inline_outer(F.when(farthest >= inner, F.col("_members"))))
         .where(F.isnull("weight") | in_reach(radius_km))

@@ -8,7 +8,7 @@ again, on smaller cells and finally without a limit, so the result is exact.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,22 +63,30 @@ class RadiusSearch:
                 break
             floors = lists.where("_open AND rank = 1").select(self.probe_id, "_floor")
             pending = materialize(probes.join(floors, self.probe_id), "pending")
-        return reduce(DataFrame.union, finished).select(
-            self.probe_id, "rank", self.place_id, "score", distance_km(PROBE, PLACE).alias("distance_km")
-        )
+        return self._with_distance(reduce(DataFrame.union, finished))
+
+    def among(self, pairs: DataFrame) -> DataFrame:
+        """The same lists from all pairs in reach, for inputs where those are known to be few."""
+        score = self.ranking.merit if self.ranking.score is None else self.ranking.score
+        scored = pairs.withColumn("score", score)
+        return self._with_distance(top_per_group(scored, [self.probe_id], [F.desc("score"), self.place_id], self.k))
+
+    def _with_distance(self, lists: DataFrame) -> DataFrame:
+        distance = distance_km(PROBE, PLACE).alias("distance_km")
+        return lists.select(self.probe_id, "rank", self.place_id, "score", distance)
 
     def _offers(self, probes: DataFrame, places: DataFrame, grid: Grid, depth: int | None) -> DataFrame:
         """Scored places in reach of each probe, and the markers of the cells that it reaches into."""
         cell, marker = [*self.keys, "cell"], F.col("_marker")
-        visits = covering(probes, grid)
-        offered = narrowed_to(located(places, grid), visits, cell).withColumn("score", self.ranking.merit)
+        visits = partial(covering, grid=grid)
+        offered = narrowed_to(located(places, grid), visits(probes), cell).withColumn("score", self.ranking.merit)
         if depth is None:
             offered = offered.withColumn("_marker", F.lit(False))
         else:
             offered = top_per_group(offered, cell, [F.desc("score"), self.place_id], depth + 1)
             offered = offered.withColumn("_marker", F.col("rank") > depth).drop("rank")
 
-        offers = tiled_join(visits, offered, cell, fans_out=True).where(marker | in_reach(self.radius_km))
+        offers = tiled_join(probes, offered, cell, fan_out=visits).where(marker | in_reach(self.radius_km))
         if self.ranking.score is not None:
             # A marker has no id here, as any of the places it stands for could win a tie.
             offers = offers.withColumns(

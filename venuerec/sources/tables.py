@@ -6,6 +6,7 @@ seeing the old content until the new one is complete, which `mode("overwrite")`
 write whose token is already there is known to be a replay. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
@@ -19,6 +20,8 @@ Writer = Callable[[DataFrame, str], None]
 
 COMMIT_PREFIX = "commit="
 
+log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     number: int
@@ -112,6 +115,7 @@ class Table:
         commit = Commit(before[-1].number + 1 if before else 1, kind, token or attempt)
         self._folder.rename(hidden, commit.name)
         self._own_commits.append(commit)
+        log.info("wrote %s", self._folder.child(commit.name))
         if self._schema is None:
             self._schema = rows.schema
         return _current(before)

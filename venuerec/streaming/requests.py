@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuerec import defaults
-from venuerec.jobs.nearby import best_starred, by_requested_category, latest_per_user, places_of
+from venuerec.jobs.nearby import Surroundings, latest_per_user, places_of
 from venuerec.jobs.ratings import rated_pairs
 from venuerec.jobs.search_batch import ASKER, history_in_scope, match_scopes, scoped, searchable, star_lists
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import first_per_group
 from venuerec.runtime.scratch import materialize
+from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import SCHEMAS
 from venuerec.sources.tables import MergingTable, Table
 from venuerec.streaming.runner import Batch, Schedule
@@ -40,9 +41,13 @@ class NearbyLists:
         places = materialize(places_of(businesses), "places")
 
         def answer(batch: Batch) -> None:
-            latest = materialize(latest_per_user(batch.rows), "requests")
+            latest, surroundings = concurrently(
+                batch.rows.sparkSession,
+                lambda: materialize(latest_per_user(batch.rows), "requests"),
+                lambda: Surroundings.of(batch.rows, places, radius_km),
+            )
             lists = (
-                best_starred(latest, by_requested_category(latest, places), radius_km, k)
+                surroundings.best_starred(latest, k)
                 .groupBy("request_id")
                 .agg(F.expr("sort_array(collect_list(struct(rank, business_id, stars, distance_km))) AS entries"))
             )
