@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark describes a plan anew after each of its stages, whether or not anybody looks.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
