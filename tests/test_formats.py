@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame, physical_plan, settings
 from venuerec.sources.csv_files import read_records, read_written_csv, with_fields, write_quoted_csv
 from venuerec.sources.inputs import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from venuerec.sources.messages import decode_messages, encode_document, recover_documents
@@ -42,6 +42,13 @@ def test_records_that_span_lines_and_splits_are_read_whole(spark, tmp_path):
         assert_same_rows(fields.select("a", "b", "c"), records)
 
 
+def test_a_file_of_one_line_records_needs_no_regrouping(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'1,"a,b"\r\n2,c\n')
+    records = read_records(spark, str(tmp_path))
+    assert_same_rows(records, [(1, '1,"a,b"'), (2, "2,c")])
+    assert "Exchange" not in physical_plan(records)
+
+
 def test_an_unclosed_quote_does_not_swallow_the_records_after_it(spark, tmp_path, any_scale):
     records = ['1,"unclosed', "2,plain", '3,"two\nlines"', '4,"quoted"', '5,"unclosed at the end of the file']
     (tmp_path / "a.csv").write_text("\n".join(records) + "\n")

@@ -9,7 +9,7 @@ from venuerec.functions.csv_fields import FIELD, QUOTED_CONTENT, csv_field, fiel
 from venuerec.functions.text import has_form
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import ROW_INDEX_BITS, running
-from venuerec.runtime.scratch import materialize
+from venuerec.runtime.scratch import materialize_with_totals
 from venuerec.runtime.sizing import spread, with_computed_once
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.tables import current_paths
@@ -68,28 +68,37 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     records that follow. Here files are read in parallel, and lines are joined only where they form a
     well-quoted record. `record_id` is the number of the record's first line.
     """
-    lines = materialize(read_lines(spark, {"csv": path}).drop("dataset"), "lines")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    return (
-        lines.join(_multi_line_records(lines), "line_id", "left")
-        .groupBy(F.coalesce("record_id", "line_id").alias("record_id"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("line"))
+    marked = read_lines(spark, {"csv": path}).select(
+        "line_id",
+        "line",
+        has_form("line", OPENS_FIELD).alias("opens"),
+        (has_form("line", STAYS_IN_FIELD) & ~F.col("starts_file")).alias("stays"),
+        (has_form("line", ENDS_RECORD) & ~F.col("starts_file")).alias("ends"),
     )
-
-
-def _multi_line_records(lines: DataFrame) -> DataFrame:
+    lines, totals = materialize_with_totals(
+        marked, "lines", opening=F.count_if("opens"), flipping=F.expr("count_if(opens AND ends)")
+    )
+    records = lines.selectExpr("line_id AS record_id", "line")
+    if totals["opening"]:
+        in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+        records = (
+            lines.join(_multi_line_records(lines.drop("line"), bool(totals["flipping"])), "line_id", "left")
+            .groupBy(F.coalesce("record_id", "line_id").alias("record_id"))
+            .agg(F.array_join(in_order, "\n").alias("line"))
+        )
+    return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
+
+
+def _multi_line_records(marks: DataFrame, has_flips: bool) -> DataFrame:
     """(line_id, record_id) for the lines of the records that span several.
 
     Whether a line ends inside quotes is either plain from the line alone, or the same as for the line
     before, or the opposite. So it follows from the last plain line and the number of flips since.
     """
-    marks = lines.select(
-        "line_id",
-        has_form("line", OPENS_FIELD).alias("opens"),
-        (has_form("line", STAYS_IN_FIELD) & ~F.col("starts_file")).alias("stays"),
-        (has_form("line", ENDS_RECORD) & ~F.col("starts_file")).alias("ends"),
-    )
-    marks = running(materialize(marks, "marks"), "line_id", F.sum, F.expr("int(opens AND ends)"), "flips")
+    if has_flips:
+        marks = running(marks, "line_id", F.sum, F.expr("int(opens AND ends)"), "flips")
+    else:
+        marks = marks.withColumn("flips", F.lit(0))
     plain = F.expr("if(stays OR (opens AND ends), NULL, struct(line_id, int(opens) - flips AS base))")
     marks = running(marks, "line_id", F.max, plain, "plain")
     after_open_line = marks.where("pmod(plain.base + flips, 2) = 1").selectExpr(
