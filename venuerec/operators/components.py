@@ -72,11 +72,11 @@ def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = np.empty(len(nodes), np.int64)
         hashes[codes] = np.concatenate([batch[end] for end in ("hash_a", "hash_b") for batch in chunk])
         by_hash = np.argsort(hashes)
-        leaders = by_hash[_lowest_connected(*np.argsort(by_hash)[codes].reshape(2, -1), len(nodes))]
+        leaders = by_hash[lowest_connected(*np.argsort(by_hash)[codes].reshape(2, -1), len(nodes))]
         yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[leaders], "leader": nodes.take(leaders)})
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each number below `size`, the lowest one that the edges connect it to."""
     roots = np.arange(size)
     while len(a):

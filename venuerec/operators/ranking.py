@@ -58,10 +58,13 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> D
     return lookup_join(in_order, shifts, [*keys, "_partition"]).selectExpr(*rows.columns, f"_row + _shift AS {name}")
 
 
-def running(rows: DataFrame, number: str, aggregate: Callable[..., Column], value: Column, name: str) -> DataFrame:
+def running(
+    rows: DataFrame, number: str, aggregate: Callable[..., Column], value: Column, name: str, inclusive: bool = True
+) -> DataFrame:
     """Add the `F.sum`, `F.min` or `F.max` of `value` over all rows up to each, by their unique `number`.
 
-    Each stretch of numbers is worked out on its own and combined with the stretches before it.
+    A row's own value counts only if `inclusive`. Each stretch of numbers is worked out on its own and
+    combined with the stretches before it.
     """
     stretches = rows.withColumns({"_stretch": F.expr(f"{number} div {STRETCH_ROWS}"), "_value": value})
     earlier = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -70,7 +73,8 @@ def running(rows: DataFrame, number: str, aggregate: Callable[..., Column], valu
         .agg(aggregate("_value").alias("_total"))
         .select("_stretch", aggregate("_total").over(earlier).alias("_value"))
     )
-    so_far = Window.partitionBy("_stretch").orderBy(F.asc_nulls_first(number))
+    in_stretch = Window.partitionBy("_stretch").orderBy(F.asc_nulls_first(number))
+    so_far = in_stretch.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     totals = stretches.unionByName(carried, allowMissingColumns=True).select(
         *rows.columns, aggregate("_value").over(so_far).alias(name)
     )
