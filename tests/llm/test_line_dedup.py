@@ -29,7 +29,8 @@ def brute_force(rows, min_lines, min_bytes):
     for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: row[0] or 0):
         lines, removed = [line.strip() for line in (text or "").encode().split(b"\n") if line.strip()], set()
         for start in range(len(lines) if doc_id is not None else 0):
-            ends = (end for end in range(start + min_lines, len(lines) + 1) if len(b"".join(lines[start:end])) >= min_bytes)
+            enough_lines = range(start + min_lines, len(lines) + 1)
+            ends = (end for end in enough_lines if sum(map(len, lines[start:end])) >= min_bytes)
             if opening := tuple(lines[start : next(ends, start)]):
                 if opening in seen:
                     removed.update(range(start, start + len(commonprefix([seen[opening], lines[start:]]))))

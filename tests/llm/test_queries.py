@@ -82,7 +82,8 @@ def test_shards_hold_every_text(cases, docs):
 def test_held_out_languages_are_found(cases, docs):
     held_out = [row for row in cases["document_languages"].result() if row.held_out]
     assert {row.doc_id for row in held_out} == {doc_id for doc_id in docs if zlib.crc32(b"%d" % doc_id) % 3 == 1}
-    assert sum(row.lang_pred == docs[row.doc_id]["lang"] and not row.rejected for row in held_out) > 0.97 * len(held_out)
+    right = [row for row in held_out if row.lang_pred == docs[row.doc_id]["lang"] and not row.rejected]
+    assert len(right) > 0.97 * len(held_out)
 
 
 def test_held_out_toxicity_is_found(cases, sample):

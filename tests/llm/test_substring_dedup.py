@@ -80,7 +80,8 @@ def test_text_outside_the_cuts_is_untouched(cases):
 
 
 def owned_texts(symbols: int):
-    return st.lists(st.tuples(st.integers(0, 4), st.lists(st.integers(1, symbols), max_size=14)), min_size=1, max_size=6)
+    texts = st.lists(st.integers(1, symbols), max_size=14)
+    return st.lists(st.tuples(st.integers(0, 4), texts), min_size=1, max_size=6)
 
 
 @settings(deadline=None, max_examples=200, database=None)

@@ -38,7 +38,9 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     Left out are rows without an id, vectors that are null or hold a null or non-finite component, and
     those so long that their scores would not fit in 64 bits.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS id", f"transform(embedding, x -> double(x) * {scale:d}) AS vector")
+    scaled = embeddings.selectExpr(
+        "bigint(vec_id) AS id", f"transform(embedding, x -> double(x) * {scale:d}) AS vector"
+    )
     usable = f"id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + x * x) < {MAX_SQUARED_LENGTH}"
     return scaled.where(usable).selectExpr("id", "transform(vector, x -> floor(x)) AS vector")
 

@@ -21,7 +21,8 @@ def benchmark_matches(
     """
     items = with_computed_once(benchmark.select("item_id", "text"), "words", terms_of(F.col("text").cast("string")))
     starts = f"sequence(1, greatest(size(words) - {window:d} + 1, 1))"
-    windows = items.selectExpr("item_id AS label", f"explode(transform({starts}, i -> slice(words, i, {window:d}))) AS terms")
+    cut = f"transform({starts}, start -> slice(words, start, {window:d}))"
+    windows = items.selectExpr("item_id AS label", f"explode({cut}) AS terms")
     return index.search(windows, slop).withColumnRenamed("label", "item_id")
 
 

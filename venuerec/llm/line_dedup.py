@@ -46,8 +46,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int =
     suffixes = suffix_array(materialize(lines.select("doc", "position", "line.*"), "lines"))
 
     suffixes = running(suffixes, "slot", F.max, F.expr("if(lcp < opening, slot, NULL)"), "interval")
-    sources = suffixes.groupBy("interval").agg(F.expr("min(struct(doc, position, slot)) AS source"), F.count("*").alias("n"))
-    copies = materialize(lookup_join(suffixes, sources.where("n > 1").drop("n"), ["interval"]), "copies")
+    sources = suffixes.groupBy("interval").agg(F.expr("min(struct(doc, position, slot)) AS source"))
+    copies = materialize(lookup_join(suffixes, sources, ["interval"]), "copies")
 
     # Interval numbers rise with the slots, so a running maximum that leads with them restarts in each interval.
     above = copies.where("slot > source.slot")

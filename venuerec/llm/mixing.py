@@ -115,7 +115,8 @@ def _words_per_weight(sources: DataFrame, budget: int) -> float:
     level = 0.0
     while True:
         dry = F.col("supply") <= F.col("weight") * level
-        supplied, weight = sources.agg(F.sum(F.when(dry, F.col("supply"))), F.sum(F.when(~dry, F.col("weight")))).first()
+        totals = sources.agg(F.sum(F.when(dry, F.col("supply"))), F.sum(F.when(~dry, F.col("weight"))))
+        supplied, weight = totals.first()
         if not weight or (raised := (budget - (supplied or 0)) / weight) <= level:
             return level
         level = raised

@@ -135,7 +135,8 @@ class _Postings:
         sums = np.cumulative_sum(gaps.flatten().to_numpy(), dtype=np.int64, include_initial=True)
         self._positions = sums[1:] - np.repeat(sums[self._firsts], self.counts)
         origins = np.arange(-1, len(gaps) + 1) * 4 * FAR
-        self._keys = np.concatenate([origins[:1], np.repeat(origins[1:-1], self.counts) + self._positions, origins[-1:]])
+        keys = np.repeat(origins[1:-1], self.counts) + self._positions
+        self._keys = np.concatenate([origins[:1], keys, origins[-1:]])
 
     def positions(self, lists: np.ndarray) -> np.ndarray:
         return self._positions[ranges(self._firsts[lists], self.counts[lists])]

@@ -93,7 +93,7 @@ def _with_lcp(suffixes: DataFrame) -> DataFrame:
     others = symbols.toDF("other_doc", "other_at", "other_symbol")
     compared = (
         pairs.where("head AND sure < most")
-        .selectExpr("doc", "position", "diagonal", "explode(sequence(int(position + sure), int(position + most - 1))) at")
+        .withColumn("at", F.expr("explode(sequence(int(position + sure), int(position + most - 1)))"))
         .selectExpr("doc", "position", "at", "diagonal.doc AS other_doc", "at + diagonal.shift AS other_at")
     )
     mismatches = (

@@ -214,8 +214,8 @@ def _described(sample: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
             ballots, features = zip(*_features(voters, piece["text"]))
-            features = pa.array(features, pa.list_(pa.string()))
-            yield pa.record_batch({"toxic": piece["toxic"], "ballot": pa.array(ballots, pa.int64()), "features": features})
+            ballots, features = pa.array(ballots, pa.int64()), pa.array(features, pa.list_(pa.string()))
+            yield pa.record_batch({"toxic": piece["toxic"], "ballot": ballots, "features": features})
 
     return sample.mapInArrow(describe, "toxic int, ballot bigint, features array<string>")
 
@@ -228,7 +228,9 @@ def _fit_classifier(targets: DataFrame, voter_count: int) -> tuple[dict[str, flo
     votes = map(VOTE_FEATURE.format, range(voter_count))
     vocabulary = list(dict.fromkeys([*votes, *LENGTH_FEATURES, *_telling_terms(targets)]))
     encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
-    both_ways = encoder.transform(targets).selectExpr("features", "stack(2, 1D, toxic, 0D, 1 - toxic) AS (label, weight)")
+    both_ways = encoder.transform(targets).selectExpr(
+        "features", "stack(2, 1D, toxic, 0D, 1 - toxic) AS (label, weight)"
+    )
     examples = both_ways.groupBy("features", "label").agg(F.sum("weight").alias("weight")).where("weight > 0")
     fitted = LogisticRegression(
         weightCol="weight", regParam=PENALTY / texts, standardization=False, maxIter=MAX_ITERATIONS
