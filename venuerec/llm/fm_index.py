@@ -11,24 +11,27 @@ SEPARATOR = 0
 
 
 class BitVector:
-    """Packed bits that count their ones up to any position in constant time."""
+    """Packed bits that count their ones up to any position with a single memory access.
+
+    Each 64-bit word holds 32 of the bits in its low half, and the number of ones before them in its high half.
+    """
 
     def __init__(self, bits: np.ndarray):
-        padded = np.pad(bits, (0, 64 - len(bits) % 64))
-        self._words = np.packbits(padded, bitorder="little").view("<u8")
-        self._ones_before = np.cumulative_sum(np.bitwise_count(self._words), dtype=np.int64, include_initial=True)
-        self._low_bits = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-        self.zeros = len(bits) - self._ones_before[-1]
+        packed = np.packbits(np.pad(bits, (0, 32 - len(bits) % 32)), bitorder="little").view("<u4")
+        ones_before = np.cumulative_sum(np.bitwise_count(packed), dtype=np.int64, include_initial=True)
+        self._words = ones_before[:-1] << 32 | packed
+        self.zeros = len(bits) - ones_before[-1]
 
     def rank(self, positions: np.ndarray) -> np.ndarray:
-        word = positions >> 6
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & self._low_bits[positions & 63])
+        words = self._words.take(positions >> 5)
+        return (words >> 32) + np.bitwise_count((words & (1 << (positions & 31)) - 1).view(np.uint64))
 
 
 class WaveletTree:
     """A sequence of numbers as one bit vector per tree level (Claude, Navarro and Ordóñez, 2015).
 
-    Intervals are given as two rows, of starts and of ends.
+    Intervals are given as two rows, of starts and of ends. Children are chosen by arithmetic, as the
+    choices are random and a branch would be mispredicted half the time.
     """
 
     def __init__(self, values: np.ndarray):
@@ -36,13 +39,14 @@ class WaveletTree:
         for bit in reversed(range(int(values.max()).bit_length())):
             ones = (values >> bit & 1).astype(bool)
             self._levels.append((bit, BitVector(ones)))
-            values = np.concatenate([values[~ones], values[ones]])
+            values = np.concatenate([values.compress(~ones), values.compress(ones)])
 
     def descend(self, values: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each position's place in the leaf of its value: a constant plus that value's count before it."""
         for bit, level in self._levels:
             ones = level.rank(positions)
-            positions = np.where(values & 1 << bit, level.zeros + ones, positions - ones)
+            left, right = positions - ones, level.zeros + ones
+            positions = left + (values >> bit & 1) * (right - left)
         return positions
 
     def minimum(self, intervals: np.ndarray) -> np.ndarray:
@@ -50,9 +54,9 @@ class WaveletTree:
         least = np.zeros(intervals.shape[1], np.int64)
         for _, level in self._levels:
             ones = level.rank(intervals)
-            zeros = intervals - ones
-            only_ones = zeros[0] == zeros[1]
-            intervals, least = np.where(only_ones, level.zeros + ones, zeros), least * 2 + only_ones
+            left, right = intervals - ones, level.zeros + ones
+            only_ones = (left[0] == left[1]).astype(np.int64)
+            intervals, least = left + only_ones * (right - left), least * 2 + only_ones
         return least
 
 
@@ -86,15 +90,15 @@ class FMIndex:
         first, matched = at + 1 - lengths, np.zeros(len(lengths), np.int32)
         rows = np.repeat([[0], [self._size]], len(lengths), axis=1)
         while (going := at >= first).any():
-            at, first, matched, readers, rows = at[going], first[going], matched[going], readers[going], rows[:, going]
-            symbol = symbols[at]
+            at, first, matched, readers = at[going], first[going], matched[going], readers[going]
+            symbol, rows = symbols[at].astype(np.int64), rows.compress(going, axis=1)
             grown = self._transform.descend(symbol, rows) + self._leaf_to_row[symbol]
             found = (grown[0] < grown[1]) & (symbol != SEPARATOR)
-            found[found] = self._owners.minimum(grown[:, found]) < readers[found]
+            found[found] = self._owners.minimum(grown.compress(found, axis=1)) < readers[found]
 
             edge = np.where(self._shared[rows[0]] >= self._shared[rows[1]], *rows)
             settled = found | (matched == 0)
-            rows = np.where(found, grown, self._enclosing[:, edge])
+            rows = np.where(found, grown, self._enclosing.take(edge, axis=1))
             matched = np.where(found, matched + 1, np.maximum(self._shared[edge], 0))
             statistics[at] = matched
             at = at - settled
@@ -102,14 +106,21 @@ class FMIndex:
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
-    """The suffix array by prefix doubling. Separators all differ, so no comparison runs past one."""
+    """The suffix array by prefix doubling, sorting again only the suffixes that are still tied.
+
+    Separators all differ, so no comparison runs past one.
+    """
     separators = text == SEPARATOR
     keys, depth = np.where(separators, np.cumsum(separators), text + separators.sum()), 1
-    while True:
-        distinct, ranks = np.unique(keys, return_inverse=True)
-        if len(distinct) == len(text):
-            return np.argsort(ranks)
-        keys, depth = ranks * len(text) + np.roll(ranks, -depth), depth * 2
+    suffixes, ranks, tied = np.arange(len(text)), np.empty(len(text), np.int64), np.arange(len(text))
+    while len(tied):
+        order = np.argsort(keys)
+        suffixes[tied] = suffixes[tied[order]]
+        differs = np.diff(keys[order], prepend=-1, append=-1) != 0
+        ranks[suffixes[tied]] = np.maximum.accumulate(tied * differs[:-1])
+        tied = tied[~(differs[:-1] & differs[1:])]
+        keys, depth = ranks[suffixes[tied]] * len(text) + ranks[suffixes[tied] + depth], depth * 2
+    return suffixes
 
 
 def _common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -124,11 +135,10 @@ def _common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return shared
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest earlier place with a smaller value; 0 for the two ends, which must be the smallest."""
-    found = np.arange(-1, len(values) - 1, dtype=np.int32)
-    found[[0, -1]] = 0
-    searching = np.arange(1, len(values) - 1)
-    while len(searching := searching[values[found[searching]] >= values[searching]]):
+def _previous_smaller(shared: np.ndarray) -> np.ndarray:
+    """For each common prefix length, the nearest earlier place with a smaller one, or else 0."""
+    before_equals = np.maximum.accumulate(np.arange(len(shared)) * (np.diff(shared, prepend=0) != 0)) - 1
+    found, searching = (before_equals * (shared > 0)).astype(np.int32), np.flatnonzero(shared > 0)
+    while len(searching := searching[shared[found[searching]] >= shared[searching]]):
         found[searching] = found[found[searching]]
     return found
