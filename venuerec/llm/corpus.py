@@ -1,22 +1,20 @@
-"""What the corpus operators share: telling documents apart and bringing findings back to them.
+"""What the corpus operators share: telling documents apart, and keeping clear of their columns.
 
 Operators work on slim rows keyed by `doc`, so that texts cross the network as seldom as possible.
 """
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuerec.runtime.sizing import fits_broadcast, reusable, spread
+from venuerec.runtime.sizing import spread
 from venuerec.sources.inputs import input_path
 
 # A word is a run of anything but ASCII white space, as for `bytes.split`.
 WORD = r"[^\x20\x09-\x0D]+"
 
 DOC_TYPE = "struct<id: bigint, text_hash: bigint>"
-SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,46 +54,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_texts(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
-    """Join wide rows to at most one slim row per key, without ever sorting the wide ones.
-
-    The findings are broadcast if their true size is within the session's limit.
-    """
-    findings = reusable(findings)
-    return texts.join(findings.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash"), key, how)
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Set the fields of a struct as columns."""
     packed = unused_name(rows, "fields")
     rows = rows.withColumn(packed, fields)
     return rows.withColumns({name: F.col(packed)[name] for name in rows.schema[packed].dataType.names}).drop(packed)
-
-
-def with_spans(docs: DataFrame, spans: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
-    """Set the fields of the struct `edit(text, merged spans)` as columns of the documents."""
-    key, found = unused_name(docs, "doc"), unused_name(docs, "spans")
-    joined = join_texts(spread(docs).withColumn(key, doc_key()), merged_spans(spans).toDF(key, found), key, "left")
-    edited = edit(F.col("text").cast("string"), F.coalesce(found, F.array().cast(SPANS_TYPE)))
-    return with_fields(joined, edited).drop(key, found)
-
-
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose key is not in the column `doc` of `dropped`."""
-    key = unused_name(docs, "doc")
-    keys = dropped.select(F.col("doc").alias(key)).distinct()
-    return join_texts(docs.withColumn(key, doc_key()), keys, key, "anti").drop(key)
-
-
-def merged_spans(spans: DataFrame) -> DataFrame:
-    """Turn (doc, start, end) into (doc, spans): the same positions as sorted spans that do not touch."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.select("doc", "start", "end", (F.col("start") > F.coalesce(reached, F.lit(-1))).alias("opens"))
-        .withColumn("start", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
-        .groupBy("doc", "start")
-        .agg(F.max("end").alias("end"))
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS_TYPE).alias("spans"))
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.llm.corpus import SPANS_TYPE, merged_spans, without
+from venuerec.llm.findings import SPANS_TYPE, merged_spans, without
 from venuerec.llm.positional_index import PositionalIndex, terms_of
 from venuerec.runtime.scratch import materialize, scratch_path
 from venuerec.runtime.sizing import with_computed_once

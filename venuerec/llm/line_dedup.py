@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuerec.llm.batches import text_pieces, utf8
-from venuerec.llm.corpus import DOC_TYPE, SPANS_TYPE, keyed_texts, with_spans
+from venuerec.llm.corpus import DOC_TYPE, keyed_texts
+from venuerec.llm.findings import SPANS_TYPE, with_spans
 from venuerec.llm.suffix_array import suffix_array
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import running

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.llm.corpus import WORD, join_texts, row_key, unused_name
+from venuerec.llm.corpus import WORD, row_key, unused_name
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import Order, numbered, running, with_rising_number
 from venuerec.runtime.scratch import materialize, materialize_with_totals
@@ -51,7 +51,7 @@ class Mix:
         if not self.queued.groupBy("row").count().where("count > 1").isEmpty():
             keyed = keyed.dropDuplicates([key])
         taken = self.stream.groupBy(F.col("row").alias(key)).agg(F.collect_list("offset").alias(offsets))
-        copies = join_texts(keyed, taken, key, "inner").withColumn(offset, F.explode(offsets)).drop(key, offsets)
+        copies = keyed.join(taken.hint("shuffle_hash"), key).withColumn(offset, F.explode(offsets)).drop(key, offsets)
         return copies if offset_column else copies.drop(offset)
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.llm.batches import ranges, slices, utf8, whole_groups
-from venuerec.llm.corpus import DOC_TYPE, keyed_texts, without
+from venuerec.llm.corpus import DOC_TYPE, keyed_texts
+from venuerec.llm.findings import without
 from venuerec.operators.components import connected_components, lowest_connected
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.llm.batches import ranges, text_pieces, utf8, whole_groups, word_codes
-from venuerec.llm.bloom import bloom_filter
-from venuerec.llm.corpus import SPANS_TYPE, WORD, join_texts, keyed_texts, with_spans
+from venuerec.llm.corpus import WORD, keyed_texts
+from venuerec.llm.findings import SPANS_TYPE, join_findings, with_spans
 from venuerec.llm.fm_index import FMIndex
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize, materialize_with_totals
@@ -87,7 +87,7 @@ def _repeats(texts: DataFrame, window: int, anchor_words: int, max_variants: int
     if totals["anchors"] and anchor_words < window:
         # The passages of a crowded anchor went to different shards, so they still have to meet each other.
         apart = variants.where("crowded").selectExpr("struct(first_id AS id, content) AS doc", "text")
-        among_them = _repeats(apart, window, window, max_variants)
+        among_them = materialize(_repeats(apart, window, window, max_variants), "repeats")
         found = found.union(among_them.selectExpr("doc.content", "doc.id", "false", "start", "end"))
     matches = lookup_join(passages, found, ["content"]).where("later = (doc.id > first_id)")
     return matches.selectExpr("doc", "offset + start AS start", "offset + end AS end")
@@ -103,12 +103,9 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
 
 
 def _with_words(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each passage's `text` from its first document. A Bloom filter keeps the others out of the join."""
+    """Fetch each passage's `text` from its first document."""
     wanted = F.collect_list(F.struct("offset", "length", "content", "last_id", "crowded", "shard")).alias("wanted")
-    by_document = materialize(variants.groupBy("doc").agg(wanted), "wanted")
-    with_possible = bloom_filter(by_document.select("doc"))
-    likely = with_possible(texts, F.array("doc"), "hits").where("size(hits) > 0").drop("hits")
-    holders = join_texts(likely, by_document, "doc", "inner")
+    holders = join_findings(texts, variants.groupBy("doc").agg(wanted), "doc", "inner")
     return (
         with_computed_once(holders, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .selectExpr("doc.id AS first_id", "words", "inline(wanted)")
