@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.llm.findings import SPANS_TYPE, merged_spans, without
+from venuerec.llm.findings import merged_spans, total_length, without
 from venuerec.llm.positional_index import PositionalIndex, terms_of
 from venuerec.runtime.scratch import materialize, scratch_path
 from venuerec.runtime.sizing import with_computed_once
@@ -37,13 +37,8 @@ def contamination(index: PositionalIndex, benchmark: DataFrame, window: int = WI
     return (
         index.documents()
         .join(merged_spans(matches).join(items, "doc"), "doc", "left")
-        .selectExpr(
-            "doc.id AS doc_id",
-            "n_words",
-            f"nvl(spans, CAST(array() AS {SPANS_TYPE})) AS spans",
-            "nvl(aggregate(spans, 0L, (words, span) -> words + span.end - span.start), 0) AS n_hit",
-            "nvl(items, array()) AS items",
-        )
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+        .select(F.col("doc.id").alias("doc_id"), "n_words", "spans", total_length("spans").alias("n_hit"), "items")
     )
 
 

@@ -6,40 +6,64 @@ texts concerned are shuffled, and a hash join spares even those a sort. The plan
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuerec.llm.batches import utf8
 from venuerec.llm.bloom import bloom_filter
-from venuerec.llm.corpus import doc_key, unused_name, with_fields
+from venuerec.llm.corpus import doc_key, unused_name
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.sizing import spread
 
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
+Cut = Callable[[bytes, list[tuple[int, int]]], bytes]
 
-def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> DataFrame:
-    """The 'inner', 'left' or 'anti' join of wide rows with at most one slim row per key."""
+
+def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> tuple[DataFrame, DataFrame]:
+    """Wide rows in two parts: those that may have one of the findings, joined to them, and all others."""
     findings, hits = materialize(findings, "findings"), unused_name(texts, "hits")
     probed = bloom_filter(findings.select(key))(texts, F.array(key), hits)
-    joined = probed.where(F.size(hits) > 0).drop(hits).join(findings.hint("shuffle_hash"), key, how)
-    if how == "inner":
-        return joined
-    return joined.unionByName(probed.where(F.size(hits) == 0).drop(hits), allowMissingColumns=True)
+    likely, others = probed.where(F.size(hits) > 0).drop(hits), probed.where(F.size(hits) == 0).drop(hits)
+    return likely.join(findings.hint("shuffle_hash"), key, how), others
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame, cut: Cut, unit: str, count_name: str) -> DataFrame:
+    """Replace each `text` that has any of the (doc, start, end) by `cut(text, merged spans)`.
+
+    Spans count matches of the pattern `unit`. Adds their number in the given text as `count_name`, the
+    spans as `removed` and their total length as `n_removed`.
+    """
 
+    @F.arrow_udf("string")
+    def cut_texts(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        edges = ([(span["start"], span["end"]) for span in found or []] for found in removed.to_pylist())
+        return pa.array(map(cut, utf8(texts), edges), pa.binary()).view(pa.string())
 
-def with_spans(docs: DataFrame, spans: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
-    """Set the fields of the struct `edit(text, merged spans)` as columns of the documents."""
-    key, found = unused_name(docs, "doc"), unused_name(docs, "spans")
-    joined = join_findings(spread(docs).withColumn(key, doc_key()), merged_spans(spans).toDF(key, found), key, "left")
-    edited = edit(F.col("text").cast("string"), F.coalesce(found, F.array().cast(SPANS_TYPE)))
-    return with_fields(joined, edited).drop(key, found)
+    key, text = unused_name(docs, "doc"), F.col("text").cast("string")
+    keyed = spread(docs).drop("removed").withColumn(key, doc_key())
+    joined, untouched = join_findings(keyed, merged_spans(spans).toDF(key, "removed"), key, "left")
+    counted = {count_name: F.coalesce(F.regexp_count(text, F.lit(unit)), F.lit(0)).cast("bigint")}
+    edited = joined.withColumns(counted | {"text": F.when(text.isNotNull(), cut_texts(text, "removed"))})
+    return (
+        untouched.withColumns(counted)
+        .unionByName(edited, allowMissingColumns=True)
+        .withColumn("removed", F.coalesce("removed", F.array().cast(SPANS_TYPE)))
+        .withColumn("n_removed", total_length("removed"))
+        .drop(key)
+    )
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose key is not in the column `doc` of `dropped`."""
     key = unused_name(docs, "doc")
     keys = dropped.select(F.col("doc").alias(key)).distinct()
-    return join_findings(docs.withColumn(key, doc_key()), keys, key, "anti").drop(key)
+    return DataFrame.unionByName(*join_findings(docs.withColumn(key, doc_key()), keys, key, "anti")).drop(key)
+
+
+def total_length(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -20,12 +19,14 @@ from pyspark.sql import functions as F
 
 from venuerec.llm.batches import text_pieces, utf8
 from venuerec.llm.corpus import DOC_TYPE, keyed_texts
-from venuerec.llm.findings import SPANS_TYPE, with_spans
+from venuerec.llm.findings import cut_spans
 from venuerec.llm.suffix_array import suffix_array
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import running
 from venuerec.runtime.scratch import materialize
 
+FILLED_LINE = r"[^\x20\x09-\x0D][^\n]*"
+
 MIN_LINES = 1
 
 # Short lines such as "Yes." or "}" repeat by chance, so they go only as part of a longer run.
@@ -74,8 +75,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes
     document and get the same result; other rows with one id are ordered by a hash of their text. A row
     without an id neither loses lines nor takes any from others.
     """
-    cut = F.arrow_udf(_cut_lines, f"text string, n_lines bigint, n_removed bigint, removed {SPANS_TYPE}")
-    return with_spans(docs, repeated_runs(docs, min_lines, min_bytes), cut)
+    return cut_spans(docs, repeated_runs(docs, min_lines, min_bytes), _cut_lines, FILLED_LINE, "n_lines")
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch], min_lines: int, min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -94,17 +94,9 @@ def _number_lines(batches: Iterator[pa.RecordBatch], min_lines: int, min_bytes:
         yield pa.record_batch({"doc": piece["doc"], "lines": pa.array(map(describe, utf8(piece["text"])), lines_type)})
 
 
-def _cut_lines(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    counts, removed = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-
-    def kept_texts() -> Iterator[bytes | None]:
-        for row, (text, cuts) in enumerate(zip(utf8(texts), spans.to_pylist())):
-            lines = text.split(b"\n")
-            filled = [number for number, line in enumerate(lines) if line.strip()]
-            counts[row], removed[row] = len(filled), sum(cut["end"] - cut["start"] for cut in cuts)
-            for cut in reversed(cuts):
-                del lines[filled[cut["start"]] : filled[cut["end"] - 1] + 1]
-            yield b"\n".join(lines) if texts[row].is_valid else None
-
-    kept = pa.array(kept_texts(), pa.binary()).view(pa.string())
-    return pa.StructArray.from_arrays([kept, counts, removed, spans], ["text", "n_lines", "n_removed", "removed"])
+def _cut_lines(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    lines = text.split(b"\n")
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    for start, end in reversed(spans):
+        del lines[filled[start] : filled[end - 1] + 1]
+    return b"\n".join(lines)

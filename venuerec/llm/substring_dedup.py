@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from venuerec.llm.batches import ranges, text_pieces, utf8, whole_groups, word_codes
 from venuerec.llm.corpus import WORD, keyed_texts
-from venuerec.llm.findings import SPANS_TYPE, join_findings, with_spans
+from venuerec.llm.findings import cut_spans, join_findings
 from venuerec.llm.fm_index import FMIndex
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize, materialize_with_totals
@@ -54,8 +54,7 @@ def remove_repeated_passages(
         raise ValueError("window must be at least 1")
     texts = keyed_texts(docs.where(F.isnotnull("doc_id")))
     repeats = _repeats(texts, window, max(1, window // 3), max_variants)
-    cut = F.arrow_udf(_cut_words, f"text string, n_words bigint, n_removed bigint, removed {SPANS_TYPE}")
-    return with_spans(docs, repeats, cut)
+    return cut_spans(docs, repeats, _cut_words, WORD, "n_words")
 
 
 def _repeats(texts: DataFrame, window: int, anchor_words: int, max_variants: int) -> DataFrame:
@@ -105,7 +104,7 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
 def _with_words(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each passage's `text` from its first document."""
     wanted = F.collect_list(F.struct("offset", "length", "content", "last_id", "crowded", "shard")).alias("wanted")
-    holders = join_findings(texts, variants.groupBy("doc").agg(wanted), "doc", "inner")
+    holders, _ = join_findings(texts, variants.groupBy("doc").agg(wanted), "doc", "inner")
     return (
         with_computed_once(holders, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .selectExpr("doc.id AS first_id", "words", "inline(wanted)")
@@ -180,17 +179,9 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         )
 
 
-def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    is_space = np.array([bytes([byte]).isspace() for byte in range(256)])
-    counts, removed = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-
-    def kept_texts() -> Iterator[bytes | None]:
-        for row, (text, cuts) in enumerate(zip(utf8(texts), spans.to_pylist())):
-            spaces = is_space[np.frombuffer(b" " + text, np.uint8)]
-            word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
-            counts[row], removed[row] = len(word_starts) - 1, sum(cut["end"] - cut["start"] for cut in cuts)
-            edges = [0, *(word_starts[edge] for cut in cuts for edge in (cut["start"], cut["end"])), len(text)]
-            yield b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if texts[row].is_valid else None
-
-    kept = pa.array(kept_texts(), pa.binary()).view(pa.string())
-    return pa.StructArray.from_arrays([kept, counts, removed, spans], ["text", "n_words", "n_removed", "removed"])
+def _cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    data = np.frombuffer(b" " + text, np.uint8)
+    spaces = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    word_starts = np.append(np.flatnonzero(spaces[:-1] & ~spaces[1:]), len(text))
+    edges = [0, *(word_starts[edge] for span in spans for edge in span), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
