@@ -14,13 +14,19 @@ from venuerec.runtime.session import get_session
 QUERIES_AT_ONCE = 6
 
 
+class DataDirs(dict):
+    def __missing__(self, name: str) -> str:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data set sf0.01", pytrace=False)
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # Thousands of tiny jobs end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
@@ -33,11 +39,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The input folders by name: the 'given' sample, the hand-made 'odd' rows, and 'empty' tables."""
-    return {
-        "given": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "odd": odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.rows()),
-        "empty": odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
-    }
+    folders = DataDirs(
+        odd=odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.rows()),
+        empty=odd_tables.write(tmp_path_factory.mktemp("empty"), {}),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        folders["given"] = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return folders
 
 
 @pytest.fixture(params=["given", "odd"])
@@ -63,6 +71,7 @@ def running_queries(request, spark, data_dirs):
         for test in request.session.items
         if test.module is request.module
         for marker in test.iter_markers("query")
+        if test.callspec.params["data_dir"] in data_dirs
     )
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     yield {query: pool.submit(run, *query) for query in wanted}

@@ -3,7 +3,8 @@
 import datetime
 import io
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -60,6 +61,27 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def rows_produced(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, the rows that each kind of plan step has produced in it, over all its queries."""
+    produced, store = Counter(), spark._jsparkSession.sharedState().statusStore()
+    as_java = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+
+    def last_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
+
+    spark.range(1).collect()
+    before = last_query()
+    yield produced
+    for query in range(before + 1, last_query() + 1):
+        values = store.executionMetrics(query).mkString("\n")
+        counts = dict(re.findall(r"(?m)^(\d+) -> ([\d,]+)$", values))
+        for step in as_java(store.planGraph(query).allNodes()):
+            for metric in re.findall(r"number of output rows,(\d+)", step.metrics().toString()):
+                produced[step.name().strip()] += int(counts.get(metric, "0").replace(",", ""))
+
+
 @contextmanager
 def large_scale_routes(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the routes meant for billions: no broadcasts; tiny salts, tiles and hash ranges."""

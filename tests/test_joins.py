@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, settings
-from venuerec.operators import salting
 from venuerec.operators.joins import LOOKUP_KINDS, lookup_join, narrowed_to, tiled_join
 from venuerec.operators.salting import Salts, partitioned_unless_hot
 from venuerec.operators.substrings import substring_join
@@ -55,10 +54,9 @@ def test_only_a_lookup_within_the_size_limit_is_broadcast(spark):
         assert "BroadcastHashJoin" not in physical_plan(lookup_join(rows, spark.range(5_000).toDF("key"), ["key"]))
 
 
-def test_hot_keys_beyond_the_list_are_still_joined(skewed, as_if_large, monkeypatch):
-    monkeypatch.setattr(salting, "MAX_HOT_KEYS", 1)
-    lookup = skewed.select("key").distinct()
-    assert_same_rows(lookup_join(skewed, lookup, ["key"]), skewed.dropna())
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(90_000).selectExpr("id % 30000 AS key")
+    assert Salts.estimate(rows, ["key"], 2).replicated(rows.distinct()).count() == 60_000
 
 
 def test_keys_of_different_types_are_refused_as_they_hash_differently(spark, skewed):

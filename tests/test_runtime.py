@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from venuerec.runtime.scratch import materialize, materialize_with_totals, scratch_scope, shared_folder
+from venuerec.runtime.scratch import Generations, materialize, materialize_with_totals, scratch_scope, shared_folder
 from venuerec.runtime.sizing import reusable, spread
 from venuerec.runtime.threads import concurrently
 
@@ -14,7 +14,6 @@ from venuerec.runtime.threads import concurrently
 @pytest.fixture
 def configured(spark, tmp_path):
     """A session whose shared folder is `tmp_path`."""
-    shared_folder(spark)
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
@@ -47,6 +46,14 @@ def test_a_scope_frees_what_it_and_its_threads_wrote_and_nothing_else(configured
     assert parquet_files(tmp_path) == before
 
 
+def test_a_loop_keeps_only_its_last_generation(configured, tmp_path):
+    generations, rows = Generations(configured), configured.range(1, numPartitions=1)
+    for _ in range(3):
+        with generations.next():
+            rows = materialize(rows.selectExpr("id + 1 AS id"))
+    assert rows.first().id == 3 and len(parquet_files(tmp_path)) == 1
+
+
 def test_concurrent_steps_return_in_order_and_raise_their_failures(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

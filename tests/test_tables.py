@@ -1,10 +1,13 @@
 """Stored tables change all at once, ignore replays and remove only what they wrote."""
 
+from unittest.mock import create_autospec
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
+from venuerec.runtime.folders import Folder
 from venuerec.sources.tables import MergingTable, Table, read_table, store, write_parquet
 
 
@@ -40,7 +43,19 @@ def test_only_outdated_commits_of_the_same_run_are_removed(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for token in ("first", "second", "third"):
         table.replace(spark.range(1), token)
-    assert {path.name.rpartition("-")[2] for path in tmp_path.iterdir()} == {"notes.txt", "earlier", "second", "third"}
+    names = {path.name.rpartition("-")[2] for path in tmp_path.iterdir()}
+    assert names == {"notes.txt", "_claims", "earlier", "second", "third"}
+
+
+def test_commits_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):
+    names = create_autospec(Folder.names, side_effect=Folder.names)
+    monkeypatch.setattr(Folder, "names", names)
+    table = Table(spark, str(tmp_path))
+    for token in ("first", "second", "third"):
+        table.append(spark.range(1), token)
+    assert (table.read().count(), names.call_count) == (3, 1)
+    Table(spark, str(tmp_path)).append(spark.range(1))
+    assert table.read().count() == 4
 
 
 def test_a_second_writer_is_noticed(spark, tmp_path):

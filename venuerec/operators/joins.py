@@ -28,6 +28,9 @@ FAN_OUT_TASK_BYTES = 32 * 1024
 # How many times larger than a batch a table must be for narrowing it to pay.
 NARROWING_RATIO = 32
 
+# Keys of a batch that are handed to the Parquet reader as a filter.
+MAX_PUSHED_KEYS = 10_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -88,8 +91,12 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     """At least those rows of the table whose keys occur in the batch.
 
     A small batch filters the scan of a large table, which spares it the shuffle of the step that follows.
+    If the table is clustered by the first key, the scan also reads only the pages that the batch touches.
     """
     if scanned_bytes(table) <= NARROWING_RATIO * scanned_bytes(batch):
         return table
-    wanted = materialize(batch.select(*keys).distinct(), "keys")
+    wanted = materialize(batch.select(*keys).dropna().distinct(), "keys")
+    leading = [value for (value,) in wanted.select(keys[0]).distinct().take(MAX_PUSHED_KEYS + 1)]
+    if len(leading) <= MAX_PUSHED_KEYS:
+        table = table.where(F.col(keys[0]).isin(leading))
     return table.join(F.broadcast(wanted), list(keys), "semi") if fits_broadcast(wanted) else table

@@ -1,19 +1,14 @@
 """Finding the hot keys of a table and splitting each of them over as many salts as it needs."""
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from venuerec.runtime.sizing import is_small, task_count
-
-# Bounds the list of hot keys, at two numbers each. A key that misses the list is handled unsplit, and
-# holds less than one in so many of the rows.
-MAX_HOT_KEYS = 10_000
+from venuerec.runtime.scratch import materialize_with_totals
+from venuerec.runtime.sizing import fits_broadcast, is_small, task_count
 
 MAX_SALTS = 2**20
 
@@ -29,42 +24,44 @@ AGGREGATION_ROWS_PER_TASK = 500_000
 
 @dataclass(frozen=True)
 class Salts:
-    """The hashes of the `hot` keys, by their number of salts. Salting changes balance, never a result.
+    """The hash of every hot key with its number of salts. Salting changes balance, never a result.
 
     One side of a join is `salted`, the other `replicated`, and both are joined on `columns` as well.
+    The salts of a hot key count from 1; every other key has the salt 0.
     """
 
     key_types: dict[str, DataType]
-    hot: dict[int, list[int]]
+    counts: DataFrame
+    most: int
     column: str
 
     @classmethod
     def estimate(cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int, column: str = "_salt") -> "Salts":
         """Salts that leave each key of the rows at most about `rows_per_salt` rows in one place."""
         counted_per_salt = min(ROWS_COUNTED_PER_SALT, rows_per_salt)
-        hottest = (
+        hot = (
             rows.select(*keys)
             .sample(counted_per_salt / rows_per_salt, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .count()
-            .where(f"count > {counted_per_salt}")
-            .orderBy(F.desc("count"), "key_hash")
-            .take(MAX_HOT_KEYS)
+            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+            .agg(F.expr(f"int(least(ceil(count(*) / {counted_per_salt}), {MAX_SALTS})) AS _salts"))
+            .where("_salts > 1")
         )
-        hot = defaultdict(list)
-        for key_hash, count in hottest:
-            hot[min(2 ** math.ceil(math.log2(count / counted_per_salt)), MAX_SALTS)].append(key_hash)
-        return cls(_types(rows, keys), dict(hot), column)
+        counts, totals = materialize_with_totals(hot, "salts", most=F.max("_salts"))
+        return cls(_types(rows, keys), counts, totals["most"] or 0, column)
+
+    @property
+    def hot(self) -> bool:
+        """Whether any key is hot."""
+        return self.most > 0
 
     @property
     def columns(self) -> list[str]:
         """The salt column, or none if no key is hot."""
         return [self.column] if self.hot else []
 
-    def may_overlap(self, other: "Salts") -> bool:
-        """Whether a key is hot for both, or could be because a list of hot keys is full."""
-        mine, theirs = (set().union(*salts.hot.values()) for salts in (self, other))
-        return bool(mine & theirs) or (bool(mine) and MAX_HOT_KEYS in (len(mine), len(theirs)))
+    def overlap(self, other: "Salts") -> bool:
+        """Whether a key is hot for both."""
+        return self.hot and other.hot and not self.counts.join(other.counts, "_key_hash", "semi").isEmpty()
 
     def salted(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Give each row one salt of its key; rows that agree in the columns `by` get the same.
@@ -74,26 +71,26 @@ class Salts:
         """
         if not self.hot:
             return rows
-        salts, draw = self._salt_count(rows), F.xxhash64(*(by or [*rows.columns, F.spark_partition_id()]))
-        return rows.withColumn(self.column, F.when(salts > 1, F.pmod(draw, salts).cast("int")).otherwise(0))
+        draw = F.xxhash64(*by) if by else F.xxhash64(F.struct("*").cast("string"), F.spark_partition_id())
+        salt = F.when(F.col("_salts") > 0, F.pmod(draw, F.col("_salts")).cast("int") + 1).otherwise(0)
+        return self._with_counts(rows).withColumn(self.column, salt).drop("_salts")
 
     def replicated(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every salt of its key."""
         if not self.hot:
             return rows
-        if max(self.hot) > MAX_COPIES_IN_PLACE:
+        if self.most > MAX_COPIES_IN_PLACE:
             rows = rows.repartition(task_count(rows))
-        return rows.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._salt_count(rows) - 1)))
+        salts = F.expr("explode(sequence(least(_salts, 1), _salts))")
+        return self._with_counts(rows).withColumn(self.column, salts).drop("_salts")
 
-    def _salt_count(self, rows: DataFrame) -> Column:
+    def _with_counts(self, rows: DataFrame) -> DataFrame:
+        """Add `_salts`. If the hot keys are too many to broadcast, Spark's skew join splits this join."""
         if _types(rows, list(self.key_types)) != self.key_types:
             raise TypeError(f"join keys {list(self.key_types)} must have the same types on both sides")
-        key_hash = f"xxhash64({', '.join(self.key_types)})"
-        cases = " ".join(
-            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {salts}"
-            for salts, hashes in self.hot.items()
-        )
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        counts = F.broadcast(self.counts) if fits_broadcast(self.counts) else self.counts
+        counted = rows.withColumn("_key_hash", F.xxhash64(*self.key_types)).join(counts, "_key_hash", "left")
+        return counted.drop("_key_hash").withColumn("_salts", F.expr("nvl(_salts, 0)"))
 
 
 def partitioned_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

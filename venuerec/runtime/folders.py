@@ -1,8 +1,14 @@
 """The few file-system calls that Spark's reader and writer do not offer."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str:
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 class Folder:
     """A folder on any file system that the session can reach."""
 
@@ -26,6 +32,18 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n"))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self.child(name)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:
+            return getattr(self._jvm, "org.apache.hadoop.io.IOUtils").readFullyToByteArray(stream).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._hadoop_path(self.child(name)))) as stream:
+            stream.write(text.encode())
+
     def create(self, name: str) -> None:
         self._files.mkdirs(self._hadoop_path(self.child(name)))
 

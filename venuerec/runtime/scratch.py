@@ -4,7 +4,7 @@ Intermediate results written here outlive any executor. The space belongs to one
 removed when that application ends.
 """
 
-import tempfile
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from venuerec.runtime.folders import Folder
+from venuerec.runtime.folders import Folder, hadoop_setting
 
 _application_folders: dict[str, str] = {}
 _folder_setup = threading.Lock()
@@ -22,17 +22,15 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach; also made Spark's own checkpoint folder if it has none.
+    """The folder that all executors can reach.
 
-    Only a local session may go without the setting, and then gets a temporary folder.
+    A local session may go without the setting, and then uses Hadoop's `hadoop.tmp.dir`.
     """
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="venuerec-"))
-    return configured or context.getCheckpointDir()
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return hadoop_setting(spark, "hadoop.tmp.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -44,14 +42,31 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space used inside the block when it ends, so that a stream does not pile it up."""
     parent, name = Folder(spark, _current_folder(spark)), _unique("scope")
-    outer = _scope_folder.set(parent.child(name))
     try:
-        yield
+        with _writing_to(parent.child(name)):
+            yield
     finally:
-        _scope_folder.reset(outer)
         parent.remove(name)
 
 
+class Generations:
+    """Scratch space for a loop in which each step reads only what the step before it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Folder(spark, _current_folder(spark))
+        self._last: str | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one step, and then free the space of the step before."""
+        name = _unique("generation")
+        with _writing_to(self._parent.child(name)):
+            yield
+        if self._last:
+            self._parent.remove(self._last)
+        self._last = name
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once and return a scan of them.
 
@@ -80,6 +95,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _writing_to(folder: str) -> Iterator[None]:
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+
+
 def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 

@@ -4,22 +4,30 @@ Every write goes to a hidden folder and is then renamed to `commit=<number>-<kin
 content of a table is its latest `full` commit and the `add` commits after it. Readers thus keep
 seeing the old content until the new one is complete, which `mode("overwrite")` does not give, and a
 write whose token is already there is known to be a replay. A table has one writer at a time.
+
+A writer first claims its commit number with an empty marker. As long as nobody has claimed the next
+number, a `Table` knows that its list of commits is current, so a stream never lists the folder again.
 """
 
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from venuerec.runtime.folders import Folder
+from venuerec.runtime.scratch import scratch_path
 
 Writer = Callable[[DataFrame, str], None]
 
 COMMIT_PREFIX = "commit="
 
+# Rows per page of a clustered table, which is the least that a lookup reads for one key.
+PAGE_ROWS = 1_000
+
 log = logging.getLogger(__name__)
 
 
@@ -42,6 +50,19 @@ def write_parquet(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path)
 
 
+def write_clustered(rows: DataFrame, path: str, key: str) -> None:
+    """Write Parquet in which all rows of a `key` lie together, in few and small pages."""
+    in_order = rows.hint("rebalance", key).sortWithinPartitions(key)
+    in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+
+
+def clustered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, computed once into scratch space by `write_clustered`."""
+    path = scratch_path(rows.sparkSession, "clustered")
+    write_clustered(rows, path, key)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_text(lines: DataFrame, path: str) -> None:
     lines.write.text(path)
 
@@ -54,6 +75,7 @@ class Table:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._own_commits: list[Commit] = []
+        self._known_commits: list[Commit] | None = None
 
     @property
     def path(self) -> str:
@@ -63,6 +85,10 @@ class Table:
         """The folders that hold the current content."""
         return [self._folder.child(commit.name) for commit in _current(self._commits())]
 
+    def last_token(self) -> str | None:
+        """The token of the latest complete write."""
+        return commits[-1].token if (commits := self._commits()) else None
+
     def has(self, token: str) -> bool:
         """Whether the write with this token is complete."""
         return any(commit.token == token for commit in self._commits())
@@ -88,11 +114,15 @@ class Table:
         """
         replaced = self._commit(rows, "full", token, write)
         while replaced and self._own_commits[0].number < replaced[0].number:
-            self._folder.remove(self._own_commits.pop(0).name)
+            outdated = self._own_commits.pop(0)
+            self._folder.remove(outdated.name)
+            self._known_commits = [commit for commit in self._commits() if commit != outdated]
         return self
 
     def _commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in self._folder.names(f"{COMMIT_PREFIX}*")]
+        if self._known_commits is None or self._folder.has(_claim(_next_number(self._known_commits))):
+            self._known_commits = [Commit.parse(name) for name in self._folder.names(f"{COMMIT_PREFIX}*")]
+        return self._known_commits
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if self._schema is not None:
@@ -112,8 +142,10 @@ class Table:
         self._folder.create(hidden)
         if self._commits()[-1:] != before[-1:]:
             raise RuntimeError(f"another writer changed {self.path}; run this write again")
-        commit = Commit(before[-1].number + 1 if before else 1, kind, token or attempt)
+        commit = Commit(_next_number(before), kind, token or attempt)
+        self._folder.create(_claim(commit.number))
         self._folder.rename(hidden, commit.name)
+        self._known_commits = [*before, commit]
         self._own_commits.append(commit)
         log.info("wrote %s", self._folder.child(commit.name))
         if self._schema is None:
@@ -125,7 +157,8 @@ class MergingTable(Table):
     """A keyed table updated by appending changes, so that an upsert costs what it changes.
 
     `merge` reduces any number of rows per key to one with the same columns, and must not depend on
-    their order or grouping. It is applied on reading, and for good after `compact_after` upserts.
+    their order or grouping. It is applied on reading, and for good after `compact_after` upserts. The
+    files are sorted by any column `clustered_by`, so that a filter on it skips nearly all their pages.
     """
 
     def __init__(
@@ -135,10 +168,12 @@ class MergingTable(Table):
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 64,
+        clustered_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
         self._compact_after = compact_after
+        self._write = partial(write_clustered, key=clustered_by) if clustered_by else write_parquet
 
     def read(self) -> DataFrame:
         return self._merge(self.read_unmerged())
@@ -147,12 +182,20 @@ class MergingTable(Table):
         return super().read()
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> "MergingTable":
-        self.append(changes, token)
+        self.append(changes, token, self._write)
         if len(self.folders()) > self._compact_after:
-            self.replace(self.read())
+            self.replace(self.read(), write=self._write)
         return self
 
 
+def _next_number(commits: list[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 1
+
+
+def _claim(number: int) -> str:
+    return f"_claims/{number}"
+
+
 def _current(commits: list[Commit]) -> list[Commit]:
     start = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
     return commits[start:]
