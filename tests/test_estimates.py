@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 
-from tests.support import frame, sql_rows
+from tests.support import frame, rows_produced, sql_rows
 from venuerec.jobs.index import crowding_businesses
+from venuerec.jobs.reach import distance_percentiles
 from venuerec.operators.percentiles import weighted_percentiles
 
 
@@ -39,6 +41,23 @@ def test_distance_percentiles_are_within_one_percentile(data_dir, result):
             assert_within_one_percentile(row[f"p{percent}_km"], percent, exact[row.category])
 
 
+def test_a_dense_city_is_counted_exactly_without_forming_its_pairs(spark):
+    askers, places = np.random.default_rng(0).uniform(0, 0.034, (2, 4_500, 2))
+    requests = frame(spark, [("", *spot) for spot in askers.tolist()], "category string, ulat double, ulon double")
+    columns = "business_id string, categories string, stars double, latitude double, longitude double"
+    businesses = frame(spark, [(str(n), "", 3.0, *spot) for n, spot in enumerate(places.tolist())], columns)
+    with rows_produced(spark) as produced:
+        (row,) = distance_percentiles(requests, businesses).collect()
+
+    north, east = (np.sin(np.radians(askers[:, None, axis] - places[:, axis]) / 2) ** 2 for axis in (0, 1))
+    widths = np.outer(np.cos(np.radians(askers[:, 0])), np.cos(np.radians(places[:, 0])))
+    distances = 2 * 6371 * np.arcsin(np.sqrt(north + widths * east))
+    near = np.sort(distances[distances < 5])
+    assert row.pairs == len(near) < distances.size and produced["Generate"] < len(near) / 10
+    for percent in (10, 50, 90):
+        assert_within_one_percentile(row[f"p{percent}_km"], percent, near)
+
+
 @pytest.mark.query("approx_crowding_businesses")
 def test_crowding_businesses_are_all_found(data_dir, result):
     exact = sql_rows(

@@ -10,7 +10,9 @@ from venuerec import defaults
 from venuerec.functions.geo import Point, distance_km, on_globe
 from venuerec.functions.text import category_list, first_failure, folded, is_finite, place_name
 from venuerec.operators.joins import lookup_join
+from venuerec.operators.radius import PROBE, radius_join
 from venuerec.operators.ranking import first_per_group, top_per_group
+from venuerec.runtime.scratch import materialize
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -70,23 +72,38 @@ def find_misplaced(businesses: DataFrame, town_radius_km: float = 100.0) -> Data
     """The businesses of a named city whose position is not in that town, with the `problem`.
 
     It is 'missing', 'swapped' if exchanging latitude and longitude would mend it, 'out_of_range' or
-    'elsewhere'. A town lies at the centre of the quarter-degree cell with most of its businesses,
-    which wrong positions cannot drag away as they would a mean.
+    'elsewhere'. A town lies at the centre of the quarter-degree cell that has most of its businesses in
+    cells within the town radius, which wrong positions cannot drag away as they would a mean. The
+    position (0, 0) stands for none and has no vote. If no cell has a majority, the town is 'undecided'.
     """
     town, given, centre = ["state", "city"], ("latitude", "longitude"), ("town_latitude", "town_longitude")
     located = listed(businesses, *place(), *given).where("city != ''")
-    cell = [F.expr(f"(floor({angle} * 4) + 0.5D) / 4 AS {name}") for angle, name in zip(given, centre)]
-    cells = located.where(on_globe(given)).groupBy(*town, *cell).count()
-    centres = first_per_group(cells, town, [F.desc("count"), *centre]).drop("count")
+    voters = located.where(on_globe(given) & F.expr("latitude != 0 OR longitude != 0"))
+    edges = zip(given, (90, 180))
+    cell = [F.expr(f"least((floor({angle} * 4) + 0.5D) / 4, {edge}) AS {angle}") for angle, edge in edges]
+    cells = materialize(voters.groupBy(*town, *cell).count(), "cells")
+    support = (
+        radius_join(cells.toDF(*town, *PROBE, "own"), cells, town_radius_km, town)
+        .groupBy(*town, *PROBE, "own")
+        .agg(F.sum("count").alias("support"))
+    )
+    centres = (
+        first_per_group(support, town, [F.desc("support"), F.desc("own"), *PROBE])
+        .join(cells.groupBy(*town).agg(F.sum("count").alias("votes")), town)
+        .where("2 * support > votes")
+        .select(*town, *PROBE)
+        .toDF(*town, *centre)
+    )
 
     def in_town(point: Point) -> Column:
-        return on_globe(point) & (distance_km(centre, point) <= town_radius_km)
+        return F.isnotnull(centre[0]) & on_globe(point) & (distance_km(centre, point) <= town_radius_km)
 
     verdicts = {
         "ok": in_town(given),
         "missing": F.expr("latitude IS NULL OR longitude IS NULL"),
         "swapped": in_town(given[::-1]),
         "out_of_range": ~on_globe(given),
+        "undecided": F.isnull(centre[0]),
         "elsewhere": F.lit(True),
     }
     checked = lookup_join(located, centres, town, "left").withColumn("problem", first_failure(verdicts))

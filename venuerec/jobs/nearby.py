@@ -62,6 +62,11 @@ class Surroundings:
     def of(cls, requests: DataFrame, places: DataFrame, radius_km: float) -> "Surroundings":
         if not is_dense(positioned(requests), places, radius_km):
             return cls(places, radius_km, dense=False)
+        return cls.by_category(requests, places, radius_km)
+
+    @classmethod
+    def by_category(cls, requests: DataFrame, places: DataFrame, radius_km: float) -> "Surroundings":
+        """The dense form, however the places and requests lie."""
         hits = substring_join(positioned(requests), places, {"category": "categories"})
         return cls(lookup_join(reusable(places), hits, ["categories"]).drop("categories"), radius_km, dense=True)
 

@@ -9,11 +9,17 @@ from venuerec import defaults
 from venuerec.functions.geo import chord, chord_to_km
 from venuerec.functions.text import is_finite
 from venuerec.jobs.nearby import Surroundings, places_of, positioned
+from venuerec.operators.joins import lookup_join
 from venuerec.operators.percentiles import weighted_percentiles
-from venuerec.operators.radius import PROBE
+from venuerec.operators.radius import PROBE, even_bundles, weighted_chords
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.threads import concurrently
 
+# Pairs that one drawn distance may stand for, and what drawing may do to a rank, at what risk.
+MAX_DRAWN_PAIRS = 1_024
+DRAW_RANK_ERROR = 0.005
+DRAW_FAILURE_CHANCE = 1e-9
+
 
 def exposure(
     requests: DataFrame, businesses: DataFrame, radius_km: float = defaults.RADIUS_KM, k: int = defaults.LIST_LENGTH
@@ -45,22 +51,32 @@ def distance_percentiles(
 ) -> DataFrame:
     """Per requested category, the number of near `pairs` and percentiles of their distance.
 
-    Equal positions count as one with a weight. Pairs go into a histogram where they are formed, and are
-    never stored or shuffled.
+    The pairs are counted exactly, but not all formed: neighbouring requests are bundled, and a bundle wholly
+    in reach of a business is represented by one member drawn at random. By Hoeffding's inequality, that
+    moves a rank by over half a percentile less than once in a billion; a category with too few pairs for
+    this promise has its bundles opened instead. The histogram may add the other half of a percentile.
     """
-    asked, surroundings = concurrently(
+    bundles, surroundings = concurrently(
         requests.sparkSession,
-        lambda: _request_spots(requests),
-        lambda: Surroundings.of(requests, places_of(businesses), radius_km),
+        lambda: materialize(even_bundles(_request_spots(requests), radius_km, ["category"]), "bundles"),
+        lambda: Surroundings.by_category(requests, places_of(businesses), radius_km),
     )
-    spots = surroundings.places.groupBy(*surroundings.matched_on).agg(F.count("*").alias("businesses"))
+    spots = materialize(surroundings.places.groupBy(*surroundings.matched_on).agg(F.count("*").alias("size")), "spots")
 
-    def distances(request_spots: DataFrame) -> DataFrame:
-        pairs = surroundings.with_places(spots).pairs(request_spots)
-        return pairs.selectExpr("category", "chord AS value", "weight * businesses AS weight")
+    def distances(some_bundles: DataFrame) -> DataFrame:
+        chords = weighted_chords(some_bundles, spots, radius_km, ["category"], F.col("max_drawn"))
+        return chords.withColumnRenamed("chord", "value")
 
+    spread = "sum(if(drawn, weight * double(weight), 0))"
+    is_reliable = f"2 * pow({DRAW_RANK_ERROR} * sum(weight), 2) >= ln(2 / {DRAW_FAILURE_CHANCE:e}) * {spread}"
+    limits = (
+        distances(bundles.withColumn("max_drawn", F.lit(MAX_DRAWN_PAIRS)))
+        .groupBy("category")
+        .agg(F.expr(f"if({is_reliable}, {MAX_DRAWN_PAIRS}, 0) AS max_drawn"))
+    )
+    limited = materialize(lookup_join(bundles, materialize(limits, "limits"), ["category"]), "bundles")
     return (
-        weighted_percentiles(asked, distances, "category", percents, (0.0, chord(radius_km)))
+        weighted_percentiles(limited, distances, "category", percents, (0.0, chord(radius_km)))
         .withColumn("km", chord_to_km(F.col("estimate")))
         .groupBy("category", F.col("total").alias("pairs"))
         .agg(*(F.expr(f"max(km) FILTER (WHERE percent = {p:d}) AS p{p:d}_km") for p in percents))

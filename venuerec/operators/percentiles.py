@@ -25,7 +25,7 @@ def weighted_percentiles(
 ) -> DataFrame:
     """(key, total, percent, estimate) of the (key, value, weight) that `values_of` makes from the sources.
 
-    Weights are positive integers. An estimate is a value whose rank is within one percentile of the
+    Weights are positive integers. An estimate is a value whose rank is within half a percentile of the
     one asked for: the lowest or highest of a bin. Where a bin is too full for either to qualify,
     another pass makes the values of that key alone again and divides the bin.
     """
@@ -58,8 +58,8 @@ def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _target_bins(bins: DataFrame, key: str) -> DataFrame:
     estimate = """CASE
-        WHEN low = high OR last - size + 1 >= total * (percent - 1) div 100 THEN low
-        WHEN last <= (total * (percent + 1) + 99) div 100 THEN high
+        WHEN low = high OR last - size + 1 >= total * (2 * percent - 1) div 200 THEN low
+        WHEN last <= (total * (2 * percent + 1) + 199) div 200 THEN high
     END"""
     wanted_rank = "greatest((total * percent + 99) div 100, 1)"
     return bins.where(f"{wanted_rank} BETWEEN last - size + 1 AND last").selectExpr(

@@ -68,8 +68,7 @@ def weight_in_reach(probes: DataFrame, places: DataFrame, radius_km: float, keys
     """
     grid = Grid(radius_km)
     inner, outer = _squared_chord_limits(radius_km)
-    nearest = sum_of_terms("pow(greatest(_low_{i} - _place_{i}, _place_{i} - _high_{i}, 0D), 2)", 3)
-    farthest = sum_of_terms("pow(greatest(_place_{i} - _low_{i}, _high_{i} - _place_{i}), 2)", 3)
+    nearest, farthest = _squared_chords_to_box()
     return (
         tiled_join(places, _bundles(probes, grid, keys), [*keys, "cell"], fan_out=partial(located, grid=grid))
         .where(nearest < outer)
@@ -80,6 +79,34 @@ def weight_in_reach(probes: DataFrame, places: DataFrame, radius_km: float, keys
     )
 
 
+def even_bundles(probes: DataFrame, radius_km: float, keys: Sequence[str]) -> DataFrame:
+    """The distinct probes in bundles whose members have equal `weight`, for `weighted_chords`."""
+    return _bundles(probes.withColumn("_each", F.col("weight")), Grid(radius_km), [*keys, "_each"]).drop("_each")
+
+
+def weighted_chords(
+    bundles: DataFrame, places: DataFrame, radius_km: float, keys: Sequence[str], max_drawn: Column
+) -> DataFrame:
+    """Rows of (keys, chord, weight, drawn) that stand for all near pairs of probes and places with a `size`.
+
+    The weights add up to the exact number of pairs. A bundle wholly within reach of a place gives one row,
+    with the chord of a member `drawn` at random, unless it stands for more than `max_drawn` pairs. Any
+    other bundle is opened.
+    """
+    (inner, outer), (nearest, farthest) = _squared_chord_limits(radius_km), _squared_chords_to_box()
+    drawn = (farthest < inner) & (F.col("_total") * F.col("size") <= max_drawn) & (F.size("_members") > 1)
+    draw = f"int(pmod(xxhash64(_bundle, {', '.join(PLACE)}), size(_members)))"
+    return (
+        tiled_join(places, bundles, [*keys, "cell"], fan_out=partial(located, grid=Grid(radius_km)))
+        .where(nearest < outer)
+        .withColumn("drawn", drawn)
+        .selectExpr("*", f"inline(if(drawn, slice(_members, {draw} + 1, 1), _members))")
+        .where(in_reach(radius_km))
+        .select(*keys, F.sqrt(_squared_chord()), F.expr("size * if(drawn, _total, weight)"), "drawn")
+        .toDF(*keys, "chord", "weight", "drawn")
+    )
+
+
 def located(places: DataFrame, grid: Grid) -> DataFrame:
     """The places with their axes and their `cell`."""
     return grid.locate(_with_axes(places, PLACE, PLACE_AXES), PLACE)
@@ -104,6 +131,12 @@ def _squared_chord() -> Column:
     return sum_of_terms("(_probe_{i} - _place_{i}) * (_probe_{i} - _place_{i})", 3)
 
 
+def _squared_chords_to_box() -> tuple[Column, Column]:
+    """From a place to the nearest and to the farthest point of a bundle's bounding box."""
+    nearest = sum_of_terms("pow(greatest(_low_{i} - _place_{i}, _place_{i} - _high_{i}, 0D), 2)", 3)
+    return nearest, sum_of_terms("pow(greatest(_place_{i} - _low_{i}, _high_{i} - _place_{i}), 2)", 3)
+
+
 def _squared_chord_limits(radius_km: float) -> tuple[Column, Column]:
     """Below the first a pair is surely within the radius, and from the second on it surely is not."""
     inner, outer = max(chord(radius_km) - CHORD_MARGIN, 0), chord(radius_km) + CHORD_MARGIN
