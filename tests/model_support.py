@@ -51,5 +51,28 @@ def ridge(others: list[np.ndarray], stars: list[float], regularization: float =
     return np.linalg.solve(known.T @ known + regularization * len(known) * np.eye(known.shape[1]), known.T @ stars)
 
 
+def starting_factors(spark: SparkSession, business_ids) -> dict[str, np.ndarray]:
+    draws = "transform(sequence(1, 5), k -> pmod(xxhash64(id, k, 0), 1000003) / 1000003D)"
+    rows = frame(spark, zip(business_ids), "id string").selectExpr("id", draws).collect()
+    return {key: np.array(vector) for key, vector in rows}
+
+
+def fit_in_memory(ratings: dict[tuple, float], start: dict[str, np.ndarray]) -> Factors:
+    """Ten iterations of ALS on the dense matrix of the ratings."""
+    (users, rows), (businesses, columns) = (np.unique(side, return_inverse=True) for side in zip(*ratings))
+    rated, stars = np.zeros((2, len(users), len(businesses)))
+    rated[rows, columns], stars[rows, columns] = 1, list(ratings.values())
+
+    def refit(others, rated, stars):
+        grams = np.tensordot(rated, others[:, :, None] * others[:, None] + 0.01 * np.eye(5), 1)
+        return np.linalg.solve(grams, (stars @ others)[..., None])[..., 0]
+
+    traits = np.array([start[key] for key in businesses])
+    for _ in range(10):
+        tastes = refit(traits, rated, stars)
+        traits = refit(tastes, rated.T, stars.T)
+    return Factors(dict(zip(users, tastes)), dict(zip(businesses, traits)))
+
+
 def correlation(pairs: list[tuple[float, float]]) -> float:
     return float(np.corrcoef(np.array(pairs).T)[0, 1])

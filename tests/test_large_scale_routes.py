@@ -3,7 +3,6 @@
 import pytest
 
 from tests import test_estimates, test_recommendations, test_training
-from tests.model_support import factors_of
 from tests.support import assert_same_rows, each_query, large_scale_routes, sql_rows
 from venuerec.plans import sql
 
@@ -30,11 +29,8 @@ QUERIES_WITH_SEVERAL_ROUTES = [
 
 @pytest.fixture(scope="module", autouse=True)
 def whole_module_as_if_large(spark):
-    # Other hash ranges give other random starts, so factors from outside this module do not apply.
-    factors_of.cache_clear()
     with large_scale_routes(spark):
         yield
-    factors_of.cache_clear()
 
 
 @pytest.mark.query("nearby_personalised")

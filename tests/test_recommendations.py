@@ -5,10 +5,27 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.model_support import IN_SCOPE, correlation, factors_of, fit, ratings_of
-from tests.support import assert_best_lists, assert_same_rows, assert_shown_is_rescaled, each_query, sql_rows
+from tests.model_support import (
+    IN_SCOPE,
+    Factors,
+    correlation,
+    factors_of,
+    fit,
+    fit_in_memory,
+    ratings_of,
+    starting_factors,
+)
+from tests.support import assert_best_lists, assert_same_rows, assert_shown_is_rescaled, frame, sql_rows
+from venuerec.model.factors import FactorModel
+from venuerec.model.recommend import from_whole_catalog
+from venuerec.model.requests import MatchedSearches
+from venuerec.operators.vector_search import VectorSearch
 from venuerec.plans import sql
 from venuerec.plans.presets import USER_ID
+from venuerec.sources.inputs import load, load_all
+from venuerec.streaming.model_refresh import LiveRecommender
+from venuerec.streaming.replay import replay
+from venuerec.streaming.runner import Schedule
 
 RESTAURANT_IDS = "SELECT business_id FROM ${listed} WHERE contains(lower(categories), 'restaurant')"
 
@@ -38,23 +55,40 @@ def assert_scores_follow_own_ratings(rows, data_dir: str, requests: str | None =
     assert len(own) < 100 or correlation(own) > 0.3
 
 
-@each_query(["stream_model_refresh", "recommend_requests_global"])
-def test_requests_are_answered_by_the_model_or_by_stars(spark, name, data_dir, result):
-    model, personal = factors_of(spark, data_dir), personal_requests(data_dir)
-    by_model = [row for row in result.rows if row.route == "model"]
+def assert_answered_by_the_model_or_by_stars(rows, model: Factors, data_dir: str) -> None:
+    personal = personal_requests(data_dir)
+    by_model = [row for row in rows if row.route == "model"]
     assert_best_lists(entries(by_model, "request_id"), {key: model.scores(*asked) for key, asked in personal.items()})
     assert_shown_is_rescaled(by_model, "request_id")
     assert_names_are_listed(by_model, data_dir)
     assert_scores_follow_own_ratings(by_model, data_dir, "search_requests")
 
     star_lists = sql_rows(data_dir, "SELECT request_id, rank, 'stars', NULL, name, stars, stars FROM ${star_lists}")
-    by_stars = [row[:7] for row in result.rows if row.route != "model"]
+    by_stars = [row[:7] for row in rows if row.route != "model"]
     assert_same_rows(by_stars, [entry for entry in star_lists if entry[0] not in personal])
     assert by_model and by_stars
 
 
+@pytest.mark.query("recommend_requests_global")
+def test_requests_are_answered_by_the_model_or_by_stars(spark, data_dir, result):
+    assert_answered_by_the_model_or_by_stars(result.rows, factors_of(spark, data_dir), data_dir)
+
+
+def test_a_refreshed_model_knows_all_ratings_and_gives_the_answers(spark, data_dir, tmp_path):
+    recommender, backlog = LiveRecommender(spark, str(tmp_path / "live")), Schedule.backlog(str(tmp_path / "progress"))
+    searches = MatchedSearches.of(*load_all(spark, data_dir, "search_requests", "businesses"))
+    recommender.follow(replay(spark, data_dir, "reviews", batches=2), searches, backlog).awaitTermination()
+    model, ratings = Factors.of(FactorModel.load(spark, recommender.model.path)), ratings_of(data_dir)
+    assert_answered_by_the_model_or_by_stars(recommender.answers.read().collect(), model, data_dir)
+    refreshed_error, fresh_error = (
+        np.mean([abs(factors.score(*pair) - stars) for pair, stars in ratings.items()])
+        for factors in (model, factors_of(spark, data_dir))
+    )
+    assert refreshed_error < 1.5 * fresh_error
+
+
 @pytest.mark.query("recommend_requests_per_scope")
-def test_each_scope_is_answered_from_its_own_ratings(data_dir, result):
+def test_each_scope_is_answered_from_its_own_ratings(spark, data_dir, result):
     ratings, personal = ratings_of(data_dir), personal_requests(data_dir)
     raters = Counter(business for _, business in ratings)
     lists = defaultdict(list)
@@ -67,6 +101,12 @@ def test_each_scope_is_answered_from_its_own_ratings(data_dir, result):
         assert len({row.business_id for row in rows} & rated) == len(rows)
         assert rows == sorted(rows, key=lambda row: (-row.score, row.business_id))
         assert {row.training_ratings for row in rows} == {sum(raters[key] for key in rated)}
+    start, models, scores = starting_factors(spark, raters), {}, {}
+    for request, (user, matches) in personal.items():
+        if (scope := frozenset(matches)) not in models:
+            models[scope] = fit_in_memory({pair: stars for pair, stars in ratings.items() if pair[1] in scope}, start)
+        scores[request] = models[scope].scores(user, matches)
+    assert_best_lists(entries(result.rows, "request_id"), scores)
     assert_shown_is_rescaled(result.rows, "request_id")
     own = [(row.score, ratings.get((personal[row.request_id][0], row.business_id))) for row in result.rows]
     assert correlation([pair for pair in own if pair[1] is not None]) > 0.3
@@ -110,9 +150,29 @@ def test_users_get_unrated_restaurants_of_their_home_town(spark, data_dir, resul
 
 
 @pytest.mark.query("approx_catalog_top_five")
-def test_a_catalog_within_the_shortlist_is_searched_exactly(spark, data_dir, result):
+def test_the_catalog_search_misses_little_and_nothing_beyond_its_tolerance(spark, data_dir, result):
     model, restaurants = factors_of(spark, data_dir), [key for (key,) in sql_rows(data_dir, RESTAURANT_IDS)]
-    assert_best_lists(entries(result.rows, "user_id"), {user: model.scores(user, restaurants) for user in model.users})
+    best = {user: sorted(model.scores(user, restaurants).values(), reverse=True)[:5] for user in model.users}
+    assert Counter(row.user_id for row in result.rows) == dict.fromkeys(model.users, 5)
+    for row in result.rows:
+        assert row.score == pytest.approx(model.score(row.user_id, row.business_id))
+        assert row.score + 0.1 * abs(row.score) >= best[row.user_id][row["rank"] - 1] - 1e-6
+    assert np.mean([row.score >= best[row.user_id][4] - 1e-6 for row in result.rows]) > 0.99
+
+
+def test_the_catalog_search_scores_a_fraction_of_the_pairs(spark, data_dirs, monkeypatch):
+    model, scan, scored = factors_of(spark, data_dirs["given"]), VectorSearch._scan, []
+
+    def counting_scan(search, visits, salts, items, excluded):
+        scored.append(visits.join(items, "tile").count())
+        return scan(search, visits, salts, items, excluded)
+
+    monkeypatch.setattr(VectorSearch, "_scan", counting_scan)
+    rows = [(kind, key, 0, side[key].tolist()) for kind, side in zip(("user", "business"), model) for key in side]
+    table = frame(spark, rows, "kind string, entity_id string, entity_no bigint, factors array<double>")
+    from_whole_catalog(FactorModel(table, 5), load(spark, data_dirs["given"], "businesses"))
+    restaurants = model.businesses.keys() & {key for (key,) in sql_rows(data_dirs["given"], RESTAURANT_IDS)}
+    assert sum(scored) < 0.5 * len(model.users) * len(restaurants)
 
 
 @pytest.mark.query("als_scope_top_five")

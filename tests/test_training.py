@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.model_support import RATING_SCHEMA, Factors, correlation, factors_of, fit, ratings_of, ridge
-from tests.support import assert_same_rows, frame, sql_rows
+from tests.support import assert_same_rows, frame, large_scale_routes, settings, sql_rows
 from venuerec.model import evaluation, factors
 from venuerec.model.baseline import adjusted_means
 from venuerec.model.factors import FactorModel
@@ -178,8 +178,6 @@ def test_ids_that_share_a_hash_still_get_numbers_of_their_own(odd_ratings, as_if
     assert min(number for _, number in ids) < 0
     decoded = [(ids["user", user], ids["business", item], stars) for user, item, stars in matrix.cells.collect()]
     assert_same_rows(decoded, rows)
-    model_error, mean_error = mean_absolute_errors(Factors.of(factors.factorize(matrix, Settings())), ratings)
-    assert model_error < mean_error
 
 
 def test_salted_layout_gives_the_same_trace_and_biases(odd_ratings, as_if_large, tmp_path):
@@ -192,11 +190,16 @@ def test_salted_layout_gives_the_same_trace_and_biases(odd_ratings, as_if_large,
     assert np.sqrt(np.mean(np.square(errors))) == pytest.approx(expected_trace(ratings, 2)[-1][2])
 
 
-def test_an_entity_too_busy_for_one_task_is_solved_from_sums(spark, odd_ratings, monkeypatch):
-    monkeypatch.setattr(factors, "SPARK_ML_MAX_RATINGS_OF_ONE", 10)
-    monkeypatch.setattr(factors, "ALS", None)
-    ratings, _ = odd_ratings
-    model_error, mean_error = mean_absolute_errors(fit(spark, ratings), ratings)
+def test_factors_depend_neither_on_partitions_nor_on_splitting_the_busiest_entities(spark, odd_dir, odd_ratings):
+    expected, rows = factors_of(spark, odd_dir), odd_ratings[1].repartition(5)
+    with large_scale_routes(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        matrix = RatingMatrix.of(rows)
+        with matrix.laid_out() as layout:
+            assert layout.partitions > 1 and layout.salts
+        found = Factors.of(factors.factorize(matrix, Settings()))
+    for side, expected_side in zip(found, expected):
+        assert side == {key: pytest.approx(vector, abs=1e-7) for key, vector in expected_side.items()}
+    model_error, mean_error = mean_absolute_errors(found, odd_ratings[0])
     assert model_error < mean_error
 
 

@@ -14,3 +14,6 @@ CAPPED_DOCUMENTS = 150
 
 # Seconds between the micro-batches of a running stream.
 BATCH_SECONDS = 10
+
+# Bytes of stored input that a micro-batch takes on, however large the backlog.
+BATCH_BYTES = 2 * 1024**3

@@ -108,7 +108,7 @@ class RatingStore:
 
     def __init__(self, spark: SparkSession, path: str):
         kept = {name: f"max_by({name}, {PRECEDENCE})" for name in ("inserted_in", "written_in", "replaced_stars")}
-        self.table = MergingTable(spark, path, self.SCHEMA, lambda rows: _latest(rows, **kept))
+        self.table = MergingTable(spark, path, self.SCHEMA, lambda rows: _latest(rows, **kept), clustered_by="user_id")
 
     def read(self) -> DataFrame:
         return self.table.read().select(*PAIR, "stars", "review_date", "inserted_in", "written_in")

@@ -1,10 +1,8 @@
 """The factor model: training it, storing it and scoring pairs with it."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +18,6 @@ from venuerec.runtime.scratch import materialize, materialize_with_totals
 from venuerec.runtime.sizing import is_small, reusable
 from venuerec.sources.tables import Table
 
-# Spark ML numbers entities with 32 bits and solves each of them in a single task. Beyond these
-# limits training switches to the solver built on sums.
-SPARK_ML_LOWEST_NUMBER = -(2**31)
-SPARK_ML_MAX_RATINGS_OF_ONE = 10_000_000
-
-# Spark ML sends a message for each pair of a user block and a business block. The first few blocks
-# are added for parallelism alone; more only as long as a pair keeps this many ratings.
-MIN_BLOCK_RATINGS = 40_000
-FIRST_BLOCKS = 8
-BLOCK_PAIR_RATINGS = 50_000
-
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -79,22 +66,31 @@ def train(ratings: DataFrame, settings: Settings = Settings(), by: Sequence[str]
 
 
 def train_and_save(
-    ratings: DataFrame, destination: Table, settings: Settings = Settings(), token: str | None = None
+    ratings: DataFrame,
+    destination: Table,
+    settings: Settings = Settings(),
+    token: str | None = None,
+    earlier: FactorModel | None = None,
 ) -> FactorModel:
     """Like `train`, writing the model straight to the table in which it replaces any earlier one."""
-    return factorize(RatingMatrix.of(ratings), settings).save(destination, token)
+    return factorize(RatingMatrix.of(ratings), settings, earlier).save(destination, token)
 
 
-def factorize(matrix: RatingMatrix, settings: Settings) -> FactorModel:
-    """The fitted model as a plan that is yet to be saved or materialized."""
+def factorize(matrix: RatingMatrix, settings: Settings, earlier: FactorModel | None = None) -> FactorModel:
+    """The fitted model as a plan that is yet to be saved or materialized.
+
+    A business starts from its factors in any `earlier` model, or else from a hash of its id and the seed.
+    """
     if matrix.rating_count == 0:
         return FactorModel(matrix.dictionary.selectExpr("*", "CAST(NULL AS array<double>) AS factors"), settings.rank)
-    suits_spark_ml = all(
-        extent.lowest_number >= SPARK_ML_LOWEST_NUMBER and extent.most_ratings <= SPARK_ML_MAX_RATINGS_OF_ONE
-        for extent in matrix.extents.values()
-    )
-    solve = _solve_with_spark_ml if suits_spark_ml else _solve_with_sums
-    return FactorModel(matrix.with_ids(*solve(matrix, settings), "factors"), settings.rank)
+    draw = f"pmod(xxhash64(business_id, k, {settings.seed:d}), 1000003) / 1000003D"
+    factors = F.expr(f"transform(sequence(1, {settings.rank}), k -> {draw})")
+    businesses = entries(matrix.dictionary, BUSINESS)
+    if earlier:
+        businesses = businesses.join(earlier.vectors(BUSINESS), "business_id", "left")
+        factors = F.coalesce("factors", factors)
+    fit = alternate(matrix, businesses.withColumn("factors", factors), settings)
+    return FactorModel(matrix.with_ids(fit.users, fit.businesses, "factors"), settings.rank)
 
 
 def score_known_pairs(model: FactorModel, pairs: DataFrame, ratings: DataFrame) -> Outcome:
@@ -117,7 +113,8 @@ def fold_in_users(model_path: str, ratings: DataFrame, regularization: float = S
     model = FactorModel.load(spark, model_path)
     by_new_users = lookup_join(ratings, model.vectors(USER).select("user_id"), ["user_id"], "anti")
     rated = materialize(lookup_join(by_new_users, model.vectors(BUSINESS), ["business_id"], "inner", ratings), "rated")
-    fitted = fit_vectors(rated, "user_id", Settings(rank=model.rank, regularization=regularization))
+    as_they_lie = rated.withColumn("split", F.lit(True)).sortWithinPartitions("user_id")
+    fitted = fit_vectors(as_they_lie, "user_id", Settings(rank=model.rank, regularization=regularization))
     users = materialize(fitted.select("user_id", "rating_count", "factors"), "users")
 
     added = users.selectExpr(
@@ -130,38 +127,3 @@ def fold_in_users(model_path: str, ratings: DataFrame, regularization: float = S
         users.withColumnRenamed("factors", "user_factors"),
         ["user_id"],
     ).withColumn("score", dot("user_factors", "business_factors", model.rank))
-
-
-def _solve_with_spark_ml(matrix: RatingMatrix, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    blocks = _block_count(matrix.rating_count)
-    fitted = ALS(
-        rank=settings.rank,
-        maxIter=settings.iterations,
-        regParam=settings.regularization,
-        seed=settings.seed,
-        userCol="user_no",
-        itemCol="item_no",
-        ratingCol="stars",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(matrix.cells.selectExpr("int(user_no) AS user_no", "int(item_no) AS item_no", "stars"))
-    users, businesses = (
-        factors.selectExpr(f"bigint(id) AS {side.number}", "CAST(features AS array<double>) AS factors")
-        for side, factors in ((USER, fitted.userFactors), (BUSINESS, fitted.itemFactors))
-    )
-    return users, businesses
-
-
-def _block_count(ratings: int) -> int:
-    """The random start depends on the number of blocks, so that follows the data and not the cluster."""
-    wanted = max(1, min(FIRST_BLOCKS, ratings / MIN_BLOCK_RATINGS), math.sqrt(ratings / BLOCK_PAIR_RATINGS))
-    return 2 ** round(math.log2(wanted))
-
-
-def _solve_with_sums(matrix: RatingMatrix, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    draw = f"pmod(xxhash64(item_no, k, {settings.seed}), 1000003) / 1000003D"
-    start = entries(matrix.dictionary, BUSINESS).selectExpr(
-        "item_no", f"transform(sequence(1, {settings.rank}), k -> {draw}) AS factors"
-    )
-    *_, final = alternate(matrix, start, settings)
-    return final

@@ -1,72 +1,127 @@
-"""Alternating least squares as joins and sums.
+"""Alternating least squares, the same at every size.
 
-Spark ML trains from a random start and gives no access to single steps. This form does, and since
-an entity's normal equations are plain sums, even the busiest one's ratings stay spread over tasks.
+An entity's normal equations are plain sums over its ratings. A task adds them up and solves them for the
+entities that it holds whole; those of a busy entity, whose ratings are spread over several tasks, are
+added up in a second step. So the factors do not depend on how the ratings are partitioned, which Spark
+ML's do, as its random start follows its blocks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.functions.vectors import as_lists, as_matrix
-from venuerec.model.dictionary import BUSINESS, USER
+from venuerec.model.dictionary import BUSINESS, USER, Side, opposite
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.settings import Settings
-from venuerec.runtime.scratch import materialize
+from venuerec.runtime.scratch import Generations, materialize, materialize_with_totals
+
+FITTED_COLUMNS = "rating_count bigint, factors array<double>, squared_error double, penalty double, sums array<double>"
+
+# Rows of (key, split), and for each the products of every two of its factors, its stars and 1.
+Sums = tuple[pa.RecordBatch, np.ndarray]
+
+
+class Fit(NamedTuple):
+    """The final vectors of both sides, and the (squared_error, penalty) after each iteration."""
+
+    users: DataFrame
+    businesses: DataFrame
+    losses: list[tuple[float, float]]
+
+
+def alternate(matrix: RatingMatrix, start: DataFrame, settings: Settings) -> Fit:
+    """Fit users to the business vectors (item_no, factors), then businesses to users, and so on."""
+    businesses, losses, generations = start, [], Generations(start.sparkSession)
+    with matrix.laid_out() as layout:
+
+        def refit(side: Side, others: DataFrame) -> DataFrame:
+            known = others.select(opposite(side).number, "factors")
+            return fit_vectors(layout.grouped_by(side, known, settings.rank), side.number, settings)
+
+        for iteration in range(1, settings.iterations + 1):
+            with generations.next():
+                users = refit(USER, businesses)
+                if iteration == settings.iterations:
+                    users = materialize(users, "users")
+                businesses, totals = materialize_with_totals(
+                    refit(BUSINESS, users), "businesses", error=F.sum("squared_error"), penalty=F.sum("penalty")
+                )
+            losses.append((totals["error"], totals["penalty"]))
+    return Fit(users, businesses, losses)
 
 
 def fit_vectors(rated: DataFrame, key: str, settings: Settings) -> DataFrame:
     """For each `key`, the `factors` that best predict `stars` from the other side's `factors`.
 
+    Each partition must be sorted by key, and a column `split` must mark the keys that are in several.
     The penalty on a vector is weighted by its `rating_count`. `squared_error` and `penalty` are the
     key's share of the loss, the latter for the vectors of both sides.
     """
-    rank, regularization = settings.rank, settings.regularization
-    rows, columns = np.triu_indices(rank)
-    terms = [f"factors[{i}] * factors[{j}]" for i, j in zip(rows, columns)]
-    terms += [f"factors[{i}] * stars" for i in range(rank)] + ["stars * double(stars)", "1D"]
-
-    @F.arrow_udf("array<double>")
-    def solve(sums: pa.Array) -> pa.Array:
-        if len(sums) == 0:
-            return sums
-        totals = as_matrix(sums)
-        gram = np.empty((len(totals), rank, rank))
-        gram[:, rows, columns] = gram[:, columns, rows] = totals[:, : len(rows)]
-        moments, squares, weight = totals[:, len(rows) : -2], totals[:, -2], totals[:, -1] * regularization
-        vectors = np.linalg.solve(gram + weight[:, None, None] * np.eye(rank), moments[..., None])[..., 0]
-        fitted = np.einsum("nij,nj->ni", gram, vectors)
-        error = np.maximum(squares + (vectors * (fitted - 2 * moments)).sum(axis=1), 0)
-        penalty = weight * np.square(vectors).sum(axis=1) + regularization * np.einsum("nii->n", gram)
-        return as_lists(np.column_stack([vectors, error, penalty]))
-
-    sums = F.expr(f"array({', '.join(f'sum({term})' for term in terms)}) AS sums")
-    return (
-        rated.groupBy(key)
-        .agg(F.count("*").alias("rating_count"), sums)
-        .select(key, "rating_count", solve("sums").alias("solution"))
-        .selectExpr(
-            key,
-            "rating_count",
-            f"slice(solution, 1, {rank}) AS factors",
-            f"solution[{rank}] AS squared_error",
-            f"solution[{rank + 1}] AS penalty",
+    schema = f"{key} {rated.schema[key].dataType.simpleString()}, {FITTED_COLUMNS}"
+    any_split = "split" in rated.columns
+    ratings = rated.selectExpr(key, "split" if any_split else "false AS split", "factors", "double(stars) AS stars")
+    fitted = ratings.mapInArrow(lambda batches: _solve(_add_up(map(_products, batches)), settings), schema)
+    if any_split:
+        fitted = materialize(fitted, "fitted")
+        parts = fitted.where("sums IS NOT NULL").selectExpr(key, "false AS split", "sums")
+        together = parts.repartition(key).sortWithinPartitions(key, "sums")
+        fitted = fitted.where("sums IS NULL").union(
+            together.mapInArrow(lambda batches: _solve(_add_up(map(_given_sums, batches)), settings), schema)
         )
-    )
+    return fitted.drop("sums")
 
 
-def alternate(matrix: RatingMatrix, start: DataFrame, settings: Settings) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Yield the user and business vectors after each iteration, from business vectors (item_no, factors)."""
-    businesses = start
-    with matrix.laid_out() as layout:
-        for iteration in range(1, settings.iterations + 1):
-            rated = layout.joined_with(businesses.select("item_no", "factors"), BUSINESS, settings.rank)
-            users = fit_vectors(rated, "user_no", settings)
-            if iteration == settings.iterations:
-                users = materialize(users, "factors")
-            rated = layout.joined_with(users.select("user_no", "factors"), USER, settings.rank)
-            businesses = materialize(fit_vectors(rated, "item_no", settings), "factors")
-            yield users, businesses
+def _products(ratings: pa.RecordBatch) -> Sums:
+    values = np.vstack([as_matrix(ratings["factors"]).T, ratings["stars"].to_numpy(), np.ones(len(ratings))])
+    return ratings.select([0, 1]), np.vstack([row * values[place:] for place, row in enumerate(values)]).T
+
+
+def _given_sums(parts: pa.RecordBatch) -> Sums:
+    return parts.select([0, 1]), as_matrix(parts["sums"])
+
+
+def _add_up(terms: Iterable[Sums]) -> Iterator[Sums]:
+    """One row per run of equal keys. The last run of a batch is held back, as the next may continue it."""
+    held = None
+    for keys, sums in terms:
+        keys, sums = _add_runs(keys, sums)
+        if held:
+            keys, sums = _add_runs(pa.concat_batches([held[0], keys]), np.vstack([held[1], sums]))
+        held = keys[-1:], sums[-1:]
+        if len(keys) > 1:
+            yield keys[:-1], sums[:-1]
+    if held:
+        yield held
+
+
+def _add_runs(keys: pa.RecordBatch, sums: np.ndarray) -> Sums:
+    starts = np.append(0, pc.run_end_encode(keys[0]).run_ends.to_numpy()[:-1])
+    return keys.take(starts), np.add.reduceat(sums, starts)
+
+
+def _solve(totals: Iterable[Sums], settings: Settings) -> Iterator[pa.RecordBatch]:
+    rank, regularization = settings.rank, settings.regularization
+    rows, columns = np.triu_indices(rank + 2)
+    for keys, sums in totals:
+        products = np.empty((len(sums), rank + 2, rank + 2))
+        products[:, rows, columns] = products[:, columns, rows] = sums
+        gram, moments, counts = products[:, :rank, :rank], products[:, rank, :rank], products[:, -1, -1]
+        weight = counts * regularization
+        vectors = np.linalg.solve(gram + weight[:, None, None] * np.eye(rank), moments[..., None])[..., 0]
+        explained = vectors * (2 * moments - np.einsum("nij,nj->ni", gram, vectors))
+        yield pa.record_batch(
+            {
+                keys.column_names[0]: keys[0],
+                "rating_count": counts.astype(np.int64),
+                "factors": as_lists(vectors),
+                "squared_error": np.maximum(products[:, rank, rank] - explained.sum(axis=1), 0),
+                "penalty": weight * np.square(vectors).sum(axis=1) + regularization * np.einsum("nii->n", gram),
+                "sums": pc.if_else(keys["split"], as_lists(sums), None),
+            }
+        )

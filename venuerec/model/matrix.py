@@ -91,17 +91,18 @@ class RatingMatrix:
         tasks = min(cores, math.ceil(self.rating_count / MIN_PARTITION_RATINGS))
         partitions = max(1, tasks, math.ceil(self.rating_count / MAX_PARTITION_RATINGS))
         rows_per_salt = max(MIN_PARTITION_RATINGS, self.rating_count // partitions // 2)
-        cells = reusable(self.cells)
+        cells, salts, copies = reusable(self.cells), {}, {}
+        for side in SIDES:
+            if self.extents[side].most_ratings > rows_per_salt:
+                found = Salts.estimate(cells, [side.number], rows_per_salt, f"{side.kind}_salt")
+                salts |= {side: found} if found.hot else {}
+        for side, found in salts.items():
+            cells = found.salted(cells, by=[opposite(side).number])
+        layout = Layout(self.extents, copies, salts, partitions)
         with ExitStack() as held:
-            copies, salts = {}, {}
             for side in SIDES:
-                rows, keys = cells, [side.number]
-                if self.extents[side].most_ratings > rows_per_salt:
-                    salts[side] = Salts.estimate(cells, keys, rows_per_salt)
-                    rows, keys = salts[side].salted(cells), keys + salts[side].columns
-                in_order = rows.repartition(partitions, *keys).sortWithinPartitions(side.number)
-                copies[side] = held.enter_context(cached(in_order))
-            yield Layout(self.extents, copies, salts)
+                copies[side] = held.enter_context(cached(layout.partitioned(cells, side)))
+            yield layout
 
 
 @dataclass(frozen=True)
@@ -111,16 +112,38 @@ class Layout:
     extents: dict[Side, Extent]
     copies: dict[Side, DataFrame]
     salts: dict[Side, Salts]
+    partitions: int
+
+    def partitioned(self, cells: DataFrame, side: Side) -> DataFrame:
+        """The cells with those of each entity of `side` together, or in several tasks if it is busy."""
+        return cells.repartition(self.partitions, *self._keys(side)).sortWithinPartitions(
+            side.number, opposite(side).number
+        )
 
     def joined_with(self, values: DataFrame, side: Side, numbers_per_row: int) -> DataFrame:
         """The cells with the columns of `values`, which has one row per entity of `side`."""
-        size = self.extents[side].entities * (ROW_OVERHEAD_BYTES + 8 * numbers_per_row)
-        if size <= IN_MEMORY_GROWTH * broadcast_limit(values.sparkSession):
+        if self._fits_broadcast(values, side, numbers_per_row):
             return self.copies[opposite(side)].join(F.broadcast(values), side.number)
-        keys = [side.number]
         if side in self.salts:
-            values, keys = self.salts[side].replicated(values), keys + self.salts[side].columns
-        return self.copies[side].join(values.hint("shuffle_hash"), keys)
+            values = self.salts[side].replicated(values)
+        return self.copies[side].join(values.hint("shuffle_hash"), self._keys(side))
+
+    def grouped_by(self, side: Side, values: DataFrame, numbers_per_row: int) -> DataFrame:
+        """The cells `partitioned` for `side`, with the other side's `values`; `split` marks any busy entity."""
+        cells = self.joined_with(values, opposite(side), numbers_per_row)
+        if self._fits_broadcast(values, opposite(side), numbers_per_row):
+            # Free while the cells are cached in this order; without the cache, Spark drops a sort below a join.
+            cells = cells.sortWithinPartitions(side.number, opposite(side).number)
+        else:
+            cells = self.partitioned(cells, side)
+        return cells.withColumn("split", F.col(self.salts[side].column) > 0) if side in self.salts else cells
+
+    def _keys(self, side: Side) -> list[str]:
+        return [side.number, *(self.salts[side].columns if side in self.salts else [])]
+
+    def _fits_broadcast(self, values: DataFrame, side: Side, numbers_per_row: int) -> bool:
+        size = self.extents[side].entities * (ROW_OVERHEAD_BYTES + 8 * numbers_per_row)
+        return size <= IN_MEMORY_GROWTH * broadcast_limit(values.sparkSession)
 
 
 def _hashed(*columns: str) -> Column:

@@ -1,6 +1,7 @@
 """Recommendation lists from the factor model. Ties always go to the smallest business id."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,7 @@ def for_raters_in_scope(
     """Train on one search's restaurants and list the best of them for everyone who rated any."""
     model = train(ratings_in_scope(businesses, reviews, search), settings)
     lists = (
-        _best_for_users(VectorSearch(DotProduct(model.rank), k), model.vectors(USER), model.vectors(BUSINESS))
+        best_for_users(VectorSearch(DotProduct(model.rank), k).run, model.vectors(USER), model.vectors(BUSINESS))
         .join(entries(model.table, USER, "rating_count AS own_rated"), "user_id")
         .select("user_id", "rank", "own_rated", "business_id", "score", shown_score(["user_id"]))
     )
@@ -80,17 +81,17 @@ def from_whole_catalog(
     businesses: DataFrame,
     k: int = defaults.LIST_LENGTH,
     tolerance: float = 0.1,
-    shortlist: int = 1_024,
+    shortlist: int = 32,
 ) -> DataFrame:
     """Nearly the best restaurants of the whole catalog for every user.
 
     Everyone is scored against the `shortlist` with the longest vectors, and against further ones only
     while those could do better by more than `tolerance`. So no restaurant that is left out scores more
-    than that fraction above the last one listed; 0 makes the lists exact.
+    than that fraction above the last one listed; 0 makes the lists exact. This holds at every size.
     """
     restaurants = model.vectors(BUSINESS).join(listed(businesses.where(is_restaurant())), "business_id", "semi")
-    search = VectorSearch(DotProduct(model.rank, tolerance), k, tile_items=shortlist)
-    return _best_for_users(search, model.vectors(USER), restaurants)
+    search = VectorSearch(DotProduct(model.rank, tolerance), k)
+    return best_for_users(partial(search.run_pruned, first_tile=shortlist), model.vectors(USER), restaurants)
 
 
 def most_similar(model: FactorModel, businesses: DataFrame, search: Search, k: int = defaults.LIST_LENGTH) -> DataFrame:
@@ -141,8 +142,9 @@ def near_each_request(
     return lists.select("request_id", "rank", "route", "business_id", "score", "distance_km")
 
 
-def _best_for_users(search: VectorSearch, users: DataFrame, businesses: DataFrame) -> DataFrame:
-    found = search.run(
+def best_for_users(search: Callable[..., DataFrame], users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """The (user_id, rank, business_id, score) that a vector search finds among the businesses."""
+    found = search(
         users.selectExpr("0 AS pool", "user_id AS probe", "factors AS vector"),
         businesses.selectExpr("0 AS pool", "business_id AS item", "factors AS vector"),
     )

@@ -9,6 +9,7 @@ from venuerec.runtime.scratch import materialize
 
 # A needle is looked up by its anchor: its longest prefix of one of these lengths.
 ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
+ANCHOR = "_anchor"
 
 
 def substring_join(needles: DataFrame, texts: DataFrame, searched_in: Mapping[str, str]) -> DataFrame:
@@ -18,21 +19,35 @@ def substring_join(needles: DataFrame, texts: DataFrame, searched_in: Mapping[st
     none of them may hold nulls. The empty needle is in every text. Texts list their pieces of the
     anchor lengths and meet only the rows whose longest needle starts with one of those pieces.
     """
+    return join_anchored(anchored_needles(needles, searched_in), anchored_texts(texts, searched_in), searched_in)
+
+
+def anchored_needles(needles: DataFrame, searched_in: Mapping[str, str]) -> DataFrame:
     by_length = ", ".join(f"named_struct('length', length({name}), 'needle', {name})" for name in searched_in)
     prefixes = " ".join(f"WHEN _longest.length >= {n} THEN left(_longest.needle, {n})" for n in ANCHOR_LENGTHS)
-    anchored_needles = (
+    return (
         needles.select(*searched_in)
         .distinct()
         .selectExpr("*", f"array_max(array({by_length})) AS _longest")
-        .selectExpr(*searched_in, f"CASE {prefixes} ELSE '' END AS _anchor")
+        .selectExpr(*searched_in, f"CASE {prefixes} ELSE '' END AS {ANCHOR}")
     )
+
+
+def anchored_texts(texts: DataFrame, searched_in: Mapping[str, str]) -> DataFrame:
+    """Each distinct text once for each of its pieces. A stream prepares this side once."""
     all_text = f"concat({', '.join(searched_in.values())})"
     pieces = ", ".join(f"regexp_extract_all({all_text}, '(?s)(?=(.{{{n}}}))')" for n in ANCHOR_LENGTHS)
-    anchored_texts = (
+    return (
         texts.select(*searched_in.values())
         .distinct()
-        .selectExpr("*", f"explode(array_distinct(concat(array(''), {pieces}))) AS _anchor")
+        .selectExpr("*", f"explode(array_distinct(concat(array(''), {pieces}))) AS {ANCHOR}")
     )
-    contained = " AND ".join(f"contains({text}, {needle})" for needle, text in searched_in.items())
-    hits = tiled_join(anchored_texts, anchored_needles, ["_anchor"]).where(contained)
-    return materialize(hits.drop("_anchor"), "hits")
+
+
+def join_anchored(needles: DataFrame, texts: DataFrame, searched_in: Mapping[str, str]) -> DataFrame:
+    return materialize(tiled_join(texts, needles, [ANCHOR]).where(contained(searched_in)).drop(ANCHOR), "hits")
+
+
+def contained(searched_in: Mapping[str, str]) -> str:
+    """The SQL condition that every needle is in its text."""
+    return " AND ".join(f"contains({text}, {needle})" for needle, text in searched_in.items())

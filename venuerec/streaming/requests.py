@@ -1,19 +1,24 @@
-"""Answering requests as they arrive."""
+"""Answering requests as they arrive.
+
+What stands still is prepared once and clustered by the key that a batch looks it up by, so a batch
+reads what it touches and not the whole tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from venuerec import defaults
-from venuerec.jobs.nearby import Surroundings, latest_per_user, places_of
-from venuerec.jobs.ratings import rated_pairs
-from venuerec.jobs.search_batch import ASKER, history_in_scope, match_scopes, scoped, searchable, star_lists
-from venuerec.operators.joins import lookup_join
+from venuerec.jobs.nearby import Surroundings, latest_per_user, places_of, positioned
+from venuerec.jobs.prepared_search import PreparedSearch
+from venuerec.operators.grid import Grid
+from venuerec.operators.joins import narrowed_to
+from venuerec.operators.radius import PLACE, PROBE
 from venuerec.operators.ranking import first_per_group
 from venuerec.runtime.scratch import materialize
-from venuerec.runtime.threads import concurrently
+from venuerec.runtime.sizing import reusable
 from venuerec.sources.inputs import SCHEMAS
-from venuerec.sources.tables import MergingTable, Table
+from venuerec.sources.tables import MergingTable, Table, clustered
 from venuerec.streaming.runner import Batch, Schedule
 
 
@@ -38,16 +43,18 @@ class NearbyLists:
         k: int = defaults.LIST_LENGTH,
     ) -> StreamingQuery:
         """Answer the stream of nearby requests from the businesses as they are when it starts."""
-        places = materialize(places_of(businesses), "places")
+        grid = Grid(radius_km)
+        places = clustered(grid.locate(places_of(businesses), PLACE), "cell")
+
+        def surroundings_of(asking: DataFrame) -> Surroundings:
+            in_reach = narrowed_to(places, grid.cover(positioned(asking), PROBE), ["cell"])
+            return Surroundings.of(asking, reusable(in_reach.drop("cell")), radius_km)
 
         def answer(batch: Batch) -> None:
-            latest, surroundings = concurrently(
-                batch.rows.sparkSession,
-                lambda: materialize(latest_per_user(batch.rows), "requests"),
-                lambda: Surroundings.of(batch.rows, places, radius_km),
-            )
+            latest = materialize(latest_per_user(batch.rows), "requests")
             lists = (
-                surroundings.best_starred(latest, k)
+                surroundings_of(latest)
+                .best_starred(latest, k)
                 .groupBy("request_id")
                 .agg(F.expr("sort_array(collect_list(struct(rank, business_id, stars, distance_km))) AS entries"))
             )
@@ -81,24 +88,11 @@ class SearchRouter:
         k: int = defaults.LIST_LENGTH,
     ) -> StreamingQuery:
         """Answer the stream of search requests from the businesses and reviews as they are when it starts."""
-        restaurants = materialize(searchable(businesses), "restaurants")
+        prepared = PreparedSearch.of(businesses, reviews)
 
         def answer(batch: Batch) -> None:
-            self.answers.append(_routed_answers(batch.rows, restaurants, reviews, k), batch.token)
+            self.answers.append(prepared.route(batch.rows, k), batch.token)
             personal = self.answers.read_commit(batch.token).where("route = 'model'")
             self.model_queue.append(batch.rows.join(personal, "request_id", "semi"), batch.token)
 
         return schedule.start(requests, answer)
-
-
-def _routed_answers(requests: DataFrame, restaurants: DataFrame, reviews: DataFrame, k: int) -> DataFrame:
-    matches = materialize(match_scopes(requests, restaurants), "matches")
-    in_rank_order = F.expr("sort_array(collect_list(struct(rank, name))).name AS names")
-    names = star_lists(matches, k).groupBy("scope").agg(in_rank_order)
-    asking = scoped(requests)
-    history = history_in_scope(requests, matches, rated_pairs(reviews))
-    return lookup_join(lookup_join(asking, names, ["scope"], "left"), history, ASKER, "left", asking).selectExpr(
-        "request_id",
-        "if(own_rated > 0, 'model', 'stars') AS route",
-        "if(own_rated > 0, NULL, nvl(names, array())) AS names",
-    )

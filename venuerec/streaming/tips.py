@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from venuerec.jobs.catalog import listed
 from venuerec.jobs.merge import BUSINESS_DETAILS
 from venuerec.operators.joins import lookup_join, narrowed_to
-from venuerec.runtime.scratch import materialize
 from venuerec.sources.inputs import SCHEMAS
 from venuerec.sources.messages import encode_document
-from venuerec.sources.tables import Table
+from venuerec.sources.tables import Table, clustered
 from venuerec.sources.topics import Broker, as_records
 from venuerec.streaming.runner import Batch, Schedule
 
@@ -27,7 +26,7 @@ class TipEnricher:
         self, tips: DataFrame, businesses: DataFrame, broker: Broker, topic: str, schedule: Schedule
     ) -> StreamingQuery:
         """Enrich the stream of tips, and publish the matched ones as documents that ingest can read."""
-        details = materialize(listed(businesses, *BUSINESS_DETAILS, F.lit(True).alias("matched")), "businesses")
+        details = clustered(listed(businesses, *BUSINESS_DETAILS, F.lit(True).alias("matched")), "business_id")
 
         def enrich(batch: Batch) -> None:
             named = narrowed_to(details, batch.rows, ["business_id"])
