@@ -11,7 +11,7 @@ from venuerec.cli import main
 from venuerec.model.factors import FactorModel
 from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, TIP_LAYOUT
 from venuerec.sources.inputs import SCHEMAS
-from venuerec.sources.tables import read_table
+from venuerec.sources.tables import current_paths, read_table
 
 
 def business(business_id: str, name: str, stars: float, latitude: float) -> dict:
@@ -77,15 +77,48 @@ def test_the_business_dump_is_loaded(spark, run, tmp_path):
     assert [read_table(spark, str(tmp_path / name)).count() for name in ("businesses", "rejected")] == [3, 1]
 
 
-def test_documents_come_from_and_results_go_to_other_data_sources(run, tmp_path):
+def test_documents_come_from_and_results_go_to_other_data_sources(spark, run, tmp_path):
     document = {"Business_Id": "a", "name": "Oak", "stars": 4.5, "latitude": "1", "longitude": "2", "a.b": 0}
     (tmp_path / "old.json").write_text(json.dumps(document))
     run("import-documents --index @index --format json --option path=@old.json")
     assert run("nearby --index @index --output @result --position 1 2") == ["Oak 4.5"]
-    run("export --table @result --format json --option path=@dashboard")
-    (part,) = (tmp_path / "dashboard").glob("part-*")
-    exported = json.loads(part.read_text())
-    assert exported == {"rank": 1, "businessId": "a", "name": "Oak", "stars": "4.5", "location": "1,2"}
+
+    def exported() -> list[dict]:
+        run("export --table @result --format json --option path=@dashboard")
+        (folder,) = current_paths(spark, str(tmp_path / "dashboard"))
+        return [json.loads(line) for part in Path(folder).glob("part-*") for line in part.open()]
+
+    assert exported() == [{"rank": 1, "businessId": "a", "name": "Oak", "stars": "4.5", "location": "1,2"}]
+    run("nearby --index @index --output @result --position 50 50")
+    assert exported() == []
+
+
+def test_flattened_dumps_feed_the_merge_the_load_and_the_search(spark, run, tmp_path):
+    for name, records in (("business", BUSINESSES), ("review", REVIEWS), ("tip", TIPS)):
+        (tmp_path / f"{name}.json").write_text("".join(json.dumps(record) + "\n" for record in records))
+    dumps = "business=@business.json review=@review.json tip=@tip.json"
+    businesses, reviews, tips = run(f"flatten-json {dumps} --output @flat --quarantine @rejected")
+
+    (merged,) = run(f"merge-csv --businesses {businesses} --tips {tips} --output @merged")
+    records = [record for part in Path(merged).glob("part-*") for record in csv.reader(part.open(newline=""))]
+    assert sorted((record[4], record[5], record[10]) for record in records) == [
+        (entry["name"], "", text) for entry in BUSINESSES for text in ("good", "two\nlines")
+    ]
+    run(f"load-csv review --csv {reviews} --output @reviews --quarantine @bad")
+    assert read_table(spark, str(tmp_path / "reviews")).count() == len(REVIEWS)
+    search = f"search --businesses {businesses} --reviews {reviews} --export @export --food thai --top 2"
+    assert run(search) == ["Far 5.0", "Bo 4.5"]
+
+    run("search-dumps --businesses @business.json --reviews @review.json --output @all --users kim new --iterations 2")
+    firsts = read_table(spark, str(tmp_path / "all" / "answers")).where("rank = 1").select("user_id", "route", "name")
+    assert sorted(firsts.collect()) == [("kim", "model", 'Ann\'s, "Best"'), ("new", "stars", "Far")]
+
+
+def test_a_file_without_a_header_is_read_by_the_names_given(spark, run, tmp_path):
+    (tmp_path / "review.csv").write_text("2016-01-01,kim,,a,5\n")
+    layout = "--review-layout date,user_id,,business_id,stars"
+    run(f"load-csv review --csv @review.csv --output @out --quarantine @bad {layout}")
+    assert read_table(spark, str(tmp_path / "out")).select("user_id", "business_id", "stars").first() == ("kim", "a", 5)
 
 
 def test_a_search_is_personal_only_for_a_user_with_history(run, tmp_path):

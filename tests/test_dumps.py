@@ -1,19 +1,29 @@
 """The JSON jobs against a line-by-line reading of the dumps."""
 
 import csv
+import datetime
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, frame, haversine_km, sql_rows
+from tests.model_support import Factors, fit_in_memory, starting_factors
+from tests.support import (
+    assert_best_lists,
+    assert_same_rows,
+    assert_shown_is_rescaled,
+    frame,
+    haversine_km,
+    physical_plan,
+    sql_rows,
+)
 from venuerec.defaults import POSITION
 from venuerec.jobs import dumps
 from venuerec.plans.preparation import BUSINESS_ATTRIBUTES
-from venuerec.sources.inputs import SCHEMAS
+from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS
 from venuerec.sources.tables import read_table
 
 
@@ -175,8 +185,110 @@ def test_half_a_surrogate_pair_and_endless_nesting_do_not_fail_the_job(spark):
     assert_same_rows(dumps.look_up_paths(lines, {"a": "a"}), [(0, "? x 😀 \\ud83d")])
 
 
-def test_keys_that_hold_data_are_refused_instead_of_filling_the_header(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dumps, "MAX_COLUMNS", 3)
-    lines = frame(spark, [(n, "d", f'{{"key{n}": 1}}') for n in range(4)], SCHEMAS["dump_lines"])
-    with pytest.raises(ValueError, match="over 3 columns"):
-        dumps.flatten_to_csv(dumps.with_leaves(lines), str(tmp_path / "out"), str(tmp_path / "bad"))
+def dump(spark, lines: list[str]):
+    return frame(spark, [(number, "d", line) for number, line in enumerate(lines)], SCHEMAS["dump_lines"])
+
+
+def test_a_dump_with_tens_of_thousands_of_columns_is_converted(spark, tmp_path):
+    lines = dump(spark, [json.dumps({f"key{n}": n for n in range(21_000)}), '{"name": "Oak"}'])
+    files = dumps.flatten_to_csv(dumps.with_leaves(lines), str(tmp_path / "out"), str(tmp_path / "bad"))
+    records = [record for part in Path(files.path("d")).glob("part-*") for record in csv.DictReader(part.open())]
+    expected = [("", "Oak"), ("20999", "")]
+    assert sorted((record["key20999"], record["name"]) for record in records) == expected
+    assert_same_rows(files.read("d", ["key20999", "name"]), expected)
+
+
+def test_of_clashing_paths_the_one_written_last_wins(spark):
+    lines = dump(spark, ['{"a.b":1,"a":{"b":2},"a.b":"three"}', '{"a":{"c":1},"a.b":2,"a":{"b":true}}'])
+    found = dumps.with_leaves(lines).select("line_id", "leaves")
+    assert_same_rows(found, [(0, [("a.b", "string", "three")]), (1, [("a.b", "boolean", "True")])])
+
+
+def test_fixed_paths_are_read_as_written_without_python(spark):
+    cases = {
+        '{"a": {"b": 0.0005, "B": 1}}': "0.0005",
+        '{"a": {"b": "true"}}': "true",
+        ' {"a": {"b": 1, "b": false}}': "False",
+        '{"a": {"b": [1.50, "n1", {"s": "é😀\\"\\\\uD83D"}, null]}}': '[1.50,"n1",{"s":"é😀\\"\\\\uD83D"},null]',
+        '{"a": "{\\"b\\": 1}"}': None,
+        '{"a": [{"b": 1}]}': None,
+        '{"a": {"b": {}}, "a.b": 1}': None,
+    }
+    found = dumps.look_up_paths(dump(spark, list(cases)), {"value": "a.b", "other case": "A"})
+    assert_same_rows(found, [(number, value, None) for number, value in enumerate(cases.values())])
+    assert "Python" not in physical_plan(found)
+
+
+def documents_of(lines) -> set[tuple]:
+    """The distinct pairs of a business line's cells with the text of one of its tips."""
+    tips = defaultdict(set)
+    for _, dataset, node in lines:
+        if dataset == "tip":
+            tips[cell(node.get("business_id"))].add(cell(node.get("text")) or "")
+    return {
+        (*(cell(node.get(field)) or "" for field in DOCUMENT_FIELDS[:-1]), text)
+        for _, dataset, node in lines
+        if dataset == "business"
+        for text in tips[cell(node.get("business_id"))]
+    }
+
+
+@pytest.mark.query("flat_csv_merge")
+def test_the_flattened_files_feed_the_merge(data_dir, result):
+    documents = documents_of([line for line in parsed_lines(data_dir) if line[2] is not None])
+    assert result.rows
+    assert_same_rows(result.rows, [document for document in documents if document[0] not in ("", "business_id")])
+
+
+@pytest.mark.query("live_chain_redelivery")
+def test_changed_dumps_grow_the_index_and_replace_the_dashboard(data_dir, result):
+    admitted = [line for line in parsed_lines(data_dir) if status(line[2]) not in ("bad_json", "no_id")]
+    index, expected = [], []
+    for run_no, delivered in enumerate([[line for line in admitted if line[0] % 2 == 0], admitted, []], 1):
+        index, best = index + list(documents_of(delivered)), {}
+        for document in index:
+            stars, *position = (number(document[place].strip(" ")) for place in (2, 8, 9))
+            if None not in (stars, *position) and haversine_km(POSITION, position) < 5:
+                best[document[0]] = max(stars, best.get(document[0], stars))
+        counts = Counter(document[0] for document in index)
+        ranked = enumerate(sorted(best, key=lambda key: (-best[key], key))[:5], 1)
+        expected += [(run_no, rank, key, best[key], counts[key], len(index)) for rank, key in ranked]
+    assert expected
+    assert_same_rows(result.rows, expected)
+
+
+@pytest.mark.query("dump_to_search_result")
+def test_the_flattened_files_feed_the_search(spark, data_dir, result):
+    scope, reviews = defaultdict(list), []
+    for _, dataset, node in parsed_lines(data_dir):
+        cells = defaultdict(str, {key: cell(value) or "" for key, value in (node or {}).items()})
+        key, user, date = (cells[name].strip(" ") for name in ("business_id", "user_id", "date"))
+        if key and (stars := number(cells["stars"].strip(" "))) is not None:
+            wanted = [("restaurant", "categories"), ("indian", "categories"), ("quenmora", "city"), ("qz", "state")]
+            if dataset == "business" and all(word in cells[field].lower() for word, field in wanted):
+                scope[key].append((cells["name"], stars))
+            if dataset == "review" and user and is_date(date):
+                reviews.append((date, stars, user, key))
+    ratings = {(user, key): stars for _, stars, user, key in sorted(reviews) if key in scope}
+    assert {row.training_ratings for row in result.rows} <= {len(ratings)}
+
+    by_model = [row for row in result.rows if row.route == "model"]
+    model = fit_in_memory(ratings, starting_factors(spark, scope)) if ratings else Factors({}, {})
+    scores = {user: model.scores(user, scope) for user in model.users}
+    assert_best_lists([(row.user_id, row["rank"], row.business_id, row.score) for row in by_model], scores)
+    assert_shown_is_rescaled(by_model, "user_id")
+    assert all(row.name == min(scope[row.business_id])[0] for row in by_model)
+
+    best = dict(sorted(version for versions in scope.values() for version in versions if version[0]))
+    names = list(enumerate(sorted(best, key=lambda name: (-best[name], name))[:5], 1))
+    strangers = {user for _, _, user, _ in reviews} - model.users.keys()
+    by_stars = [(row.user_id, row["rank"], *row[4:]) for row in result.rows if row.route == "stars"]
+    expected = [(user, rank, None, name, best[name], best[name]) for user in strangers for rank, name in names]
+    assert_same_rows(by_stars, expected)
+
+
+def is_date(text: str) -> bool:
+    try:
+        return datetime.date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TEXTS
-from tests.support import assert_same_rows, frame, physical_plan, settings
-from venuerec.sources.csv_files import read_records, read_written_csv, with_fields, write_quoted_csv
+from tests.support import assert_same_rows, frame, physical_plan, settings, sql_rows
+from venuerec.sources.csv_files import read_csv_records, read_records, read_written_csv, with_fields, write_quoted_csv
 from venuerec.sources.inputs import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from venuerec.sources.messages import decode_messages, encode_document, recover_documents
 from venuerec.sources.rating_files import parse_rating_lines, rating_line
@@ -42,6 +42,16 @@ def test_records_that_span_lines_and_splits_are_read_whole(spark, tmp_path):
         assert_same_rows(fields.select("a", "b", "c"), records)
 
 
+def test_each_file_is_read_by_its_own_header_or_else_by_the_layout(spark, tmp_path):
+    contents = ['text,x,business_id\n"two\nlines",,a\nshort\n', '"business_id"\nb\n', "c,plain\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_text(content)
+    layout = {"business_id": 0, "text": 1}
+    fields = with_fields(read_csv_records(spark, str(tmp_path), layout), layout)
+    expected = [("a", "two\nlines", False), (None, "short", True), ("b", "", False), ("c", "plain", False)]
+    assert_same_rows(fields.select(*layout, "malformed"), expected)
+
+
 def test_a_file_of_one_line_records_needs_no_regrouping(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes(b'1,"a,b"\r\n2,c\n')
     records = read_records(spark, str(tmp_path))
@@ -129,8 +139,26 @@ def test_only_whole_documents_are_recovered(spark):
 
 @pytest.mark.query("quarantine_recovery")
 @pytest.mark.parametrize("data_dir", ["given"], indirect=True)
-def test_recovered_documents_are_complete(data_dir, result):
-    assert result.rows and all(None not in row for row in result.rows)
+def test_every_whole_single_quoted_message_is_recovered(data_dir, result):
+    quoted = "SELECT message_id FROM topic_messages WHERE payload LIKE '{%''Business_Id'': ''%}' || chr(10)"
+    assert {row.message_id for row in result.rows} > {message_id for (message_id,) in sql_rows(data_dir, quoted)}
+
+
+def test_recovery_keeps_inner_quotes_and_numbers_as_written(spark):
+    payloads = [
+        "{'Business_Id': 'a', 'categories': '['Caf\\u00e9s', 'Bars']', 'name': 'Jo's \"Inn\"', 'stars': 4.50}\n",
+        "[{'Business_Id': 'b', 'latitude': 0.0005, 'name': ''s\\' \\\\'}, {'Business_Id': 'c', 'name': null}]",
+        '{"Business_Id": "d", "stars": 1E1}{"Business_Id": "e", "stars": 1-2}',
+    ]
+    recovered = recover_documents(messages(spark, payloads))
+    assert_same_rows(
+        recovered.select("business_id", "categories", "name", "stars", "latitude"),
+        [
+            ("a", "['Cafés', 'Bars']", "Jo's \"Inn\"", "4.50", None),
+            ("b", None, "'s' \\", None, "0.0005"),
+            ("c", None, None, None, None),
+        ],
+    )
 
 
 def test_kafka_records_get_distinct_message_ids(spark):

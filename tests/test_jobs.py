@@ -1,12 +1,13 @@
 """What the batch jobs store and report besides their result."""
 
+import json
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, physical_plan, sql_rows
-from venuerec.jobs import csv_loads, index, merge, nearby
+from tests.support import assert_same_rows, frame, physical_plan, sql_rows
+from venuerec.jobs import catalog, csv_loads, feeds, index, merge, nearby
 from venuerec.jobs.ratings import RatingStore
 from venuerec.jobs.search import Search, find_restaurants
 from venuerec.model import from_files
@@ -119,3 +120,24 @@ def test_plans_prune_early_and_use_neither_nested_loops_nor_python(spark, odd_di
     plan = physical_plan(named_queries()[name](spark, odd_dir))
     assert expected in plan
     assert not [step for step in ("NestedLoop", "Cartesian", "EvalPython") if step in plan]
+
+
+def test_a_town_lies_where_most_of_its_businesses_do(spark):
+    towns = {
+        "small": [(36.24, -115.1), (36.26, -115.1), (0.0, 0.0)],
+        "wide": [(10.0, 179.9), (10.3, 179.9), (10.0, -179.9), (-5.0, 5.0), (-5.0, 5.0)],
+        "torn": [(1.0, 1.0), (50.0, 50.0)],
+    }
+    rows = [(f"{city}{n}", city, "ST", *position) for city in towns for n, position in enumerate(towns[city])]
+    businesses = frame(spark, rows, "business_id string, city string, state string, latitude double, longitude double")
+    problems = dict.fromkeys(["small2", "wide3", "wide4"], "elsewhere") | dict.fromkeys(["torn0", "torn1"], "undecided")
+    assert_same_rows(catalog.find_misplaced(businesses).select("business_id", "problem"), problems.items())
+
+
+def test_a_feed_stands_alone_and_a_rerun_replaces_all_feeds(spark, odd_dir, tmp_path):
+    documents = load(spark, odd_dir, "index_docs")
+    feeds.write_city_feeds(documents, str(tmp_path))
+    chosen = documents.where("city = 'Quenmora' AND state = 'QZ' AND contains(categories, 'Restaurants')")
+    (town,) = feeds.write_city_feeds(chosen, str(tmp_path)).towns().collect()
+    lines = [json.loads(line) for part in sorted(Path(town.path).glob("part-*")) for line in part.open()]
+    assert [tuple(line.values()) for line in lines] == [row[1:] for row in chosen.orderBy("doc_id").collect()]

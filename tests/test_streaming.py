@@ -10,6 +10,7 @@ from tests.support import Crash, assert_same_rows, crash_after_writes, frame, sq
 from venuerec.model.requests import MatchedSearches
 from venuerec.model.settings import Settings
 from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS, load, load_all
+from venuerec.sources.tables import current_paths
 from venuerec.sources.topics import FolderBroker, as_records
 from venuerec.streaming.chain import LiveChain
 from venuerec.streaming.drill import run_until_crash
@@ -55,15 +56,27 @@ def test_a_drill_makes_the_restart_repeat_a_batch_but_hides_no_real_failure(spar
     assert len({batch.token for batch in seen}) == 3
 
 
-def test_publishing_keeps_to_the_rate_limit(spark, tmp_path, backlog):
+def numbered_lines(spark, count: int, prefix: str = ""):
+    return spark.range(count).repartition(3).selectExpr("id AS line_id", "'t' AS dataset", f"'{prefix}' || id AS line")
+
+
+def test_publishing_keeps_to_the_rate_limit_and_the_order(spark, tmp_path, backlog):
     broker = FolderBroker(spark, str(tmp_path / "topics"))
-    lines = spark.range(10, numPartitions=1).selectExpr("'t' AS dataset", "string(id) AS line")
-    query = publish_lines(lines, broker, 4, backlog)
-    query.awaitTermination()
-    assert sorted(batch.numInputRows for batch in query.recentProgress) == [2, 4, 4]
+    publish_lines(numbered_lines(spark, 10), broker, 4, backlog).awaitTermination()
+    batches = (spark.read.parquet(folder).collect() for folder in current_paths(spark, str(tmp_path / "topics")))
+    assert [sorted(int(row.value) for row in batch) for batch in batches] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
     assert_same_rows(broker.contents(), [("t", None, f"{number}\n") for number in range(10)])
 
 
+def test_a_rerun_sends_new_lines_and_changed_sources_but_nothing_twice(spark, tmp_path, backlog):
+    broker, index = FolderBroker(spark, str(tmp_path / "topics")), RawIndex(spark, str(tmp_path / "index"))
+    for count, prefix in ((5, ""), (9, ""), (9, ""), (2, "new ")):
+        publish_lines(numbered_lines(spark, count, prefix), broker, 3, backlog).awaitTermination()
+    ingest(broker.subscribe("t"), index, Schedule.backlog(str(tmp_path / "ingesting"))).awaitTermination()
+    payloads = [row.payload for row in index.quarantine.read().orderBy("message_id").collect()]
+    assert payloads == [f"{line}\n" for line in (*range(9), "new 0", "new 1")]
+
+
 def test_a_running_consumer_picks_up_later_messages(spark, tmp_path):
     broker, index = FolderBroker(spark, str(tmp_path / "topics")), RawIndex(spark, str(tmp_path / "index"))
     query = ingest(broker.subscribe("t"), index, Schedule(str(tmp_path / "progress"), interval_seconds=0.1))

@@ -5,35 +5,39 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec import defaults
-from venuerec.jobs import csv_loads, dumps, index, merge
+from venuerec.jobs import csv_loads, dumps, feeds, index, merge
 from venuerec.jobs.nearby import publish_best_starred
 from venuerec.jobs.ratings import latest_ratings
 from venuerec.jobs.search import Search
 from venuerec.model import from_files
 from venuerec.model.factors import FactorModel, train_and_save
+from venuerec.model.from_dumps import StaticChain
 from venuerec.model.recommend import near_each_request
 from venuerec.model.requests import answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans import named_queries
 from venuerec.runtime.session import get_session
+from venuerec.sources import csv_files
 from venuerec.sources.connectors import Connector
-from venuerec.sources.csv_files import read_records
+from venuerec.sources.csv_files import Layout, read_csv_records, read_records
 from venuerec.sources.tables import Table, current_paths, read_table, store
 from venuerec.sources.text_files import read_lines
 from venuerec.sources.topics import Broker, FolderBroker, KafkaBroker
 from venuerec.streaming import ingest as consumer
-from venuerec.streaming.chain import LiveChain
+from venuerec.streaming.chain import LINES_PER_BATCH, LiveChain, Relay
 from venuerec.streaming.publish import publish_files
 from venuerec.streaming.runner import Schedule
 
 Command = Callable[[SparkSession, Namespace], None]
 
 CSV_LOADERS = {"business": csv_loads.load_business_csv, "review": csv_loads.load_review_csv}
+LAYOUTS = {"business": csv_files.BUSINESS_LAYOUT, "review": csv_files.REVIEW_LAYOUT, "tip": csv_files.TIP_LAYOUT}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,8 +54,9 @@ def flatten_json(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_csv(spark: SparkSession, args: Namespace) -> None:
-    """Merge the positional business and tip CSV files into the quoted eleven-field CSV."""
-    merge.merge_csv_files(spark, args.businesses, args.tips, args.output, args.single_file)
+    """Merge the business and tip CSV files into the quoted eleven-field CSV."""
+    layouts = args.business_layout, args.tip_layout
+    merge.merge_csv_files(spark, args.businesses, args.tips, args.output, args.single_file, *layouts)
     print(*current_paths(spark, args.output))
 
 
@@ -62,8 +67,9 @@ def csv_to_json(spark: SparkSession, args: Namespace) -> None:
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
-    """Load a positional business or review CSV file into a typed table."""
-    CSV_LOADERS[args.kind](read_records(spark, args.csv), args.output, args.quarantine)
+    """Load business or review CSV files into a typed table."""
+    layout = getattr(args, f"{args.kind}_layout")
+    CSV_LOADERS[args.kind](read_csv_records(spark, args.csv, layout), args.output, args.quarantine, layout)
 
 
 def load_json(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +78,7 @@ def load_json(spark: SparkSession, args: Namespace) -> None:
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Send the lines of files to message topics at a limited rate."""
+    """Send the lines of files that were not sent yet to message topics, in order and at a limited rate."""
     files, broker = dict(args.files), _broker(spark, args)
     publish_files(spark, files, broker, args.lines_per_batch, _schedule(args)).awaitTermination()
 
@@ -97,8 +103,9 @@ def import_documents(spark: SparkSession, args: Namespace) -> None:
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write a stored table to any Spark data source, such as the index behind a dashboard."""
-    _connector(args).write(read_table(spark, args.table), args.mode)
+    """Replace the content of any Spark data source, such as the index behind a dashboard, with a stored table."""
+    write = _connector(args).append if args.append else _connector(args).replace
+    write(read_table(spark, args.table))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -113,20 +120,42 @@ def nearby(spark: SparkSession, args: Namespace) -> None:
 
 
 def chain(spark: SparkSession, args: Namespace) -> None:
-    """Take business and tip dumps through every stage up to the nearby list."""
-    best = LiveChain(spark, args.output, _vicinity(args), args.top).run_on_files(args.businesses, args.tips)
-    _print_list(best, "name", "stars")
+    """Take business and tip dumps through every stage up to the nearby list; changed dumps add to the index."""
+    stages = LiveChain(spark, args.output, _vicinity(args), args.top)
+    lines = stages.read_dumps(args.businesses, args.tips)
+    if args.dashboard:
+        shown = stages.refresh_dashboard(lines, Connector("json", {"path": args.dashboard}))
+        _print_list(shown, "business_id", "stars")
+    else:
+        _print_list(stages.run(lines), "name", "stars")
+
+
+def replay_csv(spark: SparkSession, args: Namespace) -> None:
+    """Send the new records of a growing merged CSV file through a topic into the raw index, in file order."""
+    Relay(spark, args.output, args.lines_per_batch).run_on_merged(read_records(spark, args.csv))
+
+
+def city_feeds(spark: SparkSession, args: Namespace) -> None:
+    """Cut the restaurants of the raw index into one JSON-lines feed per town."""
+    print(feeds.write_city_feeds(consumer.RawIndex(spark, args.index).documents.read(), args.output).root)
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
-    """Answer one search from the positional business and review CSV files."""
-    wanted = Search(args.food, args.city, args.state)
+    """Answer one search from the business and review CSV files."""
+    wanted, layouts = Search(args.food, args.city, args.state), (args.business_layout, args.review_layout)
     answer = from_files.answer_from_csv_files(
-        spark, args.businesses, args.reviews, wanted, args.user, args.export, _settings(args), args.top
+        spark, args.businesses, args.reviews, wanted, args.user, args.export, _settings(args), args.top, layouts
     )
     _print_list(answer.rows, "name", "shown")
 
 
+def search_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Answer one search from the JSON dumps, for the users named or for every reviewer."""
+    stages = StaticChain(spark, args.output, Search(args.food, args.city, args.state), _settings(args), args.top)
+    stages.run_on_files(args.businesses, args.reviews, args.users)
+    print(*current_paths(spark, f"{args.output}/answers"))
+
+
 def score_files(spark: SparkSession, args: Namespace) -> None:
     """Train on a '::' rating file and store each user's best lines of a candidate file."""
     lines = from_files.read_rating_files(spark, args.ratings, args.candidates)
@@ -179,9 +208,11 @@ def build_parser() -> ArgumentParser:
         return options
 
     add(flatten_json, "output quarantine").add_argument("dumps", type=_pair, nargs="+", metavar="NAME=PATH")
-    add(merge_csv, "businesses tips output").add_argument("--single-file", action="store_true")
+    options = add(merge_csv, "businesses tips output", partial(_layout_options, "business", "tip"))
+    options.add_argument("--single-file", action="store_true")
     add(csv_to_json, "csv output quarantine")
-    add(load_csv, "csv output quarantine").add_argument("kind", choices=CSV_LOADERS)
+    search_layouts = partial(_layout_options, "business", "review")
+    add(load_csv, "csv output quarantine", search_layouts).add_argument("kind", choices=CSV_LOADERS)
     add(load_json, "dump output quarantine")
 
     options = add(publish, "progress", _stream_options)
@@ -192,14 +223,18 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--distinct", action="store_true", help="drop documents that were sent before")
     add(follow_nearby, "index output progress", _stream_options, _vicinity_options, _list_options).add_argument("topic")
     add(import_documents, "index", _connector_options)
-    add(export, "table", _connector_options).add_argument("--mode", default="append", help="a Spark save mode")
+    add(export, "table", _connector_options).add_argument("--append", action="store_true", help="keep what is there")
     add(compact, "index")
     add(nearby, "index output", _vicinity_options, _list_options)
-    add(chain, "businesses tips output", _vicinity_options, _list_options)
-
-    options = add(search, "businesses reviews export", _model_options, _list_options)
-    for name in ("food", "city", "state", "user"):
-        options.add_argument(f"--{name}", default="")
+    options = add(chain, "businesses tips output", _vicinity_options, _list_options)
+    options.add_argument("--dashboard", metavar="PATH", help="a folder whose JSON documents the list replaces")
+    add(replay_csv, "csv output").add_argument("--lines-per-batch", type=int, default=LINES_PER_BATCH)
+    add(city_feeds, "index output")
+
+    options = add(search, "businesses reviews export", _search_options, search_layouts, _model_options, _list_options)
+    options.add_argument("--user", default="")
+    options = add(search_dumps, "businesses reviews output", _search_options, _model_options, _list_options)
+    options.add_argument("--users", nargs="+", default=[], metavar="ID")
     add(score_files, "ratings candidates output", _model_options, _list_options)
     add(train, "reviews output", _model_options)
     add(answer, "requests businesses reviews output", _model_options, _list_options)
@@ -218,6 +253,29 @@ def _stream_options(options: ArgumentParser) -> None:
     options.add_argument("--backlog", action="store_true", help="work off what is there without pauses, then end")
 
 
+def _search_options(options: ArgumentParser) -> None:
+    for name in ("food", "city", "state"):
+        options.add_argument(f"--{name}", default="")
+
+
+def _layout_options(first_kind: str, second_kind: str, options: ArgumentParser) -> None:
+    for kind in (first_kind, second_kind):
+        options.add_argument(
+            f"--{kind}-layout",
+            type=partial(_layout, kind),
+            default=LAYOUTS[kind],
+            metavar="NAME,NAME,...",
+            help=f"the column names of {kind} files that have no header",
+        )
+
+
+def _layout(kind: str, header: str) -> Layout:
+    names = header.split(",")
+    if missing := [name for name in LAYOUTS[kind] if name not in names]:
+        raise argparse.ArgumentTypeError(f"{header!r} lacks {', '.join(missing)}")
+    return {name: names.index(name) for name in LAYOUTS[kind]}
+
+
 def _connector_options(options: ArgumentParser) -> None:
     options.add_argument("--format", required=True, help="the name of the data source")
     options.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE")

@@ -20,11 +20,10 @@ def raw_fields(record: Column | str) -> Column:
     return F.when(has_form(record, RECORD), fields)
 
 
-def field_value(fields: str, position: int) -> Column:
-    """The unquoted field at a zero-based position of `raw_fields`; null beyond the last one."""
-    raw = f"get({fields}, {position})"
-    unquoted = f"""replace(substring({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return F.expr(f"""if(startswith({raw}, '"'), {unquoted}, {raw})""")
+def unquoted(raw: Column) -> Column:
+    """The value of one of the `raw_fields`."""
+    content = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw.startswith('"'), content).otherwise(raw)
 
 
 def csv_field(value: Column) -> Column:

@@ -1,12 +1,11 @@
 """Schema-less access to nested JSON lines.
 
 Spark's JSON readers fold the case of keys, merge conflicting types and reformat numbers, all of
-which flattening must preserve. These Arrow functions therefore decode each line in Python.
+which flattening must preserve. Without a schema to go by, each line is therefore decoded in Python.
 """
 
 import json
 import re
-from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -24,43 +23,40 @@ def leaves(line: Column | str) -> Column:
 
     Null if the line is not one strict JSON object. Where two paths give one name, the last wins.
     """
-    return _entries(line, lambda node: list(_flatten(node, "", {}).values()))
-
-
-def values_at(line: Column | str, paths: Sequence[str]) -> Column:
-    """One (path, kind, text) for each dotted path, in order; what is absent has kind 'null'.
-
-    Null if the line is not one strict JSON object.
-    """
-    routes = [(path, path.split(".")) for path in paths]
-    return _entries(line, lambda node: [_entry(path, _follow(node, keys)) for path, keys in routes])
-
-
-class _Number(str):
-    """A JSON number, kept as it was written."""
-
-
-def _entries(line: Column | str, pick: Callable[[dict], list[Entry]]) -> Column:
-    """What `pick` finds in each line that is an object."""
 
     def of_line(text: str, decoder: json.JSONDecoder) -> list[Entry] | None:
         if "\\u" in text:
             text = SURROGATE_ESCAPE.sub(lambda escape: "?" if escape[1] else escape[0], text)
         try:
             node = decoder.decode(text)
-            return pick(node) if type(node) is dict else None
+            return list(_flatten(node, "", {}).values()) if type(node) is dict else None
         except (ValueError, RecursionError):
             return None
 
     @F.arrow_udf("array<struct<name: string, kind: string, text: string>>")
     def json_entries(lines: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+        decoder = json.JSONDecoder(
+            object_pairs_hook=_in_final_order, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant
+        )
         entry = pa.struct([(field, pa.string()) for field in ("name", "kind", "text")])
         return pa.array([of_line(text or "", decoder) for text in lines.to_pylist()], pa.list_(entry))
 
     return json_entries(F.try_validate_utf8(line))
 
 
+class _Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def _in_final_order(pairs: list[tuple[str, object]]) -> dict:
+    """An object in which a repeated key stands where it was last written, not first."""
+    node = dict(pairs)
+    if len(node) < len(pairs):
+        for key, _ in pairs:
+            node[key] = node.pop(key)
+    return node
+
+
 def _reject_constant(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -97,9 +93,3 @@ def _flatten(node: dict, prefix: str, found: dict[str, Entry]) -> dict[str, Entr
         else:
             found[name] = _entry(name, value)
     return found
-
-
-def _follow(node: object, keys: Sequence[str]) -> object:
-    for key in keys:
-        node = node.get(key) if type(node) is dict else None
-    return node

@@ -1,4 +1,4 @@
-"""Loading positional CSV records, given as (record_id, line), into typed tables."""
+"""Loading CSV records, given as (record_id, line) and perhaps their `header`, into typed tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from venuerec.functions.geo import on_globe
 from venuerec.functions.text import calendar_date, cast_if, decimal_number, midnight_ms
 from venuerec.jobs.outcome import Judged, Outcome, judge, load_or_quarantine
-from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, Layout, is_malformed, with_fields
+from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, Layout, with_fields
 
 BUSINESS_TEXT = ("business_id", "name", "city", "state", "categories", "full_address")
 BUSINESS_COLUMNS = (*BUSINESS_TEXT, "stars", "review_count", "latitude", "longitude")
@@ -25,7 +25,7 @@ def judge_businesses(records: DataFrame, layout: Layout = BUSINESS_LAYOUT) -> Ju
         }
     )
     checks = {
-        "malformed": is_malformed(layout),
+        "malformed": F.col("malformed"),
         "header": F.col("is_header"),
         "no_id": F.isnull("business_id"),
         "bad_stars": F.isnull("stars"),
@@ -41,7 +41,7 @@ def judge_searchable_businesses(records: DataFrame, layout: Layout = BUSINESS_LA
         {"is_header": F.col("stars") == "stars", "business_id": F.trim("business_id"), "stars": decimal_number("stars")}
     )
     checks = {
-        "malformed": is_malformed(needed),
+        "malformed": F.col("malformed"),
         "header": F.col("is_header"),
         "no_id": F.col("business_id") == "",
         "bad_stars": F.isnull("stars"),
@@ -56,7 +56,7 @@ def judge_reviews(records: DataFrame, layout: Layout = REVIEW_LAYOUT) -> Judged:
         {"is_header": F.col("stars") == "stars", "stars": decimal_number("stars"), "review_date": calendar_date("date")}
     )
     checks = {
-        "malformed": is_malformed(layout),
+        "malformed": F.col("malformed"),
         "header": F.col("is_header"),
         "no_id": F.expr("user_id = '' OR business_id = ''"),
         "bad_stars": F.isnull("stars"),

@@ -4,7 +4,7 @@ The input is always a DataFrame of (line_id, dataset, line); `convert_json_files
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
@@ -12,20 +12,18 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuerec.functions import json_text
 from venuerec.functions.geo import on_globe
-from venuerec.functions.json_leaves import leaves, values_at
+from venuerec.functions.json_leaves import leaves
 from venuerec.functions.text import DECIMAL, INTEGER, cast_if, has_form, or_empty
 from venuerec.jobs.outcome import Outcome, judge, load_or_quarantine
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.sizing import spread, with_computed_once
 from venuerec.runtime.threads import concurrently
-from venuerec.sources.csv_files import read_written_csv, write_csv_with_header
+from venuerec.sources.csv_files import read_csv_with_nulls, write_csv_with_header
 from venuerec.sources.tables import Table, store
 from venuerec.sources.text_files import read_lines
 
-# Column names that one conversion accepts. More means that keys hold data and do not suit a CSV file.
-MAX_COLUMNS = 20_000
-
 CONCURRENT_WRITES = 4
 
 LEAF_KINDS = ("array", "boolean", "null", "number", "string")
@@ -68,9 +66,19 @@ def look_up_paths(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
 
 
 def _with_values(lines: DataFrame, paths: Mapping[str, str]) -> DataFrame:
-    found = with_computed_once(spread(lines), "_values", values_at("line", list(paths.values())))
-    values = (f"_values[{index}] AS `{column}`" for index, column in enumerate(paths))
-    return found.selectExpr("line_id", "line", "_values IS NOT NULL AS is_object", *values)
+    """Add `is_object`, and for each {column: dotted path} the (kind, text) found there."""
+    routes, line = {column: path.split(".") for column, path in paths.items()}, F.col("line")
+    top = json_text.members(json_text.marked(line), (keys[0] for keys in routes.values()))
+    values = []
+    for first_key, *inner_keys in routes.values():
+        value = json_text.member(F.col("_top"), first_key)
+        for key in inner_keys:
+            value = json_text.member(json_text.members(value, [key]), key)
+        values.append(value)
+    judged = with_computed_once(spread(lines), "is_object", json_text.is_strict_object(line))
+    found = with_computed_once(with_computed_once(judged, "_top", top), "_values", F.array(*values))
+    described = (json_text.described(F.col("_values")[index]).alias(column) for index, column in enumerate(paths))
+    return found.select("line_id", "line", "is_object", *described)
 
 
 def load_business_dump(lines: DataFrame, table_path: str, quarantine_path: str) -> Outcome:
@@ -117,7 +125,7 @@ class FlatFiles:
         """The wanted columns of a dataset as text; a column that it lacks is empty."""
         if dataset not in self.columns:
             return self.spark.range(0).select(*(F.lit("").alias(name) for name in wanted))
-        fields = {name: F.col(f"c{index}") for index, name in enumerate(self.columns[dataset]) if name in wanted}
+        fields = {name: or_empty(f"c{index}") for index, name in enumerate(self.columns[dataset]) if name in wanted}
         return self._records(dataset).select(*(fields.get(name, F.lit("")).alias(name) for name in wanted))
 
     def cells(self) -> DataFrame:
@@ -127,7 +135,7 @@ class FlatFiles:
 
     def _records(self, dataset: str) -> DataFrame:
         fields = [f"c{index}" for index in range(len(self.columns[dataset]))]
-        return read_written_csv(self.spark, self.path(dataset), ["line_id", *fields], header=True)
+        return read_csv_with_nulls(self.spark, self.path(dataset), ["line_id", *fields], header=True)
 
     def _cells(self, dataset: str) -> DataFrame:
         records = self._records(dataset)
@@ -147,13 +155,22 @@ def convert_json_files(
     spark: SparkSession, json_paths: Mapping[str, str], output_path: str, quarantine_path: str
 ) -> FlatFiles:
     """Flatten JSON-lines files, given as {dataset: path}, into one CSV folder each."""
-    return flatten_to_csv(with_leaves(read_lines(spark, json_paths)), output_path, quarantine_path)
+    return flatten_datasets(read_lines(spark, json_paths), json_paths, output_path, quarantine_path)
+
 
+def flatten_datasets(lines: DataFrame, datasets: Collection[str], output_path: str, quarantine_path: str) -> FlatFiles:
+    """Flatten just these datasets of the lines."""
+    parsed = with_leaves(lines.where(F.col("dataset").isin(*datasets)))
+    return flatten_to_csv(parsed, output_path, quarantine_path, datasets)
 
-def flatten_to_csv(parsed: DataFrame, output_path: str, quarantine_path: str) -> FlatFiles:
+
+def flatten_to_csv(
+    parsed: DataFrame, output_path: str, quarantine_path: str, datasets: Collection[str] = ()
+) -> FlatFiles:
     """Write lines from `with_leaves` as CSV under the superset of their dataset's column names.
 
     Lines without leaves go to the quarantine table. Both outputs replace those of an earlier run.
+    The `datasets` named get a folder even if they have no lines.
     """
     spark = parsed.sparkSession
     kept = ["dataset", "line_id", "leaves.name AS names", "leaves.text AS texts"]
@@ -161,7 +178,7 @@ def flatten_to_csv(parsed: DataFrame, output_path: str, quarantine_path: str) ->
     accepted, rejected = parsed.where("names IS NOT NULL"), parsed.where("names IS NULL")
     columns, _ = concurrently(
         spark,
-        lambda: _column_names(accepted),
+        lambda: _column_names(accepted, datasets),
         lambda: store(rejected.select("dataset", "line_id", "line"), quarantine_path),
     )
 
@@ -186,12 +203,10 @@ def _write_dataset(accepted: DataFrame, dataset: str, files: FlatFiles) -> None:
     )
 
 
-def _column_names(accepted: DataFrame) -> dict[str, list[str]]:
+def _column_names(accepted: DataFrame, datasets: Collection[str]) -> dict[str, list[str]]:
     """The sorted header of each dataset."""
-    pairs = accepted.select("dataset", F.explode_outer("names")).distinct().head(MAX_COLUMNS + 1)
-    if len(pairs) > MAX_COLUMNS:
-        raise ValueError(f"the dumps have over {MAX_COLUMNS} columns; see column_superset for the cause")
-    headers: dict[str, list[str]] = {}
+    pairs = accepted.select("dataset", F.explode_outer("names")).distinct().collect()
+    headers: dict[str, list[str]] = {dataset: [] for dataset in datasets}
     for dataset, name in pairs:
         headers.setdefault(dataset, []).extend([] if name is None else [name])
     return {dataset: sorted(names) for dataset, names in sorted(headers.items())}

@@ -11,7 +11,8 @@ from venuerec.functions.geo import arc_degrees, distance_km, fixed_point, on_glo
 from venuerec.functions.text import decimal_number, place_name
 from venuerec.jobs.catalog import listed
 from venuerec.jobs.outcome import Outcome, fault_counts, judge, report
-from venuerec.operators.ranking import first_per_group, top_overall
+from venuerec.operators.joins import lookup_join
+from venuerec.operators.ranking import first_per_group, numbered, top_overall
 from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.tables import Table
@@ -204,3 +205,10 @@ def crowding_businesses(documents: DataFrame, share: float = 0.05) -> DataFrame:
         .where(F.col("docs") >= F.col("city_docs") * cutoff)
         .select("city", "business_id", "city_docs", "docs")
     )
+
+
+def in_stored_order(documents: DataFrame) -> DataFrame:
+    """Add each document's `position` by id, from 1, and whether it is the `newest` of its business."""
+    last_ids = documents.groupBy("business_id").agg(F.max("doc_id").alias("last_id"))
+    placed = lookup_join(numbered(documents, [], ["doc_id"], "position"), last_ids, ["business_id"], "left", documents)
+    return placed.withColumn("newest", F.col("doc_id").eqNullSafe(F.col("last_id"))).drop("last_id")

@@ -1,12 +1,11 @@
 """Merging businesses with their tips into documents, and turning those into JSON lines."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec.functions.text import or_empty
 from venuerec.jobs.catalog import listed
+from venuerec.jobs.dumps import flatten_datasets
 from venuerec.jobs.outcome import Outcome, judge, keep_ok, report
 from venuerec.operators.joins import lookup_join, narrowed_to, tiled_join
 from venuerec.runtime.scratch import cached
@@ -16,7 +15,7 @@ from venuerec.sources.csv_files import (
     MERGED_LAYOUT,
     TIP_LAYOUT,
     Layout,
-    is_malformed,
+    read_csv_records,
     read_records,
     read_written_csv,
     with_fields,
@@ -55,11 +54,33 @@ def _with_details(texts: DataFrame, businesses: DataFrame, tips: DataFrame) -> D
 
 
 def merge_csv_files(
-    spark: SparkSession, business_path: str, tip_path: str, output_path: str, single_file: bool = False
+    spark: SparkSession,
+    business_path: str,
+    tip_path: str,
+    output_path: str,
+    single_file: bool = False,
+    business_layout: Layout = BUSINESS_LAYOUT,
+    tip_layout: Layout = TIP_LAYOUT,
 ) -> Outcome:
-    """Merge the positional business and tip CSV files into the quoted eleven-field CSV."""
-    businesses, tips = concurrently(spark, *(partial(read_records, spark, path) for path in (business_path, tip_path)))
-    return merge_csv_records(businesses, tips, output_path, single_file)
+    """Merge business and tip CSV files into the quoted eleven-field CSV.
+
+    Each file is read by its own header, or by the layout given if it has none.
+    """
+    businesses, tips = concurrently(
+        spark,
+        lambda: read_csv_records(spark, business_path, business_layout),
+        lambda: read_csv_records(spark, tip_path, tip_layout),
+    )
+    return merge_csv_records(businesses, tips, output_path, single_file, business_layout, tip_layout)
+
+
+def merge_dumps(lines: DataFrame, path: str) -> Outcome:
+    """Flatten the 'business' and 'tip' datasets of (line_id, dataset, line) and merge the files written.
+
+    `path` gets the folders `flat` and `merged`, and `rejected_lines` for the lines that are no objects.
+    """
+    flat = flatten_datasets(lines, ("business", "tip"), f"{path}/flat", f"{path}/rejected_lines")
+    return merge_csv_files(lines.sparkSession, flat.path("business"), flat.path("tip"), f"{path}/merged")
 
 
 def merge_csv_records(
@@ -81,11 +102,13 @@ def merge_csv_records(
 
 
 def _identified(records: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
-    checks = {"malformed": is_malformed(layout), "no_id": F.col("business_id").isin("", "business_id")}
-    return keep_ok(judge(with_fields(records.select("line"), layout), checks), list(layout))
+    checks = {"malformed": F.col("malformed"), "no_id": F.col("business_id").isin("", "business_id")}
+    return keep_ok(judge(with_fields(records.drop("record_id"), layout), checks), list(layout))
 
 
-def write_merged_csv(businesses: DataFrame, tips: DataFrame, output_path: str, single_file: bool = False) -> DataFrame:
+def write_merged_csv(
+    businesses: DataFrame, tips: DataFrame, output_path: str, single_file: bool = False, token: str | None = None
+) -> DataFrame:
     """Write the distinct pairs of all-text businesses and tips, and return the files' content.
 
     Each side is made distinct before the join, which leaves nothing to remove from the wide result.
@@ -94,7 +117,7 @@ def write_merged_csv(businesses: DataFrame, tips: DataFrame, output_path: str, s
     versions = businesses.select("business_id", *BUSINESS_DETAILS).distinct()
     merged = tiled_join(_distinct_texts(tips), versions, ["business_id"]).select(*DOCUMENT_FIELDS)
     spark = merged.sparkSession
-    Table(spark, output_path).replace(merged.repartition(1) if single_file else merged, write=write_quoted_csv)
+    Table(spark, output_path).replace(merged.repartition(1) if single_file else merged, token, write_quoted_csv)
     return read_written_csv(spark, output_path, DOCUMENT_FIELDS)
 
 
@@ -104,17 +127,17 @@ def convert_merged_file(spark: SparkSession, csv_path: str, output_path: str, qu
 
 
 def convert_merged_records(records: DataFrame, output_path: str, quarantine_path: str) -> Outcome:
-    """Write one JSON line per merged record. Empty records are skipped, badly quoted ones quarantined."""
+    """Write one JSON line per merged record, in order. Empty records are skipped, badly quoted ones quarantined."""
     fields, counts = with_fields(records.where("line != ''"), MERGED_LAYOUT), Observation()
     with cached(fields.withColumn("line", F.expr("if(field_count IS NULL, line, NULL)"))) as parsed:
-        written = write_json_lines(parsed.where("field_count IS NOT NULL"), output_path)
+        written = write_json_lines(parsed.where("field_count IS NOT NULL").orderBy("record_id"), output_path)
         rejected = parsed.where("field_count IS NULL").select("record_id", "line")
         store(rejected.observe(counts, F.count("*").alias("badly_quoted")), quarantine_path)
     return report("CSV to JSON", written, **counts.get)
 
 
-def write_json_lines(documents: DataFrame, output_path: str) -> DataFrame:
+def write_json_lines(documents: DataFrame, output_path: str, token: str | None = None) -> DataFrame:
     """Replace the JSON-lines folder with the documents in wire format, and return its content."""
     spark = documents.sparkSession
-    output = Table(spark, output_path).replace(documents.select(encode_document()), write=write_text)
+    output = Table(spark, output_path).replace(documents.select(encode_document()), token, write_text)
     return spark.read.schema(WIRE_SCHEMA).json(output.folders()).toDF(*DOCUMENT_FIELDS)

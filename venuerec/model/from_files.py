@@ -23,13 +23,15 @@ from venuerec.operators.ranking import first_per_group, top_overall, top_per_gro
 from venuerec.runtime.scratch import materialize_with_totals
 from venuerec.runtime.sizing import reusable, spread
 from venuerec.runtime.threads import concurrently
-from venuerec.sources.csv_files import read_records
+from venuerec.sources.csv_files import BUSINESS_LAYOUT, REVIEW_LAYOUT, Layout, read_csv_records
 from venuerec.sources.rating_files import FIELD_COUNTS, candidate_line, parse_rating_lines, rating_line
 from venuerec.sources.tables import Table, store
 
 # The user for whom rating files are written always has this number in them.
 ASKING_USER_NO = 1
 
+LAYOUTS = (BUSINESS_LAYOUT, REVIEW_LAYOUT)
+
 DICTIONARY_SCHEMA = "kind string, entity_id string, entity_no int"
 
 
@@ -118,10 +120,29 @@ def answer_from_csv_files(
     export_path: str,
     settings: Settings = Settings(),
     k: int = defaults.LIST_LENGTH,
+    layouts: tuple[Layout, Layout] = LAYOUTS,
 ) -> Outcome:
-    """Answer one search from the positional business and review CSV files."""
-    records = concurrently(spark, *(partial(read_records, spark, path) for path in (business_path, review_path)))
-    return answer_from_csv_records(*records, search, user_id, export_path, settings, k)
+    """Answer one search from business and review CSV files, each read by its header or else by `layouts`."""
+    records = read_search_files(spark, business_path, review_path)
+    return answer_from_csv_records(*records, search, user_id, export_path, settings, k, layouts)
+
+
+def read_search_files(spark: SparkSession, business_path: str, review_path: str) -> list[DataFrame]:
+    """The records of the business and of the review CSV files."""
+    files = zip((business_path, review_path), LAYOUTS)
+    return concurrently(spark, *(partial(read_csv_records, spark, path, fields) for path, fields in files))
+
+
+def usable_records(
+    business_records: DataFrame, review_records: DataFrame, layouts: tuple[Layout, Layout] = LAYOUTS
+) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """The businesses and reviews that a search can use, and the numbers of records skipped."""
+    (businesses, skipped_businesses), (reviews, skipped_reviews) = concurrently(
+        business_records.sparkSession,
+        lambda: keep_ok(judge_searchable_businesses(business_records, layouts[0]), SEARCHED_FIELDS),
+        lambda: keep_ok(judge_reviews(review_records, layouts[1]), COMPLETE_REVIEW),
+    )
+    return businesses, reviews, {"skipped_businesses": skipped_businesses, "skipped_reviews": skipped_reviews}
 
 
 def answer_from_csv_records(
@@ -132,6 +153,7 @@ def answer_from_csv_records(
     export_path: str,
     settings: Settings = Settings(),
     k: int = defaults.LIST_LENGTH,
+    layouts: tuple[Layout, Layout] = LAYOUTS,
 ) -> Outcome:
     """Answer one search as (rank, route, business_id, name, score, shown), and count skipped records.
 
@@ -139,11 +161,7 @@ def answer_from_csv_records(
     among the raters; otherwise the answer is the best-starred names.
     """
     spark = business_records.sparkSession
-    (businesses, skipped_businesses), (reviews, skipped_reviews) = concurrently(
-        spark,
-        lambda: keep_ok(judge_searchable_businesses(business_records), SEARCHED_FIELDS),
-        lambda: keep_ok(judge_reviews(review_records), COMPLETE_REVIEW),
-    )
+    businesses, reviews, skipped = usable_records(business_records, review_records, layouts)
     ratings, totals = materialize_with_totals(
         ratings_in_scope(businesses, reviews, search), "ratings", own=F.count_if(F.col("user_id") == user_id)
     )
@@ -156,7 +174,7 @@ def answer_from_csv_records(
         )
 
     rows, _ = concurrently(spark, answer, lambda: export_rating_files(ratings, user_id, export_path))
-    return report("search", rows, skipped_businesses=skipped_businesses, skipped_reviews=skipped_reviews)
+    return report("search", rows, **skipped)
 
 
 def _personal_list(model: FactorModel, scope: DataFrame, user_id: str, k: int) -> DataFrame:

@@ -7,6 +7,7 @@ from venuerec.jobs.search import ratings_in_scope
 from venuerec.model import evaluation, from_files, recommend
 from venuerec.model.baseline import adjusted_means
 from venuerec.model.factors import FactorModel, fold_in_users, score_known_pairs, train, train_and_save
+from venuerec.model.from_dumps import StaticChain
 from venuerec.model.requests import answer_per_scope, answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans.presets import HELD_OUT_FROM, NEW_USERS_FROM, SEARCH, USER_ID
@@ -34,6 +35,11 @@ def search_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_files.answer_from_csv_records(businesses, reviews, SEARCH, USER_ID, scratch_path(spark, "export")).rows
 
 
+def dump_to_search_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole static chain, from the JSON dumps to one search's answer for every reviewer."""
+    return StaticChain(spark, scratch_path(spark, "chain"), SEARCH).run(load(spark, data_dir, "dump_lines")).rows
+
+
 def rating_files_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a search's ratings and candidate pairs as '::' files and return their content."""
     ratings = ratings_in_scope(*load_all(spark, data_dir, "businesses", "reviews"), SEARCH)

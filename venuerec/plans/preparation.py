@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuerec.jobs import csv_loads, dumps, merge
+from venuerec.jobs import csv_loads, dumps, feeds, merge
 from venuerec.model.from_files import load_rating_lines
 from venuerec.plans.presets import SECOND_TIP_LOAD_FROM
 from venuerec.runtime.scratch import scratch_path
@@ -69,6 +69,16 @@ def csv_business_tip_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.merge_csv_records(businesses, tips, scratch_path(spark, "merged")).rows
 
 
+def flat_csv_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the business and tip dumps, merge the CSV files by their headers and return the merged CSV."""
+    return merge.merge_dumps(load(spark, data_dir, "dump_lines"), scratch_path(spark, "merge")).rows
+
+
+def city_restaurant_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the indexed restaurant documents into one JSON-lines feed per town and return all their lines."""
+    return feeds.write_city_feeds(load(spark, data_dir, "index_docs"), scratch_path(spark, "feeds")).contents()
+
+
 def merged_csv_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the merged CSV into the JSON lines that feed the topic and return their content."""
     records = load_dataset(spark, data_dir, "csv_records", "merged")

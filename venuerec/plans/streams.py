@@ -1,18 +1,21 @@
 """Queries that replay an input table through a streaming job and return what the job has stored."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuerec.jobs.index import in_stored_order
 from venuerec.jobs.outcome import report
 from venuerec.model.requests import MatchedSearches
+from venuerec.operators.ranking import numbered
 from venuerec.plans.presets import RESTAURANTS_NEARBY
-from venuerec.runtime.scratch import scratch_path
-from venuerec.sources.inputs import DOCUMENT_FIELDS, load, load_all
+from venuerec.runtime.scratch import materialize, scratch_path
+from venuerec.sources.connectors import Connector
+from venuerec.sources.inputs import DOCUMENT_FIELDS, load, load_all, load_dataset
 from venuerec.sources.topics import FolderBroker
 from venuerec.streaming import ingest, live_tables
-from venuerec.streaming.chain import TOPIC, LiveChain
+from venuerec.streaming.chain import TOPIC, LiveChain, Relay
 from venuerec.streaming.drill import run_until_crash
 from venuerec.streaming.model_refresh import LiveRecommender
 from venuerec.streaming.publish import publish_lines
@@ -149,3 +152,26 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_to_nearby_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole live chain, from the JSON dumps to the five best nearby restaurants."""
     return LiveChain(spark, scratch_path(spark, "chain"), RESTAURANTS_NEARBY).run(load(spark, data_dir, "dump_lines"))
+
+
+def live_chain_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live chain on half the dumps and then twice on all; return the dashboard after each run."""
+    lines, chain = load(spark, data_dir, "dump_lines"), LiveChain(spark, scratch_path(spark, "chain"))
+    dashboard = Connector("json", {"path": scratch_path(spark, "dashboard")})
+    shown = [
+        materialize(chain.refresh_dashboard(found, dashboard).selectExpr(f"{run_no} AS run_no", "*"), "shown")
+        for run_no, found in enumerate((lines.where("line_id % 2 = 0"), lines, lines), 1)
+    ]
+    return reduce(DataFrame.union, shown)
+
+
+def ordered_replay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the merged file when half written and twice when whole; return the index in its stored order."""
+    records = materialize(numbered(load_dataset(spark, data_dir, "csv_records", "merged"), [], ["record_id"], "place"))
+    size = records.count()
+    relay, run_no = Relay(spark, scratch_path(spark, "relay"), size // REPLAY_BATCHES + 1), F.lit(1)
+    for written in (size // 2, size, size):
+        index = relay.run_on_merged(records.where(F.col("place") <= written))
+        run_no += (F.col("doc_id") > (index.agg(F.max("doc_id")).first()[0] or 0)).cast("int")
+    documents = in_stored_order(index.select("doc_id", "business_id", "name", "stars", "text"))
+    return documents.select("position", run_no.alias("run_no"), "business_id", "name", "stars", "text", "newest")

@@ -83,10 +83,11 @@ def rating_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def id_dictionary_extend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the ids of the earlier reviews, then extend the stored dictionaries by the later ones."""
+    """Number the ids of the earlier reviews, then extend the stored dictionaries by the later ones, twice."""
     reviews = load(spark, data_dir, "reviews")
     is_later = F.col("review_date") >= SECOND_DICTIONARY_RUN_FROM
     path = scratch_path(spark, "dictionary")
     dictionary.extend_dictionary(reviews.where(~is_later), path, run_no=1)
-    extended = dictionary.extend_dictionary(reviews.where(is_later), path, run_no=2)
+    for _ in range(2):
+        extended = dictionary.extend_dictionary(reviews.where(is_later), path, run_no=2)
     return extended.selectExpr("kind", "entity_id", "int(entity_no) AS entity_no", "added_in")

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuerec.sources.inputs import DOCUMENT_FIELDS
+from venuerec.sources.tables import Table, current_paths
 
 
 @dataclass(frozen=True)
@@ -16,15 +18,36 @@ class Connector:
     format: str
     options: Mapping[str, str]
 
-    def write(self, rows: DataFrame, mode: str = "append") -> None:
-        rows.write.format(self.format).options(**self.options).mode(mode).save()
+    def append(self, rows: DataFrame) -> None:
+        if "path" in self.options:
+            Table(rows.sparkSession, self.options["path"]).append(rows, write=self._write_files)
+        else:
+            rows.write.format(self.format).options(**self.options).mode("append").save()
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows all that the store holds, even if there are none.
+
+        A store with a `path` is kept as a stored table, so that nothing that was there is deleted.
+        """
+        if "path" in self.options:
+            Table(rows.sparkSession, self.options["path"]).replace(rows, write=self._write_files)
+        else:
+            rows.write.format(self.format).options(**self.options).mode("overwrite").save()
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        options = dict(self.options)
+        paths = current_paths(spark, options.pop("path")) if "path" in options else None
+        return spark.read.load(paths, self.format, schema, **options)
 
     def read_documents(self, spark: SparkSession) -> DataFrame:
         """The store's records as documents for the raw index: all text, and null for a field it lacks.
 
         They get negative ids, which no Kafka message has.
         """
-        records = spark.read.format(self.format).options(**self.options).load()
+        records = self.read(spark)
         present = {name.lower(): records[name] for name in records.columns if name.lower() in DOCUMENT_FIELDS}
         fields = (present.get(field, F.lit(None)).cast("string").alias(field) for field in DOCUMENT_FIELDS)
         return records.select((-1 - F.monotonically_increasing_id()).alias("doc_id"), *fields)
+
+    def _write_files(self, rows: DataFrame, path: str) -> None:
+        rows.write.format(self.format).options(**{**self.options, "path": path}).save()

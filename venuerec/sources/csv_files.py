@@ -1,19 +1,20 @@
 """CSV files: their layouts, splitting untrusted ones into records, and the formats we write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from venuerec.functions.csv_fields import FIELD, QUOTED_CONTENT, csv_field, field_value, raw_fields
+from venuerec.functions.csv_fields import FIELD, QUOTED_CONTENT, csv_field, raw_fields, unquoted
 from venuerec.functions.text import has_form
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import ROW_INDEX_BITS, running
-from venuerec.runtime.scratch import materialize_with_totals
-from venuerec.runtime.sizing import spread, with_computed_once
+from venuerec.runtime.scratch import materialize, materialize_with_totals
+from venuerec.runtime.sizing import reusable, spread, with_computed_once
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.tables import current_paths
-from venuerec.sources.text_files import read_lines
+from venuerec.sources.text_files import read_placed_lines
 
 Layout = Mapping[str, int]
 
@@ -34,6 +35,9 @@ REVIEW_LAYOUT: Layout = {"user_id": 0, "business_id": 3, "stars": 5, "date": 6}
 TIP_LAYOUT: Layout = {"text": 1, "business_id": 2}
 MERGED_LAYOUT: Layout = {field: position for position, field in enumerate(DOCUMENT_FIELDS)}
 
+# The column that every kind of export has, by which a header is recognised.
+HEADER_WORD = "business_id"
+
 # What one physical line can do to a quoted field.
 OPENS_FIELD = rf'(?:{FIELD},)*+"{QUOTED_CONTENT}'
 STAYS_IN_FIELD = rf'{QUOTED_CONTENT}(?:",{OPENS_FIELD})?'
@@ -48,17 +52,43 @@ RFC_4180 = {
 
 
 def with_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add the layout's fields as text, and `field_count`, which is null for an unreadable `line`."""
+    """Add the layout's fields as text, `field_count`, which is null for an unreadable `line`, and `malformed`.
+
+    That is a record which is null, badly quoted or too short. Records from `read_csv_records` whose file
+    has a header are read by that header instead of the layout's positions; a field that it lacks is empty.
+    """
+    header = F.col("header") if "header" in records.columns else F.lit(None).cast("map<string, int>")
+    positions = {
+        name: F.when(header.isNull(), position).otherwise(F.try_element_at(header, F.lit(name)))
+        for name, position in layout.items()
+    }
+    fields = [
+        F.when(position.isNull(), "").otherwise(unquoted(F.get("_fields", position))).alias(name)
+        for name, position in positions.items()
+    ]
+    count = F.array_size("_fields")
+    malformed = F.coalesce(count, F.lit(0)) <= F.greatest(F.lit(0), *positions.values())
     return with_computed_once(spread(records), "_fields", raw_fields("line")).select(
-        *records.columns,
-        F.array_size("_fields").alias("field_count"),
-        *(field_value("_fields", position).alias(name) for name, position in layout.items()),
+        *records.columns, count.alias("field_count"), malformed.alias("malformed"), *fields
     )
 
 
-def is_malformed(layout: Layout) -> Column:
-    """Whether a record from `with_fields` is null, badly quoted or too short for the layout."""
-    return F.expr(f"nvl(field_count, 0) <= {max(layout.values())}")
+def read_csv_records(spark: SparkSession, path: str, fields: Iterable[str]) -> DataFrame:
+    """Like `read_records`, with the position of each of the `fields` in the `header` of the record's file.
+
+    A file's first record is a header if one of its fields is `business_id`. Headers are left out, and the
+    records of a file without one have a null `header`.
+    """
+    records = reusable(_split_into_records(spark, path))
+    names = F.transform(raw_fields("line"), unquoted)
+    found = F.array(*(F.struct(F.lit(name), (F.array_position("names", name) - 1).cast("int")) for name in fields))
+    headers = (
+        with_computed_once(records.where("record_id = file_start"), "names", names)
+        .where(F.array_contains("names", HEADER_WORD))
+        .select("file_start", F.map_filter(F.map_from_entries(found), lambda _, at: at >= 0).alias("header"))
+    )
+    described = lookup_join(records, materialize(headers, "headers"), ["file_start"], "left")
+    return described.where("header IS NULL OR record_id != file_start").select("record_id", "line", "header")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +98,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     records that follow. Here files are read in parallel, and lines are joined only where they form a
     well-quoted record. `record_id` is the number of the record's first line.
     """
-    marked = read_lines(spark, {"csv": path}).select(
+    return _split_into_records(spark, path).drop("file_start")
+
+
+def _split_into_records(spark: SparkSession, path: str) -> DataFrame:
+    marked = read_placed_lines(spark, {"csv": path}).select(
         "line_id",
+        "file_start",
         "line",
         has_form("line", OPENS_FIELD).alias("opens"),
         (has_form("line", STAYS_IN_FIELD) & ~F.col("starts_file")).alias("stays"),
@@ -78,12 +113,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines, totals = materialize_with_totals(
         marked, "lines", opening=F.count_if("opens"), flipping=F.expr("count_if(opens AND ends)")
     )
-    records = lines.selectExpr("line_id AS record_id", "line")
+    records = lines.selectExpr("line_id AS record_id", "file_start", "line")
     if totals["opening"]:
         in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
         records = (
-            lines.join(_multi_line_records(lines.drop("line"), bool(totals["flipping"])), "line_id", "left")
-            .groupBy(F.coalesce("record_id", "line_id").alias("record_id"))
+            lines.join(_multi_line_records(lines.drop("line", "file_start"), bool(totals["flipping"])), "line_id", "left")
+            .groupBy(F.coalesce("record_id", "line_id").alias("record_id"), "file_start")
             .agg(F.array_join(in_order, "\n").alias("line"))
         )
     return records.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
@@ -114,9 +149,14 @@ def _multi_line_records(marks: DataFrame, has_flips: bool) -> DataFrame:
 
 def read_written_csv(spark: SparkSession, path: str, names: Sequence[str], header: bool = False) -> DataFrame:
     """Read well-formed CSV such as this library writes, by position. Empty fields are empty strings."""
-    schema = ", ".join(f"{name} string" for name in names)
-    files = current_paths(spark, path)
-    return spark.read.options(**RFC_4180).csv(files, schema, header=header, multiLine=True).fillna("")
+    return read_csv_with_nulls(spark, path, names, header).fillna("")
+
+
+def read_csv_with_nulls(spark: SparkSession, path: str, names: Sequence[str], header: bool) -> DataFrame:
+    """Like `read_written_csv`, with empty fields as nulls, for files of any width."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.options(**RFC_4180, maxColumns=len(names) + 1)
+    return reader.csv(current_paths(spark, path), schema, header=header, multiLine=True)
 
 
 def write_quoted_csv(rows: DataFrame, path: str) -> None:

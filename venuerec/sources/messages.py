@@ -1,10 +1,9 @@
 """The wire format of documents: one JSON object with eleven string fields per message."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuerec.functions.json_text import STRING_CONTENT, is_one_value, parse_strictly, with_quoted_numbers
 from venuerec.functions.text import has_form, or_empty
 from venuerec.runtime.sizing import with_computed_once
 from venuerec.sources.inputs import DOCUMENT_FIELDS
@@ -13,15 +12,14 @@ from venuerec.sources.inputs import DOCUMENT_FIELDS
 WIRE_KEYS = {field: field for field in DOCUMENT_FIELDS} | {"business_id": "Business_Id"}
 WIRE_SCHEMA = ", ".join(f"{key} string" for key in WIRE_KEYS.values())
 
-STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
-
 HAS_BARE_NUMBER = r'"\s*:\s*[-0-9]'
-UP_TO_NEXT_NUMBER = r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)([-0-9][-+0-9.eE]*)'
-UP_TO_NEXT_OBJECT = r"""\G((?:[^}"']++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|}(?!\s*\{))*+})"""
+UP_TO_NEXT_OBJECT = rf'\G((?:[^}}"]++|"{STRING_CONTENT}"|}}(?!\s*\{{))*+}})'
+
+# A single-quoted value may hold bare quotes. It ends only where the next key or the end of its object follows.
+SINGLE_QUOTED_KEY = r"'\w+'(?=\s*:)"
+AFTER_VALUE = rf"\s*(?:,\s*{SINGLE_QUOTED_KEY}|}}[\s\]]*(?:\z|,?\s*\{{\s*{SINGLE_QUOTED_KEY}))"
+SINGLE_QUOTED_VALUE = rf"'(?:[^'\\]++|\\.|'(?!{AFTER_VALUE}))*+'"
+TOKEN = rf"""(?s)"{STRING_CONTENT}"|(?<!:\s{{0,9}}){SINGLE_QUOTED_KEY}|{SINGLE_QUOTED_VALUE}|[^"']++|."""
 
 
 def encode_document() -> Column:
@@ -38,16 +36,16 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     as_document = f"struct<{WIRE_SCHEMA}>"
     # Spark reformats bare numbers (0.0005 becomes 5.0E-4), so they are read again, in quotes.
-    with_quoted_numbers = F.regexp_replace(payload, UP_TO_NEXT_NUMBER, '$1"$2"')
+    requoted = F.when(payload.rlike(HAS_BARE_NUMBER), with_quoted_numbers(payload))
     parsed = F.struct(
-        _parse(payload, as_document).alias("plain"),
-        _parse(F.when(payload.rlike(HAS_BARE_NUMBER), with_quoted_numbers), as_document).alias("quoted"),
-        F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))).eqNullSafe(1).alias("single"),
+        parse_strictly(payload, as_document).alias("plain"),
+        parse_strictly(requoted, as_document).alias("quoted"),
+        is_one_value(payload).alias("single"),
     )
     reason = (
         F.when(F.expr("_json.single AND _json.plain.error IS NULL AND _json.plain.value IS NOT NULL"), None)
         .when(has_form(or_empty(payload), r"[ \t\r\n]*"), "empty")
-        .when(F.col("_json.single") & _parse(payload, "string")["error"].isNull(), "not_object")
+        .when(F.col("_json.single") & parse_strictly(payload, "string")["error"].isNull(), "not_object")
         .otherwise("broken")
     )
     return with_computed_once(messages, "_json", parsed).select(
@@ -64,27 +62,25 @@ def recover_documents(rejected: DataFrame) -> DataFrame:
     `message_id`, the document's `part` of the payload from 1, and its fields. Objects without a business
     id are left behind, as is anything cut off.
     """
-    separated = F.regexp_replace("payload", UP_TO_NEXT_OBJECT, "$1,")
+    tokens = F.regexp_extract_all("payload", F.lit(TOKEN), 0)
+    separated = F.regexp_replace(F.array_join(F.transform(tokens, _double_quoted), ""), UP_TO_NEXT_OBJECT, "$1,")
     as_array = F.when(F.col("payload").rlike(r"\A\s*\["), separated).otherwise(F.format_string("[%s]", separated))
-    objects = _parse(as_array, f"array<struct<{WIRE_SCHEMA}>>", STRICT_JSON | {"allowSingleQuotes": "true"})
-    return (
-        with_computed_once(rejected, "_json", objects)
-        .where("_json.error IS NULL")
-        .selectExpr("message_id", "posexplode(_json.value) AS (position, fields)")
-        .selectExpr("message_id", "position + 1 AS part", "fields.*")
-        .toDF("message_id", "part", *DOCUMENT_FIELDS)
-        .where("business_id IS NOT NULL")
+    array = F.col("_array")
+    objects = (
+        with_computed_once(rejected, "_array", as_array)
+        .where(parse_strictly(array, "array<string>")["error"].isNull() & is_one_value(array))
+        .select("message_id", F.posexplode(F.from_json(with_quoted_numbers(array), "array<string>")))
+        .selectExpr("message_id", "pos + 1 AS part", "col AS payload")
     )
+    documents = decode_messages(objects).where("reason IS NULL AND business_id IS NOT NULL")
+    return documents.select("message_id", "part", *DOCUMENT_FIELDS)
 
 
-def _parse(text: Column, data_type: str, options: Mapping[str, str] = STRICT_JSON) -> Column:
-    """Parse into (value, error).
-
-    Spark's parsers stop at the end of the first value and ignore the rest. Text that parses both
-    inside braces, as here, and as the single element inside brackets can have no such rest.
-    """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(enclosed, f"value {data_type}, error string", options)
+def _double_quoted(token: Column) -> Column:
+    content = F.regexp_replace(token.substr(F.lit(2), F.length(token) - 2), r"(\\[^'])|\\(')", "$1$2")
+    escaped = F.regexp_replace(content, rf'\G({STRING_CONTENT})"', r'$1\\"')
+    is_string = token.startswith("'") & (F.length(token) > 1)
+    return F.when(is_string, F.format_string('"%s"', escaped)).otherwise(token)
 
 
 def _as_written(key: str) -> Column:

@@ -29,6 +29,11 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     `line_id` counts from 1 through the datasets and their files in name order. Files are read in
     parallel splits; only one row per split is brought together to number them.
     """
+    return read_placed_lines(spark, paths).drop("file", "file_start")
+
+
+def read_placed_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """Like `read_lines`, with each line's `file` and the id of that file's first line as `file_start`."""
     lines = read_datasets(
         spark,
         paths,
@@ -41,10 +46,13 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
         lines.groupBy(*split)
         .agg(F.count("*").alias("size"), F.min("row").alias("first_row"))
         .withColumn("lines_before", F.sum("size").over(Window.orderBy(*split)) - F.col("size"))
+        .withColumn("file_start", F.min("lines_before").over(Window.partitionBy("dataset", "file")) + 1)
     )
     return lines.join(splits, split).selectExpr(
         "lines_before + row - first_row + 1 AS line_id",
         "dataset",
         "line",
         "offset = 0 AND row = first_row AS starts_file",
+        "file",
+        "file_start",
     )

@@ -7,33 +7,50 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuerec import defaults
 from venuerec.sources.tables import COMMIT_PREFIX, Table
 
-RECORD_SCHEMA = "key string, value string"
+RECORD_SCHEMA = "key string, value string, position bigint"
+
+# The id of a message in a folder is the number of its batch, followed by this many bits of position.
+POSITION_BITS = 40
+
+# Without given positions, each task of a batch numbers its records within this many.
+POSITIONS_PER_TASK = 2**26
+
 TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]+")
 
 
-def as_records(rows: DataFrame, topic: Column, line: Column) -> DataFrame:
-    """What a broker is sent: (topic, key, value), with no key, and the line and a line feed as value."""
-    value = F.concat(line, F.lit("\n"))
-    return rows.select(topic.alias("topic"), F.lit(None).cast("string").alias("key"), value.alias("value"))
+def as_records(rows: DataFrame, topic: Column, line: Column, position: Column | None = None) -> DataFrame:
+    """What a broker is sent: (topic, key, value, position), with no key, and the line and a line feed as value.
+
+    `position` gives the order within a batch; by default it is the order in which the rows lie.
+    """
+    if position is None:
+        row = F.monotonically_increasing_id() % POSITIONS_PER_TASK
+        position = F.spark_partition_id().cast("bigint") * POSITIONS_PER_TASK + row
+    records = rows.select(topic, F.lit(None).cast("string"), F.concat(line, F.lit("\n")), position)
+    return records.toDF("topic", "key", "value", "position")
 
 
 class Broker(Protocol):
     def send(self, records: DataFrame, token: str) -> None:
-        """Publish a batch of (topic, key, value). `token` is the same if the batch is sent again."""
+        """Publish a batch from `as_records`. `token` is the same if the batch is sent again."""
 
     def subscribe(self, topic: str) -> DataFrame:
         """The topic from its beginning, as a stream of (message_id, sent_at, payload)."""
 
 
 class FolderBroker:
-    """Topics kept as Parquet folders. A batch reaches all its topics at once, and exactly once."""
+    """Topics kept as Parquet folders. A batch reaches all its topics at once, and exactly once.
+
+    Message ids rise from batch to batch, and with the position within one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, max_files_per_batch: int = 10_000):
+    def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int = defaults.BATCH_BYTES):
         self._spark = spark
         self._log = Table(spark, path, f"topic string, {RECORD_SCHEMA}")
-        self._max_files_per_batch = max_files_per_batch
+        self._max_bytes_per_batch = max_bytes_per_batch
 
     def send(self, records: DataFrame, token: str) -> None:
         self._log.append(records, token, lambda rows, path: rows.write.partitionBy("topic").parquet(path))
@@ -41,12 +58,13 @@ class FolderBroker:
     def subscribe(self, topic: str) -> DataFrame:
         if not TOPIC_NAME.fullmatch(topic):
             raise ValueError(f"not a topic name: {topic!r}")
+        batch = f"regexp_extract(_metadata.file_path, '.*/{COMMIT_PREFIX}([0-9]+)')"
         return (
             self._spark.readStream.schema(RECORD_SCHEMA)
-            .option("maxFilesPerTrigger", self._max_files_per_batch)
+            .option("maxBytesPerTrigger", self._max_bytes_per_batch)
             .parquet(f"{self._log.path}/{COMMIT_PREFIX}*/topic={topic}")
             .selectExpr(
-                "xxhash64(_metadata.file_name, _metadata.row_index) AS message_id",
+                f"shiftleft(bigint({batch}), {POSITION_BITS}) + position AS message_id",
                 "_metadata.file_modification_time AS sent_at",
                 "value AS payload",
             )
@@ -62,7 +80,10 @@ class FolderBroker:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """Topics on Kafka; needs the spark-sql-kafka package. A batch cut short by a crash is sent again."""
+    """Topics on Kafka; needs the spark-sql-kafka package. A batch cut short by a crash is sent again.
+
+    Batches arrive in order, and so do the records of each task; the tasks of one batch send side by side.
+    """
 
     spark: SparkSession
     servers: str
@@ -70,7 +91,7 @@ class KafkaBroker:
     options: dict[str, str] = field(default_factory=dict)
 
     def send(self, records: DataFrame, token: str) -> None:
-        records.write.format("kafka").options(**self._connection()).save()
+        records.orderBy("position").drop("position").write.format("kafka").options(**self._connection()).save()
 
     def subscribe(self, topic: str) -> DataFrame:
         records = (

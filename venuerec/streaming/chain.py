@@ -1,5 +1,7 @@
 """The whole live chain: JSON dumps, flat CSV, merged CSV, JSON lines, topic, raw index, nearby result."""
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +11,12 @@ from venuerec import defaults
 from venuerec.functions.text import DECIMAL, has_form
 from venuerec.jobs.dumps import flatten_to_csv, with_leaves
 from venuerec.jobs.index import NUMBERS, Vicinity
-from venuerec.jobs.merge import BUSINESS_DETAILS, write_json_lines, write_merged_csv
+from venuerec.jobs.merge import BUSINESS_DETAILS, convert_merged_records, write_json_lines, write_merged_csv
+from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import top_overall
+from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import reusable
+from venuerec.sources.connectors import Connector
 from venuerec.sources.csv_files import read_written_csv
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.tables import Table, store
@@ -22,39 +28,83 @@ from venuerec.streaming.runner import Schedule
 
 TOPIC = "documents"
 
+# About `defaults.BATCH_BYTES` of documents.
+LINES_PER_BATCH = 5_000_000
+
+
+@dataclass(frozen=True)
+class Relay:
+    """The way from JSON lines through a topic into the raw index, with its state under `path`.
+
+    Documents get rising ids in the order of their lines, whatever the rate limit and wherever a stop falls.
+    """
+
+    spark: SparkSession
+    path: str
+    lines_per_batch: int = LINES_PER_BATCH
+
+    def run(self, json_path: str, delivery: str = "") -> DataFrame:
+        """Publish and ingest the lines that were not sent yet, and return the whole index."""
+        broker, index = FolderBroker(self.spark, f"{self.path}/topics"), RawIndex(self.spark, f"{self.path}/index")
+        sending, ingesting = (Schedule.backlog(f"{self.path}/progress/{stage}") for stage in ("publish", "ingest"))
+        files = {TOPIC: json_path}
+        publish_files(self.spark, files, broker, self.lines_per_batch, sending, delivery).awaitTermination()
+        ingest(broker.subscribe(TOPIC), index, ingesting).awaitTermination()
+        return index.documents.read()
+
+    def run_on_merged(self, records: DataFrame) -> DataFrame:
+        """Like `run`, for the (record_id, line) of a merged CSV file that may have grown since the last time."""
+        convert_merged_records(records, f"{self.path}/json", f"{self.path}/rejected_records")
+        return self.run(f"{self.path}/json")
+
 
 @dataclass(frozen=True)
 class LiveChain:
-    """Takes one delivery of dumps through all stages, each reading the last one's output under `path`.
+    """Takes deliveries of dumps through all stages, each reading the last one's output under `path`.
 
-    Running it again on the same path finishes what a stop left undone and repeats nothing. Another
-    delivery needs another path.
+    Dumps whose lines differ from the last run's are a new delivery, and all their documents are added to
+    the index. With the same lines, a run finishes what a stop left undone and repeats nothing.
     """
 
     spark: SparkSession
     path: str
     vicinity: Vicinity = Vicinity()
     k: int = defaults.LIST_LENGTH
-    lines_per_batch: int = 1_000_000_000
+    lines_per_batch: int = LINES_PER_BATCH
 
-    def run_on_files(self, business_path: str, tip_path: str) -> DataFrame:
-        return self.run(read_lines(self.spark, {"business": business_path, "tip": tip_path}))
+    def read_dumps(self, business_path: str, tip_path: str) -> DataFrame:
+        return read_lines(self.spark, {"business": business_path, "tip": tip_path})
 
     def run(self, lines: DataFrame) -> DataFrame:
         """From the datasets 'business' and 'tip' of (line_id, dataset, line) to the stored result."""
-        spark, merged_path, json_path = self.spark, f"{self.path}/merged", f"{self.path}/json"
-        if not Table(spark, merged_path).folders():
-            flat = flatten_to_csv(_admitted(lines), f"{self.path}/flat", f"{self.path}/rejected_lines")
+        documents = self._deliver(lines, lambda dumps: _without_exponents(_admitted(dumps)))
+        return store(self._best_nearby(documents), f"{self.path}/result")
+
+    def refresh_dashboard(self, lines: DataFrame, dashboard: Connector) -> DataFrame:
+        """Deliver the lines with their numbers as written, and replace the dashboard's list with the index's best.
+
+        Returns what the dashboard then holds: (rank, business_id, stars, documents, index_size).
+        """
+        documents = self._deliver(lines, _admitted)
+        near = self.vicinity.documents(documents).groupBy("business_id").agg(F.max("star_value").alias("stars"))
+        best = materialize(top_overall(near, [F.desc("stars"), "business_id"], self.k), "best")
+        entries = lookup_join(documents.select("business_id"), best, ["business_id"]).groupBy("rank", *near.columns)
+        index_size = F.lit(documents.count()).cast("bigint")
+        counted = entries.agg(F.count("*").alias("documents"), index_size.alias("index_size"))
+        dashboard.replace(counted)
+        return dashboard.read(self.spark, counted.schema)
+
+    def _deliver(self, lines: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Bring the index up to date with the dumps and return it. Each stage is written once per delivery."""
+        dumps = reusable(lines.where("dataset IN ('business', 'tip')"))
+        merged, as_json = (Table(self.spark, f"{self.path}/{stage}") for stage in ("merged", "json"))
+        delivery = _delivery_name(dumps, merged.last_token())
+        if not merged.has(delivery):
+            flat = flatten_to_csv(parse(dumps), f"{self.path}/flat", f"{self.path}/rejected_lines")
             businesses = flat.read("business", ["business_id", *BUSINESS_DETAILS])
-            write_merged_csv(businesses, flat.read("tip", ["business_id", "text"]), merged_path)
-        if not Table(spark, json_path).folders():
-            write_json_lines(read_written_csv(spark, merged_path, DOCUMENT_FIELDS), json_path)
-
-        broker, index = FolderBroker(spark, f"{self.path}/topics"), RawIndex(spark, f"{self.path}/index")
-        publishing, ingesting = (Schedule.backlog(f"{self.path}/progress/{stage}") for stage in ("publish", "ingest"))
-        publish_files(spark, {TOPIC: json_path}, broker, self.lines_per_batch, publishing).awaitTermination()
-        ingest(broker.subscribe(TOPIC), index, ingesting).awaitTermination()
-        return store(self._best_nearby(index.documents.read()), f"{self.path}/result")
+            write_merged_csv(businesses, flat.read("tip", ["business_id", "text"]), merged.path, token=delivery)
+        write_json_lines(read_written_csv(self.spark, merged.path, DOCUMENT_FIELDS), as_json.path, delivery)
+        return Relay(self.spark, self.path, self.lines_per_batch).run(as_json.path, delivery)
 
     def _best_nearby(self, documents: DataFrame) -> DataFrame:
         # The dumps' rule for numbers is stricter than the index's: it allows no outer spaces.
@@ -72,19 +122,27 @@ class LiveChain:
         return top_overall(businesses, [F.desc("stars"), "business_id"], self.k).select("rank", *businesses.columns)
 
 
-def _admitted(lines: DataFrame) -> DataFrame:
-    """Apply what depends on JSON types, which CSV forgets.
+def _delivery_name(dumps: DataFrame, last_name: str | None) -> str:
+    """The last delivery's name if the dumps hold the same lines as then, in any order, or else a new one."""
+    digest = dumps.agg(F.sum(F.xxhash64("dataset", "line").cast("decimal(38)"))).first()[0] or 0
+    return last_name if last_name and last_name.endswith(f".{digest}") else f"{uuid.uuid4().hex}.{digest}"
 
-    A line without a string id is rejected, and a number with an exponent is written out in full.
-    """
+
+def _admitted(dumps: DataFrame) -> DataFrame:
+    """The lines with their leaves, rejecting those without a string id, since CSV forgets JSON types."""
 
     def is_id(leaf: Column) -> Column:
         return (leaf["name"] == "business_id") & (leaf["kind"] == "string") & (leaf["text"] != "")
 
-    def without_exponent(leaf: Column) -> Column:
+    return with_leaves(dumps).withColumn("leaves", F.when(F.exists("leaves", is_id), F.col("leaves")))
+
+
+def _without_exponents(parsed: DataFrame) -> DataFrame:
+    """Write out in full the stars and coordinates that are JSON numbers with an exponent."""
+
+    def in_full(leaf: Column) -> Column:
         has_exponent = (leaf["kind"] == "number") & leaf["name"].isin(*NUMBERS) & leaf["text"].rlike("[eE]")
-        in_full = leaf.withField("text", F.format_string("%.25f", leaf["text"].cast("double")))
-        return F.when(has_exponent, in_full).otherwise(leaf)
+        written_out = leaf.withField("text", F.format_string("%.25f", leaf["text"].cast("double")))
+        return F.when(has_exponent, written_out).otherwise(leaf)
 
-    parsed = with_leaves(lines.where("dataset IN ('business', 'tip')"))
-    return parsed.withColumn("leaves", F.when(F.exists("leaves", is_id), F.transform("leaves", without_exponent)))
+    return parsed.withColumn("leaves", F.transform("leaves", in_full))

@@ -1,46 +1,117 @@
-"""The producer: sending the lines of files to message topics at a limited rate."""
+"""The producer: sending the lines of files to message topics, in order and at a limited rate.
 
+Every start reads the source again and spools what is new, cut into numbered batches. The stream then
+sends spooled batch n as its micro-batch n, so a stop at any moment loses, doubles and reorders nothing.
+"""
+
+import json
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuerec.sources.tables import Table
-from venuerec.sources.text_files import read_datasets
+from venuerec.operators.ranking import numbered
+from venuerec.runtime.folders import Folder
+from venuerec.runtime.scratch import scratch_scope
+from venuerec.runtime.threads import concurrently
+from venuerec.sources.tables import COMMIT_PREFIX, Table
+from venuerec.sources.text_files import read_lines
 from venuerec.sources.topics import Broker, as_records
-from venuerec.streaming.replay import stream_files
-from venuerec.streaming.runner import Schedule
-
-# A batch larger than this is spooled as several files, which are then sent in parallel.
-MAX_SPOOL_FILE_LINES = 250_000
-
-SPOOL_TOKEN = "spool"
+from venuerec.streaming.runner import Batch, Schedule
 
 
 def publish_files(
-    spark: SparkSession, paths: Mapping[str, str], broker: Broker, lines_per_batch: int, schedule: Schedule
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    broker: Broker,
+    lines_per_batch: int,
+    schedule: Schedule,
+    delivery: str = "",
 ) -> StreamingQuery:
     """Publish text files, given as {topic: path}."""
-    return publish_lines(read_datasets(spark, paths), broker, lines_per_batch, schedule)
+    return publish_lines(read_lines(spark, paths), broker, lines_per_batch, schedule, delivery)
 
 
-def publish_lines(lines: DataFrame, broker: Broker, lines_per_batch: int, schedule: Schedule) -> StreamingQuery:
-    """Send each non-null line of (dataset, line), unparsed, to the topic that its dataset names.
+def publish_lines(
+    lines: DataFrame, broker: Broker, lines_per_batch: int, schedule: Schedule, delivery: str = ""
+) -> StreamingQuery:
+    """Send each non-null line of (line_id, dataset, line), unparsed, to the topic that its dataset names.
 
     A message has no key and ends in a line feed. At most `lines_per_batch` go out per interval of the
-    schedule. Spark limits a file stream by files, so the lines are first spooled into files of known
-    length. The spool is kept with the progress: a restart continues it and does not read `lines`.
+    schedule. With saved progress, an unchanged dataset sends nothing and a grown one only its new lines.
+    One whose earlier lines have changed is sent whole again, as is everything under a new `delivery` name.
     """
     if lines_per_batch < 1:
         raise ValueError("the rate limit must allow at least one line per batch")
-    files_per_batch = math.ceil(lines_per_batch / MAX_SPOOL_FILE_LINES)
+    spool = _Spool(lines.sparkSession, f"{schedule.progress_path}/spool")
+    with scratch_scope(lines.sparkSession):
+        sendable = lines.where("line IS NOT NULL").select("line_id", "dataset", "line")
+        spool.add_new(numbered(sendable, ["dataset"], ["line_id"], "line_no"), lines_per_batch, delivery)
+
+    def send(batch: Batch) -> None:
+        broker.send(as_records(spool.batch(batch.number), *map(F.col, ("dataset", "line", "position"))), batch.token)
+
+    return schedule.start(spool.tickets(), send)
+
+
+class _Spool:
+    """Each commit holds `lines` by batch, one ticket file per batch for the stream to count, and a manifest.
+
+    The manifest gives the batches spooled so far and, per topic, the count and digest of its source's lines.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._table = Table(spark, path)
+        self._commits = f"{self._table.path}/{COMMIT_PREFIX}*"
+
+    def add_new(self, lines: DataFrame, lines_per_batch: int, delivery: str) -> None:
+        known = self._manifest()
+        line_hash = F.xxhash64(F.lit(delivery), "line_no", "line")
+        known_hash = F.when(F.col("line_no") <= _by_dataset(known["counts"]), line_hash)
+        found = lines.groupBy("dataset").agg(F.count("*"), F.bit_xor(line_hash), F.bit_xor(known_hash))
+
+        skipped, shifts, new_lines = {}, {}, 0
+        for name, count, digest, digest_of_known in sorted(found.collect()):
+            skipped[name] = known["counts"].get(name, 0) if known["digests"].get(name) == digest_of_known else 0
+            shifts[name], new_lines = new_lines - skipped[name] - 1, new_lines + count - skipped[name]
+            known["counts"][name], known["digests"][name] = count, digest
+        if not new_lines:
+            return
+
+        first, end = known["batches"], known["batches"] + math.ceil(new_lines / lines_per_batch)
+        tickets = self._spark.range(first, end, numPartitions=1).selectExpr("string(id)")
+
+        def write(rows: DataFrame, path: str) -> None:
+            Folder(self._spark, path).write_text("manifest", json.dumps(known | {"batches": end}))
+            concurrently(
+                self._spark,
+                lambda: rows.write.partitionBy("batch").parquet(f"{path}/lines"),
+                lambda: tickets.write.option("maxRecordsPerFile", 1).text(f"{path}/tickets"),
+            )
+
+        in_batches = (
+            lines.where(F.col("line_no") > _by_dataset(skipped))
+            .select("dataset", "line", (F.col("line_no") + _by_dataset(shifts)).alias("position"))
+            .withColumn("batch", F.expr(f"{first} + position div {lines_per_batch:d}"))
+        )
+        self._table.append(in_batches, write=write)
+
+    def tickets(self) -> DataFrame:
+        """A stream with one micro-batch for each spooled batch."""
+        return self._spark.readStream.option("maxFilesPerTrigger", 1).text(f"{self._commits}/tickets")
+
+    def batch(self, number: int) -> DataFrame:
+        lines = self._spark.read.schema("dataset string, line string, position bigint")
+        return lines.parquet(f"{self._commits}/lines/batch={number}")
+
+    def _manifest(self) -> dict:
+        if folders := self._table.folders():
+            return json.loads(Folder(self._spark, folders[-1]).read_text("manifest"))
+        return {"batches": 0, "counts": {}, "digests": {}}
 
-    def write_spool(rows: DataFrame, path: str) -> None:
-        rows.write.option("maxRecordsPerFile", lines_per_batch // files_per_batch).parquet(path)
 
-    spool = Table(lines.sparkSession, f"{schedule.progress_path}/spool")
-    spool.replace(lines.where("line IS NOT NULL").select("dataset", "line"), SPOOL_TOKEN, write_spool)
-    spooled = stream_files(spool.spark, spool.folders()[0], "dataset string, line string", files_per_batch)
-    records = as_records(spooled, spooled["dataset"], spooled["line"])
-    return schedule.start(records, lambda batch: broker.send(batch.rows, batch.token))
+def _by_dataset(numbers: Mapping[str, int]) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>"), "dataset")
