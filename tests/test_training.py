@@ -6,7 +6,7 @@ from statistics import mean
 import numpy as np
 import pytest
 
-from tests.model_support import RATING_SCHEMA, Factors, correlation, factors_of, fit, ratings_of, ridge
+from tests.model_support import RATING_SCHEMA, Factors, correlation, factors_of, ratings_of, ridge
 from tests.support import assert_same_rows, frame, large_scale_routes, settings, sql_rows
 from venuerec.model import evaluation, factors
 from venuerec.model.baseline import adjusted_means

@@ -116,8 +116,9 @@ def _split_into_records(spark: SparkSession, path: str) -> DataFrame:
     records = lines.selectExpr("line_id AS record_id", "file_start", "line")
     if totals["opening"]:
         in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
+        spanning = _multi_line_records(lines.drop("line", "file_start"), bool(totals["flipping"]))
         records = (
-            lines.join(_multi_line_records(lines.drop("line", "file_start"), bool(totals["flipping"])), "line_id", "left")
+            lines.join(spanning, "line_id", "left")
             .groupBy(F.coalesce("record_id", "line_id").alias("record_id"), "file_start")
             .agg(F.array_join(in_order, "\n").alias("line"))
         )
