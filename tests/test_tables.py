@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from venuerec.runtime.folders import Folder
-from venuerec.sources.tables import MergingTable, Table, read_table, store, write_parquet
+from venuerec.sources.tables import Commit, MergingTable, Table, WatchedTable, read_table, store, write_parquet
 
 
 def test_a_table_that_was_never_written_is_empty_or_missing(spark, tmp_path):
@@ -43,8 +43,32 @@ def test_only_outdated_commits_of_the_same_run_are_removed(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for token in ("first", "second", "third"):
         table.replace(spark.range(1), token)
-    names = {path.name.rpartition("-")[2] for path in tmp_path.iterdir()}
-    assert names == {"notes.txt", "_claims", "earlier", "second", "third"}
+    commits = [Commit.parse(path.name) for path in tmp_path.glob("commit=*")]
+    assert {commit.token for commit in commits} == {"earlier", "second", "third"}
+    others = {path.name for path in tmp_path.glob("[!.]*")} - {commit.name for commit in commits}
+    assert others == {"notes.txt", "_claims", *(commit.folder for commit in commits)}
+
+
+def test_rows_count_only_once_their_marker_is_written(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "rename")
+    Table(spark, str(tmp_path)).append(spark.range(1), "a@b-1")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "write_text", create_autospec(Folder.write_text, side_effect=OSError))
+        Table(spark, str(tmp_path)).append(spark.range(1, 3), "a@b-2")
+    assert_same_rows(read_table(spark, str(tmp_path)), spark.range(1))
+    for _ in range(2):
+        Table(spark, str(tmp_path)).append(spark.range(1, 3), "a@b-2")
+    assert_same_rows(read_table(spark, str(tmp_path)), spark.range(3))
+
+
+def test_a_watched_table_shows_a_stream_only_complete_writes(spark, tmp_path):
+    def unseen(rows, path):
+        write_parquet(rows, path)
+        assert not list(tmp_path.glob("commit=*"))
+
+    WatchedTable(spark, str(tmp_path)).append(spark.range(3), write=unseen)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/commit=*"), spark.range(3))
+    assert_same_rows(read_table(spark, str(tmp_path)), spark.range(3))
 
 
 def test_commits_are_listed_again_only_after_another_writer(spark, tmp_path, monkeypatch):

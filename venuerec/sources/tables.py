@@ -1,6 +1,7 @@
 """Stored tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a hidden folder and is then renamed to `commit=<number>-<kind>-<token>`. The
+Every write goes to a new data folder, and is then published by the empty file
+`commit=<number>-<kind>-<token>@<data folder>`. That takes no atomic rename, which object stores lack. The
 content of a table is its latest `full` commit and the `add` commits after it. Readers thus keep
 seeing the old content until the new one is complete, which `mode("overwrite")` does not give, and a
 write whose token is already there is known to be a replay. A table has one writer at a time.
@@ -10,6 +11,7 @@ number, a `Table` knows that its list of commits is current, so a stream never l
 """
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -24,6 +26,7 @@ from venuerec.runtime.scratch import scratch_path
 Writer = Callable[[DataFrame, str], None]
 
 COMMIT_PREFIX = "commit="
+COMMIT_NAME = re.compile(rf"{COMMIT_PREFIX}(\d+)-([a-z]+)-(.*?)(?:@(data-\d+-[0-9a-f]{{32}}))?")
 
 # Rows per page of a clustered table, which is the least that a lookup reads for one key.
 PAGE_ROWS = 1_000
@@ -32,18 +35,27 @@ log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
+    """A complete write. One without a `data` folder is itself the folder of its rows."""
+
     number: int
     kind: str
     token: str
+    data: str | None
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
-        number, kind, token = name.removeprefix(COMMIT_PREFIX).split("-", 2)
-        return cls(int(number), kind, token)
+        if not (parts := COMMIT_NAME.fullmatch(name)):
+            raise ValueError(f"not the name of a commit: {name!r}")
+        return cls(int(parts[1]), *parts.groups()[1:])
 
     @property
     def name(self) -> str:
-        return f"{COMMIT_PREFIX}{self.number:010d}-{self.kind}-{self.token}"
+        name = f"{COMMIT_PREFIX}{self.number:010d}-{self.kind}-{self.token}"
+        return f"{name}@{self.data}" if self.data else name
+
+    @property
+    def folder(self) -> str:
+        return self.data or self.name
 
 
 def write_parquet(rows: DataFrame, path: str) -> None:
@@ -83,7 +95,7 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current content."""
-        return [self._folder.child(commit.name) for commit in _current(self._commits())]
+        return [self._folder.child(commit.folder) for commit in _current(self._commits())]
 
     def last_token(self) -> str | None:
         """The token of the latest complete write."""
@@ -99,7 +111,7 @@ class Table:
     def read_commit(self, token: str) -> DataFrame:
         """The rows that the write with this token stored."""
         commits = [commit for commit in self._commits() if commit.token == token]
-        return self._scan([self._folder.child(commit.name) for commit in commits])
+        return self._scan([self._folder.child(commit.folder) for commit in commits])
 
     def append(self, rows: DataFrame, token: str | None = None, write: Writer = write_parquet) -> "Table":
         """Add rows, unless a write with this token already did."""
@@ -116,6 +128,7 @@ class Table:
         while replaced and self._own_commits[0].number < replaced[0].number:
             outdated = self._own_commits.pop(0)
             self._folder.remove(outdated.name)
+            self._folder.remove(outdated.folder)
             self._known_commits = [commit for commit in self._commits() if commit != outdated]
         return self
 
@@ -136,22 +149,38 @@ class Table:
         before = self._commits()
         if any(commit.token == token for commit in before):
             return []
-        attempt = uuid.uuid4().hex
-        hidden = f"_writing-{attempt}"
-        write(rows, self._folder.child(hidden))
-        self._folder.create(hidden)
+        number, attempt = _next_number(before), uuid.uuid4().hex
+        data = f"data-{number:010d}-{attempt}"
+        write(rows, self._folder.child(data))
+        self._folder.create(data)
         if self._commits()[-1:] != before[-1:]:
             raise RuntimeError(f"another writer changed {self.path}; run this write again")
-        commit = Commit(_next_number(before), kind, token or attempt)
-        self._folder.create(_claim(commit.number))
-        self._folder.rename(hidden, commit.name)
+        self._folder.create(_claim(number))
+        commit = self._publish(Commit(number, kind, token or attempt, data))
         self._known_commits = [*before, commit]
         self._own_commits.append(commit)
-        log.info("wrote %s", self._folder.child(commit.name))
+        log.info("wrote %s", self._folder.child(commit.folder))
         if self._schema is None:
             self._schema = rows.schema
         return _current(before)
 
+    def _publish(self, commit: Commit) -> Commit:
+        self._folder.write_text(commit.name, "")
+        return commit
+
+
+class WatchedTable(Table):
+    """A table that a file stream follows by the pattern `commit=*`.
+
+    Such a stream takes every file that it finds, so a commit is its data folder, renamed once it is
+    complete. This needs a file system that renames folders atomically.
+    """
+
+    def _publish(self, commit: Commit) -> Commit:
+        moved = commit._replace(data=None)
+        self._folder.rename(commit.folder, moved.folder)
+        return moved
+
 
 class MergingTable(Table):
     """A keyed table updated by appending changes, so that an upsert costs what it changes.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec import defaults
-from venuerec.sources.tables import COMMIT_PREFIX, Table
+from venuerec.sources.tables import COMMIT_PREFIX, WatchedTable
 
 RECORD_SCHEMA = "key string, value string, position bigint"
 
@@ -49,7 +49,7 @@ class FolderBroker:
 
     def __init__(self, spark: SparkSession, path: str, max_bytes_per_batch: int = defaults.BATCH_BYTES):
         self._spark = spark
-        self._log = Table(spark, path, f"topic string, {RECORD_SCHEMA}")
+        self._log = WatchedTable(spark, path, f"topic string, {RECORD_SCHEMA}")
         self._max_bytes_per_batch = max_bytes_per_batch
 
     def send(self, records: DataFrame, token: str) -> None:
@@ -72,9 +72,10 @@ class FolderBroker:
 
     def contents(self) -> DataFrame:
         """Everything published so far, as (topic, key, value)."""
-        if not self._log.folders():
+        if not (folders := self._log.folders()):
             return self._log.read()
-        records = self._spark.read.schema(f"topic string, {RECORD_SCHEMA}").parquet(self._log.path)
+        reader = self._spark.read.schema(f"topic string, {RECORD_SCHEMA}").option("basePath", self._log.path)
+        records = reader.parquet(*folders)
         return records.selectExpr("nvl(topic, '') AS topic", "key", "value")
 
 

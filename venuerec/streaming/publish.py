@@ -16,7 +16,7 @@ from venuerec.operators.ranking import numbered
 from venuerec.runtime.folders import Folder
 from venuerec.runtime.scratch import scratch_scope
 from venuerec.runtime.threads import concurrently
-from venuerec.sources.tables import COMMIT_PREFIX, Table
+from venuerec.sources.tables import COMMIT_PREFIX, WatchedTable
 from venuerec.sources.text_files import read_lines
 from venuerec.sources.topics import Broker, as_records
 from venuerec.streaming.runner import Batch, Schedule
@@ -64,7 +64,7 @@ class _Spool:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = Table(spark, path)
+        self._table = WatchedTable(spark, path)
         self._commits = f"{self._table.path}/{COMMIT_PREFIX}*"
 
     def add_new(self, lines: DataFrame, lines_per_batch: int, delivery: str) -> None:
