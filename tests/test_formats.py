@@ -93,13 +93,13 @@ def test_documents_survive_the_wire_with_all_their_keys(spark):
 
 def test_anything_but_one_strict_object_gets_a_reason(spark):
     cases = {
-        None: ["{}", ' \t{"name": "x"}\r\n', '{"error": "x", "value": 1}', '{"other": {"deep": [1e999]}}'],
+        None: ["{}", '{"seal": {}}', ' \t{"name": "x"}\r\n', '{"error": "x", "value": 1}', '{"other": {"deep": [1e999]}}'],
         "empty": [None, "", " \t\r\n"],
         "not_object": ["null", "true", "-1.5", '"text"', '""', "[]", '[{"name": "x"}]'],
         "broken": [
             *["{", "{'name': 'x'}", "{name: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}'],
             *["{}{}", "{},{}", "{}}", "{}]", '{}, "value": {}', "{} x", "{} // note", "['x']", "\f", "\ufeff{}"],
-            "nul",
+            *["nul", "{}]}", '{}], "value": [{}, {}', '{}], "x": [{}', '{}, {"seal": "1"}]}', '{"a": [1', '{"a": "x'],
         ],
     }
     expected = [(payload, reason) for reason, payloads in cases.items() for payload in payloads]

@@ -12,6 +12,8 @@ from venuerec.sources.inputs import DOCUMENT_FIELDS
 WIRE_KEYS = {field: field for field in DOCUMENT_FIELDS} | {"business_id": "Business_Id"}
 WIRE_SCHEMA = ", ".join(f"{key} string" for key in WIRE_KEYS.values())
 
+SEALED_DOCUMENT = "get(_json.plain.value, 1)"
+
 HAS_BARE_NUMBER = r'"\s*:\s*[-0-9]'
 UP_TO_NEXT_OBJECT = rf'\G((?:[^}}"]++|"{STRING_CONTENT}"|}}(?!\s*\{{))*+}})'
 
@@ -31,21 +33,27 @@ def encode_document() -> Column:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the document fields of each `payload`, and a `reason` if it is not one strict JSON object.
 
-    The reason is 'empty', 'not_object' or 'broken'; the fields of such a row mean nothing.
+    The reason is 'empty', 'not_object' or 'broken'; the fields of such a row mean nothing. A payload is
+    parsed once, unless it is rejected or has a bare number.
     """
     payload = F.col("payload")
-    as_document = f"struct<{WIRE_SCHEMA}>"
+    # Spark's parser ignores what follows a complete value, so the payload is read between two seals.
+    # Anything but one value displaces a seal, and a seal holds the hash of the payload that would have to forge it.
+    stamp = F.xxhash64(payload).cast("string")
+    seal = F.concat(F.lit('{"seal":"'), stamp, F.lit('"}'))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]"))
     # Spark reformats bare numbers (0.0005 becomes 5.0E-4), so they are read again, in quotes.
-    requoted = F.when(payload.rlike(HAS_BARE_NUMBER), with_quoted_numbers(payload))
+    requoted = parse_strictly(with_quoted_numbers(payload), f"struct<{WIRE_SCHEMA}>")
     parsed = F.struct(
-        parse_strictly(payload, as_document).alias("plain"),
-        parse_strictly(requoted, as_document).alias("quoted"),
-        is_one_value(payload).alias("single"),
+        parse_strictly(sealed, f"array<struct<{WIRE_SCHEMA}, seal string>>").alias("plain"),
+        F.when(payload.rlike(HAS_BARE_NUMBER), requoted).alias("quoted"),
+        stamp.alias("stamp"),
     )
+    intact = " AND ".join(f"get(_json.plain.value, {place}).seal = _json.stamp" for place in (0, 2))
     reason = (
-        F.when(F.expr("_json.single AND _json.plain.error IS NULL AND _json.plain.value IS NOT NULL"), None)
+        F.when(F.expr(f"_json.plain.error IS NULL AND {intact} AND {SEALED_DOCUMENT} IS NOT NULL"), None)
         .when(has_form(or_empty(payload), r"[ \t\r\n]*"), "empty")
-        .when(F.col("_json.single") & parse_strictly(payload, "string")["error"].isNull(), "not_object")
+        .when(is_one_value(payload) & parse_strictly(payload, "string")["error"].isNull(), "not_object")
         .otherwise("broken")
     )
     return with_computed_once(messages, "_json", parsed).select(
@@ -84,5 +92,5 @@ def _double_quoted(token: Column) -> Column:
 
 
 def _as_written(key: str) -> Column:
-    plain, quoted = f"_json.plain.value.{key}", f"_json.quoted.value.{key}"
+    plain, quoted = f"{SEALED_DOCUMENT}.{key}", f"_json.quoted.value.{key}"
     return F.expr(f"if(_json.quoted IS NULL OR left({plain}, 1) IN ('[', '{{'), {plain}, {quoted})")
