@@ -1,9 +1,5 @@
 """The consumer: messages, as a stream of (message_id, sent_at, payload), into the raw index."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +15,9 @@ from venuerec.streaming.runner import Batch, Schedule
 QUARANTINE_SCHEMA = f"{SCHEMAS['topic_messages']}, reason string"
 NEARBY_SCHEMA = "rank int, business_id string, doc_id bigint, name string, stars double, location string"
 
+# The most copies of one document that ever reach the task which decides on it.
+COPY_SALTS = 1024
+
 
 class RawIndex:
     """The stored documents, and the messages that gave none. A message's id becomes its `doc_id`."""
@@ -62,13 +61,14 @@ def collect_undecodable(messages: DataFrame, index: RawIndex, schedule: Schedule
 def ingest_distinct(messages: DataFrame, index: RawIndex, schedule: Schedule) -> StreamingQuery:
     """Like `ingest`, but drop a document that this stream has seen before, however long ago.
 
-    Spark's state store remembers a digest per document. Copies are thinned out before the shuffle as
-    well, so that a flood of one document does not land on one task.
+    Spark's state store remembers a digest per document. Copies are first thinned out under salted
+    digests, so that a flood of one document does not land on one task.
     """
     content = F.when(F.isnull("reason"), F.to_json(F.array(*DOCUMENT_FIELDS)))
     digest = F.unhex(F.sha2(F.coalesce(content, F.col("message_id").cast("string")), 256))
-    keyed = _decoded(messages).withColumn("digest", digest)
-    unseen = keyed.mapInArrow(_first_per_digest, keyed.schema).dropDuplicates(["digest"])
+    salt = F.pmod(F.xxhash64("message_id"), F.lit(COPY_SALTS))
+    keyed = _decoded(messages).withColumns({"digest": digest, "salt": salt})
+    unseen = keyed.dropDuplicates(["digest", "salt"]).drop("salt").dropDuplicates(["digest"])
 
     def add(batch: Batch) -> None:
         if index.quarantine.has(batch.token):
@@ -79,12 +79,6 @@ def ingest_distinct(messages: DataFrame, index: RawIndex, schedule: Schedule) ->
     return schedule.start(unseen, add)
 
 
-def _first_per_digest(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        codes = chunk["digest"].dictionary_encode().indices.to_numpy()
-        yield chunk.take(np.unique(codes, return_index=True)[1])
-
-
 def ingest_and_refresh_nearby(
     messages: DataFrame,
     index: RawIndex,
