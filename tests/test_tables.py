@@ -92,10 +92,25 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 7
 
 
-def test_compaction_keeps_the_merged_content_and_the_last_token(spark, tmp_path):
-    def summed(rows):
-        return rows.groupBy("id").agg(F.sum("count").alias("count"))
+def summed(rows):
+    return rows.groupBy("id").agg(F.sum("count").alias("count"))
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    def reopened():
+        return MergingTable(spark, str(tmp_path), "id bigint, count bigint", summed, compact_after=4)
 
+    (large,) = reopened().upsert(spark.range(100_000).selectExpr("id", "1L AS count")).folders()
+    reopened().upsert(spark.range(10_000).selectExpr("id", "1L AS count"))
+    for upserts in (2, 9):
+        table = reopened()
+        for _ in range(upserts):
+            table.upsert(spark.range(1, numPartitions=1).selectExpr("id", "1L AS count"))
+    assert reopened().folders()[0] == large and len(reopened().folders()) <= 4
+    assert_same_rows(reopened().read().groupBy("count").agg(F.count("*")), [(1, 90_000), (2, 9_999), (13, 1)])
+
+
+def test_compaction_keeps_the_merged_content_and_the_last_token(spark, tmp_path):
     table = MergingTable(spark, str(tmp_path), "id bigint, count bigint", summed, compact_after=2)
     for batch in (1, 2, 3, 3, 4, 5, 5):
         table.upsert(spark.range(2).selectExpr("id", "1L AS count"), f"batch{batch}")

@@ -35,6 +35,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._files.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._hadoop_path(self.child(name)))) as stream:

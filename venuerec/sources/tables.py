@@ -2,7 +2,8 @@
 
 Every write goes to a new data folder, and is then published by the empty file
 `commit=<number>-<kind>-<token>@<data folder>`. That takes no atomic rename, which object stores lack. The
-content of a table is its latest `full` commit and the `add` commits after it. Readers thus keep
+content of a table is its latest `full` commit and the `add` commits after it; a commit of the kind
+`after<number>` stands in for all that came between that number and itself. Readers thus keep
 seeing the old content until the new one is complete, which `mode("overwrite")` does not give, and a
 write whose token is already there is known to be a replay. A table has one writer at a time.
 
@@ -26,7 +27,7 @@ from venuerec.runtime.scratch import scratch_path
 Writer = Callable[[DataFrame, str], None]
 
 COMMIT_PREFIX = "commit="
-COMMIT_NAME = re.compile(rf"{COMMIT_PREFIX}(\d+)-([a-z]+)-(.*?)(?:@(data-\d+-[0-9a-f]{{32}}))?")
+COMMIT_NAME = re.compile(rf"{COMMIT_PREFIX}(\d+)-([a-z]+\d*)-(.*?)(?:@(data-\d+-[0-9a-f]{{32}}))?")
 
 # Rows per page of a clustered table, which is the least that a lookup reads for one key.
 PAGE_ROWS = 1_000
@@ -124,13 +125,16 @@ class Table:
         The replaced content stays on disk for readers still at work. Anything older is removed if
         this object wrote it; what earlier runs wrote is left to the owner of the folder.
         """
-        replaced = self._commit(rows, "full", token, write)
-        while replaced and self._own_commits[0].number < replaced[0].number:
-            outdated = self._own_commits.pop(0)
+        self._remove_outdated(self._commit(rows, "full", token, write))
+        return self
+
+    def _remove_outdated(self, replaced: list[Commit]) -> None:
+        """Remove this object's commits that are neither its latest nor in the content which that one replaced."""
+        for outdated in [commit for commit in self._own_commits[:-1] if replaced and commit not in replaced]:
             self._folder.remove(outdated.name)
             self._folder.remove(outdated.folder)
+            self._own_commits.remove(outdated)
             self._known_commits = [commit for commit in self._commits() if commit != outdated]
-        return self
 
     def _commits(self) -> list[Commit]:
         if self._known_commits is None or self._folder.has(_claim(_next_number(self._known_commits))):
@@ -186,8 +190,8 @@ class MergingTable(Table):
     """A keyed table updated by appending changes, so that an upsert costs what it changes.
 
     `merge` reduces any number of rows per key to one with the same columns, and must not depend on
-    their order or grouping. It is applied on reading, and for good after `compact_after` upserts. The
-    files are sorted by any column `clustered_by`, so that a filter on it skips nearly all their pages.
+    their order or grouping. It is applied on reading, and for good once there are over `compact_after` commits.
+    The files are sorted by any column `clustered_by`, so that a filter on it skips nearly all their pages.
     """
 
     def __init__(
@@ -212,10 +216,19 @@ class MergingTable(Table):
 
     def upsert(self, changes: DataFrame, token: str | None = None) -> "MergingTable":
         self.append(changes, token, self._write)
-        if len(self.folders()) > self._compact_after:
-            self.replace(self.read(), write=self._write)
+        if len(commits := _current(self._commits())) > self._compact_after:
+            self._compact(commits)
         return self
 
+    def _compact(self, commits: list[Commit]) -> None:
+        """Merge the newer commits. An old one is left alone until those after it are together as large."""
+        sizes, kept = [self._folder.size(commit.folder) for commit in commits], 0
+        while kept < self._compact_after // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        newer = self._scan([self._folder.child(commit.folder) for commit in commits[kept:]])
+        kind = f"after{commits[kept - 1].number}" if kept else "full"
+        self._remove_outdated(self._commit(self._merge(newer), kind, None, self._write))
+
 
 def _next_number(commits: list[Commit]) -> int:
     return commits[-1].number + 1 if commits else 1
@@ -226,8 +239,15 @@ def _claim(number: int) -> str:
 
 
 def _current(commits: list[Commit]) -> list[Commit]:
-    start = max((index for index, commit in enumerate(commits) if commit.kind == "full"), default=0)
-    return commits[start:]
+    current, last_standing = [], _next_number(commits)
+    for commit in reversed(commits):
+        if commit.number <= last_standing:
+            current.append(commit)
+            if commit.kind == "full":
+                break
+            if commit.kind != "add":
+                last_standing = int(commit.kind.removeprefix("after"))
+    return current[::-1]
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
