@@ -16,7 +16,7 @@ COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.strin
 # Names that the operators use for working columns of their own.
 CLASHING_COLUMNS = (
     "doc _doc row key spans fields hits hashes decision count copies bucket start end offset offsets size weight "
-    "queue place fingerprint leader toxic terms a.b"
+    "queue place part copy first fingerprint leader toxic terms a.b"
 ).split()
 
 CASES_AT_ONCE = 6

@@ -5,7 +5,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import documents, in_any_order, keeps_extra_columns, odd_rows, prose, started
-from venuerec.llm.sharding import COPIES_PER_TASK, fisher_yates, write_shards
+from venuerec.llm.corpus import COPIES_PER_TASK
+from venuerec.llm.sharding import fisher_yates, write_shards
 
 ROWS = [(n, prose(n, 5), "en", "a") for n in range(3003)]
 REPEATED = ROWS + [(7, "again", None, None)] * (COPIES_PER_TASK + 9)

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuerec.runtime.sizing import spread
+from venuerec.runtime.sizing import spread, task_count
 from venuerec.sources.inputs import input_path
 
 # A word is a run of anything but ASCII white space, as for `bytes.split`.
@@ -16,6 +16,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 DOC_TYPE = "struct<id: bigint, text_hash: bigint>"
 
+# Copies of one repeated row that one task makes at a time.
+COPIES_PER_TASK = 4096
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
@@ -38,6 +41,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return spread(docs.select(doc_key().alias("doc"), F.col("text").cast("string")))
 
 
+def each_copy(counted: DataFrame, most_copies: int, tasks: int | None = None) -> DataFrame:
+    """Repeat each row (key, copies) so often, numbering each `copy` from 0. Many copies are made by many tasks."""
+    first, last = F.lit(0).cast("bigint"), F.col("copies") - 1
+    if most_copies > COPIES_PER_TASK:
+        parts = counted.withColumn("first", F.explode(F.sequence(first, last, F.lit(COPIES_PER_TASK))))
+        counted = parts.repartition(tasks or copying_tasks(counted, most_copies), "key", "first")
+        first, last = F.col("first"), F.least(F.col("first") + COPIES_PER_TASK - 1, last)
+    return counted.withColumn("copy", F.explode(F.sequence(first, last))).drop("first")
+
+
+def copying_tasks(rows: DataFrame, most_copies: int) -> int:
+    """Tasks for rows that are about to be multiplied, which their present size does not show."""
+    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(task_count(rows), min(allowed, most_copies // COPIES_PER_TASK))
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 

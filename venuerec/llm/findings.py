@@ -67,11 +67,16 @@ def total_length(spans: str) -> Column:
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:
-    """Turn (doc, start, end) into (doc, spans): the same positions as sorted spans that do not touch."""
+    """Turn (doc, start, end) into (doc, spans): the same positions as sorted spans that do not touch.
+
+    Equal spans are dropped before the shuffle, so all copies of a repeated row weigh as much as one per task.
+    """
+    distinct = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     in_order = Window.partitionBy("doc").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select("doc", "start", "end", (F.col("start") > F.coalesce(reached, F.lit(-1))).alias("opens"))
+        distinct.select("doc", F.inline("spans"))
+        .withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
         .withColumn("start", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
         .groupBy("doc", "start")
         .agg(F.max("end").alias("end"))

@@ -6,7 +6,8 @@ by that time, every prefix of the stream holds the sources in proportion to thei
 that runs dry leaves its share to the others. The mix is the longest prefix within the budget.
 
 Only DataFrame operations are used. Both running totals come from range sorts, so a large source is
-spread over as many tasks as it needs. Sources may be many: none is collected.
+spread over as many tasks as it needs. Sources may be many: none is collected. Equal rows are counted
+first, and each copy is then shuffled by its number, so that they too spread over all tasks.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.llm.corpus import WORD, row_key, unused_name
+from venuerec.llm.corpus import COPIES_PER_TASK, WORD, copying_tasks, each_copy, row_key, unused_name
 from venuerec.operators.joins import lookup_join
 from venuerec.operators.ranking import Order, numbered, running, with_rising_number
 from venuerec.runtime.scratch import materialize, materialize_with_totals
@@ -29,6 +30,7 @@ class Mix:
     docs: DataFrame
     queued: DataFrame
     stream: DataFrame
+    most_copies: int
 
     def report(self) -> DataFrame:
         """Per input row: doc_id, size, source_size, its source's target, the words taken, source and copies."""
@@ -45,13 +47,16 @@ class Mix:
 
     def documents(self, offset_column: str | None = None) -> DataFrame:
         """Each input row as often as the mix takes it, if wanted with the words ahead of it in the stream."""
-        key, offsets = unused_name(self.docs, "row"), unused_name(self.docs, "offsets")
+        key, part, offsets = (unused_name(self.docs, name) for name in ("row", "part", "offsets"))
         offset = offset_column or unused_name(self.docs, "offset")
         keyed = self.docs.withColumn(key, row_key(self.docs))
-        if not self.queued.groupBy("row").count().where("count > 1").isEmpty():
+        if self.most_copies > 1:
             keyed = keyed.dropDuplicates([key])
-        taken = self.stream.groupBy(F.col("row").alias(key)).agg(F.collect_list("offset").alias(offsets))
-        copies = keyed.join(taken.hint("shuffle_hash"), key).withColumn(offset, F.explode(offsets)).drop(key, offsets)
+        taken = self.stream.groupBy("row", F.expr(f"copy div {COPIES_PER_TASK}")).agg(F.collect_list("offset"))
+        parts = keyed.join(taken.toDF(key, part, offsets).hint("shuffle_hash"), key)
+        if self.most_copies > COPIES_PER_TASK:
+            parts = parts.repartition(copying_tasks(self.docs, self.most_copies), key, part)
+        copies = parts.withColumn(offset, F.explode(offsets)).drop(key, part, offsets)
         return copies if offset_column else copies.drop(offset)
 
 
@@ -78,12 +83,15 @@ def mix_sources(
     # Wrapped in an array, a null source joins like any other.
     queue = F.array(F.col("source").cast("string")).alias("queue")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    sized, totals = materialize_with_totals(
-        spread(docs).select(row_key(docs).alias("row"), queue, size), "sized", words=F.sum("size")
+    counted = spread(docs).groupBy(row_key(docs).alias("key"), queue, size).agg(F.count("*").alias("copies"))
+    counted, totals = materialize_with_totals(
+        counted, "sized", words=F.expr("sum(size * copies)"), most_copies=F.expr("nvl(max(copies), 1)")
     )
+    sized = each_copy(counted, totals["most_copies"]).selectExpr("key AS row", "copy", "queue", "size")
     budget = (totals["words"] or 0) if budget is None else budget
 
-    shuffled = _with_words_so_far(sized, ["queue", F.xxhash64(F.lit(seed), "row"), "row"], "place", "sent")
+    draw = F.xxhash64(F.lit(seed), "row", F.nullif("copy", F.lit(0)))
+    shuffled = _with_words_so_far(sized, ["queue", draw, "row", "copy"], "place", "sent")
     weighted = weights.where("weight > 0").groupBy(queue).agg(F.max("weight").cast("double").alias("weight"))
     sources = materialize(
         shuffled.groupBy("queue")
@@ -98,11 +106,13 @@ def mix_sources(
     packets = (
         queued.where("size > 0 AND weight > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .selectExpr("row", "place", "epoch", "size", "(epoch * source_size + sent - sent_by_others) / weight AS finish")
+        .withColumn("finish", F.expr("(epoch * source_size + sent - sent_by_others) / weight"))
+        .select("row", "copy", "place", "epoch", "size", "finish")
     )
     served = _with_words_so_far(packets, ["finish", "place", "epoch"], "turn", "served")
-    stream = served.where(F.col("served") <= budget).selectExpr("row", "place", "epoch", "served - size AS offset")
-    return Mix(docs, queued, stream)
+    within_budget = served.where(F.col("served") <= budget)
+    stream = within_budget.selectExpr("row", "copy", "place", "epoch", "served - size AS offset")
+    return Mix(docs, queued, stream, totals["most_copies"])
 
 
 def _with_words_so_far(rows: DataFrame, order: Order, number: str, total: str) -> DataFrame:

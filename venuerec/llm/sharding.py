@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from venuerec.llm.batches import whole_groups
-from venuerec.llm.corpus import row_key
+from venuerec.llm.corpus import each_copy, row_key
 from venuerec.operators.ranking import running
 from venuerec.runtime.scratch import materialize_with_totals
 
@@ -29,9 +29,6 @@ MIN_BUCKETS = 256
 # What a row takes in memory besides its values.
 ROW_OVERHEAD_BYTES = 128
 
-# Copies of one repeated row that one task makes.
-COPIES_PER_TASK = 4096
-
 
 def write_shards(
     docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
@@ -93,14 +90,8 @@ def fisher_yates(size: int, generator: np.random.Generator) -> list[int]:
 
 def _scatter(rows: DataFrame, seed: int, buckets: int, most_copies: int) -> DataFrame:
     """Repeat each row `copies` times, each copy with a random `draw` and the `bucket` that follows from it."""
-    first, last = F.lit(0).cast("bigint"), F.col("copies") - 1
-    if most_copies > COPIES_PER_TASK:
-        rows = rows.withColumn("first", F.explode(F.sequence(first, last, F.lit(COPIES_PER_TASK))))
-        rows = rows.repartition(buckets, "key", "first")
-        first, last = F.col("first"), F.least(F.col("first") + COPIES_PER_TASK - 1, last)
     draw = F.xxhash64(F.lit(seed), "key", "copy")
-    copies = rows.withColumn("copy", F.explode(F.sequence(first, last)))
-    return copies.withColumns({"draw": draw, "bucket": F.pmod(draw, F.lit(buckets))})
+    return each_copy(rows, most_copies, buckets).withColumns({"draw": draw, "bucket": F.pmod(draw, F.lit(buckets))})
 
 
 def _shuffle_buckets(batches: Iterator[pa.RecordBatch], seed: int, total: int, shards: int) -> Iterator[pa.RecordBatch]:
