@@ -60,3 +60,12 @@ def test_equal_vectors_end_the_search_after_one_block():
     index = BlockIndex(np.arange(1000), np.ones((1000, 4), np.int64))
     ids, _ = index.search(np.array([1]), np.ones((1, 4), np.int64), 3)
     assert (ids.tolist(), index.blocks_scored) == ([[0, 2, 3]], 1)
+
+
+@pytest.mark.parametrize("largest", [2, 1000, 10**9])
+def test_many_turns_stay_exact_with_ties_and_beyond_the_precision_of_a_double(largest):
+    vectors = np.random.default_rng(3).integers(-largest, largest, (9001, 8))
+    ids, scores = BlockIndex(np.arange(9001), vectors).search(np.full(91, -1), vectors[::100], 10)
+    products = vectors[::100] @ vectors.T
+    assert np.array_equal(ids, np.argsort(-products, kind="stable")[:, :10])
+    assert np.array_equal(scores, -np.sort(-products)[:, :10])

@@ -2,7 +2,8 @@
 
 Vectors are cut, in id order, into small blocks that record the extremes of every component. For a query,
 the extremes sum to a bound on any score in the block. Blocks are scored in full, best bound first, until
-the bound can no longer beat the k-th score found.
+the bound can no longer beat the k-th score found. Queries take their blocks in turns of doubling length,
+so that one matrix product scores a block for all queries that want it in a turn.
 
 Each task searches one bounded range of the vectors for one bounded batch of the queries and sends on
 only k rows per query, so neither side is broadcast or collected.
@@ -24,7 +25,11 @@ from venuerec.runtime.scratch import materialize_with_totals
 
 BLOCK_ROWS = 16
 RANGE_ROWS = 16_384
-QUERY_ROWS = 2_048
+QUERY_ROWS = 16_384
+
+# Queries that a task advances together, and the most blocks that each takes in one turn.
+TURN_QUERIES = 2_048
+TURN_BLOCKS = 128
 
 # While squared lengths stay under this, every inner product fits in 64 bits.
 MAX_SQUARED_LENGTH = 9e18
@@ -102,35 +107,46 @@ class BlockIndex:
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of each query's best `k`, in order; `NO_SCORE` where there are fewer."""
-        bounds = self._bounds(queries)
+        bounds, number_type = self._bounds(queries)
+        queries, forward = queries.astype(number_type), self._forward.astype(number_type)
         best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-        live = np.arange(len(queries))
-        for next_blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            blocks = next_blocks[live]
-            bound, kth = bounds[live, blocks], best_scores[live, -1]
-            hopeful = (bound > kth) | (bound == kth) & (self._ids[blocks, 0] < best_ids[live, -1])
-            live, blocks = live[hopeful], blocks[hopeful]
-            if not len(live):
-                break
+        waiting, length = np.argsort(-bounds, axis=1, kind="stable"), 1
+        while True:
+            turn, waiting, length = waiting[:, :length], waiting[:, length:], min(2 * length, TURN_BLOCKS)
+            bound, kth = np.take_along_axis(bounds, turn, axis=1), best_scores[:, -1:]
+            hopeful = (bound > kth) | (bound == kth) & (self._ids[turn, 0] < best_ids[:, -1:])
+            if not hopeful.any():
+                return best_ids, best_scores
+            by_block = np.argsort(turn[hopeful])
+            askers, blocks = np.nonzero(hopeful)[0][by_block], turn[hopeful][by_block]
             self.blocks_scored += len(blocks)
-            ids, scores = self._ids[blocks], np.einsum("qvc,qc->qv", self._forward[blocks], queries[live])
-            scores[~self._filled[blocks] | (ids == query_ids[live, None])] = NO_SCORE
-
-            gains = scores.max(axis=1) >= best_scores[live, -1]
-            gainers = live[gains]
-            ids, scores = np.hstack([best_ids[gainers], ids[gains]]), np.hstack([best_scores[gainers], scores[gains]])
-            first = np.lexsort((ids, -scores), axis=1)[:, :k]
-            best_ids[gainers] = np.take_along_axis(ids, first, axis=1)
-            best_scores[gainers] = np.take_along_axis(scores, first, axis=1)
-        return best_ids, best_scores
-
-    def _bounds(self, queries: np.ndarray) -> np.ndarray:
-        """Per query and block, a score that no vector of the block exceeds."""
+            wanted, starts = np.unique(blocks, return_index=True)
+            products = [queries[own] @ forward[block].T for block, own in zip(wanted, np.split(askers, starts[1:]))]
+            scores = np.concatenate(products).astype(np.int64)
+
+            pair, place = np.nonzero((scores >= kth[askers]) & self._filled[blocks])
+            askers, ids, scores = askers[pair], self._ids[blocks[pair], place], scores[pair, place]
+            others = ids != query_ids[askers]
+            best_ids, best_scores = _best_of(best_ids, best_scores, askers[others], ids[others], scores[others])
+
+    def _bounds(self, queries: np.ndarray) -> tuple[np.ndarray, type]:
+        """Per query and block, a score that no vector of the block exceeds; and the fastest exact type for scores."""
         signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float64)
         # Zero unless the sums are too large for a double to hold exactly.
         largest_sum = np.abs(signed).sum(axis=1, keepdims=True) * np.abs(self._extremes).max(initial=0)
         rounding = np.floor(largest_sum * signed.shape[1] * np.finfo(np.float64).eps)
-        return signed @ self._extremes + rounding
+        return signed @ self._extremes + rounding, np.int64 if rounding.any() else np.float64
+
+
+def _best_of(
+    best_ids: np.ndarray, best_scores: np.ndarray, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's list, after the candidates that it is the asker of have competed for its places."""
+    queries, k = np.arange(len(best_ids)), best_ids.shape[1]
+    askers, ids, scores = np.append(queries.repeat(k), askers), np.append(best_ids, ids), np.append(best_scores, scores)
+    order = np.lexsort((ids, -scores, askers))
+    first = order[np.searchsorted(askers[order], queries)[:, None] + np.arange(k)]
+    return ids[first], scores[first]
 
 
 def _one_per_id(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -145,8 +161,11 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
         matrix = np.zeros((len(tile), lengths.max()), np.int64)
         matrix[np.arange(lengths.max()) < lengths[:, None]] = tile["vector"].flatten().to_numpy()
         ids, asks = tile["id"].to_numpy(), tile["is_query"].to_numpy(zero_copy_only=False)
-        if asks.any() and not asks.all():
-            best_ids, scores = BlockIndex(ids[~asks], matrix[~asks]).search(ids[asks], matrix[asks], k)
+        if asks.all() or not asks.any():
+            continue
+        index = BlockIndex(ids[~asks], matrix[~asks])
+        for rows in np.array_split(np.flatnonzero(asks), math.ceil(asks.sum() / TURN_QUERIES)):
+            best_ids, scores = index.search(ids[rows], matrix[rows], k)
             found = scores != NO_SCORE
-            query_ids = np.repeat(ids[asks], found.sum(axis=1))
+            query_ids = np.repeat(ids[rows], found.sum(axis=1))
             yield pa.record_batch({"query_id": query_ids, "vec_id": best_ids[found], "score": scores[found]})
