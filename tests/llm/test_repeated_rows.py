@@ -1,10 +1,10 @@
-"""One row that is repeated many thousand times must not pile up in one task."""
+"""One row that is repeated many thousand times must not pile up in one task, nor make the others dearer."""
 
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents
-from venuerec.llm.corpus import COPIES_PER_TASK
-from venuerec.llm.findings import merged_spans
+from tests.llm.support import documents, in_any_order, keeps_extra_columns, prose
+from venuerec.llm.corpus import COPIES_PER_TASK, doc_key
+from venuerec.llm.findings import merged_spans, once_each, sieve
 from venuerec.llm.mixing import cycling_weights, mix_sources
 
 COPIES = 10 * COPIES_PER_TASK
@@ -23,3 +23,24 @@ def test_the_mix_shuffles_each_copy_on_its_own_and_makes_them_in_many_tasks(spar
 def test_repeated_and_touching_spans_are_merged(spark):
     spans = spark.range(COPIES).selectExpr("1 AS doc", "stack(4, 7, 9, 0, 3, 1, 2, 3, 5) AS (start, end)")
     assert merged_spans(spans).collect() == [(1, [(0, 5), (7, 9)])]
+
+
+def test_the_sieve_holds_back_all_listed_rows_and_hardly_any_others(spark):
+    rows = spark.range(COPIES)
+    likely, others = (set(part.toPandas().id) for part in sieve(rows, rows.where("id % 100 = 0"), "id"))
+    assert likely >= set(range(0, COPIES, 100)) and len(likely) < 0.02 * COPIES
+    assert others == set(range(COPIES)) - likely
+
+
+def test_the_row_that_stands_for_a_repeated_document_does_not_depend_on_row_order(spark):
+    singles = [(n, prose(n, 5), "en", "a") for n in range(50)]
+    rows = singles + [(doc_id, "again", None, f"source {n}") for doc_id in (7, None) for n in range(9)]
+
+    def thinned(given, partitions):
+        docs = documents(spark, given, partitions)
+        return once_each(docs, docs.groupBy(doc_key().alias("doc")).count().where("count > 1")).collect()
+
+    kept = thinned(rows, 1)
+    assert in_any_order(row[:2] for row in kept) == in_any_order({row[:2] for row in rows})
+    assert in_any_order(kept) == in_any_order(thinned(rows[::-1], 5))
+    assert keeps_extra_columns(kept)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuerec.llm.batches import utf8
 from venuerec.llm.bloom import bloom_filter
-from venuerec.llm.corpus import doc_key, unused_name
+from venuerec.llm.corpus import doc_key, row_key, unused_name
 from venuerec.runtime.scratch import materialize
 from venuerec.runtime.sizing import spread
 
@@ -21,11 +21,17 @@ SPANS_TYPE = "array<struct<start: int, end: int>>"
 Cut = Callable[[bytes, list[tuple[int, int]]], bytes]
 
 
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Wide rows in two parts, without a shuffle: those whose `key` may be among the `keys`, and all others."""
+    hits = unused_name(rows, "hits")
+    probed = bloom_filter(keys.select(key))(rows, F.array(key), hits)
+    return probed.where(F.size(hits) > 0).drop(hits), probed.where(F.size(hits) == 0).drop(hits)
+
+
 def join_findings(texts: DataFrame, findings: DataFrame, key: str, how: str) -> tuple[DataFrame, DataFrame]:
     """Wide rows in two parts: those that may have one of the findings, joined to them, and all others."""
-    findings, hits = materialize(findings, "findings"), unused_name(texts, "hits")
-    probed = bloom_filter(findings.select(key))(texts, F.array(key), hits)
-    likely, others = probed.where(F.size(hits) > 0).drop(hits), probed.where(F.size(hits) == 0).drop(hits)
+    findings = materialize(findings, "findings")
+    likely, others = sieve(texts, findings, key)
     return likely.join(findings.hint("shuffle_hash"), key, how), others
 
 
@@ -62,6 +68,20 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return DataFrame.unionByName(*join_findings(docs.withColumn(key, doc_key()), keys, key, "anti")).drop(key)
 
 
+def once_each(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per document, given the keys `doc` of all that are `repeated`. Only their texts are shuffled.
+
+    Of rows that share id and text but differ elsewhere, a hash of the whole row picks one.
+    """
+    key = unused_name(docs, "doc")
+    keys = materialize(repeated.select(F.col("doc").alias(key)), "repeated")
+    if keys.isEmpty():
+        return docs
+    likely, others = sieve(docs.withColumn(key, doc_key()), keys, key)
+    chosen = likely.groupBy(key).agg(F.min_by(F.struct("*"), row_key(docs)).alias("row")).select("row.*")
+    return chosen.unionByName(others).drop(key)
+
+
 def total_length(spans: str) -> Column:
     return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
 

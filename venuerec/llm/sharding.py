@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from venuerec.llm.batches import whole_groups
 from venuerec.llm.corpus import each_copy, row_key
+from venuerec.llm.findings import sieve
 from venuerec.operators.ranking import running
 from venuerec.runtime.scratch import materialize_with_totals
 
@@ -58,15 +59,18 @@ def write_shards(
     scatter = partial(_scatter, seed=seed, buckets=buckets, most_copies=totals["most_copies"])
 
     # Equal rows hash alike, so they are counted first and then scattered by the number of each copy.
+    # The other rows pass by that count, and cross the network only once.
+    rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
     if totals["most_copies"] > 1:
-        rows = rows.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        repeated, single = sieve(rows, census.where("copies > 1"), "key")
+        counted = repeated.groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        scattered = scatter(counted).unionByName(scatter(single, most_copies=1))
     else:
-        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
+        scattered = scatter(rows)
     # One header row ahead of each bucket says where that bucket ends in the whole order.
     headers = running(scatter(census).groupBy("bucket").count(), "bucket", F.sum, F.col("count"), "end").drop("count")
     placed = (
-        scatter(rows)
-        .unionByName(headers, allowMissingColumns=True)
+        scattered.unionByName(headers, allowMissingColumns=True)
         .repartitionById(tasks, F.expr(f"int(bucket * {tasks} div {buckets})"))
         .sortWithinPartitions("bucket", F.asc_nulls_first("draw"), "key")
         .select("bucket", "end", "row")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from venuerec.llm.batches import ranges, slices, utf8, whole_groups
 from venuerec.llm.corpus import DOC_TYPE, keyed_texts
-from venuerec.llm.findings import without
+from venuerec.llm.findings import once_each, without
 from venuerec.operators.components import connected_components, lowest_connected
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize
@@ -72,8 +72,7 @@ def drop_near_duplicates(
     """One row of each group of near duplicates, unchanged: the one with the smallest id, and that only once."""
     members = materialize(_with_leaders(docs, shingle_words, max_distance), "members")
     kept = without(docs, members.where("doc != leader"))
-    repeated = members.where("doc = leader").groupBy("doc").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    return once_each(kept, members.where("doc = leader").groupBy("doc").count().where("count > 1"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
