@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)` and works on everything that the stage
 is written as Parquet and read again, so a lost executor costs at most part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venuerec.llm.corpus import load
@@ -14,6 +16,7 @@ from venuerec.llm.queries import SHARDS
 from venuerec.llm.sharding import write_shards
 from venuerec.llm.simhash import drop_near_duplicates
 from venuerec.runtime.scratch import materialize, scratch_path
+from venuerec.runtime.session import get_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +57,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir` and return the shards' rows."""
+    """Apply all stages to the documents in `sf_dir` and return the shards' rows, which lie in scratch space."""
+    *_, mixed = _before_sharding(spark, sf_dir).values()
+    return shard(spark, mixed, sf_dir)
+
+
+def export(spark: SparkSession, sf_dir: str, path: str, shards: int = SHARDS) -> dict[str, int]:
+    """Like `run`, but keep the shards in the new folder `path`. Returns the rows read and those after each stage."""
+    tables = _before_sharding(spark, sf_dir)
+    *_, mixed = tables.values()
+    tables["sharding"] = write_shards(mixed, path, shards)
+    return {name: rows.count() for name, rows in tables.items()}
+
+
+def _before_sharding(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The documents and the stored result of each stage but the last, which writes its result itself."""
     docs = load(spark, sf_dir, "documents")
-    *early_stages, (_, last_stage) = STAGES
-    for name, stage in early_stages:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    # The last stage returns what it has written itself.
-    return last_stage(spark, docs, sf_dir)
+    tables = {"documents": docs}
+    for name, stage in STAGES[:-1]:
+        tables[name] = docs = materialize(stage(spark, docs, sf_dir), name)
+    return tables
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled training shards.")
+    parser.add_argument("input", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    parser.add_argument("--shards", type=int, default=SHARDS)
+    given = parser.parse_args()
+    for name, rows in export(get_session(), given.input, given.output, given.shards).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()

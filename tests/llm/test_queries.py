@@ -34,7 +34,12 @@ def docs(sample) -> dict[int, dict]:
 
 
 @pytest.fixture(scope="module")
-def cases(spark, sample):
+def exported(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("export") / "shards")
+
+
+@pytest.fixture(scope="module")
+def cases(spark, sample, exported):
     def after_each_stage(rows):
         results = {}
         for name, stage in corpus_pipeline.STAGES:
@@ -49,6 +54,7 @@ def cases(spark, sample):
     return started(
         stages=lambda: after_each_stage(load(spark, sample, "documents")),
         pipeline=lambda: corpus_pipeline.run(spark, sample).collect(),
+        export=lambda: corpus_pipeline.export(spark, sample, exported),
         odd_stages=lambda: after_each_stage(documents(spark, [(*row[:2], "ww") for row in odd_rows()])),
         empty_stages=lambda: after_each_stage(documents(spark, [])),
         **{name: partial(collected, name) for name in (*OTHERS, *STATED)},
@@ -119,6 +125,13 @@ def test_the_pipeline_is_its_stages(cases):
     assert in_any_order(cases["pipeline"].result()) == in_any_order(cases["stages"].result()["sharding"])
 
 
+def test_an_export_keeps_the_shards_and_counts_each_stage(spark, cases, docs, exported):
+    after = cases["stages"].result()
+    assert cases["export"].result() == {"documents": len(docs)} | {name: len(rows) for name, rows in after.items()}
+    stored = spark.read.parquet(exported).select(*after["sharding"][0].asDict())
+    assert in_any_order(stored.collect()) == in_any_order(after["sharding"])
+
+
 def test_stages_take_odd_rows_and_empty_tables(cases):
     rows = cases["odd_stages"].result()["sharding"]
     assert keeps_extra_columns(rows)
