@@ -20,6 +20,7 @@ PLANTED = [
     (9501, prose("no id", 70)),
     *odd_rows(),
 ]
+SIGNED = [(n, f"Story {n}.\nShare this\nSequel {n}.\n*") for n in range(100, 130)]
 TANGLED = [(n, "\n".join(word * int(word[1]) for word in words(n, n % 40, vocabulary=4))) for n in range(50)]
 SEQUENCES = [words(n, 30, vocabulary=2) for n in range(8)] + [["w0"] * 40, words(1, 25, vocabulary=2)] * 2
 
@@ -47,8 +48,9 @@ def cases(spark):
     symbols = [(doc, *placed) for doc, sequence in enumerate(SEQUENCES) for placed in enumerate(sequence)]
     schema = pa.schema({"doc": pa.int64(), "position": pa.int32(), "symbol": pa.string()})
     return started(
-        planted=lambda: cleaned(PLANTED),
-        runs=lambda: repeated_runs(documents(spark, PLANTED[:4])).collect(),
+        planted=lambda: cleaned(PLANTED, 1, 20),
+        default=lambda: cleaned(PLANTED + SIGNED),
+        runs=lambda: repeated_runs(documents(spark, PLANTED[:4]), 1, 20).collect(),
         tangled=lambda: cleaned(TANGLED, 5, 26),
         empty=lambda: cleaned([]),
         suffixes=lambda: suffix_array(table(spark, symbols, schema)).orderBy("slot").collect(),
@@ -56,7 +58,13 @@ def cases(spark):
 
 
 @pytest.mark.parametrize(
-    ("case", "rows", "limits"), [("planted", PLANTED, (1, 20)), ("tangled", TANGLED, (5, 26)), ("empty", [], (1, 20))]
+    ("case", "rows", "limits"),
+    [
+        ("planted", PLANTED, (1, 20)),
+        ("default", PLANTED + SIGNED, (1, 1)),
+        ("tangled", TANGLED, (5, 26)),
+        ("empty", [], (1, 20)),
+    ],
 )
 def test_deletes_what_brute_force_deletes(cases, case, rows, limits):
     def lines(text):
@@ -68,6 +76,11 @@ def test_deletes_what_brute_force_deletes(cases, case, rows, limits):
     assert keeps_extra_columns(found)
 
 
+def test_a_short_footer_stays_only_in_its_first_document(cases):
+    texts = {row.doc_id: row.text for row in cases["default"].result()}
+    assert [texts[n] for n, _ in SIGNED] == [SIGNED[0][1], *(f"Story {n}.\nSequel {n}." for n, _ in SIGNED[1:])]
+
+
 def test_short_lines_go_only_with_a_run_and_the_rest_is_untouched(cases):
     texts = {row.doc_id: row.text for row in cases["planted"].result()}
     assert [texts[doc_id] for doc_id in (1, 2, 3, 4, 6, 9000, 9002)] == [

@@ -99,13 +99,13 @@ def test_held_out_toxicity_is_found(cases, sample):
     assert outcomes[1, 1] >= outcomes[1, 0] and outcomes[0, 1] < 0.03 * outcomes[0, 0]
 
 
-def test_line_dedup_leaves_each_long_line_exactly_once(cases, docs):
+def test_line_dedup_leaves_each_line_exactly_once(cases, docs):
     def lines(texts):
         return Counter(line.strip() for text in texts for line in text.encode().split(b"\n") if line.strip())
 
     before, after = lines(doc["text"] for doc in docs.values()), lines(row.text for row in cases["line_dedup"].result())
     assert after.keys() == before.keys() and after.total() < before.total()
-    assert all(count == 1 for line, count in after.items() if len(line) >= 20)
+    assert set(after.values()) == {1}
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(cases, docs):

@@ -29,8 +29,8 @@ FILLED_LINE = r"[^\x20\x09-\x0D][^\n]*"
 
 MIN_LINES = 1
 
-# Short lines such as "Yes." or "}" repeat by chance, so they go only as part of a longer run.
-MIN_BYTES = 20
+# Boilerplate can be of any length, so every repeated line counts unless the caller asks for longer runs.
+MIN_BYTES = 1
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int = MIN_BYTES) -> DataFrame:
