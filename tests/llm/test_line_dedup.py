@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import documents, in_any_order, keeps_extra_columns, odd_rows, prose, started, table, words
 from venuerec.llm.line_dedup import remove_repeated_lines, repeated_runs
+from venuerec.llm.previous_factors import previous_factors
 from venuerec.llm.suffix_array import suffix_array
 
 FOOTER = "Subscribe to our letter for more."
@@ -21,6 +22,7 @@ PLANTED = [
     *odd_rows(),
 ]
 SIGNED = [(n, f"Story {n}.\nShare this\nSequel {n}.\n*") for n in range(100, 130)]
+GROWING = [(1, f"{FOOTER}\nx"), (2, f"{FOOTER}\nBye."), (3, f"{FOOTER}\nBye.")]
 TANGLED = [(n, "\n".join(word * int(word[1]) for word in words(n, n % 40, vocabulary=4))) for n in range(50)]
 SEQUENCES = [words(n, 30, vocabulary=2) for n in range(8)] + [["w0"] * 40, words(1, 25, vocabulary=2)] * 2
 
@@ -33,9 +35,9 @@ def brute_force(rows, min_lines, min_bytes):
             enough_lines = range(start + min_lines, len(lines) + 1)
             ends = (end for end in enough_lines if sum(map(len, lines[start:end])) >= min_bytes)
             if opening := tuple(lines[start : next(ends, start)]):
-                if opening in seen:
-                    removed.update(range(start, start + len(commonprefix([seen[opening], lines[start:]]))))
-                seen.setdefault(opening, lines[start:])
+                for earlier in seen.setdefault(opening, []):
+                    removed.update(range(start, start + len(commonprefix([earlier, lines[start:]]))))
+                seen[opening].append(lines[start:])
         kept = [line for place, line in enumerate(lines) if place not in removed]
         yield from [(doc_id, len(lines), len(removed), kept)] * [row[:2] for row in rows].count((doc_id, text))
 
@@ -45,12 +47,21 @@ def cases(spark):
     def cleaned(rows, *limits):
         return remove_repeated_lines(documents(spark, rows), *limits).collect()
 
+    def factors():
+        keyed = table(spark, symbols, schema).selectExpr(
+            "struct(doc AS id, 0L AS text_hash) AS doc", "position", "symbol", "1 AS opening"
+        )
+        suffixes = suffix_array(keyed)
+        return [previous_factors(suffixes, block_slots).collect() for block_slots in (1, 7, 1000)]
+
     symbols = [(doc, *placed) for doc, sequence in enumerate(SEQUENCES) for placed in enumerate(sequence)]
     schema = pa.schema({"doc": pa.int64(), "position": pa.int32(), "symbol": pa.string()})
     return started(
         planted=lambda: cleaned(PLANTED, 1, 20),
         default=lambda: cleaned(PLANTED + SIGNED),
         runs=lambda: repeated_runs(documents(spark, PLANTED[:4]), 1, 20).collect(),
+        growing=lambda: repeated_runs(documents(spark, GROWING), 1, 20).collect(),
+        factors=factors,
         tangled=lambda: cleaned(TANGLED, 5, 26),
         empty=lambda: cleaned([]),
         suffixes=lambda: suffix_array(table(spark, symbols, schema)).orderBy("slot").collect(),
@@ -99,6 +110,21 @@ def test_runs_are_maximal_and_name_their_source(cases):
     assert sorted(runs) == [(2, 2, 4, 1, 2), (3, 0, 1, 1, 2), (4, 1, 5, 4, 0)]
 
 
+def test_a_run_follows_the_copy_that_it_agrees_with_longest(cases):
+    runs = [(row.doc.id, *row[1:]) for row in cases["growing"].result()]
+    assert sorted(runs) == [(2, 0, 1, 1, 0), (3, 0, 2, 2, 0)]
+
+
+def test_longest_copies_are_exact_wherever_the_blocks_end(cases):
+    places, expected = [(doc, start) for doc, symbols in enumerate(SEQUENCES) for start in range(len(symbols))], []
+    for number, (doc, start) in enumerate(places):
+        shared = [len(commonprefix([SEQUENCES[doc][start:], SEQUENCES[other][at:]])) for other, at in places[:number]]
+        if longest := max(shared, default=0):
+            expected.append((doc, start, start + longest, *places[shared.index(longest)]))
+    for found in cases["factors"].result():
+        assert sorted((row.doc.id, *row[1:]) for row in found) == expected
+
+
 def test_the_array_is_sorted_and_its_common_prefixes_are_exact(cases):
     rows = cases["suffixes"].result()
     suffixes = [SEQUENCES[row.doc][row.position :] for row in rows]

@@ -1,10 +1,8 @@
 """Deleting later copies of repeated runs of lines, found in a suffix array over the lines of all documents.
 
 Lines are compared without their outer white space, and blank ones are passed over. The opening of a run is
-its fewest first lines that are long enough to count. Runs with the same opening are neighbours in the
-suffix array: an interval in which every common prefix is at least that long. The earliest run of an
-interval stays. Each other one is deleted as far as it agrees with that one, which is the smallest common
-prefix between their two slots. Intervals of any size are handled by running aggregates, never in one task.
+its fewest first lines that are long enough to count. Each suffix is measured against the earlier one that
+it agrees with longest, and is deleted that far if this covers its opening.
 """
 
 from bisect import bisect_left
@@ -20,9 +18,8 @@ from pyspark.sql import functions as F
 from venuerec.llm.batches import text_pieces, utf8
 from venuerec.llm.corpus import DOC_TYPE, keyed_texts
 from venuerec.llm.findings import cut_spans
+from venuerec.llm.previous_factors import previous_factors
 from venuerec.llm.suffix_array import suffix_array
-from venuerec.operators.joins import lookup_join
-from venuerec.operators.ranking import running
 from venuerec.runtime.scratch import materialize
 
 FILLED_LINE = r"[^\x20\x09-\x0D][^\n]*"
@@ -46,23 +43,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_bytes: int =
     lines = texts.mapInArrow(split, f"doc {DOC_TYPE}, lines array<struct<symbol: binary, opening: int>>")
     lines = lines.dropDuplicates(["doc"]).select("doc", F.posexplode("lines").alias("position", "line"))
     suffixes = suffix_array(materialize(lines.select("doc", "position", "line.*"), "lines"))
-
-    suffixes = running(suffixes, "slot", F.max, F.expr("if(lcp < opening, slot, NULL)"), "interval")
-    sources = suffixes.groupBy("interval").agg(F.expr("min(struct(doc, position, slot)) AS source"))
-    copies = materialize(lookup_join(suffixes, sources, ["interval"]), "copies")
-
-    # Interval numbers rise with the slots, so a running maximum that leads with them restarts in each interval.
-    above = copies.where("slot > source.slot")
-    above = running(above, "slot", F.max, F.expr("struct(interval, -lcp AS negated)"), "least")
-    below = copies.where("slot <= source.slot").withColumn("falling", -F.col("slot"))
-    below = running(below, "falling", F.max, F.expr("struct(-interval AS interval, -lcp AS negated)"), "least", False)
-    runs = above.unionByName(below.where("slot < source.slot").drop("falling")).selectExpr(
-        "doc",
-        "position AS start",
-        "position - least.negated AS end",
-        "source.doc.id AS source_id",
-        "source.position AS source_start",
-    )
+    runs = previous_factors(suffixes)
     reached = F.max("end").over(Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
     return runs.withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
 
