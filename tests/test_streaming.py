@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.model_support import Factors, fit_in_memory
 from tests.support import Crash, assert_same_rows, crash_after_writes, frame, sql_rows
+from venuerec.model.factors import FactorModel
 from venuerec.model.requests import MatchedSearches
 from venuerec.model.settings import Settings
 from venuerec.sources.inputs import DOCUMENT_FIELDS, SCHEMAS, load, load_all
@@ -120,3 +122,19 @@ def test_the_model_is_retrained_only_when_a_rating_changes(spark, odd_dir, tmp_p
         recommender.follow(arriving, searches, backlog, Settings(iterations=2)).awaitTermination()
         versions.append({row.model_version for row in recommender.answers.read().collect()})
     assert versions == [{1}, {1}, {3}]
+
+
+def test_a_retraining_runs_every_iteration_from_the_stored_factors(spark, odd_dir, tmp_path, backlog):
+    recommender, inbox = LiveRecommender(spark, str(tmp_path / "recommender")), str(tmp_path / "inbox")
+    searches = MatchedSearches.of(*load_all(spark, odd_dir, "search_requests", "businesses"))
+    ratings = {(f"u{user}", f"b{item}"): user**item % 17 % 5 + 1 for user in range(2, 14) for item in range(1, 10)}
+    rows, models = [(*pair, stars) for pair, stars in ratings.items()], []
+    for delivery in (rows[:54], rows[54:]):
+        reviews = frame(spark, delivery, "user_id string, business_id string, stars int")
+        reviews.selectExpr("*", "date'2020-01-01' AS review_date").write.mode("append").parquet(inbox)
+        arriving = stream_files(spark, inbox, SCHEMAS["reviews"], files_per_batch=100)
+        recommender.follow(arriving, searches, backlog).awaitTermination()
+        models.append(Factors.of(FactorModel.load(spark, recommender.model.path)))
+    first, second = models
+    expected = fit_in_memory(ratings, first.businesses)
+    assert [second.score(*pair) for pair in ratings] == pytest.approx([expected.score(*pair) for pair in ratings])
