@@ -82,6 +82,19 @@ def rows_produced(spark: SparkSession) -> Iterator[Counter]:
                 produced[step.name().strip()] += int(counts.get(metric, "0").replace(",", ""))
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """What the job writes to shuffles when nothing is small enough to be broadcast."""
+
+    def so_far() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        job()
+    return so_far() - before
+
+
 @contextmanager
 def large_scale_routes(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the routes meant for billions: no broadcasts; tiny salts, tiles and hash ranges."""

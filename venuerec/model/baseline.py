@@ -1,14 +1,28 @@
 """The bias baseline: a rating is the overall mean plus a bias of its business and one of its user."""
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuerec.model.dictionary import BUSINESS, USER, Side, entries, opposite
+from venuerec.model.dictionary import USER, entries
 from venuerec.model.matrix import RatingMatrix
-from venuerec.runtime.scratch import materialize
+from venuerec.model.sums import Rule
+
+
+@dataclass(frozen=True)
+class DampedBias(Rule):
+    """A single factor: the damped mean of what the overall mean and the other side's bias leave unexplained."""
+
+    mean: float
+    damping: float
+
+    def terms(self, others: np.ndarray, stars: np.ndarray) -> np.ndarray:
+        return np.vstack([stars - others[:, 0] - self.mean, np.ones(len(stars))]).T
 
-# Sweeps that run as one plan before the biases are written out.
-SWEEPS_PER_CHECKPOINT = 2
+    def solve(self, sums: np.ndarray) -> np.ndarray:
+        return sums[:, :1] / (sums[:, 1:] + self.damping)
 
 
 def adjusted_means(ratings: DataFrame, sweeps: int = 10, damping: float = 10) -> DataFrame:
@@ -20,21 +34,10 @@ def adjusted_means(ratings: DataFrame, sweeps: int = 10, damping: float = 10) ->
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
     matrix = RatingMatrix.of(ratings)
+    mean = matrix.cells.agg(F.avg("stars")).first()[0] or 0.0
+    start = entries(matrix.dictionary, USER).selectExpr("user_no", "array(0D) AS factors")
     with matrix.laid_out() as layout:
-        mean = layout.copies[USER].agg(F.avg("stars")).first()[0] or 0.0
-        bias = (F.sum(F.expr("stars - bias") - mean) / (F.count("*") + damping)).alias("bias")
-
-        def refit(side: Side, others: DataFrame) -> DataFrame:
-            return layout.joined_with(others, opposite(side), 1).groupBy(side.number).agg(bias)
-
-        users = entries(matrix.dictionary, USER).selectExpr("user_no", "0D AS bias")
-        for sweep in range(1, sweeps):
-            users = refit(USER, refit(BUSINESS, users))
-            if sweep % SWEEPS_PER_CHECKPOINT == 0:
-                users = materialize(users, "biases")
-        businesses = materialize(refit(BUSINESS, users), "biases")
-        users = materialize(refit(USER, businesses), "biases")
-
-    return matrix.with_ids(users, businesses, "bias").select(
-        "kind", "entity_id", "rating_count", (F.col("bias") + mean).alias("adjusted_mean")
+        fit = layout.alternate(DampedBias(mean, damping), USER, start, sweeps)
+    return matrix.with_ids(fit.users, fit.businesses, "factors").select(
+        "kind", "entity_id", "rating_count", (F.col("factors")[0] + mean).alias("adjusted_mean")
     )
