@@ -5,9 +5,10 @@ import pytest
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
 from tests.support import assert_same_rows, bytes_shuffled, frame
 from venuerec.model import per_scope
+from venuerec.model.evaluation import compare_settings
 from venuerec.model.settings import Settings
 from venuerec.plans import named_queries
-from venuerec.sources.inputs import input_path
+from venuerec.sources.inputs import input_path, load
 
 USERS, BUSINESSES = 300, 200
 RATINGS = USERS * BUSINESSES
@@ -68,3 +69,14 @@ def test_bundled_and_large_scopes_get_the_factors_of_their_own_ratings(spark, mo
         for key, vector in (businesses | {"u7": users["u7"]}).items():
             expected.append((scope, str(key), sum(key in pair for pair in own), vector.tolist()))
     assert_same_rows(model.table.select("scope_no", "entity_id", "rating_count", "factors"), expected, tolerance=1e-7)
+
+
+def test_further_candidates_share_the_ratings_of_the_first(spark, dense_dir, tmp_path):
+    ratings = load(spark, dense_dir, "reviews")
+
+    def shuffled(ranks: list[int]) -> int:
+        split = ratings.where("review_id % 601 > 0"), ratings.where("review_id % 601 = 0")
+        candidates = [Settings(rank=rank, iterations=1) for rank in ranks]
+        return bytes_shuffled(spark, lambda: compare_settings(*split, candidates, str(tmp_path)).collect())
+
+    assert (shuffled([5, 6, 7]) - shuffled([5])) / RATINGS < 10
