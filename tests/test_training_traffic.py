@@ -3,7 +3,7 @@
 import pytest
 
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
-from tests.support import assert_same_rows, bytes_shuffled, frame
+from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced
 from venuerec.model import per_scope
 from venuerec.model.evaluation import compare_settings
 from venuerec.model.settings import Settings
@@ -18,6 +18,10 @@ SHUFFLE_BUDGETS = {
     "recommend_requests_per_scope": 150,
 }
 
+QUERIES_WITH_FEW_FACTORS = [
+    "als_fold_in_users",
+]
+
 
 @pytest.fixture(scope="module")
 def dense_dir(spark, tmp_path_factory) -> str:
@@ -80,3 +84,10 @@ def test_further_candidates_share_the_ratings_of_the_first(spark, dense_dir, tmp
         return bytes_shuffled(spark, lambda: compare_settings(*split, candidates, str(tmp_path)).collect())
 
     assert (shuffled([5, 6, 7]) - shuffled([5])) / RATINGS < 10
+
+
+@pytest.mark.parametrize("name", QUERIES_WITH_FEW_FACTORS)
+def test_iterations_broadcast_no_factors_however_few(spark, dense_dir, name):
+    with rows_produced(spark) as produced:
+        named_queries()[name](spark, dense_dir).collect()
+    assert produced["BroadcastExchange"] < 4 * (USERS + BUSINESSES)
