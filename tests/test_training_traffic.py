@@ -1,12 +1,16 @@
 """Iterations move factors between executors: no ratings, and nothing through the driver."""
 
+import numpy as np
 import pytest
 
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
 from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced
 from venuerec.model import per_scope
 from venuerec.model.evaluation import compare_settings
+from venuerec.model.factors import FactorModel
+from venuerec.model.recommend import from_whole_catalog
 from venuerec.model.settings import Settings
+from venuerec.operators.vector_search import VectorSearch
 from venuerec.plans import named_queries
 from venuerec.sources.inputs import input_path, load
 
@@ -16,6 +20,7 @@ RATINGS = USERS * BUSINESSES
 # The most bytes that a query may shuffle per rating: enough to read, number and lay out the ratings once.
 SHUFFLE_BUDGETS = {
     "recommend_requests_per_scope": 150,
+    "approx_catalog_top_five": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
@@ -91,3 +96,22 @@ def test_iterations_broadcast_no_factors_however_few(spark, dense_dir, name):
     with rows_produced(spark) as produced:
         named_queries()[name](spark, dense_dir).collect()
     assert produced["BroadcastExchange"] < 4 * (USERS + BUSINESSES)
+
+
+def test_users_visit_few_tiles_of_a_large_catalog(spark, monkeypatch):
+    rng, scan, visited = np.random.default_rng(0), VectorSearch._scan, []
+    users, places = (rng.normal(size=(count, 5)) for count in (50, 20_000))
+
+    def counting_scan(search, visits, *others):
+        visited.append(visits.count())
+        return scan(search, visits, *others)
+
+    monkeypatch.setattr(VectorSearch, "_scan", counting_scan)
+    sides = {"user": users.tolist(), "business": places.tolist()}
+    rows = [(kind, str(n), n, vector) for kind, vectors in sides.items() for n, vector in enumerate(vectors)]
+    table = frame(spark, rows, "kind string, entity_id string, entity_no bigint, factors array<double>")
+    listing = spark.range(len(places)).selectExpr("string(id) AS business_id", "'Restaurants' AS categories")
+    lists, best = from_whole_catalog(FactorModel(table, 5), listing).collect(), np.sort(users @ places.T)
+    assert len(lists) == 5 * len(users)
+    assert all(row.score * 1.1 >= best[int(row.user_id), -row["rank"]] for row in lists)
+    assert sum(visited) < 2 * len(users)

@@ -22,10 +22,14 @@ from venuerec.operators.metrics import LEEWAY, Closeness, DotProduct
 from venuerec.operators.radius import PROBE
 from venuerec.operators.radius_search import Ranking
 from venuerec.operators.ranking import first_per_group, top_per_group
-from venuerec.operators.vector_search import VectorSearch
-from venuerec.runtime.scratch import materialize
+from venuerec.operators.vector_search import TILE_ITEMS, VectorSearch
+from venuerec.runtime.scratch import materialize, materialize_with_totals
 from venuerec.runtime.threads import concurrently
 
+# A shortlist grows to one in this many restaurants, up to a full tile. That settles most lists, whereas
+# the low scores from a short one would send every user on to many tiles.
+CATALOG_PER_SHORTLISTED = 32
+
 
 class HomeTowns(NamedTuple):
     """Each user's `town`, the restaurants of every town, and who rated which of them."""
@@ -85,13 +89,15 @@ def from_whole_catalog(
 ) -> DataFrame:
     """Nearly the best restaurants of the whole catalog for every user.
 
-    Everyone is scored against the `shortlist` with the longest vectors, and against further ones only
+    Everyone is scored against at least the `shortlist` with the longest vectors, and against further ones only
     while those could do better by more than `tolerance`. So no restaurant that is left out scores more
     than that fraction above the last one listed; 0 makes the lists exact. This holds at every size.
     """
     restaurants = model.vectors(BUSINESS).join(listed(businesses.where(is_restaurant())), "business_id", "semi")
+    restaurants, totals = materialize_with_totals(restaurants, "catalog", size=F.count("*"))
+    first_tile = max(shortlist, min(totals["size"] // CATALOG_PER_SHORTLISTED, TILE_ITEMS))
     search = VectorSearch(DotProduct(model.rank, tolerance), k)
-    return best_for_users(partial(search.run_pruned, first_tile=shortlist), model.vectors(USER), restaurants)
+    return best_for_users(partial(search.run_pruned, first_tile=first_tile), model.vectors(USER), restaurants)
 
 
 def most_similar(model: FactorModel, businesses: DataFrame, search: Search, k: int = defaults.LIST_LENGTH) -> DataFrame:
