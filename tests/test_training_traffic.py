@@ -21,6 +21,7 @@ RATINGS = USERS * BUSINESSES
 SHUFFLE_BUDGETS = {
     "recommend_requests_per_scope": 150,
     "approx_catalog_top_five": 150,
+    "als_unrated_per_user": 250,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
