@@ -22,6 +22,7 @@ SHUFFLE_BUDGETS = {
     "recommend_requests_per_scope": 150,
     "approx_catalog_top_five": 150,
     "als_unrated_per_user": 250,
+    "als_similar_restaurants": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
