@@ -23,6 +23,7 @@ SHUFFLE_BUDGETS = {
     "approx_catalog_top_five": 150,
     "als_unrated_per_user": 250,
     "als_similar_restaurants": 150,
+    "als_train_factors": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
