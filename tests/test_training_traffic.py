@@ -24,6 +24,7 @@ SHUFFLE_BUDGETS = {
     "als_unrated_per_user": 250,
     "als_similar_restaurants": 150,
     "als_train_factors": 150,
+    "als_convergence": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
