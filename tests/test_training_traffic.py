@@ -25,6 +25,7 @@ SHUFFLE_BUDGETS = {
     "als_similar_restaurants": 150,
     "als_train_factors": 150,
     "als_convergence": 150,
+    "recommend_requests_global": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
