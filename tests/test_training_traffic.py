@@ -26,6 +26,7 @@ SHUFFLE_BUDGETS = {
     "als_train_factors": 150,
     "als_convergence": 150,
     "recommend_requests_global": 150,
+    "nearby_personalised": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
