@@ -27,6 +27,7 @@ SHUFFLE_BUDGETS = {
     "als_convergence": 150,
     "recommend_requests_global": 150,
     "nearby_personalised": 150,
+    "stream_model_refresh": 300,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
