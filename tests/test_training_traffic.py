@@ -28,6 +28,7 @@ SHUFFLE_BUDGETS = {
     "recommend_requests_global": 150,
     "nearby_personalised": 150,
     "stream_model_refresh": 300,
+    "als_score_pairs": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
