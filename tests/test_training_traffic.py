@@ -29,6 +29,7 @@ SHUFFLE_BUDGETS = {
     "nearby_personalised": 150,
     "stream_model_refresh": 300,
     "als_score_pairs": 150,
+    "als_ranking_quality": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
