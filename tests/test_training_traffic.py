@@ -30,6 +30,7 @@ SHUFFLE_BUDGETS = {
     "stream_model_refresh": 300,
     "als_score_pairs": 150,
     "als_ranking_quality": 150,
+    "als_holdout_predictions": 150,
 }
 
 QUERIES_WITH_FEW_FACTORS = [
