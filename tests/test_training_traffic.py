@@ -35,6 +35,7 @@ SHUFFLE_BUDGETS = {
 
 QUERIES_WITH_FEW_FACTORS = [
     "als_fold_in_users",
+    "rating_bias_baseline",
 ]
 
 
