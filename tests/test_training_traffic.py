@@ -10,6 +10,7 @@ from venuerec.model.evaluation import compare_settings
 from venuerec.model.factors import FactorModel
 from venuerec.model.recommend import from_whole_catalog
 from venuerec.model.settings import Settings
+from venuerec.operators.metrics import DotProduct
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.plans import named_queries
 from venuerec.sources.inputs import input_path, load
@@ -127,3 +128,24 @@ def test_users_visit_few_tiles_of_a_large_catalog(spark, monkeypatch):
     assert len(lists) == 5 * len(users)
     assert all(row.score * 1.1 >= best[int(row.user_id), -row["rank"]] for row in lists)
     assert sum(visited) < 2 * len(users)
+
+
+def test_a_pruned_search_ships_each_exclusion_once(spark, monkeypatch):
+    scan, shipped = VectorSearch._scan, []
+
+    def counting_scan(search, visits, salts, items, excluded):
+        shipped.append(excluded.count())
+        return scan(search, visits, salts, items, excluded)
+
+    monkeypatch.setattr(VectorSearch, "_scan", counting_scan)
+    sizes = {"city": 12, "village": 4}
+    items = [(pool, n, [n + 1.0]) for pool, size in sizes.items() for n in range(size)]
+    rated = [(pool, 0, n) for pool, n, _ in items if n > 2 or n == 1]
+    found = VectorSearch(DotProduct(1), 2, 4).run_pruned(
+        frame(spark, [(pool, 0, [1.0]) for pool in sizes], "pool string, probe int, vector array<double>"),
+        frame(spark, items, "pool string, item int, vector array<double>"),
+        4,
+        frame(spark, rated, "pool string, probe int, item int"),
+    )
+    assert_same_rows(found, [(pool, 0, *entry) for pool in sizes for entry in [(2, 3.0, 1), (0, 1.0, 2)]])
+    assert sum(shipped) == len(rated)

@@ -41,11 +41,12 @@ class HomeTowns(NamedTuple):
     @classmethod
     def of(cls, ratings: DataFrame, businesses: DataFrame) -> "HomeTowns":
         """A user is at home where they rated the most listed businesses; ties go to the smallest state and city."""
+        town = F.to_json(F.array("state", "city"))
         located = listed(businesses, *place(), is_restaurant().alias("is_restaurant"))
-        located = materialize(located.withColumn("town", F.to_json(F.array("state", "city"))), "towns")
+        located = materialize(located.withColumn("town", town).drop("state", "city"), "towns")
         rated = materialize(lookup_join(ratings.select(*PAIR), located, ["business_id"]), "rated")
-        visits = rated.groupBy("user_id", "state", "city", "town").count()
-        homes = first_per_group(visits, ["user_id"], [F.desc("count"), "state", "city"]).select("user_id", "town")
+        visits = rated.groupBy("user_id", "town").count().withColumn("place", F.from_json("town", "array<string>"))
+        homes = first_per_group(visits, ["user_id"], [F.desc("count"), "place"]).select("user_id", "town")
         return cls(materialize(homes, "homes"), located.where("is_restaurant"), rated.where("is_restaurant"))
 
 
