@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced
 from venuerec.model import per_scope
 from venuerec.model.evaluation import compare_settings
 from venuerec.model.factors import FactorModel
+from venuerec.model.matrix import RatingMatrix
 from venuerec.model.recommend import from_whole_catalog
 from venuerec.model.settings import Settings
 from venuerec.operators.metrics import DotProduct
@@ -149,3 +150,13 @@ def test_a_pruned_search_ships_each_exclusion_once(spark, monkeypatch):
     )
     assert_same_rows(found, [(pool, 0, *entry) for pool in sizes for entry in [(2, 3.0, 1), (0, 1.0, 2)]])
     assert sum(shipped) == len(rated)
+
+
+def test_ratings_reach_their_blocks_compressed(spark, dense_dir):
+    matrix = RatingMatrix.of(load(spark, dense_dir, "reviews"))
+
+    def lay_out() -> None:
+        with matrix.laid_out() as layout:
+            assert layout.partitions > 1
+
+    assert 0 < bytes_shuffled(spark, lay_out) / RATINGS < 10
