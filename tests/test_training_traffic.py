@@ -1,10 +1,13 @@
 """Iterations move factors between executors: no ratings, and nothing through the driver."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
-from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced
+from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced, settings
+from venuerec.jobs.ratings import latest_ratings
 from venuerec.model import per_scope
 from venuerec.model.evaluation import compare_settings
 from venuerec.model.factors import FactorModel
@@ -13,7 +16,7 @@ from venuerec.model.recommend import from_whole_catalog
 from venuerec.model.settings import Settings
 from venuerec.operators.metrics import DotProduct
 from venuerec.operators.vector_search import VectorSearch
-from venuerec.plans import named_queries
+from venuerec.plans import models, named_queries
 from venuerec.sources.inputs import input_path, load
 
 USERS, BUSINESSES = 300, 200
@@ -160,3 +163,10 @@ def test_ratings_reach_their_blocks_compressed(spark, dense_dir):
             assert layout.partitions > 1
 
     assert 0 < bytes_shuffled(spark, lay_out) / RATINGS < 10
+
+
+def test_training_gets_the_ratings_of_each_user_side_by_side(spark, dense_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ratings = models._ratings(spark, dense_dir)
+    assert len(list(groupby(ratings.select("user_id").collect()))) == USERS
+    assert_same_rows(ratings, latest_ratings(load(spark, dense_dir, "reviews")))

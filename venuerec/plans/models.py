@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuerec.jobs.ratings import latest_ratings, rating_islands
+from venuerec.jobs.ratings import rating_islands, ratings_by_user
 from venuerec.jobs.search import ratings_in_scope
 from venuerec.model import evaluation, from_files, recommend
 from venuerec.model.baseline import adjusted_means
@@ -11,7 +11,7 @@ from venuerec.model.from_dumps import StaticChain
 from venuerec.model.requests import answer_per_scope, answer_requests
 from venuerec.model.settings import Settings
 from venuerec.plans.presets import HELD_OUT_FROM, NEW_USERS_FROM, SEARCH, USER_ID
-from venuerec.runtime.scratch import materialize, scratch_path
+from venuerec.runtime.scratch import scratch_path
 from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import load, load_all, load_dataset
 from venuerec.sources.tables import Table, store
@@ -22,7 +22,7 @@ SETTINGS_TO_COMPARE = [
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(latest_ratings(load(spark, data_dir, "reviews")), "ratings")
+    return ratings_by_user(load(spark, data_dir, "reviews"))
 
 
 def _as_floats(column: str) -> str:
