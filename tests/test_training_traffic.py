@@ -7,9 +7,10 @@ import pytest
 
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
 from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced, settings
+from tests.test_training import expected_trace
 from venuerec.jobs.ratings import latest_ratings
 from venuerec.model import per_scope
-from venuerec.model.evaluation import compare_settings
+from venuerec.model.evaluation import compare_settings, trace_convergence
 from venuerec.model.factors import FactorModel
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.recommend import from_whole_catalog
@@ -170,3 +171,13 @@ def test_training_gets_the_ratings_of_each_user_side_by_side(spark, dense_dir):
         ratings = models._ratings(spark, dense_dir)
     assert len(list(groupby(ratings.select("user_id").collect()))) == USERS
     assert_same_rows(ratings, latest_ratings(load(spark, dense_dir, "reviews")))
+
+
+def test_tracing_the_loss_does_not_write_the_factors_of_every_iteration(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("venuerec.model.matrix.MIN_PARTITION_RATINGS", 100)
+    ratings = {(f"u{u}", f"b{b}"): 1.0 + (u * b + u) % 5 for u in range(20) for b in range(100) if (u + b * b) % 7 < 4}
+    rows = frame(spark, [(*pair, stars) for pair, stars in ratings.items()], RATING_SCHEMA)
+    with rows_produced(spark) as produced:
+        trace = trace_convergence(rows, str(tmp_path))
+    assert_same_rows(trace, expected_trace(ratings, 10), tolerance=1e-7)
+    assert 0 < produced["Execute InsertIntoHadoopFsRelationCommand"] < 5 * 120
