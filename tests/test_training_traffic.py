@@ -14,6 +14,7 @@ from venuerec.model.evaluation import compare_settings, trace_convergence
 from venuerec.model.factors import FactorModel
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.recommend import from_whole_catalog
+from venuerec.model.requests import MatchedSearches
 from venuerec.model.settings import Settings
 from venuerec.operators.metrics import DotProduct
 from venuerec.operators.vector_search import VectorSearch
@@ -181,3 +182,12 @@ def test_tracing_the_loss_does_not_write_the_factors_of_every_iteration(spark, t
         trace = trace_convergence(rows, str(tmp_path))
     assert_same_rows(trace, expected_trace(ratings, 10), tolerance=1e-7)
     assert 0 < produced["Execute InsertIntoHadoopFsRelationCommand"] < 5 * 120
+
+
+def test_finding_the_askers_with_history_shuffles_the_ratings_once(spark, dense_dir):
+    ratings = load(spark, dense_dir, "reviews").select("user_id", "business_id")
+    searches = MatchedSearches.of(load(spark, dense_dir, "search_requests"), load(spark, dense_dir, "businesses"))
+    once, askers = bytes_shuffled(spark, ratings.repartition("user_id").collect), []
+    shuffled = bytes_shuffled(spark, lambda: askers.extend(searches.askers_with_history(ratings).collect()))
+    assert sorted(int(asker.user_id) for asker in askers) == list(range(10))
+    assert shuffled < 1.5 * once
