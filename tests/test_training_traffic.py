@@ -9,7 +9,7 @@ from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
 from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced, settings
 from tests.test_training import expected_trace
 from venuerec.jobs.ratings import latest_ratings
-from venuerec.model import per_scope
+from venuerec.model import blocks, per_scope
 from venuerec.model.evaluation import compare_settings, trace_convergence
 from venuerec.model.factors import FactorModel
 from venuerec.model.matrix import RatingMatrix
@@ -191,3 +191,12 @@ def test_finding_the_askers_with_history_shuffles_the_ratings_once(spark, dense_
     shuffled = bytes_shuffled(spark, lambda: askers.extend(searches.askers_with_history(ratings).collect()))
     assert sorted(int(asker.user_id) for asker in askers) == list(range(10))
     assert shuffled < 1.5 * once
+
+
+def test_parcels_are_smaller_than_their_factors_and_keep_every_bit():
+    factors, places = np.random.default_rng(0).normal(size=(20_000, 5)), np.arange(20_000)
+    factors[0] = [np.nan, np.inf, -0.0, 5e-324, 1e308]
+    parcels = blocks.Routes(places, places < 0, np.array([3]), np.array([0]), places).parcels(1, factors)
+    assert parcels["content"].nbytes < 0.95 * factors.nbytes
+    received = blocks._received(parcels[::-1], blocks.Runs.of(places, places, np.ones(len(places))))
+    assert received.tobytes() == factors.tobytes()
