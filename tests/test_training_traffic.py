@@ -8,7 +8,8 @@ import pytest
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
 from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced, settings
 from tests.test_training import expected_trace
-from venuerec.jobs.ratings import latest_ratings
+from tests.test_work_done import reviews
+from venuerec.jobs.ratings import RatingStore, latest_ratings
 from venuerec.model import blocks, per_scope
 from venuerec.model.evaluation import compare_settings, trace_convergence
 from venuerec.model.factors import FactorModel
@@ -200,3 +201,13 @@ def test_parcels_are_smaller_than_their_factors_and_keep_every_bit():
     assert parcels["content"].nbytes < 0.95 * factors.nbytes
     received = blocks._received(parcels[::-1], blocks.Runs.of(places, places, np.ones(len(places))))
     assert received.tobytes() == factors.tobytes()
+
+
+def test_a_snapshot_of_the_stored_ratings_keeps_their_users_together(spark, tmp_path):
+    store = RatingStore(spark, str(tmp_path))
+    for delivery, (count, stars) in enumerate([(5_000, 3), (500, 5), (8_000, 1)]):
+        store.apply(reviews(spark, count, stars), delivery)
+    snapshot, merged = [], store.read().select("user_id", "business_id", "review_date", "stars")
+    shuffled = bytes_shuffled(spark, lambda: snapshot.extend(store.snapshot().collect()))
+    assert shuffled < 0.8 * bytes_shuffled(spark, merged.collect)
+    assert_same_rows(snapshot, merged)
