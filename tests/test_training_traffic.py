@@ -12,7 +12,7 @@ from tests.test_work_done import reviews
 from venuerec.jobs.ratings import RatingStore, latest_ratings
 from venuerec.model import blocks, per_scope
 from venuerec.model.evaluation import compare_settings, trace_convergence
-from venuerec.model.factors import FactorModel
+from venuerec.model.factors import FactorModel, score_known_pairs
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.recommend import from_whole_catalog
 from venuerec.model.requests import MatchedSearches
@@ -211,3 +211,14 @@ def test_a_snapshot_of_the_stored_ratings_keeps_their_users_together(spark, tmp_
     shuffled = bytes_shuffled(spark, lambda: snapshot.extend(store.snapshot().collect()))
     assert shuffled < 0.8 * bytes_shuffled(spark, merged.collect)
     assert_same_rows(snapshot, merged)
+
+
+def test_scored_pairs_are_not_shuffled_again_for_their_stars(spark):
+    rows = [("user", "u", 1, [2.0]), ("business", "a", 1, [1.5]), ("business", "b", 2, [0.5])]
+    model = FactorModel(frame(spark, rows, "kind string, entity_id string, entity_no bigint, factors array<double>"), 1)
+    tipped = [("u", "a"), ("u", "a"), ("u", "b"), ("u", "unknown"), (None, "a")]
+    pairs = frame(spark, tipped, "user_id string, business_id string")
+    scored, figures = score_known_pairs(model, pairs, frame(spark, [("u", "a", 4.0)], RATING_SCHEMA))
+    assert bytes_shuffled(spark, scored.collect) == 0
+    assert_same_rows(scored.select("business_id", "stars", "score"), [("a", 4.0, 3.0), ("b", None, 1.0)])
+    assert figures == {"dropped_pairs": 2}
