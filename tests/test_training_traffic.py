@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from tests.model_support import RATING_SCHEMA, fit_in_memory, starting_factors
-from tests.support import assert_same_rows, bytes_shuffled, frame, rows_produced, settings
+from tests.support import assert_same_rows, bytes_shuffled, frame, physical_plan, rows_produced, settings
 from tests.test_training import expected_trace
 from tests.test_work_done import reviews
 from venuerec.jobs.ratings import RatingStore, latest_ratings
 from venuerec.model import blocks, per_scope
-from venuerec.model.evaluation import compare_settings, trace_convergence
+from venuerec.model.evaluation import compare_rankings, compare_settings, trace_convergence
 from venuerec.model.factors import FactorModel, score_known_pairs
 from venuerec.model.matrix import RatingMatrix
 from venuerec.model.recommend import from_whole_catalog
@@ -222,3 +222,12 @@ def test_scored_pairs_are_not_shuffled_again_for_their_stars(spark):
     assert bytes_shuffled(spark, scored.collect) == 0
     assert_same_rows(scored.select("business_id", "stars", "score"), [("a", 4.0, 3.0), ("b", None, 1.0)])
     assert figures == {"dropped_pairs": 2}
+
+
+def test_the_four_rankings_share_one_shuffle_of_the_test_ratings(spark):
+    ratings = reviews(spark, 5_000).where("pmod(hash(business_id), 10) < 7")
+    listing = ratings.selectExpr("business_id", "3D AS stars")
+    means = compare_rankings(ratings, ratings, listing, Settings(iterations=1))
+    assert physical_plan(means).count("hashpartitioning(") == 2, "one for the counts, one for all rankings"
+    once = bytes_shuffled(spark, ratings.selectExpr("*", "rand(0) AS score").repartition("user_id").collect)
+    assert 0 < bytes_shuffled(spark, means.collect) < 3 * once
