@@ -20,6 +20,7 @@ from venuerec.model.settings import Settings
 from venuerec.operators.metrics import DotProduct
 from venuerec.operators.vector_search import VectorSearch
 from venuerec.plans import models, named_queries
+from venuerec.runtime.sizing import scanned_bytes
 from venuerec.sources.inputs import input_path, load
 
 USERS, BUSINESSES = 300, 200
@@ -231,3 +232,12 @@ def test_the_four_rankings_share_one_shuffle_of_the_test_ratings(spark):
     assert physical_plan(means).count("hashpartitioning(") == 2, "one for the counts, one for all rankings"
     once = bytes_shuffled(spark, ratings.selectExpr("*", "rand(0) AS score").repartition("user_id").collect)
     assert 0 < bytes_shuffled(spark, means.collect) < 3 * once
+
+
+def test_ratings_in_scratch_space_take_less_room_than_their_business_ids(spark, tmp_path):
+    count, id_bytes = 20_000, 32
+    rows = reviews(spark, count).selectExpr("user_id", "md5(business_id) AS business_id", "stars", "review_date")
+    rows.write.parquet(input_path(tmp_path, "reviews"))
+    ratings = models._ratings(spark, str(tmp_path))
+    assert ratings.count() == count
+    assert scanned_bytes(ratings) < 0.8 * id_bytes * count
