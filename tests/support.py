@@ -107,6 +107,7 @@ def large_scale_routes(spark: SparkSession) -> Iterator[None]:
         patch.setattr(radius, "PAIRS_PER_ROW", 0)
         patch.setattr(radius, "BUNDLE_PROBES", 3)
         patch.setattr(radius_search, "SEARCH_PASSES", ((1, 6), (4, 1), (2, None)))
+        patch.setattr(radius_search, "EXCLUSIONS_PER_SET", 4)
         patch.setattr(vector_search, "TILE_ITEMS", 8)
         patch.setattr(vector_search, "TILE_PROBES", 16)
         patch.setattr(vector_search, "TREE_FAN_OUT", 6)

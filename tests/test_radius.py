@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import near
-from tests.support import assert_same_rows, frame, haversine_km
+from tests.support import assert_same_rows, frame, haversine_km, rows_produced, settings
 from venuerec.functions.geo import distance_km
 from venuerec.operators.grid import Grid
 from venuerec.operators.radius import PLACE, PROBE, is_dense, radius_join, weight_in_reach
@@ -87,6 +87,46 @@ def test_search_of_crowded_cells_is_exact_despite_ties_and_exclusions(spark):
     assert_same_rows(found, best_three([offer for offer in offers if offer[:2] not in excluded]))
 
 
+def test_exclusions_do_not_scatter_the_offers_of_a_probe_over_tasks(spark):
+    probes = frame(spark, [(probe, 10.0, 10.0, 1) for probe in range(200)], PROBE_SCHEMA)
+    places = frame(spark, [(place, 10.0, 10.0, 1) for place in range(100)], PLACE_SCHEMA)
+    excluded = frame(spark, [(probe, probe % 7) for probe in range(200)], "probe int, place int")
+    search = RadiusSearch("probe", "place", Ranking(F.col("stars")), radius_km=5, k=3)
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, shuffled), rows_produced(spark) as produced:
+        listed = search.run(probes, places, excluded).count()
+    assert listed == 200 * 3
+    assert listed <= produced["WindowGroupLimit"] < 5 * listed
+
+
+def test_only_exact_pairs_exclude_however_many_and_odd_they_are(spark, any_scale):
+    names = ["", "P00", *(f"p{number:02d}" for number in range(30))]
+    probes = [(probe, 10.0, 10.0) for probe in ("busy", "Busy", "", "new", "sated", "vague")]
+    excluded = [
+        *(("busy", name) for name in names[:-2]),
+        *(("sated", name) for name in names),
+        *[("Busy", "p00")] * 50,
+        *[("", ""), ("vague", None), ("vague", "unlisted"), (None, "P00"), (None, None), ("absent", "P00")],
+    ]
+    found = RadiusSearch("probe", "place", Ranking(F.col("stars")), radius_km=5, k=3).run(
+        frame(spark, probes, "probe string, ulat double, ulon double"),
+        frame(spark, [(name, 10.0, 10.0, 1) for name in names], PLACE_SCHEMA.replace("int", "string")),
+        frame(spark, excluded, "probe string, place string"),
+    )
+    offers = [(probe, name, 1.0, 0.0) for probe, *_ in probes for name in names if (probe, name) not in excluded]
+    assert_same_rows(found, best_three(offers))
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_exclusions_may_be_none_or_have_wider_place_ids(spark, as_if_large, count):
+    found = RadiusSearch("probe", "place", Ranking(F.col("stars")), radius_km=5, k=3).run(
+        frame(spark, [(1, 10.0, 10.0, 1)], PROBE_SCHEMA),
+        frame(spark, [(place, 10.0, 10.0, 1) for place in range(6)], PLACE_SCHEMA),
+        frame(spark, [(1, 2 * place) for place in range(count)], "probe int, place bigint"),
+    )
+    assert_same_rows(found.select("rank", "place"), enumerate([1, 3, 5] if count else [0, 1, 2], 1))
+
+
 def test_search_is_exact_when_the_score_depends_on_the_probe(spark, as_if_large):
     probes, places = scattered(7, 40), scattered(8, 400)
     ranking = Ranking(F.col("stars"), F.expr("(weight - 2) * stars"), ceiling=F.expr("abs(weight - 2) * stars"))

nearby_unreviewed_per_user: shuffle each user's candidates once

Symptom: The query shuffled about four times the bytes it read.
Evidence: On 0.07 GB of input it wrote and read 263 MB of shuffle. The anti join on user and restaurant scattered each user's candidates over all tasks (65 MB), so the top-five limit cut little and most were shuffled again (50 MB).
Fix: Join the candidates by user to the set of restaurants that user has reviewed, and cut to the best five in the same task. Busy users are salted into sets of about 2,000. Broadcasts still happen only under the size limit.
Effect: at 1 GB of input CPU 366 -> 332 s, shuffle 2.46 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.98 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 285 -> 105 MB; at 6 GB of input CPU 1140 -> 852 s, shuffle 20.72 -> 11.99 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.93 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 202 MB; with hot keys, at 1 GB of input CPU 352 -> 392 s, shuffle 2.58 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.85 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 285 -> 105 MB.

@@ -18,11 +18,16 @@ from venuerec.operators.grid import Grid
 from venuerec.operators.joins import lookup_join, narrowed_to, tiled_join
 from venuerec.operators.radius import PLACE, PROBE, covering, in_reach, located
 from venuerec.operators.ranking import top_per_group
+from venuerec.operators.salting import Salts
 from venuerec.runtime.scratch import materialize, materialize_with_totals
+from venuerec.runtime.sizing import fits_broadcast, task_count
 
 # (cells to one radius, places offered per cell) for each pass; None offers them all.
 SEARCH_PASSES = ((1, 128), (8, 32), (8, None))
 
+# Excluded places that one offer is compared with. A probe that has more gets several sets of them.
+EXCLUSIONS_PER_SET = 2_000
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -51,12 +56,17 @@ class RadiusSearch:
 
     def run(self, probes: DataFrame, places: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """(probe id, rank, place id, score, distance_km). `excluded` holds pairs of the two ids to leave out."""
+        if excluded is not None:
+            # An offer and its exclusion get the same salt only if their place ids are of one type.
+            place = F.col(self.place_id).try_cast(places.schema[self.place_id].dataType)
+            excluded = excluded.select(self.probe_id, place)
+            salts = Salts.estimate(excluded, [self.probe_id], EXCLUSIONS_PER_SET, "_set")
         pending = probes.withColumn("_floor", F.lit(-math.inf))
         finished = []
         for fineness, depth in SEARCH_PASSES:
             offers = self._offers(pending, places, Grid(self.radius_km, fineness), depth)
             if excluded is not None:
-                offers = self._without(offers, excluded, pending)
+                offers = self._without(offers, self._exclusion_sets(excluded, pending, salts), salts)
             lists, totals = materialize_with_totals(self._shortlists(offers), "lists", open=F.count_if("_open"))
             finished.append(lists.where("NOT _open"))
             if not totals["open"]:
@@ -97,12 +107,28 @@ class RadiusSearch:
             )
         return offers.where("score >= _floor").select(self.probe_id, self.place_id, *PROBE, *PLACE, "score", marker)
 
-    def _without(self, offers: DataFrame, excluded: DataFrame, probes: DataFrame) -> DataFrame:
-        """Drop the excluded offers. Markers stay, as they stand for other places too."""
-        pairs = excluded.select(self.probe_id, F.col(self.place_id).alias("_excluded"))
-        pairs = lookup_join(pairs, probes.select(self.probe_id), [self.probe_id], "semi").distinct()
-        real_place = F.when(~F.col("_marker"), F.col(self.place_id))
-        return offers.withColumn("_excluded", real_place).join(pairs, pairs.columns, "anti").drop("_excluded")
+    def _exclusion_sets(self, excluded: DataFrame, probes: DataFrame, salts: Salts) -> DataFrame:
+        """The places `_excluded` for each of the probes. Those of a hot probe are split over its salts by their id."""
+        keys, asking = [self.probe_id, *salts.columns], salts.replicated(probes.select(self.probe_id))
+        # Salted pairs have no hot keys left, so they need not be scanned for any.
+        pairs = lookup_join(salts.salted(excluded.dropna()), asking, keys, "semi", skewed_like=asking)
+        by_place = salts.salted(pairs, by=[self.place_id])
+        sets = by_place.groupBy(*keys).agg(F.collect_set(self.place_id).alias("_excluded"))
+        # Without salts no shuffle would follow, and one task would hold both the pairs and the offers.
+        return sets if salts.hot else materialize(sets, "excluded")
+
+    def _without(self, offers: DataFrame, sets: DataFrame, salts: Salts) -> DataFrame:
+        """Drop the excluded offers. Markers stay, as they stand for other places too.
+
+        The join is on the probe, so its offers stay together and only the best few are shuffled again. A join
+        on both ids would scatter them over all tasks, each of which would pass on a shortlist of its own.
+        """
+        keys, salted = [self.probe_id, *salts.columns], salts.salted(offers, by=[self.place_id])
+        if not fits_broadcast(sets):
+            # A probe's offers compress so well that coalescing by bytes would put too many in one task.
+            salted = salted.repartition(task_count(offers, sets), *keys)
+        is_excluded = F.array_contains("_excluded", F.col(self.place_id)).eqNullSafe(True)
+        return salted.join(sets, keys, "left").where(F.col("_marker") | ~is_excluded).select(*offers.columns)
 
     def _shortlists(self, offers: DataFrame) -> DataFrame:
         """Each probe's best offers, whether its list is still `_open`, and the `_floor` score to beat."""
