city_restaurant_feeds: share the feed files evenly among tasks

Symptom: One task of the stage that writes the feeds ran far longer than the rest.
Evidence: Writing 144,769 lines to 910 feeds, the longest task took 11.5 s and the median 2.0 s. Ranges of feed names balance rows, but the time goes into creating files, and tiny towns with similar names fell into one range.
Fix: Cut the ranges by a hash of the town and doc_id, in a number of tasks that follows the input size. A large town is still split in doc_id order. Each write derives the feed name after its shuffle, which also ends a race that garbled names for in-memory input.
Effect: at 1 GB of input CPU 628 -> 469 s, shuffle 0.41 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 73 -> 11 s, peak JVM execution memory of a task 109 -> 68 MB; at 6 GB of input CPU 1630 -> 1508 s, shuffle 2.47 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 8.60 GB, longest task 305 -> 9 s, peak JVM execution memory of a task 487 -> 419 MB; with hot keys, at 1 GB of input CPU 597 -> 540 s, shuffle 0.41 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -9,6 +9,7 @@ from venuerec.functions.text import place_name
 from venuerec.jobs.catalog import is_restaurant
 from venuerec.operators.joins import lookup_join
 from venuerec.runtime.scratch import materialize
+from venuerec.runtime.sizing import task_count
 from venuerec.runtime.threads import concurrently
 from venuerec.sources.inputs import DOCUMENT_FIELDS
 from venuerec.sources.messages import WIRE_SCHEMA, encode_document
@@ -51,18 +52,19 @@ def write_city_feeds(documents: DataFrame, output_path: str) -> Feeds:
     """
     readable = F.left(F.regexp_replace(F.concat_ws("-", *TOWN), "[^a-z0-9]+", "-"), F.lit(40))
     digest = F.left(F.sha2(F.to_json(F.array(*TOWN)), 256), F.lit(32))
-    placed = (
-        documents.where(is_restaurant())
-        .withColumns({"feed_state": place_name("state"), "feed_city": place_name("city")})
-        .withColumn("feed", F.concat_ws("_", readable, digest))
-    )
+    feed = F.concat_ws("_", readable, digest).alias("feed")
+    restaurants = documents.where(is_restaurant())
+    placed = restaurants.withColumns({"feed_state": place_name("state"), "feed_city": place_name("city")})
 
     def write(rows: DataFrame, root: str) -> None:
-        lines = rows.orderBy("feed", "doc_id").select("feed", encode_document())
+        # Every feed costs its task a file, however few its lines. Ranges of names would give one task a whole
+        # run of tiny towns; ranges of a hash share them out, and still cut a large town in `doc_id` order.
+        ranges = rows.repartitionByRange(task_count(rows), F.xxhash64(*TOWN), "doc_id")
+        lines = ranges.withColumn("feed", feed).sortWithinPartitions("feed", "doc_id").select("feed", encode_document())
         concurrently(
             rows.sparkSession,
             lambda: lines.write.partitionBy("feed").text(f"{root}/lines"),
-            lambda: rows.select("feed", *TOWN).distinct().write.parquet(f"{root}/towns"),
+            lambda: rows.select(*TOWN).distinct().select(feed, *TOWN).write.parquet(f"{root}/towns"),
         )
 
     (root,) = Table(documents.sparkSession, output_path).replace(placed, write=write).folders()
